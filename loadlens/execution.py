@@ -12,10 +12,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from loadlens.storage import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 4
+MAX_CONCURRENT_JOBS = 6
+SMALL_INPUT_BYTES = 256 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,10 +61,35 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` as a table in the shared folder for the length of a block.
+
+    For costly results that are read many times: unlike a cache, it outlives executors and keeps later plans short.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "staged")
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        files.remove_own_folder(spark, path)
+
+
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` are computed from is known to be so small that Spark would leave cores idle."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
+    return sum(sizes) <= SMALL_INPUT_BYTES
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that are costly to process. Input with enough files is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
+    """Give every core a share of rows that are costly to process. Large input is split by its scan already."""
+    return rows.repartition(core_count(rows.sparkSession)) if has_small_input(rows) else rows
+
+
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:

@@ -81,6 +81,11 @@ def _time_zones(spark: SparkSession) -> DataFrame:
     return names.select(F.explode("names").alias("known_zone")).where("known_zone not like 'SystemV/%'")
 
 
+def feature_candidates(observations: DataFrame) -> DataFrame:
+    """The observations whose measure can become a feature, which any can whose name is not taken."""
+    return observations.where(~F.col("measure").isin(*BASE_FEATURES, *NON_FEATURES))
+
+
 def feature_availability(
     spans: DataFrame, observations: DataFrame, areas: DataFrame, horizon_hours: int = 24
 ) -> DataFrame:
@@ -89,7 +94,7 @@ def feature_availability(
     A measure stays null when its station never reports it on one of the region's hours.
     """
     regions = with_station(spans, areas)
-    candidates = observations.where(~F.col("measure").isin(*BASE_FEATURES, *NON_FEATURES))
+    candidates = feature_candidates(observations)
     measures = F.sort_array(F.collect_set("measure"))
     offered = candidates.groupBy("station_id").agg(measures.alias("offered"))
     reports = (

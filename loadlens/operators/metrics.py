@@ -79,7 +79,9 @@ def error_metrics(
 
 def segment_predictions() -> dict[str, Column]:
     """``predictions`` for ``error_metrics`` that score the peak and the off-peak hours apart."""
-    return {f"{name}_": F.expr(f"if(is_peak_hour = {flag}, prediction_mw, null)") for name, flag in SEGMENT_FLAGS.items()}
+    return {
+        f"{name}_": F.expr(f"if(is_peak_hour = {flag}, prediction_mw, null)") for name, flag in SEGMENT_FLAGS.items()
+    }
 
 
 def metrics_struct(prefix: str, metrics: Sequence[str] = METRICS) -> Column:

@@ -45,7 +45,8 @@ def run_column_tests(table: DataFrame, tests: ColumnTests) -> DataFrame:
         results.append(_failing_values(table, [*within, name], "unique", repeated))
     for name, accepted in tests.accepted_values.items():
         results.append(_failing_values(table, [name], "accepted_values", ~F.col(name).isin(*accepted)))
-    return reduce(DataFrame.union, results).select(F.inline_outer("results")).selectExpr("*", "n_failures = 0 as passed")
+    outcomes = reduce(DataFrame.union, results).select(F.inline_outer("results"))
+    return outcomes.selectExpr("*", "n_failures = 0 as passed")
 
 
 def _failing_values(table: DataFrame, keys: Sequence[str], test_name: str, fails: Column) -> DataFrame:
@@ -80,8 +81,8 @@ def null_ratios(table: DataFrame, limits: Mapping[str, float], keys: Sequence[st
         table.groupBy(*keys)
         .agg(F.array(*checks).alias("checks"))
         .select(*keys, F.inline_outer("checks"))
-        .selectExpr("* except (null_limit)", "coalesce(try_divide(null_count, row_count), 1d) as null_ratio", "null_limit")
-        .selectExpr("*", "null_ratio <= null_limit as passed")
+        .selectExpr("*", "coalesce(try_divide(null_count, row_count), 1d) as null_ratio")
+        .selectExpr("* except (null_limit)", "null_limit", "null_ratio <= null_limit as passed")
     )
 
 

@@ -31,9 +31,9 @@ def measure_of(column: str) -> str:
     return column[:-1] if column.rstrip("_") in _RESERVED_NAMES else column
 
 
-def measure_columns(wide: DataFrame) -> list[str]:
+def measure_columns(wide: DataFrame, keys: Sequence[str] = STATION_KEY) -> list[str]:
     """The columns of a wide table that hold measures."""
-    return [name for name in wide.columns if name not in STATION_KEY]
+    return [name for name in wide.columns if name not in keys]
 
 
 def usable_observations(observations: DataFrame) -> DataFrame:
@@ -59,10 +59,14 @@ def pivot_measures(observations: DataFrame, measures: Sequence[str] = STANDARD_M
     return observations.where(measure.isin(*measures)).groupBy(*STATION_KEY).agg(*means)
 
 
-def unpivot_measures(wide: DataFrame) -> DataFrame:
+def unpivot_measures(wide: DataFrame, keys: Sequence[str] = STATION_KEY) -> DataFrame:
     """One row with ``measure`` and ``value`` per cell of a wide table, empty cells included."""
-    cells = [F.struct(F.lit(measure_of(name)), F.col(quoted(name)).alias("value")) for name in measure_columns(wide)]
-    return wide.select(*STATION_KEY, F.inline(F.array(*cells).cast("array<struct<measure:string,value:double>>")))
+    cells = [
+        F.struct(F.lit(measure_of(name)).alias("measure"), F.col(quoted(name)).alias("value"))
+        for name in measure_columns(wide, keys)
+    ]
+    # The cast gives the array a type when there is no measure at all.
+    return wide.select(*keys, F.inline(F.array(*cells).cast("array<struct<measure: string, value: double>>")))
 
 
 def measure_coverage(wide: DataFrame) -> DataFrame:

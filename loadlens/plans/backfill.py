@@ -16,7 +16,9 @@ from loadlens.storage.lake import Lake
 DEFAULT_STEP_DAYS = 730
 
 
-def backfill_load(requests: DataFrame, readings: DataFrame, lake: Lake, *, step_days: int = DEFAULT_STEP_DAYS) -> Report:
+def backfill_load(
+    requests: DataFrame, readings: DataFrame, lake: Lake, *, step_days: int = DEFAULT_STEP_DAYS
+) -> Report:
     """Merge the readings that the requests cover into bronze, and record what each chunk brought.
 
     The chunks of all requests that end in the same period of ``step_days`` make one step, which scans only their

@@ -65,7 +65,7 @@ def merge_weather(lake: Lake, reports: DataFrame) -> DataFrame:
     """
     table = lake.table(BRONZE_WEATHER_REPORTS)
     with cached(reports):
-        table.merge(reports, lambda stored, new: _latest_pull(stored.unionByName(new)).dropDuplicates(table.contract.key))
+        table.merge(reports, _merged_reports)
         touched = table.read_partitions_of(reports)
     cells = touched.groupBy(*_CELL_KEY).agg(F.expr("sum(total) / sum(n_values) as value"))
     wide = pivot_measures(cells, find_measures(touched))
@@ -73,6 +73,10 @@ def merge_weather(lake: Lake, reports: DataFrame) -> DataFrame:
     return wide
 
 
+def _merged_reports(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return _latest_pull(stored.unionByName(new)).dropDuplicates(BRONZE_WEATHER_REPORTS.key)
+
+
 def _latest_pull(reports: DataFrame) -> DataFrame:
     # Spark applies a filter on a rank before the shuffle too, so an often re-pulled cell doesn't crowd one task.
     recency = F.rank().over(Window.partitionBy(*_CELL_KEY).orderBy(F.desc("pulled_at_utc")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from loadlens.execution import concurrently
 from loadlens.storage.catalog import register_table
-from loadlens.storage.contracts import Contract
+from loadlens.storage.contracts import LAYER_TABLES, Contract
 from loadlens.storage.lake import Lake
 
 
@@ -22,3 +22,11 @@ def store_and_register(lake: Lake, tables: Sequence[tuple[Contract, DataFrame]])
         register_table(lake, table.contract)
 
     concurrently(lake.spark, store, conformed)
+
+
+def register_lake(lake: Lake) -> list[str]:
+    """Register those of the layer tables that the lake has, with their current partitions, and name them."""
+    present = [contract for contract in LAYER_TABLES if lake.table(contract).exists()]
+    for contract in present:
+        register_table(lake, contract)
+    return [contract.name for contract in present]

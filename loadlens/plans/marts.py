@@ -48,8 +48,8 @@ def build_marts(
     def build_and_test(name: str) -> DataFrame:
         return run_column_tests(builders[name](), MODEL_TESTS[name]).select(F.lit(name).alias("model_name"), "*")
 
-    lake.write_report("mart_tests", reduce(DataFrame.union, concurrently(lake.spark, build_and_test, builders).values()))
-    return lake.read_report("mart_tests")
+    results = concurrently(lake.spark, build_and_test, builders)
+    return lake.write_report("mart_tests", reduce(DataFrame.union, results.values()))
 
 
 def build_staging_view(lake: Lake, database: str = DEFAULT_DATABASE) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadlens.execution import cached, run_together
 from loadlens.functions.numbers import finite
 from loadlens.functions.times import instant, utc_clock
-from loadlens.modeling.registry import Registry
+from loadlens.modeling.registry import Registry, versions_of
 from loadlens.operators.publishing import (
     current_runs,
     holdout_metrics,
@@ -51,6 +51,8 @@ def publish_forecasts(
             cached(publication(usable_forecasts(holdouts))) as published,
         ):
             report.update(horizon_hours=horizon_hours, forecast_rows=GOLD_FORECASTS.check(published, allow_empty=True))
+            if not report["forecast_rows"]:
+                report["warnings"].append(f"No region has forecasts for the {horizon_hours}-hour horizon")
             risk_events = published.where("risk_rank is not null")
             run_together(
                 lake.spark,
@@ -97,8 +99,8 @@ def _runs_and_forecasts(source: Landing | Lake, horizon_hours: int) -> tuple[Dat
     if isinstance(source, Landing):
         return source.read("model_runs"), source.read("forecast_log")
     registry = Registry(source)
-    _, versions = registry.current(horizon_hours)
-    return registry.entries(), registry.predictions(versions)
+    entries = registry.entries()
+    return entries, registry.predictions(versions_of(newest_runs(entries, horizon_hours)))
 
 
 def _unpublished(regions: DataFrame, runs: DataFrame, published: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from loadlens.functions.columns import quoted
 from loadlens.operators.features import hourly_features
 from loadlens.operators.quality import null_ratios, region_passes, schema_hash
 from loadlens.operators.readings import current_readings
-from loadlens.operators.weather import STANDARD_MEASURES, STATION_KEY, pivot_measures, usable_observations
+from loadlens.operators.weather import STANDARD_MEASURES, STATION_KEY, column_of, pivot_measures, usable_observations
 from loadlens.plans.audit import Report, audited
 from loadlens.sources.landing import Landing
 from loadlens.storage.contracts import BRONZE_LOAD, BRONZE_WEATHER, SILVER_FEATURES
@@ -80,12 +80,13 @@ def bronze_weather(lake: Lake, measures: Sequence[str] = STANDARD_MEASURES) -> D
     if not table.exists():
         return None
     wide = table.read()
-    return wide.select(*STATION_KEY, *(quoted(name) for name in measures if name in wide.columns))
+    return wide.select(*STATION_KEY, *(quoted(name) for name in map(column_of, measures) if name in wide.columns))
 
 
 def with_absent_measures(features: DataFrame, measures: Sequence[str] = STANDARD_MEASURES) -> DataFrame:
     """Add the measures that no station reports as null columns, so that silver always has the same schema."""
-    return features.withColumns({name: F.lit(None).cast("double") for name in measures if name not in features.columns})
+    absent = [name for name in map(column_of, measures) if name not in features.columns]
+    return features.withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
 
 
 def _judged_features(

@@ -20,8 +20,8 @@ def snapshot_table_path(lake: Lake, feed: str) -> str:
     return lake.path("bronze", f"snapshots_{quote(feed, safe='')}")
 
 
-def store_snapshots(snapshots: DataFrame, lake: Lake) -> None:
-    """Write each feed's accepted records with all columns that any of its extracts has.
+def store_snapshots(snapshots: DataFrame, lake: Lake) -> list[str]:
+    """Write each feed's accepted records with all columns that any of its extracts has, and tell where.
 
     The report ``snapshot_columns`` describes every extract, and ``refused_snapshots`` lists what was left out.
     """
@@ -36,12 +36,13 @@ def store_snapshots(snapshots: DataFrame, lake: Lake) -> None:
             records.write.parquet(snapshot_table_path(lake, feed), mode="overwrite")
 
         concurrently(lake.spark, store, layouts)
+    return [snapshot_table_path(lake, feed) for feed in layouts]
 
 
 def _feed_layouts(columns: DataFrame) -> dict[str, list[tuple[str, str]]]:
     """Each feed's column names and types, the required ones first."""
-    distinct = columns.where("accepted").selectExpr("feed", "not is_required as is_extra", "column_name", "data_type").distinct()
-    found = distinct.orderBy(*distinct.columns).take(MAX_COLUMNS + 1)
+    used = columns.where("accepted").selectExpr("feed", "not is_required as is_extra", "column_name", "data_type")
+    found = used.distinct().orderBy(*used.columns).take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise ContractViolation(f"The snapshots have more than {MAX_COLUMNS} distinct columns, too many to store")
     layouts = defaultdict(list)

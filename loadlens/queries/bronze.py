@@ -55,7 +55,7 @@ def bronze_load_upsert(spark: SparkSession, data_dir: str, last_update: datetime
     upsert_load(lake, readings.where(was_stored))
     upsert_load(lake, readings.where(~was_stored))
     before = current_readings(readings.where(was_stored)).withColumnRenamed("load_mw", "previous_mw")
-    action = "case when previous_mw is null then 'inserted' when previous_mw != load_mw then 'updated' else 'unchanged' end"
+    action = "if(previous_mw is null, 'inserted', if(previous_mw = load_mw, 'unchanged', 'updated'))"
     merged = lake.table(BRONZE_LOAD).read().join(before, list(READING_KEY), "left")
     return merged.selectExpr(*READING_KEY, "pulled_at_utc", "load_mw", "previous_mw", f"{action} as merge_action")
 

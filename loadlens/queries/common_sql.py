@@ -61,11 +61,11 @@ def scores(rows: str, keys: str, prediction: str = "prediction_mw") -> str:
     )"""
 
 
-def filled(column: str) -> str:
-    """``column`` with a region's nearest earlier value in its gaps, or else the nearest later."""
+def filled(column: str, series: str = "region") -> str:
+    """``column`` with its series' nearest earlier value in its gaps, or else the nearest later."""
     return f"""coalesce(
-        last_value({column} IGNORE NULLS) OVER (PARTITION BY region ORDER BY timestamp_utc),
-        last_value({column} IGNORE NULLS) OVER (PARTITION BY region ORDER BY timestamp_utc DESC)
+        last_value({column} IGNORE NULLS) OVER (PARTITION BY {series} ORDER BY timestamp_utc),
+        last_value({column} IGNORE NULLS) OVER (PARTITION BY {series} ORDER BY timestamp_utc DESC)
     )"""
 
 

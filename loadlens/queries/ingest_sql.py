@@ -43,7 +43,8 @@ QUALIFY NOT bool_or(time_text IS NOT NULL AND timestamp_utc IS NULL) OVER (PARTI
 BACKFILL_WINDOWS = """
 WITH sized AS (
     SELECT request_id, region, date_trunc('hour', requested_at_utc) AS range_end,
-        to_hours(coalesce(lookback_hours, 2160)) AS lookback, to_hours(24 * coalesce(chunk_days, 28)) AS chunk
+        coalesce(lookback_hours, 2160) AS n_hours, to_hours(n_hours) AS lookback,
+        to_hours(least(24 * coalesce(chunk_days, 28)::BIGINT, n_hours)) AS chunk
     FROM backfill_requests WHERE coalesce(lookback_hours, 1) > 0 AND coalesce(chunk_days, 1) > 0
 )
 SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY window_start_utc) - 1)::INT AS chunk_index,

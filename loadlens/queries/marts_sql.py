@@ -25,8 +25,9 @@ def _rolling(column: str, days: int) -> str:
 
 
 def _not_null(model: str, *columns: str) -> str:
-    tests = [f"SELECT '{model}', '{name}', 'not_null', count(*), count(*) - count({name}) FROM {model}" for name in columns]
-    return " UNION ALL ".join(tests)
+    return " UNION ALL ".join(
+        f"SELECT '{model}', '{name}', 'not_null', count(*), count(*) - count({name}) FROM {model}" for name in columns
+    )
 
 
 STAGING_VIEW = f"""

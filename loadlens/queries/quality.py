@@ -9,12 +9,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens.execution import run_together
 from loadlens.operators.quality import ColumnTests, newest_times, null_ratios, profile, run_column_tests, with_freshness
 from loadlens.operators.readings import repeated_readings
 from loadlens.plans.audit import ALL_REGIONS
+from loadlens.plans.health import check_lake
+from loadlens.plans.publish import publish_forecasts
+from loadlens.plans.silver import build_silver
 from loadlens.queries import AS_OF
 from loadlens.sources.landing import Landing
 from loadlens.storage.contracts import BRONZE_DEMAND, BRONZE_LOAD, GOLD_FORECASTS
+from loadlens.storage.lake import Lake
 
 SOURCE_TESTS = {
     "load_readings": ColumnTests(not_null=("timestamp_utc", "load_mw")),
@@ -39,6 +44,13 @@ def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stack(results, "table_name").drop("test_name")
 
 
+def stored_table_tests(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
+    """The key and not-null tests on the tables that the silver and publish jobs leave."""
+    landing, lake = Landing(spark, data_dir), Lake.scratch(spark, "health")
+    run_together(spark, lambda: build_silver(landing, lake), lambda: publish_forecasts(landing, lake, clock=clock))
+    return check_lake(lake)
+
+
 def source_freshness(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
     """How old the newest row of every load, demand and weather series is."""
     landing = Landing(spark, data_dir)

@@ -11,7 +11,11 @@ _NOT_NULL = [
     ("forecast_log", "timestamp_utc"),
     ("forecast_log", "prediction_mw"),
 ]
-_NULL_LIMITS = [("load_readings", "load_mw", 0), ("demand_readings", "demand_mw", 0.05), ("forecast_log", "prediction_mw", 0)]
+_NULL_LIMITS = [
+    ("load_readings", "load_mw", 0),
+    ("demand_readings", "demand_mw", 0.05),
+    ("forecast_log", "prediction_mw", 0),
+]
 
 SOURCE_TEST_RESULTS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS n_rows,

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.execution import cached
+from loadlens.execution import staged
 from loadlens.functions.times import instant, utc_clock
 from loadlens.modeling.forecaster import fit
 from loadlens.modeling.registry import Registry, new_version
@@ -54,7 +54,7 @@ def stream_score_forecasts(spark: SparkSession, data_dir: str, trained_at: datet
     """The day-ahead forecasts issued since ``trained_at`` by a model fitted on the labels known by then."""
     landing, lake = Landing(spark, data_dir), Lake.scratch(spark, "stream")
     labelled = complete_rows(with_targets(landed_silver_rows(landing), [DAY_AHEAD]))
-    with cached(labelled.where(F.col("valid_ts_utc") < instant(trained_at))) as known:
+    with staged(labelled.where(F.col("valid_ts_utc") < instant(trained_at))) as known:
         model = fit(known, FEATURES)
     if model is not None:
         version = new_version(DAY_AHEAD, utc_clock(trained_at))
@@ -68,7 +68,8 @@ def stream_publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's latest day-ahead forecasts and their risk, as the stream of forecasts keeps them."""
     lake = Lake.scratch(spark, "stream")
     run_to_end(start_publishing(Landing(spark, data_dir).stream("forecast_log"), lake))
-    return lake.table(contracts.GOLD_LATEST_FORECASTS).read_if_any().select("region", "timestamp_utc", *PUBLISHED_VALUES)
+    stored = lake.table(contracts.GOLD_LATEST_FORECASTS).read_if_any()
+    return stored.select("region", "timestamp_utc", *PUBLISHED_VALUES)
 
 
 def stream_forecast_quality(spark: SparkSession, data_dir: str) -> DataFrame:

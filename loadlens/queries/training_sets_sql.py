@@ -52,6 +52,13 @@ WINDOW by_time AS (PARTITION BY region ORDER BY timestamp_utc)
 QUALIFY place > 168 AND target_mw IS NOT NULL AND place NOT BETWEEN last_before_test - 23 AND last_before_test
 """
 
+HOLDOUT_HOURS = f"""
+WITH {_HOLDOUT}
+SELECT region, horizon_hours, timestamp_utc, target_mw, (hour(timestamp_utc) BETWEEN 16 AND 20)::INT AS is_peak_hour,
+    naive_mw AS baseline_prediction_mw
+FROM holdout
+"""
+
 BASELINE_ERRORS = f"""
 WITH {_HOLDOUT}
 SELECT region, horizon_hours, n_pairs AS n_test, mae, rmse, mape

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadlens.operators.features import feature_availability
+from loadlens.operators.features import BASE_FEATURES, feature_availability, feature_candidates
+from loadlens.operators.readings import READING_KEY
 from loadlens.operators.series import hours_of, series_spans
 from loadlens.operators.weather import (
     attach_weather,
@@ -12,11 +13,13 @@ from loadlens.operators.weather import (
     find_measures,
     measure_coverage,
     pivot_measures,
+    unpivot_measures,
     usable_observations,
     with_station,
 )
+from loadlens.plans.silver import build_silver
 from loadlens.sources.landing import Landing
-from loadlens.storage.contracts import BRONZE_WEATHER
+from loadlens.storage.contracts import BRONZE_WEATHER, SILVER_FEATURES
 from loadlens.storage.lake import Lake
 
 
@@ -50,6 +53,14 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_availability(spans, _observations(landing), landing.read("grid_areas"))
 
 
+def silver_all_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather features, in long form, of a silver table built with every measure in the data."""
+    landing, lake = Landing(spark, data_dir), Lake.scratch(spark, "silver")
+    build_silver(landing, lake, measures=find_measures(feature_candidates(_observations(landing))))
+    weather = lake.table(SILVER_FEATURES).read().drop("load_mw", *BASE_FEATURES)
+    return unpivot_measures(weather, READING_KEY).where("value is not null")
+
+
 def _observations(landing: Landing) -> DataFrame:
     return usable_observations(landing.read("weather_observations"))
 

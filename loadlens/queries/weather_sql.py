@@ -1,10 +1,11 @@
 """SQL for the wide weather and its joins."""
 
-from loadlens.queries.common_sql import FILLED_WEATHER, OBSERVATIONS, WIDE_WEATHER, hour_grid
+from loadlens.queries.common_sql import FILLED_WEATHER, OBSERVATIONS, WIDE_WEATHER, filled, hour_grid
 
 _STATION_HOURS = f"(SELECT region, timestamp_utc, station_id FROM {hour_grid()} LEFT JOIN grid_areas USING (region))"
 _BASE_FEATURES = """['hour', 'day_of_week', 'month', 'is_weekend', 'is_peak_hour',
     'lag_1', 'lag_24', 'lag_168', 'roll_mean_24', 'roll_std_24']"""
+_NAME_IS_FREE = f"NOT list_contains({_BASE_FEATURES} || ['timestamp_utc', 'target_mw', 'load_mw', 'region'], measure)"
 
 STANDARD_WEATHER = f"SELECT * FROM {WIDE_WEATHER}"
 
@@ -46,7 +47,7 @@ WITH regions AS (
         timestamp_utc = date_trunc('hour', timestamp_utc) AND timestamp_utc BETWEEN first_hour AND last_hour
     ) AS reached
     FROM regions JOIN {OBSERVATIONS} USING (station_id)
-    WHERE NOT list_contains({_BASE_FEATURES} || ['timestamp_utc', 'target_mw', 'load_mw', 'region'], measure)
+    WHERE {_NAME_IS_FREE}
     GROUP BY 1, 2
 ), listed AS (
     SELECT region, n_hours,
@@ -58,3 +59,17 @@ SELECT *, CASE WHEN len(null_features) = 0 THEN greatest(n_hours - 192, 0) ELSE
     n_complete >= 2 AS trainable
 FROM listed
 """
+
+ALL_WEATHER_FEATURES = f"""
+WITH cells AS (
+    SELECT station_id, timestamp_utc, measure, avg(value) AS reported
+    FROM {OBSERVATIONS} WHERE {_NAME_IS_FREE} GROUP BY 1, 2, 3
+), hours AS (
+    SELECT * FROM {_STATION_HOURS} QUALIFY count(*) OVER (PARTITION BY region) >= 240
+)
+SELECT region, timestamp_utc, measure, {filled("reported", "region, measure")} AS value
+FROM hours
+JOIN (SELECT DISTINCT station_id, measure FROM cells) USING (station_id)
+LEFT JOIN cells USING (station_id, timestamp_utc, measure)
+QUALIFY value IS NOT NULL
+"""

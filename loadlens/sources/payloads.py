@@ -136,7 +136,8 @@ def _with_json_rows(payloads: DataFrame, path: str) -> DataFrame:
 
 
 def _first_key_present(keys: tuple[str, ...]) -> Column:
-    return F.coalesce(*(F.expr(f"if(exists(rows, row -> map_contains_key(row, '{key}')), '{key}', null)") for key in keys))
+    present = [F.when(F.expr(f"exists(rows, row -> map_contains_key(row, '{key}'))"), key) for key in keys]
+    return F.coalesce(*present)
 
 
 def _has_invalid_time() -> Column:

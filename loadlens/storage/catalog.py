@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadlens.functions.columns import quoted
 from loadlens.storage import files
-from loadlens.storage.contracts import Contract
+from loadlens.storage.contracts import APPEND_ID, Contract
 from loadlens.storage.lake import Lake
 
 
@@ -16,13 +17,15 @@ def register_table(lake: Lake, contract: Contract) -> None:
     name = _claim_name(lake, *contract.name.split("."))
     # Only an open table's files can tell more than its contract.
     columns = table.read() if contract.open else table.no_rows()
-    definitions = columns.withColumns(contract.derived_partitions()).schema.toNullable().toDDL()
-    partitions = f"PARTITIONED BY ({', '.join(contract.partition_by)})" if contract.partition_by else ""
+    appends = {APPEND_ID: F.lit("")} if contract.append_only else {}
+    definitions = columns.withColumns({**contract.derived_partitions(), **appends}).schema.toNullable().toDDL()
+    folders = [*contract.partition_by, *appends]
+    partitions = f"PARTITIONED BY ({', '.join(folders)})" if folders else ""
     spark.sql(
         f"CREATE TABLE {name} ({definitions}) USING parquet OPTIONS (compression 'snappy')"
         f" {partitions} LOCATION {_literal(files.qualified(spark, table.path))}"
     )
-    if contract.partition_by:
+    if folders:
         spark.catalog.recoverPartitions(name)
 
 
@@ -38,7 +41,7 @@ def create_view(lake: Lake, database: str, view: str, contract: Contract) -> Dat
     _create_database(lake, database)
     name = f"{quoted(database)}.{quoted(view)}"
     columns = ", ".join(f"CAST({column} AS {data_type}) AS {column}" for column, data_type in contract.columns.items())
-    never_null = [f"{column} IS NOT NULL" for column, limit in contract.null_limits.items() if limit == 0]
+    never_null = [f"{column} IS NOT NULL" for column in contract.never_null]
     source = quoted(_absolute(lake, *contract.name.split(".")))
     lake.spark.sql(
         f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.{source}"

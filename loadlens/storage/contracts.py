@@ -17,6 +17,7 @@ from loadlens.operators.metrics import METRICS
 from loadlens.operators.quality import null_ratios
 
 REGION_BUCKETS = 16
+APPEND_ID = "append_id"
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,7 @@ class Contract:
     ``columns`` are required. An ``open`` table also keeps any others it is given. Besides its own columns, a table
     may be partitioned by ``date`` or ``month_start``, both derived from ``time_column``, or by ``region_bucket``.
     Regions themselves are too many to partition by; files are sorted by the key, which starts with them.
+    An ``append_only`` table has one more level of folders, ``append_id``, beneath its partitions.
     """
 
     name: str
@@ -35,12 +37,18 @@ class Contract:
     time_column: str = "timestamp_utc"
     null_limits: Mapping[str, float] = field(default_factory=dict)
     open: bool = False
+    append_only: bool = False
 
     @property
     def schema(self) -> str:
         """The required columns as DDL."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
+    @property
+    def never_null(self) -> list[str]:
+        """The columns whose null limit is 0."""
+        return [name for name, limit in self.null_limits.items() if limit == 0]
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` the declared types and order, or raise naming every required column they lack."""
         missing = [name for name in self.columns if name not in rows.columns]
@@ -195,6 +203,7 @@ GOLD_RISK_ALERTS = Contract(
     {"forecast_id": "bigint", **_FORECAST, "ape": "double", "risk_level": "string"},
     key=("forecast_id",),
     partition_by=("month_start",),
+    append_only=True,
 )
 GOLD_DAILY_QUALITY = Contract(
     "gold.forecast_quality",
@@ -222,16 +231,20 @@ OPS_AUDIT = Contract(
     },
     key=("line_id",),
     partition_by=("month_start",),
+    append_only=True,
     time_column="run_ts_utc",
 )
-OPS_AUDIT_QUARANTINE = Contract("ops.audit_quarantine", {"line_id": "bigint", "line_text": "string"}, key=("line_id",))
+OPS_AUDIT_QUARANTINE = Contract(
+    "ops.audit_quarantine", {"line_id": "bigint", "line_text": "string"}, key=("line_id",), append_only=True
+)
 OPS_PAYLOAD_QUARANTINE = Contract(
     "ops.payload_quarantine",
     {"feed": "string", "payload_id": "bigint", "pulled_at_utc": "timestamp", "reason": "string", "body": "binary"},
     key=("feed", "payload_id"),
     partition_by=("feed",),
+    append_only=True,
 )
-OPS_FORECAST_QUARANTINE = Contract("ops.forecast_quarantine", _ISSUE, key=("forecast_id",))
+OPS_FORECAST_QUARANTINE = Contract("ops.forecast_quarantine", _ISSUE, key=("forecast_id",), append_only=True)
 OPS_BACKFILL_CHUNKS = Contract(
     "ops.backfill_chunks",
     {
@@ -245,9 +258,27 @@ OPS_BACKFILL_CHUNKS = Contract(
         "mean_load_mw": "double",
     },
     key=("request_id", "chunk_index"),
+    append_only=True,
 )
 OPS_LOAD_FRESHNESS = Contract(
     "ops.load_freshness",
     {"region": "string", "newest_utc": "timestamp", "age_hours": "double", "status": "string"},
     key=("region",),
 )
+
+# The tables that analysts read.
+LAYER_TABLES = (
+    BRONZE_LOAD,
+    BRONZE_DEMAND,
+    BRONZE_WEATHER,
+    SILVER_FEATURES,
+    GOLD_FORECASTS,
+    GOLD_LATEST_FORECASTS,
+    GOLD_RISK_EVENTS,
+    GOLD_METRICS,
+    GOLD_FORWARD_FORECASTS,
+    GOLD_LIVE_FORECASTS,
+    GOLD_RISK_ALERTS,
+    GOLD_DAILY_QUALITY,
+    OPS_AUDIT,
+)

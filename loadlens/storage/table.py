@@ -9,23 +9,20 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.errors import MissingInput
-from loadlens.execution import cached
-from loadlens.functions.times import instant, utc_clock
+from loadlens.execution import cached, core_count, has_small_input
 from loadlens.storage import files
-from loadlens.storage.contracts import Contract
+from loadlens.storage.contracts import APPEND_ID, Contract
 
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
 
 # Spark reads past names that start with an underscore.
 _JOURNAL = "_journal"
 _REPLAYED = "_REPLAYED"
-_APPEND_ID = "append_id"
 
 
 @dataclass(frozen=True)
@@ -61,11 +58,6 @@ class Table:
         derived = [name for name in self.contract.partition_by if name not in self.contract.columns]
         return self.contract.conform(rows.drop(*derived))
 
-    def read_since(self, start: datetime) -> DataFrame:
-        """The rows of a table partitioned by date from ``start`` on. Earlier dates are not opened."""
-        from_date = F.col("date") >= utc_clock(start).date()
-        return self.read_if_any(from_date & (F.col(self.contract.time_column) >= instant(start)))
-
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into."""
         if not self.contract.partition_by:
@@ -125,7 +117,9 @@ class Table:
         Each append is a partition of its own. Spark's append mode would share a working folder with earlier
         writes, and publish whatever a stopped one had left in it.
         """
-        self._write_partitions(self._laid_out(rows).withColumn(_APPEND_ID, F.lit(f"a{uuid.uuid4().hex}")), _APPEND_ID)
+        if not self.contract.append_only:
+            raise ValueError(f"{self.contract.name} is not an append-only table")
+        self._write_partitions(self._laid_out(rows).withColumn(APPEND_ID, F.lit(f"a{uuid.uuid4().hex}")), APPEND_ID)
 
     def append_new(self, rows: DataFrame) -> None:
         """Append those ``rows`` whose key is not stored yet. A key must always fall into the same partition."""
@@ -139,12 +133,15 @@ class Table:
         return files.any_match(self.spark, files.join(self.path, "[^_.]*"))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Few, evenly sized and sorted files per partition. Rebalancing splits a large partition over many tasks."""
-        contract = self.contract
-        rows = contract.conform(rows).withColumns(contract.derived_partitions())
-        if contract.partition_by:
-            rows = rows.hint("rebalance", *contract.partition_by)
-        return self._sorted(rows)
+        """Arrange rows into few, evenly sized and sorted files per partition."""
+        partition_by = self.contract.partition_by
+        rows = self.contract.conform(rows).withColumns(self.contract.derived_partitions())
+        if not partition_by:
+            return self._sorted(rows)
+        # Rebalancing splits large partitions over many tasks, but would leave all the small ones to a single task.
+        if has_small_input(rows):
+            return self._sorted(rows.repartition(core_count(self.spark), *partition_by))
+        return self._sorted(rows.hint("rebalance", *partition_by))
 
     def _sorted(self, rows: DataFrame, *inner_partitions: str) -> DataFrame:
         order = dict.fromkeys([*self.contract.partition_by, *inner_partitions, *self.contract.key])

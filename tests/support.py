@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+import json
 import math
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -83,6 +87,39 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(actual) == len(expected)
 
 
+class Stop(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop_at_call(owner: type, method: str, number: int) -> AbstractContextManager:
+    """Within the block, raise ``Stop`` in place of that call of the method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) == number:
+            raise Stop
+        return original(*args, **kwargs)
+
+    return mock.patch.object(owner, method, stopping)
+
+
+def forget_last_commit(checkpoints: Path) -> None:
+    """Leave a stream's checkpoint as if it had stopped after handling its last batch, but before noting that."""
+    last = max(checkpoints.glob("*/commits/[0-9]*"), key=lambda path: int(path.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
+def data_files(folder: str | Path) -> dict[str, int]:
+    """The Parquet files under a folder, and when each was written."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+def json_documents(folder: str) -> list[dict]:
+    """The documents in a folder of JSON-lines files."""
+    return [json.loads(line) for path in Path(folder).glob("*.json") for line in path.read_text().splitlines()]
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that the rounding of floats decides the order only among otherwise equal rows."""
     exact = [_plain(value) for value in row if value is not None and not isinstance(value, float | list | dict)]

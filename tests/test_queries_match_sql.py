@@ -53,6 +53,7 @@ CASES = [
     (weather.join_weather, weather_sql.HOURS_WITH_WEATHER),
     (weather.join_weather_hour_aligned, weather_sql.HOURS_WITH_MEAN_WEATHER),
     (weather.select_features, weather_sql.FEATURE_AVAILABILITY),
+    (weather.silver_all_measures, weather_sql.ALL_WEATHER_FEATURES),
     (training_sets.multi_horizon_supervised, training_sets_sql.LABELLED_HOURS),
     (training_sets.chronological_split, training_sets_sql.SPLIT_HOURS),
     (training_sets.leak_free_training_set, training_sets_sql.SEALED_TRAINING_SET),
