@@ -18,7 +18,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 6
-SMALL_INPUT_BYTES = 256 * 2**20
+# With less input than this per core, a scan is likely to leave cores idle.
+_MIN_SCAN_BYTES_PER_CORE = 32 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -76,16 +77,16 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         files.remove_own_folder(spark, path)
 
 
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` are computed from is known to be so small that Spark would leave cores idle."""
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` are computed from. Input of unknown size counts as huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
-    return sum(sizes) <= SMALL_INPUT_BYTES
+    return sum(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of rows that are costly to process. Large input is split by its scan already."""
-    return rows.repartition(core_count(rows.sparkSession)) if has_small_input(rows) else rows
+    cores = core_count(rows.sparkSession)
+    return rows.repartition(cores) if input_bytes(rows) < cores * _MIN_SCAN_BYTES_PER_CORE else rows
 
 
 def core_count(spark: SparkSession) -> int:

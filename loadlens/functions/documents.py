@@ -33,10 +33,14 @@ def _unquote(field: Column) -> Column:
     return F.when(F.startswith(field, F.lit('"')), content).otherwise(field)
 
 
-def csv_cell(fields: ColumnLike, header: ColumnLike, name: str) -> Column:
-    """The field under the first header cell called ``name``. Empty and absent fields are null."""
-    position = F.array_position(header, name).cast("int")
-    return F.nullif(F.get(fields, position - 1), F.lit(""))
+def csv_index(header: ColumnLike, name: str) -> Column:
+    """The index of the first header cell called ``name``, or -1."""
+    return F.array_position(header, name).cast("int") - 1
+
+
+def csv_cell(fields: ColumnLike, index: ColumnLike) -> Column:
+    """The field at ``index``. Empty and absent fields are null."""
+    return F.nullif(F.get(fields, index), F.lit(""))
 
 
 def json_object(text: ColumnLike) -> Column:

@@ -21,13 +21,14 @@ def is_finite(value: ColumnLike) -> Column:
 
 def finite(value: ColumnLike) -> Column:
     """``value``, or null where it is NaN or infinite."""
-    value = as_column(value)
-    return F.when(F.abs(value) < math.inf, value)
+    # A finite number is its own remainder by infinity, and any other gives NaN. This evaluates ``value`` only once.
+    return F.nanvl(as_column(value) % math.inf, F.lit(None))
 
 
 def parse_decimal(text: ColumnLike) -> Column:
     """A finite decimal number, with optional sign, exponent and surrounding blanks. Other text gives null."""
-    return finite(F.regexp_extract(text, _DECIMAL, 0).try_cast("double"))
+    text = as_column(text)
+    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
 
 
 def clip(value: ColumnLike, lower: ColumnLike, upper: ColumnLike) -> Column:

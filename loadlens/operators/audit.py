@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.execution import checkpointed
 from loadlens.functions.columns import with_columns_once
 from loadlens.functions.documents import json_string
 from loadlens.functions.times import utc_date
+from loadlens.operators.groups import find_hot_groups
 from loadlens.operators.sequences import with_previous
 
 HASHED_LAYERS = ("load", "demand", "weather", "silver")
@@ -33,13 +35,15 @@ def schema_drift(records: DataFrame) -> DataFrame:
         F.lit(list(HASHED_LAYERS)),
         F.array(*(json_string("_detail", f"$.{layer}_schema_hash") for layer in HASHED_LAYERS)),
     )
-    reports = (
+    # Kept, so that the log is parsed once however often the reports are read.
+    reports = checkpointed(
         with_columns_once(records.where("region is not null"), _detail=F.try_parse_json("detail"))
         .select("line_id", "region", "run_ts_utc", F.explode(hashes).alias("layer", "schema_hash"))
         .where("schema_hash is not null")
     )
+    keys, order = ["region", "layer"], ["run_ts_utc", "line_id"]
     return (
-        with_previous(reports, ["region", "layer"], ["run_ts_utc", "line_id"], {"previous_hash": "schema_hash"})
+        with_previous(reports, keys, order, {"previous_hash": "schema_hash"}, find_hot_groups(reports, keys))
         .where("schema_hash != previous_hash")
         .select("line_id", "layer", "region", "run_ts_utc", "previous_hash", "schema_hash")
     )

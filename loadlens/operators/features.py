@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from loadlens.functions.calendar import CALENDAR_FEATURES, calendar_columns
-from loadlens.functions.times import floor_hour
+from loadlens.functions.times import epoch_hour, floor_hour
 from loadlens.operators.readings import READING_KEY
 from loadlens.operators.series import by_time, hours_of, repaired_series
-from loadlens.operators.weather import STATION_KEY, attach_weather, with_station
+from loadlens.operators.weather import attach_weather, with_station
 
 # The previous hour, and the same hour a day and a week before.
 LAG_HOURS = (1, 24, 168)
@@ -94,32 +94,36 @@ def feature_availability(
     A measure stays null when its station never reports it on one of the region's hours.
     """
     regions = with_station(spans, areas)
-    candidates = feature_candidates(observations)
-    measures = F.sort_array(F.collect_set("measure"))
-    offered = candidates.groupBy("station_id").agg(measures.alias("offered"))
-    reports = (
-        candidates.where(F.col("timestamp_utc") == floor_hour("timestamp_utc"))
-        .groupBy(*STATION_KEY)
-        .agg(measures.alias("measures"))
-    )
-    reached = (
-        hours_of(regions)
-        .join(reports, list(STATION_KEY))
-        .select("region", F.explode("measures").alias("measure"))
-        .distinct()
-        .groupBy("region")
-        .agg(measures.alias("reached"))
-    )
+    starts = regions.select("station_id", "first_hour").distinct()
+    offers = _next_reports(starts, feature_candidates(observations))
     n_labelled = f"greatest(n_hours - {WARM_UP_HOURS + horizon_hours}, 0)"
     return (
-        regions.join(offered, "station_id", "left")
-        .join(reached, "region", "left")
+        regions.join(offers, starts.columns, "left")
+        .withColumn("offers", F.coalesce("offers", F.array()))
         .select(
             "region",
             "n_hours",
-            F.concat(F.lit(list(BASE_FEATURES)), F.coalesce("offered", F.array())).alias("features"),
-            F.array_except(F.coalesce("offered", F.array()), F.coalesce("reached", F.array())).alias("null_features"),
+            F.concat(F.lit(list(BASE_FEATURES)), "offers.measure").alias("features"),
+            F.expr("filter(offers, offer -> (offer.next_hour <= last_hour) is not true).measure as null_features"),
         )
         .selectExpr("*", f"if(size(null_features) > 0, 0, {n_labelled}) as n_complete")
         .selectExpr("*", "n_complete >= 2 as trainable")
     )
+
+
+def _next_reports(starts: DataFrame, observations: DataFrame) -> DataFrame:
+    """Per station and ``first_hour``, its ``offers``: each measure, and when it is next reported on the hour.
+
+    Regions that start together share a row, so the work per station is bounded by its hours and measures.
+    """
+    on_the_hour = F.when(F.col("timestamp_utc") == floor_hour("timestamp_utc"), epoch_hour("timestamp_utc"))
+    reports = observations.select("station_id", "measure", on_the_hour.alias("reported_hour")).distinct()
+    questions = starts.join(reports.select("station_id", "measure").distinct(), "station_id")
+    from_then_on = Window.partitionBy("station_id", "measure").orderBy(F.coalesce("reported_hour", "first_hour").desc())
+    return (
+        reports.unionByName(questions, allowMissingColumns=True)
+        .withColumn("next_hour", F.min("reported_hour").over(from_then_on))
+        .where("first_hour is not null")
+        .groupBy("station_id", "first_hour")
+        .agg(F.sort_array(F.collect_list(F.struct("measure", "next_hour"))).alias("offers"))
+    )

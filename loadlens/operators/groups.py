@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,11 @@ from pyspark.sql import functions as F
 from loadlens.execution import checkpointed
 from loadlens.functions.columns import quoted
 
+MAX_GROUP_ROWS_PER_TASK = 250_000
 MAX_BROADCAST_ROWS = 100_000
-SALT_BUCKETS = 256
+
+# How many rows of a group at the limit the probing sample is expected to hold.
+_PROBE_HITS = 100
 
 
 def keep_best(rows: DataFrame, keys: Sequence[str], precedence: Column, *aggregates: Column) -> DataFrame:
@@ -24,15 +28,57 @@ def keep_best(rows: DataFrame, keys: Sequence[str], precedence: Column, *aggrega
     return best.select("*", "_best.*").drop("_best")
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a narrow ``summary``, with at most one row per group, back to the groups' rows.
+@dataclass(frozen=True)
+class HotGroups:
+    """The groups that are too large for one task.
+
+    ``table`` has their keys as the struct ``_group``, in which nulls compare as equal, and ``_tasks``, how many
+    tasks each would fill. It is small enough to broadcast. ``largest`` estimates the size of the largest group.
+    """
+
+    keys: Sequence[str]
+    table: DataFrame
+    largest: int
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add ``_tasks``, which is 1 for the rows of all other groups."""
+        labelled = rows.withColumn("_group", F.struct(*self.keys)).join(F.broadcast(self.table), "_group", "left")
+        return labelled.drop("_group").fillna({"_tasks": 1})
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot groups, and all others."""
+        labelled = self.label(rows)
+        return labelled.where("_tasks > 1").drop("_tasks"), labelled.where("_tasks = 1").drop("_tasks")
+
+
+def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+    """Look for hot groups in a thin sample, in a Spark job of its own.
+
+    The finding only chooses between plans that give the same result. A group that is missed, or is not among the
+    ``MAX_BROADCAST_ROWS`` largest, is handled in full the plain way.
+    """
+    probe = rows.select(F.struct(*keys).alias("_group")).sample(_PROBE_HITS / MAX_GROUP_ROWS_PER_TASK, seed=0)
+    sizes = probe.groupBy("_group").agg(F.expr(f"int(ceil(count(*) / {_PROBE_HITS})) as _tasks"))
+    found = sizes.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(MAX_BROADCAST_ROWS).toArrow()
+    if not found.num_rows:
+        return None
+    largest = found["_tasks"][0].as_py() * MAX_GROUP_ROWS_PER_TASK
+    return HotGroups(keys, rows.sparkSession.createDataFrame(found), largest)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a narrow ``summary``, with at most one row per group, to the groups' rows.
 
-    The summary is computed once and counted. A small one is broadcast. A larger one is replicated over salt
-    buckets, so that no group meets in one task either way.
+    The summary is computed once and counted. A small one is broadcast. Otherwise the hot groups are salted, so
+    that no group meets in one task either way. ``how`` must not be a right or full join.
     """
     summary = checkpointed(summary)
     if summary.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(summary), list(keys), "left")
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALT_BUCKETS)
-    replicated = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
-    return salted.join(replicated, [*keys, "_salt"], "left").drop("_salt")
+        return rows.join(F.broadcast(summary), list(keys), how)
+    hot = find_hot_groups(rows, keys)
+    if hot is None:
+        return rows.join(summary, list(keys), how)
+    # Unlike a hash of the row, the task that reads it also tells identical copies apart.
+    salted = hot.label(rows).selectExpr("* except (_tasks)", "spark_partition_id() % _tasks as _salt")
+    replicated = hot.label(summary).selectExpr("* except (_tasks)", "explode(sequence(0, _tasks - 1)) as _salt")
+    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")

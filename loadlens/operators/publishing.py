@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loadlens.functions.columns import ColumnLike
 from loadlens.functions.numbers import finite, is_finite
 from loadlens.functions.times import utc_date
-from loadlens.operators.groups import keep_best
+from loadlens.operators.groups import join_summary, keep_best
 from loadlens.operators.metrics import error_metrics
 from loadlens.operators.supervised import REGION_HORIZON
 
@@ -33,7 +33,8 @@ def current_runs(runs: DataFrame) -> DataFrame:
 
 def holdouts_of(runs: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The forecasts of the given runs, one run per region and horizon. An hour issued twice keeps its first row."""
-    issued = forecasts.select(*FORECAST_COLUMNS).join(runs, ["model_version", *REGION_HORIZON], "left_semi")
+    run_key = ["model_version", *REGION_HORIZON]
+    issued = join_summary(forecasts.select(*FORECAST_COLUMNS), runs.select(run_key), run_key, "left_semi")
     return keep_best(issued, FORECAST_KEY, F.bitwise_not("forecast_id"))
 
 

@@ -13,9 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadlens.operators.groups import join_summary
-
-MAX_GROUP_ROWS_PER_TASK = 250_000
+from loadlens.operators.groups import MAX_GROUP_ROWS_PER_TASK, find_hot_groups, join_summary
 
 # A bracket is cut into _STEPS equal shares, ten times wider than the sketch's error. The next bracket keeps at
 # most five of them, so it holds less than 1 / _SHRINK_FACTOR of the values.
@@ -23,7 +21,7 @@ _STEPS = 1_000
 _SKETCH_ACCURACY = 10_000
 _SHRINK_FACTOR = 150
 
-_SEARCH = ["_group", "name"]
+_SEARCH = ["_keys", "name"]
 _INSIDE = "if(value > low and value < high, value, null)"
 
 
@@ -39,25 +37,16 @@ def with_quantiles(
 ) -> DataFrame:
     """Add the named quantiles of each row's group.
 
-    The groups are counted first, in a Spark job of its own. Pass ``bounded`` to skip that when no group can be
-    large, as with one row per region and hour.
+    Pass ``bounded`` to skip the search for hot groups when there can be none, as with one row per region and hour.
     """
-    if bounded:
-        return _with_window_quantiles(rows, keys, quantiles)
-    sizes = rows.groupBy(*keys).count().where(F.col("count") > MAX_GROUP_ROWS_PER_TASK)
-    largest = sizes.orderBy(F.desc("count")).first()
-    if largest is None:
+    hot = None if bounded else find_hot_groups(rows, keys)
+    if hot is None:
         return _with_window_quantiles(rows, keys, quantiles)
-
+    large, small = hot.split(rows)
     # Structs compare their null fields as equal, so groups with a null key join like any other.
-    group = F.struct(*keys).alias("_group")
-    marked = join_summary(rows.select("*", group), sizes.select(group, F.lit(True).alias("_large")), ["_group"])
-    small = marked.where("_large is null").drop("_large", "_group")
-    large = marked.where("_large").drop("_large")
-    found = _search_quantiles(large, quantiles, largest["count"])
-    return _with_window_quantiles(small, keys, quantiles).unionByName(
-        join_summary(large, found, ["_group"]).drop("_group")
-    )
+    large = large.withColumn("_keys", F.struct(*keys))
+    searched = join_summary(large, _search_quantiles(large, quantiles, hot.largest), ["_keys"]).drop("_keys")
+    return _with_window_quantiles(small, keys, quantiles).unionByName(searched)
 
 
 def _with_window_quantiles(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
@@ -66,17 +55,17 @@ def _with_window_quantiles(rows: DataFrame, keys: Sequence[str], quantiles: Mapp
 
 
 def _search_quantiles(rows: DataFrame, quantiles: Mapping[str, Quantile], largest: int) -> DataFrame:
-    """One row per ``_group`` with its quantiles. The rows themselves are scanned but never shuffled."""
+    """One row per group, by its ``_keys``, with its quantiles. The rows themselves are scanned but never shuffled."""
     searches = [
         F.struct(F.lit(name).alias("name"), F.lit(float(q.share)).alias("share"), F.col(q.column).alias("value"))
         for name, q in quantiles.items()
     ]
-    values = rows.select("_group", F.inline(F.array(*searches))).where("value is not null")
+    values = rows.select("_keys", F.inline(F.array(*searches))).where("value is not null")
     bracketed = values.selectExpr("*", "double('-inf') as low", "double('inf') as high")
     while largest > MAX_GROUP_ROWS_PER_TASK:
         bracketed = join_summary(values, _narrower_brackets(bracketed), _SEARCH)
         largest //= _SHRINK_FACTOR
-    return _read_off(bracketed).groupBy("_group").pivot("name", list(quantiles)).max("quantile")
+    return _read_off(bracketed).groupBy("_keys").pivot("name", list(quantiles)).max("quantile")
 
 
 def _describe_brackets(bracketed: DataFrame, content: Column) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.numbers import finite, is_finite
 from loadlens.functions.times import floor_hour, utc_date
+from loadlens.operators.groups import find_hot_groups
 from loadlens.operators.sequences import with_previous
 
 READING_KEY = ("region", "timestamp_utc")
@@ -21,10 +22,22 @@ def usable_readings(readings: DataFrame, value: str = "load_mw") -> DataFrame:
     return readings.where("region is not null and timestamp_utc is not null").where(is_finite(value))
 
 
+def winning_readings(readings: DataFrame, value: str = "load_mw") -> DataFrame:
+    """One reading per region and time: that of the latest pull, and within a pull the first to arrive."""
+    return (
+        usable_readings(readings, value)
+        .groupBy(*READING_KEY)
+        .agg(
+            F.expr(f"max_by(reading_id, {_PRECEDENCE}) as reading_id"),
+            F.expr("max(pulled_at_utc) as pulled_at_utc"),
+            F.expr(f"max_by({value}, {_PRECEDENCE}) as {value}"),
+        )
+    )
+
+
 def current_readings(readings: DataFrame, value: str = "load_mw") -> DataFrame:
-    """One value per region and time: that of the latest pull, and within a pull the first to arrive."""
-    winner = F.max_by(value, F.expr(_PRECEDENCE))
-    return usable_readings(readings, value).groupBy(*READING_KEY).agg(winner.alias(value))
+    """The values of the winning readings, without their lineage."""
+    return winning_readings(readings, value).select(*READING_KEY, value)
 
 
 def first_readings(readings: DataFrame, value: str = "load_mw") -> DataFrame:
@@ -65,13 +78,10 @@ def repeated_readings(readings: DataFrame, value: str = "load_mw") -> DataFrame:
 
 def revisions(readings: DataFrame, value: str = "load_mw") -> DataFrame:
     """Every pull that gave a reading another value than the pull before it."""
-    pulls = (
-        usable_readings(readings, value)
-        .groupBy(*READING_KEY, "pulled_at_utc")
-        .agg(F.min_by(value, "reading_id").alias(value))
-    )
+    usable = usable_readings(readings, value)
+    pulls = usable.groupBy(*READING_KEY, "pulled_at_utc").agg(F.min_by(value, "reading_id").alias(value))
     previous = {"previous_pulled_at_utc": "pulled_at_utc", "previous_mw": value}
-    compared = with_previous(pulls, READING_KEY, ["pulled_at_utc"], previous, slice_by=utc_date("pulled_at_utc"))
+    compared = with_previous(pulls, READING_KEY, ["pulled_at_utc"], previous, find_hot_groups(usable, READING_KEY))
     return compared.where(F.col(value) != F.col("previous_mw"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.execution import checkpointed
+from loadlens.operators.groups import HotGroups
 
 
 def with_row_index(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -28,25 +29,28 @@ def with_row_index(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Mapping[str, str],
-    slice_by: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, str], hot: HotGroups | None
 ) -> DataFrame:
     """Add values of the group's preceding row. ``columns`` maps each new name to the column it repeats.
 
-    ``slice_by`` must not be null and never fall along ``order``. Without it, equal slices are found by sampling.
+    Slicing costs two more shuffles, so only the ``hot`` groups are sliced.
     """
-    if slice_by is None:
-        rows, slice_by = rows.repartitionByRange(*keys, *order), F.spark_partition_id()
     values = F.struct(*(F.col(source).alias(name) for name, source in columns.items()))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    in_lane = Window.partitionBy(*keys, "_lane").orderBy(*order)
-    return (
-        rows.withColumn("_slice", slice_by)
-        .withColumns({"_previous": F.lag(values).over(in_slice), "_lane": _lane(keys, order)})
-        .withColumn("_previous", F.coalesce("_previous", F.lag(values).over(in_lane)))
+
+    def previous(*within: str) -> Column:
+        return F.lag(values).over(Window.partitionBy(*keys, *within).orderBy(*order))
+
+    def unsliced(whole: DataFrame) -> DataFrame:
+        return whole.withColumn("_previous", previous()).select(*rows.columns, "_previous.*")
+
+    if hot is None:
+        return unsliced(rows)
+    large, small = hot.split(rows)
+    return unsliced(small).union(
+        large.repartitionByRange(*keys, *order)
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumns({"_previous": previous("_slice"), "_lane": _lane(keys, order)})
+        .withColumn("_previous", F.coalesce("_previous", previous("_lane")))
         .select(*rows.columns, "_previous.*")
     )
 

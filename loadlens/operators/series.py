@@ -148,10 +148,11 @@ def series_spans(readings: DataFrame) -> DataFrame:
 
 def hours_of(spans: DataFrame) -> DataFrame:
     """A row with ``timestamp_utc`` for every hour of each span. Further columns are repeated."""
-    # Spans are tiny before they fan out. A fixed count keeps Spark from coalescing them into a few tasks.
+    # Spans are tiny before they fan out, so Spark would coalesce them into a few tasks. It would also drop a hash
+    # repartitioning by region as redundant, which is why this one is by range.
     partitions = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        spans.repartition(partitions, "region")
+        spans.repartitionByRange(partitions, "region")
         .withColumn("timestamp_utc", F.explode(F.sequence("first_hour", "last_hour")))
         .withColumn("timestamp_utc", hour_start("timestamp_utc"))
         .drop("first_hour", "last_hour", "n_hours")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from loadlens.execution import cached, checkpointed
 from loadlens.functions.times import SECONDS_PER_DAY
 from loadlens.operators.backfill import WINDOW_KEY, covered_readings, plan_windows, refused_requests, window_yields
+from loadlens.operators.readings import winning_readings
 from loadlens.plans.audit import Report, audited
-from loadlens.plans.bronze import as_bronze_rows, merge_readings, newest_rows
+from loadlens.plans.bronze import as_bronze_rows, merge_readings
 from loadlens.storage.contracts import BRONZE_LOAD, OPS_BACKFILL_CHUNKS
 from loadlens.storage.lake import Lake
 
@@ -39,7 +40,7 @@ def backfill_load(
             windows = pending.where(F.col("step") == period.step)
             start, end = (F.timestamp_seconds(F.lit(seconds)) for seconds in (period.start, period.end))
             in_range = readings.where((F.col("timestamp_utc") >= start) & (F.col("timestamp_utc") < end))
-            with cached(covered_readings(newest_rows(as_bronze_rows(in_range)), windows)) as covered:
+            with cached(as_bronze_rows(covered_readings(winning_readings(in_range), windows))) as covered:
                 if BRONZE_LOAD.check(covered, allow_empty=True):
                     merge_readings(lake, BRONZE_LOAD, covered)
                 ledger.append(window_yields(covered, windows))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadlens.execution import cached
 from loadlens.operators.groups import keep_best
-from loadlens.operators.readings import READING_KEY, usable_readings
+from loadlens.operators.readings import READING_KEY, usable_readings, winning_readings
 from loadlens.operators.weather import STATION_KEY, find_measures, pivot_measures, usable_observations
 from loadlens.storage.contracts import BRONZE_LOAD, BRONZE_WEATHER, BRONZE_WEATHER_REPORTS, Contract
 from loadlens.storage.lake import Lake
@@ -19,12 +19,14 @@ from loadlens.storage.lake import Lake
 _CELL_KEY = (*STATION_KEY, "measure")
 
 
-def as_bronze_rows(readings: DataFrame, value: str = "load_mw") -> DataFrame:
-    """The usable ones of single readings, or of payload records, with the lineage columns of bronze."""
-    usable = usable_readings(readings, value)
-    if "payload_id" in readings.columns:
-        return usable.withColumnRenamed("payload_id", "source_id")
-    return usable.withColumnRenamed("reading_id", "source_id").withColumn("record_no", F.lit(1))
+def as_bronze_rows(readings: DataFrame) -> DataFrame:
+    """Single readings with the lineage columns of bronze, in which each is a source with one record."""
+    return readings.withColumnRenamed("reading_id", "source_id").withColumn("record_no", F.lit(1))
+
+
+def newest_records(records: DataFrame, value: str) -> DataFrame:
+    """The bronze rows that the usable ones of payload records come down to."""
+    return newest_rows(usable_readings(records, value).withColumnRenamed("payload_id", "source_id"))
 
 
 def newest_rows(rows: DataFrame) -> DataFrame:
@@ -33,18 +35,18 @@ def newest_rows(rows: DataFrame) -> DataFrame:
 
 
 def merge_readings(lake: Lake, contract: Contract, rows: DataFrame) -> None:
-    """Merge ``newest_rows`` into the bronze load or demand table. An older pull never replaces a newer one."""
+    """Merge rows, one per region and time, into bronze load or demand. An older pull never replaces a newer one."""
     lake.table(contract).merge(rows, lambda stored, new: newest_rows(stored.unionByName(new)))
 
 
 def upsert_load(lake: Lake, readings: DataFrame) -> None:
     """Add late load readings to bronze and replace revised ones. Only the dates that they touch are rewritten."""
-    merge_readings(lake, BRONZE_LOAD, newest_rows(as_bronze_rows(readings)))
+    merge_readings(lake, BRONZE_LOAD, as_bronze_rows(winning_readings(readings)))
 
 
 def reload_load_dates(lake: Lake, readings: DataFrame) -> None:
     """Make ``readings`` the whole content of each bronze date that they have rows for."""
-    lake.table(BRONZE_LOAD).replace_partitions(newest_rows(as_bronze_rows(readings)))
+    lake.table(BRONZE_LOAD).replace_partitions(as_bronze_rows(winning_readings(readings)))
 
 
 def weather_reports(records: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from loadlens.operators.backfill import DEFAULT_CHUNK_DAYS, DEFAULT_LOOKBACK_HOU
 from loadlens.operators.quality import schema_hash
 from loadlens.operators.weather import STATION_KEY, unpivot_measures
 from loadlens.plans.audit import Report, audited, describe
-from loadlens.plans.bronze import as_bronze_rows, merge_readings, merge_weather, newest_rows, weather_reports
+from loadlens.plans.bronze import merge_readings, merge_weather, newest_records, weather_reports
 from loadlens.sources.landing import Landing
 from loadlens.sources.payloads import accepted_records, decode_demand, decode_load, decode_weather, rejected_payloads
 from loadlens.storage.contracts import BRONZE_DEMAND, BRONZE_LOAD, BRONZE_WEATHER, OPS_PAYLOAD_QUARANTINE
@@ -76,7 +76,7 @@ def land_payloads(
             records = records.where(keep)
         if feed in READING_TABLES:
             contract = READING_TABLES[feed]
-            with cached(contract.conform(newest_rows(as_bronze_rows(records, f"{feed}_mw")))) as written:
+            with cached(contract.conform(newest_records(records, f"{feed}_mw"))) as written:
                 row_count = contract.check(written, allow_empty=allow_empty)
                 merge_readings(lake, contract, written)
         else:

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.times import instant, utc_date
 from loadlens.operators.publishing import usable_forecasts
-from loadlens.operators.readings import READING_KEY, current_readings, first_readings, reconcile_feeds, revisions
+from loadlens.operators.readings import (
+    READING_KEY,
+    current_readings,
+    first_readings,
+    reconcile_feeds,
+    revisions,
+    usable_readings,
+)
 from loadlens.operators.sequences import with_row_index
 from loadlens.plans.bronze import as_bronze_rows, reload_load_dates, upsert_load
 from loadlens.plans.catalog import store_and_register
@@ -76,9 +83,11 @@ def reload_bronze_dates(spark: SparkSession, data_dir: str, last_update: datetim
 def register_contract_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions of the load, demand and forecast tables, as the catalog shows them once they are registered."""
     landing = Landing(spark, data_dir)
+    load = usable_readings(landing.read("load_readings"))
+    demand = usable_readings(landing.read("demand_readings"), "demand_mw")
     tables = {
-        "load_mw": (BRONZE_LOAD, as_bronze_rows(landing.read("load_readings"))),
-        "demand_mw": (BRONZE_DEMAND, as_bronze_rows(landing.read("demand_readings"), "demand_mw")),
+        "load_mw": (BRONZE_LOAD, as_bronze_rows(load)),
+        "demand_mw": (BRONZE_DEMAND, as_bronze_rows(demand)),
         "prediction_mw": (GOLD_FORECASTS, usable_forecasts(landing.read("forecast_log"))),
     }
     store_and_register(Lake.scratch(spark, "catalog"), list(tables.values()))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadlens.execution import spread
 from loadlens.functions.columns import with_columns_once
-from loadlens.functions.documents import csv_cell, csv_fields, csv_records, json_object, json_records
+from loadlens.functions.documents import csv_cell, csv_fields, csv_index, csv_records, json_object, json_records
 from loadlens.functions.numbers import parse_decimal
 from loadlens.functions.times import parse_timestamp
 from loadlens.sources.archives import with_first_csv
@@ -52,28 +52,33 @@ def decode_load(payloads: DataFrame) -> DataFrame:
     One invalid time rejects the payload, as a sign that the file is not what it should be.
     """
     unzipped = with_first_csv(spread(payloads.select("payload_id", "pulled_at_utc", "default_region", "body")))
-    split = with_columns_once(unzipped, rows=F.transform(csv_records("csv_text"), csv_fields))
-    header = F.get("rows", 0)
-    names_regions = F.array_contains(header, LOAD_REGION_COLUMN)
+    split = with_columns_once(unzipped, lines=csv_records("csv_text"))
+    header = csv_fields(F.coalesce(F.get("lines", 0), F.lit("")))
+    indexed = with_columns_once(
+        split,
+        time_index=csv_index(header, LOAD_TIME_COLUMN),
+        region_index=csv_index(header, LOAD_REGION_COLUMN),
+        value_index=csv_index(header, LOAD_VALUE_COLUMN),
+    )
 
     def record(fields: Column) -> Column:
-        time = csv_cell(fields, header, LOAD_TIME_COLUMN)
-        region = F.when(names_regions, csv_cell(fields, header, LOAD_REGION_COLUMN)).otherwise(F.col("default_region"))
+        time = csv_cell(fields, "time_index")
+        region = F.when(F.expr("region_index < 0"), F.col("default_region")).otherwise(csv_cell(fields, "region_index"))
         return F.struct(
             parse_timestamp(time).alias("timestamp_utc"),
             region.alias("region"),
-            parse_decimal(csv_cell(fields, header, LOAD_VALUE_COLUMN)).alias("load_mw"),
+            parse_decimal(F.get(fields, "value_index")).alias("load_mw"),
             F.isnotnull(time).alias("has_time"),
         )
 
-    has_columns = F.array_contains(header, LOAD_TIME_COLUMN) & F.array_contains(header, LOAD_VALUE_COLUMN)
     reason = (
         F.when(~F.col("is_readable"), UNREADABLE)
-        .when(F.isnull("csv_text"), NO_CSV)
-        .when(~F.coalesce(has_columns, F.lit(False)), MISSING_FIELD)
+        .when(F.isnull("lines"), NO_CSV)
+        .when(F.expr("time_index < 0 or value_index < 0"), MISSING_FIELD)
         .when(_has_invalid_time(), BAD_TIMESTAMP)
     )
-    return _decoded(split, F.transform(F.slice("rows", 2, F.size("rows")), record), reason)
+    data_rows = F.transform(F.expr("slice(lines, 2, size(lines))"), csv_fields)
+    return _decoded(indexed, F.transform(data_rows, record), reason)
 
 
 def decode_demand(payloads: DataFrame) -> DataFrame:

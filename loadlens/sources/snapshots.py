@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadlens.execution import spread
 from loadlens.functions.columns import ColumnLike, as_column, with_columns_once
-from loadlens.functions.documents import csv_cell, csv_fields, csv_records
+from loadlens.functions.documents import csv_cell, csv_fields, csv_index, csv_records
 from loadlens.functions.numbers import parse_decimal
 from loadlens.functions.times import parse_timestamp
 
@@ -106,7 +106,7 @@ def typed_records(decoded: DataFrame, column_types: Sequence[tuple[str, str]]) -
         while stored_name.lower() in taken:
             stored_name += "_"
         taken.add(stored_name.lower())
-        cells.append(_PARSERS[data_type](csv_cell("fields", "header", name)).alias(stored_name))
+        cells.append(_PARSERS[data_type](csv_cell("fields", csv_index("header", name))).alias(stored_name))
     lines = decoded.where("size(missing_columns) = 0").selectExpr(
         "snapshot_id", "header", "posexplode(lines) as (place, line)"
     )

@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.errors import MissingInput
-from loadlens.execution import cached, core_count, has_small_input
+from loadlens.execution import cached, core_count, input_bytes
 from loadlens.storage import files
 from loadlens.storage.contracts import APPEND_ID, Contract
 
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
 
+SMALL_INPUT_BYTES = 32 * 2**20
+
 # Spark reads past names that start with an underscore.
 _JOURNAL = "_journal"
 _REPLAYED = "_REPLAYED"
@@ -138,8 +140,8 @@ class Table:
         rows = self.contract.conform(rows).withColumns(self.contract.derived_partitions())
         if not partition_by:
             return self._sorted(rows)
-        # Rebalancing splits large partitions over many tasks, but would leave all the small ones to a single task.
-        if has_small_input(rows):
+        # Rebalancing splits large partitions over many tasks, but would leave all of a small write to one.
+        if input_bytes(rows) <= SMALL_INPUT_BYTES:
             return self._sorted(rows.repartition(core_count(self.spark), *partition_by))
         return self._sorted(rows.hint("rebalance", *partition_by))
 

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadlens.functions.times import add_hours, instant
 from loadlens.modeling.forecaster import Forecaster
 from loadlens.modeling.registry import Registry
+from loadlens.operators.groups import join_summary
 from loadlens.operators.readings import usable_readings
 from loadlens.operators.supervised import DAY_AHEAD, complete_rows
 from loadlens.plans.bronze import upsert_load
@@ -68,5 +69,5 @@ def start_scoring(
 def _refreshed_features(batch: DataFrame, landing: Landing, lake: Lake) -> DataFrame:
     upsert_load(lake, batch)
     touched = usable_readings(batch).select("region").distinct()
-    load = lake.table(BRONZE_LOAD).read_if_any().join(touched, "region", "left_semi")
+    load = join_summary(lake.table(BRONZE_LOAD).read_if_any(), touched, ["region"], "left_semi")
     return silver_rows(load, landed_weather(landing), landing.read_if_any("grid_areas"))

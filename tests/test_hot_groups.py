@@ -11,11 +11,28 @@ from loadlens.operators import groups, quantiles
 from loadlens.operators.quantiles import Quantile, with_quantiles
 from loadlens.operators.sequences import stretches, with_previous, with_row_index
 from loadlens.queries import accuracy, accuracy_sql
-from tests.support import assert_matches_sql, assert_same_rows, frame
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
 
 
-def test_quantiles_of_groups_too_large_for_a_task_are_exact(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS_PER_TASK", 100)
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Any group of more than 100 rows counts as hot."""
+    for module in (groups, quantiles):
+        monkeypatch.setattr(module, "MAX_GROUP_ROWS_PER_TASK", 100)
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Small inputs are shuffled and partitioned as large ones would be."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_quantiles_of_groups_too_large_for_a_task_are_exact(spark, small_tasks):
     chance = np.random.default_rng(3)
     values = {
         "spread": chance.lognormal(0, 5, 60_000).tolist(),
@@ -38,17 +55,19 @@ def test_quantiles_of_groups_too_large_for_a_task_are_exact(spark, monkeypatch):
     assert_same_rows(found.groupBy(found.drop("v").columns).count(), expected)
 
 
-def test_metrics_are_the_same_when_some_regions_are_too_large_for_a_task(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(quantiles, "MAX_GROUP_ROWS_PER_TASK", 300)
+def test_metrics_are_the_same_when_some_regions_are_too_large_for_a_task(spark, sample_dir, small_tasks):
     assert_matches_sql(accuracy.segment_metrics(spark, sample_dir), accuracy_sql.SEGMENT_METRICS, sample_dir)
 
 
 @pytest.mark.parametrize("broadcast_limit", [10, 1], ids=["broadcast", "salted"])
-def test_a_summary_reaches_every_row_once(spark, monkeypatch, broadcast_limit):
+def test_a_summary_reaches_every_row_once_and_no_task_gets_a_whole_hot_group(
+    spark, small_tasks, uncoalesced, monkeypatch, broadcast_limit
+):
     monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", broadcast_limit)
-    rows = spark.range(30, numPartitions=5).selectExpr("id % 3 as key", "id")
+    rows = spark.range(1000, numPartitions=10).selectExpr("greatest(id % 10 - 7, 0) as key")
     joined = groups.join_summary(rows, frame(spark, [(0, "a"), (1, "b")], "key bigint, label string"), ["key"])
-    assert_same_rows(joined, [(i % 3, i, ["a", "b", None][i % 3]) for i in range(30)])
+    assert_same_rows(joined.groupBy("key", "label").count(), [(0, "a", 800), (1, "b", 100), (2, None, 100)])
+    assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 800
 
 
 @pytest.fixture(scope="module")
@@ -64,10 +83,17 @@ def sequence_rows():
 
 
 @pytest.fixture
-def sequence(spark, sequence_rows):
+def sequence(spark, uncoalesced, sequence_rows):
     return frame(spark, sequence_rows, "key string, position int, value string").repartition(5)
 
 
+def test_a_thin_sample_tells_a_hot_group_from_many_ordinary_ones(spark):
+    rows = spark.range(1_200_000).selectExpr("id % 10 as even", "if(id % 3 = 0, null, id) as skewed")
+    assert groups.find_hot_groups(rows, ["even"]) is None
+    large, small = groups.find_hot_groups(rows, ["skewed"]).split(rows)
+    assert (large.count(), small.count()) == (400_000, 800_000)
+
+
 def by_key(rows):
     return [list(group) for _, group in itertools.groupby(rows, lambda row: row[0])]
 
@@ -77,15 +103,15 @@ def test_rows_are_numbered_across_slices(sequence, sequence_rows):
     assert_same_rows(with_row_index(sequence, ["key"], ["position"]), expected)
 
 
-@pytest.mark.parametrize("slice_width", [None, 7])
-def test_previous_values_cross_slices(sequence, sequence_rows, slice_width):
-    slice_by = slice_width and F.expr(f"position div {slice_width}")
+def test_previous_values_cross_slices(sequence, sequence_rows, small_tasks):
+    hot = groups.find_hot_groups(sequence, ["key"])
+    assert hot.largest == 900
     expected = [
         (*row, group[index - 1][1] if index else None)
         for group in by_key(sequence_rows)
         for index, row in enumerate(group)
     ]
-    assert_same_rows(with_previous(sequence, ["key"], ["position"], {"before": "position"}, slice_by), expected)
+    assert_same_rows(with_previous(sequence, ["key"], ["position"], {"before": "position"}, hot), expected)
 
 
 @pytest.mark.parametrize("slice_width", [3, 40])

@@ -8,7 +8,7 @@ from loadlens import execution
 from loadlens.errors import ContractViolation, MissingInput
 from loadlens.storage.catalog import create_view, register_table
 from loadlens.storage.contracts import Contract
-from loadlens.storage.table import Table
+from loadlens.storage.table import SMALL_INPUT_BYTES, Table
 from tests.support import NAN, Stop, assert_same_rows, at, data_files, frame, rows_of, stop_at_call
 
 COLUMNS = {"region": "string", "timestamp_utc": "timestamp", "mw": "double"}
@@ -53,9 +53,9 @@ def test_an_absent_table_is_an_error_and_an_empty_one_is_not(lake, rows):
     assert_same_rows(lake.table(DAILY).read(), STORED)
 
 
-@pytest.mark.parametrize("small_input_bytes", [execution.SMALL_INPUT_BYTES, 0], ids=["small", "large"])
+@pytest.mark.parametrize("small_input_bytes", [SMALL_INPUT_BYTES, 0], ids=["small", "large"])
 def test_an_upsert_keeps_other_rows_and_leaves_other_dates_alone(table, rows, monkeypatch, small_input_bytes):
-    monkeypatch.setattr(execution, "SMALL_INPUT_BYTES", small_input_bytes)
+    monkeypatch.setattr("loadlens.storage.table.SMALL_INPUT_BYTES", small_input_bytes)
     second_day = data_files(f"{table.path}/date=2026-01-02")
     table.upsert(rows(("A", at(1), 9.0), ("C", at(2), 8.0)))
     assert_same_rows(table.read(), [("A", at(1), 9.0), ("C", at(2), 8.0), *STORED[1:]])
