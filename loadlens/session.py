@@ -4,29 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Long-running streams checkpoint in every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hourly rows compress well and fan out after their shuffle, so small partitions are still worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Let cached results have their partitions coalesced and their skewed joins split like any other.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Starting a task costs more than listing a date's folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Unlike the legacy INT96 encoding, this one has the statistics that time filters skip row groups by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression triples the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     app_name: str = "loadlens", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or join the running one. ``settings`` take precedence over the defaults."""
-    conf = SparkConf().setAppName(app_name).setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session, or join the running one. ``settings`` and the cluster's own beat the SQL defaults."""
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in SQL_DEFAULTS.items():
+        if name not in chosen and not configured.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -51,7 +51,7 @@ def decode_load(payloads: DataFrame) -> DataFrame:
 
     One invalid time rejects the payload, as a sign that the file is not what it should be.
     """
-    unzipped = with_first_csv(spread(payloads.select("payload_id", "pulled_at_utc", "default_region", "body")))
+    unzipped = with_first_csv(spread(payloads.select(*_identity(payloads), "default_region", "body")))
     split = with_columns_once(unzipped, lines=csv_records("csv_text"))
     header = csv_fields(F.coalesce(F.get("lines", 0), F.lit("")))
     indexed = with_columns_once(
@@ -123,16 +123,18 @@ def decode_weather(payloads: DataFrame) -> DataFrame:
 
 def accepted_records(decoded: DataFrame) -> DataFrame:
     """One row per record of the accepted payloads, with its place in the payload, from 1, as ``record_no``."""
-    return decoded.selectExpr(
-        "payload_id", "pulled_at_utc", "posexplode(if(reason is null, records, null)) as (place, record)"
-    ).selectExpr("payload_id", "place + 1 as record_no", "record.*", "pulled_at_utc").drop("has_time")
+    records = decoded.selectExpr("*", "posexplode(if(reason is null, records, null)) as (place, record)")
+    return records.selectExpr("payload_id", "place + 1 as record_no", "record.*", "pulled_at_utc").drop("has_time")
 
 
 def rejected_payloads(decoded: DataFrame, feed: str) -> DataFrame:
     """The rejected payloads with their ``reason``, and their bodies byte for byte."""
-    return decoded.where("reason is not null").select(
-        F.lit(feed).alias("feed"), "payload_id", "pulled_at_utc", "reason", "body"
-    )
+    return decoded.where("reason is not null").select(F.lit(feed).alias("feed"), *_identity(decoded), "reason", "body")
+
+
+def _identity(payloads: DataFrame) -> list[str]:
+    """The columns that tell which payload a row is. Only payloads read from a folder have a path."""
+    return [name for name in ("payload_id", "pulled_at_utc", "path") if name in payloads.columns]
 
 
 def _with_json_rows(payloads: DataFrame, path: str) -> DataFrame:
@@ -151,6 +153,5 @@ def _has_invalid_time() -> Column:
 
 def _decoded(payloads: DataFrame, records: Column, reason: Column) -> DataFrame:
     judged = with_columns_once(payloads, records=records).withColumn("reason", reason)
-    return judged.selectExpr(
-        "payload_id", "pulled_at_utc", "reason", "records", "if(reason is null, null, binary(body)) as body"
-    )
+    rejected_body = F.expr("if(reason is null, null, binary(body)) as body")
+    return judged.select(*_identity(payloads), "reason", "records", rejected_body)

@@ -59,8 +59,7 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     split = with_columns_once(spread(snapshots), lines=F.coalesce(csv_records("body"), F.array()))
     headed = with_columns_once(split, header=F.coalesce(csv_fields(F.get("lines", 0)), F.array()), required=required)
     return headed.selectExpr(
-        "snapshot_id",
-        "feed",
+        *_identity(snapshots),
         "header",
         "required",
         "array_except(required, header) as missing_columns",
@@ -70,7 +69,7 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def refused_snapshots(decoded: DataFrame) -> DataFrame:
     """The snapshots that lack required columns, each with all of those it lacks."""
-    return decoded.where("size(missing_columns) > 0").select("snapshot_id", "feed", "missing_columns")
+    return decoded.where("size(missing_columns) > 0").select(*_identity(decoded), "missing_columns")
 
 
 def type_by_name(column_name: ColumnLike) -> Column:
@@ -112,3 +111,8 @@ def typed_records(decoded: DataFrame, column_types: Sequence[tuple[str, str]]) -
     )
     records = with_columns_once(lines, fields=csv_fields("line"))
     return records.select("snapshot_id", F.expr("place + 1 as record_no"), *cells)
+
+
+def _identity(snapshots: DataFrame) -> list[str]:
+    """The columns that tell which snapshot a row is. Only snapshots read from a folder have a path."""
+    return [name for name in ("snapshot_id", "feed", "path") if name in snapshots.columns]

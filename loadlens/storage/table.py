@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loadlens.errors import MissingInput
 from loadlens.execution import cached, core_count, input_bytes
+from loadlens.functions.columns import quoted
 from loadlens.storage import files
 from loadlens.storage.contracts import APPEND_ID, Contract
 
@@ -113,6 +114,17 @@ class Table:
 
         self.merge(rows, replace)
 
+    def upsert_changed(self, rows: DataFrame) -> None:
+        """Like ``upsert``, for rows that are mostly stored already. Partitions without a change keep their files."""
+        self._replay_stopped_merges()
+        if not self._has_files():
+            self.upsert(rows)
+            return
+        with cached(self.contract.conform(rows)) as new:
+            stored = new.limit(0).unionByName(self.read_partitions_of(new), allowMissingColumns=True)
+            same_row = [new[quoted(name)].eqNullSafe(F.col(f"stored.{quoted(name)}")) for name in new.columns]
+            self.upsert(new.join(stored.select(F.struct("*").alias("stored")), same_row, "left_anti"))
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without touching a stored file.
 

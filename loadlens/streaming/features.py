@@ -31,7 +31,7 @@ def start_silver_refresh(readings: DataFrame, landing: Landing, lake: Lake, ever
     """Keep silver equal to a batch build of all readings so far. Weather and areas are read from ``landing``."""
 
     def refresh(batch: DataFrame) -> None:
-        lake.table(SILVER_FEATURES).upsert(_refreshed_features(batch, landing, lake))
+        lake.table(SILVER_FEATURES).upsert_changed(_refreshed_features(batch, landing, lake))
 
     return start_stream(readings, lake, "silver_refresh", refresh, every)
 
@@ -61,7 +61,7 @@ def start_scoring(
                 "baseline_prediction_mw": F.col("lag_24"),
             }
         )
-        lake.table(GOLD_LIVE_FORECASTS).upsert(forecasts)
+        lake.table(GOLD_LIVE_FORECASTS).upsert_changed(forecasts)
 
     return start_stream(readings, lake, name, score, every)
 

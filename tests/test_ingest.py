@@ -53,7 +53,8 @@ def test_zip_files_can_be_read_from_a_folder(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not a payload")
     decoded = decode_load(read_zip_folder(spark, str(tmp_path), "ASKED"))
     assert rows_of(accepted_records(decoded), "timestamp_utc", "region", "load_mw") == [(at(1), "R", 5.0)]
-    assert rows_of(rejected_payloads(decoded, "load"), "reason", "body") == [("unreadable", b"no archive")]
+    rejected = rows_of(rejected_payloads(decoded, "load"), "path", "reason", "body")
+    assert rejected == [(f"file:{tmp_path}/bad.zip", "unreadable", b"no archive")]
 
 
 def test_ingest_reports_its_work_and_a_second_run_changes_no_row(landing, lake):

@@ -2,7 +2,13 @@ from datetime import date
 
 from loadlens.plans.snapshots import snapshot_table_path, store_snapshots
 from loadlens.queries import ingest
-from loadlens.sources.snapshots import LOAD_COLUMN_TYPES, decode_snapshots, read_csv_folder, typed_records
+from loadlens.sources.snapshots import (
+    LOAD_COLUMN_TYPES,
+    decode_snapshots,
+    read_csv_folder,
+    refused_snapshots,
+    typed_records,
+)
 from tests.brute_force import csv_table, landed, number, time
 from tests.support import assert_same_rows, at, frame, records_of, rows_of
 
@@ -67,5 +73,8 @@ def test_conforming_extracts_are_stored_typed_and_the_others_are_reported(spark,
 def test_extracts_can_be_read_from_a_folder_whatever_their_column_order(spark, tmp_path):
     (tmp_path / "a.csv").write_text("timestamp_utc,region,load_mw\n2026-01-01T00:00:00+00:00,A,1\n")
     (tmp_path / "b.CSV").write_text("load_mw,timestamp_utc,region\n2,2026-01-01 01:00:00,B\n")
-    records = typed_records(decode_snapshots(read_csv_folder(spark, str(tmp_path), "load")), LOAD_COLUMN_TYPES)
+    (tmp_path / "c.csv").write_text("timestamp_utc,load_mw\n")
+    decoded = decode_snapshots(read_csv_folder(spark, str(tmp_path), "load"))
+    assert rows_of(refused_snapshots(decoded), "path", "missing_columns") == [(f"file:{tmp_path}/c.csv", ["region"])]
+    records = typed_records(decoded, LOAD_COLUMN_TYPES)
     assert_same_rows(records.drop("snapshot_id"), [(1, at(0), "A", 1.0), (1, at(1), "B", 2.0)])

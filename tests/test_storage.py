@@ -6,6 +6,7 @@ import pytest
 
 from loadlens import execution
 from loadlens.errors import ContractViolation, MissingInput
+from loadlens.queries import bronze
 from loadlens.storage.catalog import create_view, register_table
 from loadlens.storage.contracts import Contract
 from loadlens.storage.table import SMALL_INPUT_BYTES, Table
@@ -64,6 +65,19 @@ def test_an_upsert_keeps_other_rows_and_leaves_other_dates_alone(table, rows, mo
     assert pq.read_table(first_day)["region"].to_pylist() == ["A", "B", "C"]
 
 
+def test_rows_that_are_stored_already_cause_no_rewrite(table, rows):
+    second_day = data_files(f"{table.path}/date=2026-01-02")
+    table.upsert_changed(rows(("A", at(1), None), STORED[2]))
+    assert_same_rows(table.read(), [("A", at(1), None), *STORED[1:]])
+    assert data_files(f"{table.path}/date=2026-01-02") == second_day
+
+
+def test_numbered_readings_are_stored_in_order(spark, sample_dir):
+    for path in bronze.time_order(spark, sample_dir).inputFiles():
+        keys = rows_of(pq.read_table(path, columns=["region", "row_index"]))
+        assert keys == sorted(keys)
+
+
 def test_replacing_partitions_drops_only_their_old_rows(table, rows):
     second_day = data_files(f"{table.path}/date=2026-01-02")
     table.replace_partitions(rows(("C", at(2), 8.0)))
