@@ -14,16 +14,16 @@ from loadlens.operators.backfill import DEFAULT_CHUNK_DAYS, DEFAULT_LOOKBACK_HOU
 from loadlens.operators.publishing import UNKNOWN
 from loadlens.operators.supervised import DAY_AHEAD, DEFAULT_HORIZONS
 from loadlens.operators.weather import STANDARD_MEASURES
-from loadlens.plans.audit import Report, import_audit_lines
+from loadlens.plans.audit import Report, import_audit_lines, review_runs
 from loadlens.plans.backfill import DEFAULT_STEP_DAYS, backfill_load
 from loadlens.plans.catalog import register_lake
 from loadlens.plans.end_to_end import run_end_to_end
 from loadlens.plans.forecast import forecast_ahead
-from loadlens.plans.health import check_lake
+from loadlens.plans.health import check_freshness, check_lake
 from loadlens.plans.ingest import DECODERS, ingest_feeds
 from loadlens.plans.marts import DEFAULT_DATABASE, build_marts
 from loadlens.plans.publish import publish_forecasts
-from loadlens.plans.silver import build_silver
+from loadlens.plans.silver import FeatureOptions, build_silver
 from loadlens.plans.snapshots import store_snapshots
 from loadlens.plans.train import train_and_evaluate
 from loadlens.session import build_session
@@ -65,7 +65,7 @@ def _snapshots(args: Namespace) -> Report:
 def _silver(args: Namespace) -> Report:
     """Rebuild the hourly features."""
     areas = args.landing.read_if_any("grid_areas")
-    return build_silver(getattr(args, args.source), args.lake, areas=areas, measures=args.measures)
+    return build_silver(getattr(args, args.source), args.lake, areas=areas, options=_feature_options(args))
 
 
 def _train(args: Namespace) -> Report:
@@ -80,7 +80,8 @@ def _forecast(args: Namespace) -> Report:
 
 def _publish(args: Namespace) -> Report:
     """Write the gold tables and serving documents."""
-    return publish_forecasts(getattr(args, args.source), args.lake, clock=args.clock, horizon_hours=args.horizon)
+    source = Landing(args.lake.spark, args.from_landing) if args.from_landing else args.lake
+    return publish_forecasts(source, args.lake, clock=args.clock, horizon_hours=args.horizon)
 
 
 def _run(args: Namespace) -> Report:
@@ -108,6 +109,16 @@ def _check(args: Namespace) -> Report:
     return _test_report(check_lake(args.lake))
 
 
+def _freshness(args: Namespace) -> Report:
+    """Count the bronze series that are current, late and stale."""
+    return dict(check_freshness(args.lake, args.clock).groupBy("status").count().collect())
+
+
+def _review_runs(args: Namespace) -> Report:
+    """Sum up the failures, warnings and schema changes in the audit table."""
+    return review_runs(args.lake)
+
+
 def _register(args: Namespace) -> Report:
     """Name the stored tables in the catalog."""
     return {"tables": register_lake(args.lake)}
@@ -130,14 +141,15 @@ def _stream_ingest(args: Namespace) -> Report:
 def _stream_silver(args: Namespace) -> Report:
     """Keep bronze load and silver current as readings land."""
     readings = args.landing.stream("load_readings", args.files_per_batch)
-    run_to_end(start_silver_refresh(readings, args.landing, args.lake, args.every))
+    run_to_end(start_silver_refresh(readings, args.landing, args.lake, args.every, _feature_options(args)))
     return {}
 
 
 def _stream_scores(args: Namespace) -> Report:
     """Issue forecasts from a saved model as readings land."""
     readings = args.landing.stream("load_readings", args.files_per_batch)
-    run_to_end(start_scoring(readings, args.landing, args.lake, args.model, args.since, args.horizon, args.every))
+    settings = {"horizon_hours": args.horizon, "every": args.every, "options": _feature_options(args)}
+    run_to_end(start_scoring(readings, args.landing, args.lake, args.model, args.since, **settings))
     return {}
 
 
@@ -161,13 +173,16 @@ def _stream(args: Namespace) -> Report:
 _OPTIONS = {
     "--lake": {"required": True, "help": "the output root"},
     "--landing": {"required": True, "help": "the folder of landed tables"},
-    "--source": {"choices": ["lake", "landing"], "default": "lake", "help": "where the job's input is"},
+    "--source": {"choices": ["lake", "landing"], "default": "lake", "help": "where the readings are taken from"},
+    "--from-landing": {"help": "publish the runs logged in this landing folder instead of the lake's registry"},
     "--clock": {"type": datetime.fromisoformat, "help": "what counts as now, in ISO 8601"},
     "--lookback-hours": {"type": int, "default": DEFAULT_LOOKBACK_HOURS},
     "--chunk-days": {"type": int, "default": DEFAULT_CHUNK_DAYS},
     "--step-days": {"type": int, "default": DEFAULT_STEP_DAYS, "help": "how much history is loaded between records"},
     "--strict": {"action": "store_true", "help": "fail when the demand or weather feed does"},
     "--measures": {"nargs": "*", "default": STANDARD_MEASURES, "help": "the weather measures that become features"},
+    "--align-weather": {"action": "store_true", "help": "also use weather that is reported off the hour"},
+    "--local-time": {"action": "store_true", "help": "take the calendar from each region's zone and peak hours"},
     "--horizons": {"type": int, "nargs": "+", "default": DEFAULT_HORIZONS, "help": "in hours"},
     "--horizon": {"type": int, "default": DAY_AHEAD, "help": "in hours"},
     "--commit": {"default": UNKNOWN, "help": "the code version to record with the models"},
@@ -181,6 +196,7 @@ _OPTIONS = {
     "--since": {"required": True, "type": datetime.fromisoformat, "help": "the first hour to forecast from"},
     "name": {"choices": list(_PLAIN_STREAMS)},
 }
+_FEATURES = ("--measures", "--align-weather", "--local-time")
 _TRAINING = ("--commit", "--trees", "--depth", "--learning-rate")
 _STREAMING = ("--landing", "--every", "--files-per-batch")
 
@@ -188,18 +204,20 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "ingest": (_ingest, ["--landing", "--clock", "--lookback-hours", "--chunk-days", "--strict"]),
     "backfill": (_backfill, ["--landing", "--step-days"]),
     "snapshots": (_snapshots, ["--landing"]),
-    "silver": (_silver, ["--landing", "--source", "--measures"]),
+    "silver": (_silver, ["--landing", "--source", *_FEATURES]),
     "train": (_train, ["--horizons", *_TRAINING]),
     "forecast": (_forecast, ["--horizon"]),
-    "publish": (_publish, ["--landing", "--source", "--clock", "--horizon"]),
+    "publish": (_publish, ["--from-landing", "--clock", "--horizon"]),
     "run": (_run, ["--landing", "--clock", "--lookback-hours", "--horizon", "--strict", *_TRAINING]),
     "marts": (_marts, ["--clock", "--database"]),
     "check": (_check, []),
+    "freshness": (_freshness, ["--clock"]),
+    "review-runs": (_review_runs, []),
     "register": (_register, []),
     "import-audit": (_import_audit, ["--landing"]),
     "stream-ingest": (_stream_ingest, _STREAMING),
-    "stream-silver": (_stream_silver, _STREAMING),
-    "stream-scores": (_stream_scores, [*_STREAMING, "--model", "--since", "--horizon"]),
+    "stream-silver": (_stream_silver, [*_STREAMING, *_FEATURES]),
+    "stream-scores": (_stream_scores, [*_STREAMING, *_FEATURES, "--model", "--since", "--horizon"]),
     "stream": (_stream, ["name", *_STREAMING]),
 }
 
@@ -227,6 +245,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 1 if report.get("failed_tests") else 0
 
 
+def _feature_options(args: Namespace) -> FeatureOptions:
+    return FeatureOptions(args.measures, args.align_weather, args.local_time)
+
+
 def _boosting(args: Namespace) -> Boosting:
     return Boosting(trees=args.trees, depth=args.depth, learning_rate=args.learning_rate)
 

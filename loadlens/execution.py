@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -35,12 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="loadlens-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -69,12 +63,9 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     For costly results that are read many times: unlike a cache, it outlives executors and keeps later plans short.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "staged")
-    try:
+    with files.working_folder(spark, shared_folder(spark), "staged") as path:
         rows.write.parquet(path)
         yield spark.read.schema(rows.schema).parquet(path)
-    finally:
-        files.remove_own_folder(spark, path)
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from loadlens.functions.calendar import CALENDAR_FEATURES, calendar_columns
+from loadlens.functions.columns import quoted
 from loadlens.functions.times import epoch_hour, floor_hour
 from loadlens.operators.readings import READING_KEY
 from loadlens.operators.series import by_time, hours_of, repaired_series
@@ -26,17 +27,23 @@ NON_FEATURES = ("timestamp_utc", "target_mw", "load_mw", "region")
 _FIXED_OFFSET_ZONES = ["EST", "HST", "MST"]
 
 
-def hourly_features(load: DataFrame, weather: DataFrame | None = None, areas: DataFrame | None = None) -> DataFrame:
+def hourly_features(
+    load: DataFrame, weather: DataFrame | None = None, areas: DataFrame | None = None, *, local_time: bool = False
+) -> DataFrame:
     """Turn current load readings into one row of features per region and hour.
 
-    ``weather`` is a wide table, and needs ``areas`` to tell each region's station.
+    ``weather`` is a wide table. With ``local_time``, the calendar follows each region's own zone and peak hours
+    instead of UTC. Both need ``areas``, the regions' settings.
     """
+    if areas is None and (weather is not None or local_time):
+        raise ValueError("Weather and local time need the regions' stations and zones")
     series = repaired_series(load)
     if weather is not None:
-        if areas is None:
-            raise ValueError("Weather cannot be attached without the regions' stations")
         series = attach_weather(with_station(series, areas), weather).drop("station_id")
-    return with_features(series)
+    features = with_features(series)
+    if local_time:
+        return _with_local_calendar(_with_clock_settings(features, areas)).select(*map(quoted, features.columns))
+    return features
 
 
 def with_features(series: DataFrame) -> DataFrame:
@@ -66,12 +73,19 @@ def local_calendar(spans: DataFrame, areas: DataFrame) -> DataFrame:
 
     Regions without a known zone use UTC.
     """
-    zones = F.broadcast(_time_zones(spans.sparkSession))
+    hours = hours_of(_with_clock_settings(spans, areas))
+    return _with_local_calendar(hours).select(*READING_KEY, "time_zone", *CALENDAR_FEATURES)
+
+
+def _with_clock_settings(rows: DataFrame, areas: DataFrame) -> DataFrame:
+    zones = F.broadcast(_time_zones(rows.sparkSession))
     settings = areas.join(zones, F.col("time_zone") == F.col("known_zone"), "left")
-    regions = spans.join(settings.select("region", "known_zone", "peak_hours"), "region", "left")
-    hours = hours_of(regions.withColumn("time_zone", F.coalesce("known_zone", F.lit("UTC"))))
-    calendar = calendar_columns("timestamp_utc", F.col("time_zone"), F.col("peak_hours"))
-    return hours.withColumns(calendar).select(*READING_KEY, "time_zone", *CALENDAR_FEATURES)
+    joined = rows.join(settings.select("region", "known_zone", "peak_hours"), "region", "left")
+    return joined.withColumn("time_zone", F.coalesce("known_zone", F.lit("UTC")))
+
+
+def _with_local_calendar(hours: DataFrame) -> DataFrame:
+    return hours.withColumns(calendar_columns("timestamp_utc", F.col("time_zone"), F.col("peak_hours")))
 
 
 def _time_zones(spark: SparkSession) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loadlens.execution import cached
 from loadlens.functions.times import utc_clock
+from loadlens.operators.audit import run_summary, schema_drift
 from loadlens.sources.audit_lines import decode_lines, invalid_lines, valid_records
 from loadlens.storage.contracts import OPS_AUDIT, OPS_AUDIT_QUARANTINE
 from loadlens.storage.lake import Lake
@@ -54,6 +55,14 @@ def import_audit_lines(lines: DataFrame, lake: Lake) -> None:
         lake.table(OPS_AUDIT_QUARANTINE).append_new(invalid_lines(decoded))
 
 
+def review_runs(lake: Lake) -> Report:
+    """Write the reports ``run_summary`` and ``schema_drift`` from the audit table, and give their totals."""
+    records = lake.table(OPS_AUDIT).read()
+    days = lake.write_report("run_summary", run_summary(records))
+    totals = days.agg(*(F.sum(name).alias(name) for name in ("n_runs", "n_failed", "n_with_warnings"))).first()
+    return {**totals.asDict(), "n_schema_changes": lake.write_report("schema_drift", schema_drift(records)).count()}
+
+
 def _append_record(lake: Lake, job_name: str, status: str, report: Report) -> None:
     record = {
         "line_id": secrets.randbits(63),

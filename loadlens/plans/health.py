@@ -1,15 +1,17 @@
-"""The health check: do the stored tables still keep the promises of their contracts?"""
+"""Health checks on a lake: do its tables keep their contracts, and are its feeds still delivering?"""
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.errors import MissingInput
-from loadlens.operators.quality import ColumnTests, run_column_tests
-from loadlens.storage.contracts import LAYER_TABLES
+from loadlens.functions.times import utc_clock
+from loadlens.operators.quality import ColumnTests, newest_times, run_column_tests, with_freshness
+from loadlens.storage.contracts import BRONZE_DEMAND, BRONZE_LOAD, BRONZE_WEATHER, LAYER_TABLES
 from loadlens.storage.lake import Lake
 from loadlens.storage.table import Table
 
@@ -25,6 +27,18 @@ def check_lake(lake: Lake) -> DataFrame:
     return lake.write_report("table_tests", reduce(DataFrame.union, map(_test_table, tables)))
 
 
+def check_freshness(lake: Lake, clock: datetime | None = None) -> DataFrame:
+    """The age and status of every series in bronze, also kept as the report ``freshness``. Load is required."""
+    optional = [table for table in map(lake.table, (BRONZE_DEMAND, BRONZE_WEATHER)) if table.exists()]
+    newest = reduce(DataFrame.union, map(_newest_per_series, [lake.table(BRONZE_LOAD), *optional]))
+    return lake.write_report("freshness", with_freshness(newest, utc_clock(clock)))
+
+
+def _newest_per_series(table: Table) -> DataFrame:
+    rows = table.read().select(F.col(table.contract.key[0]).alias("series"), "timestamp_utc")
+    return newest_times(rows, "series").select(F.lit(table.contract.name).alias("table_name"), "*")
+
+
 def _test_table(table: Table) -> DataFrame:
     contract = table.contract
     *within, last = contract.key

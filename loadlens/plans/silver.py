@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +13,39 @@ from loadlens.functions.columns import quoted
 from loadlens.operators.features import hourly_features
 from loadlens.operators.quality import null_ratios, region_passes, schema_hash
 from loadlens.operators.readings import current_readings
-from loadlens.operators.weather import STANDARD_MEASURES, STATION_KEY, column_of, pivot_measures, usable_observations
+from loadlens.operators.weather import (
+    STANDARD_MEASURES,
+    STATION_KEY,
+    average_per_hour,
+    column_of,
+    pivot_measures,
+    usable_observations,
+)
 from loadlens.plans.audit import Report, audited
 from loadlens.sources.landing import Landing
 from loadlens.storage.contracts import BRONZE_LOAD, BRONZE_WEATHER, SILVER_FEATURES
 from loadlens.storage.lake import Lake
 
 
+@dataclass(frozen=True)
+class FeatureOptions:
+    """Which weather ``measures`` become features, and two corrections that are off by default.
+
+    ``align_weather`` averages the weather per hour, so that reports made off the hour count too. ``local_time``
+    takes the calendar features from each region's own zone and peak hours.
+    """
+
+    measures: Sequence[str] = STANDARD_MEASURES
+    align_weather: bool = False
+    local_time: bool = False
+
+
+STANDARD = FeatureOptions()
+LOAD_ONLY = FeatureOptions(measures=())
+
+
 def build_silver(
-    source: Landing | Lake, lake: Lake, *, areas: DataFrame | None = None, measures: Sequence[str] = STANDARD_MEASURES
+    source: Landing | Lake, lake: Lake, *, areas: DataFrame | None = None, options: FeatureOptions = STANDARD
 ) -> Report:
     """Rebuild the silver table from landed readings, or from the bronze tables of a lake.
 
@@ -30,16 +55,15 @@ def build_silver(
     """
     with audited(lake, "silver") as report:
         if isinstance(source, Landing):
-            load, weather = current_readings(source.read("load_readings")), landed_weather(source, measures)
+            load, weather = current_readings(source.read("load_readings")), landed_weather(source, options.measures)
             areas = source.read_if_any("grid_areas") if areas is None else areas
         else:
-            load, weather = source.table(BRONZE_LOAD).read(), bronze_weather(source, measures)
-        if weather is None or areas is None:
+            load, weather = source.table(BRONZE_LOAD).read(), bronze_weather(source, options.measures)
+        if options.measures and (weather is None or areas is None):
             report["warnings"].append("There is no weather, or no list of stations; the measures are null")
 
-        with cached(_judged_features(load, weather, areas, measures)) as features:
-            rows = SILVER_FEATURES.conform(_passing(features))
-            ratios = null_ratios(features, SILVER_FEATURES.null_limits, ["region", "region_passed"])
+        with cached(_checked_features(load, weather, areas, options)) as features:
+            rows, ratios = SILVER_FEATURES.conform(_passing(features)), _region_null_ratios(features)
             report.update(_totals(ratios), silver_schema_hash=schema_hash(rows.schema))
             lake.write_report("withheld_regions", ratios.where("not passed"))
             lake.table(SILVER_FEATURES).overwrite(rows)
@@ -50,31 +74,33 @@ def silver_rows(
     load: DataFrame,
     weather: DataFrame | None = None,
     areas: DataFrame | None = None,
-    measures: Sequence[str] = STANDARD_MEASURES,
+    options: FeatureOptions = STANDARD,
 ) -> DataFrame:
     """The rows that the silver table holds for these current load readings."""
-    return _passing(_judged_features(load, weather, areas, measures))
+    return _passing(_checked_features(load, weather, areas, options))
 
 
-def landed_silver_rows(landing: Landing) -> DataFrame:
-    """The silver rows of a landing folder, without storing them."""
-    load = current_readings(landing.read("load_readings"))
-    return silver_rows(load, landed_weather(landing), landing.read_if_any("grid_areas"))
+def landed_silver_rows(
+    landing: Landing, load: DataFrame | None = None, options: FeatureOptions = STANDARD
+) -> DataFrame:
+    """The silver rows of a landing folder, or of other current ``load`` with that folder's weather and areas."""
+    if load is None:
+        load = current_readings(landing.read("load_readings"))
+    return silver_rows(load, landed_weather(landing, options.measures), landing.read_if_any("grid_areas"), options)
 
 
 def contract_report(load: DataFrame) -> DataFrame:
     """Each region's null ratios in the features built from its load, beside the silver limits."""
-    features = _judged_features(load, None, None, ())
-    return null_ratios(features, SILVER_FEATURES.null_limits, ["region", "region_passed"])
+    return _region_null_ratios(_checked_features(load, None, None, LOAD_ONLY))
 
 
-def landed_weather(landing: Landing, measures: Sequence[str] = STANDARD_MEASURES) -> DataFrame | None:
+def landed_weather(landing: Landing, measures: Sequence[str]) -> DataFrame | None:
     """The landed observations as a wide table, if there are any."""
     observations = landing.read_if_any("weather_observations")
     return None if observations is None else pivot_measures(usable_observations(observations), measures)
 
 
-def bronze_weather(lake: Lake, measures: Sequence[str] = STANDARD_MEASURES) -> DataFrame | None:
+def bronze_weather(lake: Lake, measures: Sequence[str]) -> DataFrame | None:
     """Those of the measures that the bronze weather table has, if there is one."""
     table = lake.table(BRONZE_WEATHER)
     if not table.exists():
@@ -89,17 +115,27 @@ def with_absent_measures(features: DataFrame, measures: Sequence[str] = STANDARD
     return features.withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
 
 
-def _judged_features(
-    load: DataFrame, weather: DataFrame | None, areas: DataFrame | None, measures: Sequence[str]
+def _checked_features(
+    load: DataFrame, weather: DataFrame | None, areas: DataFrame | None, options: FeatureOptions
 ) -> DataFrame:
-    features = with_absent_measures(hourly_features(load, None if areas is None else weather, areas), measures)
-    return features.withColumn("region_passed", region_passes(SILVER_FEATURES.null_limits))
+    if areas is None or not options.measures:
+        weather = None
+    if weather is not None and options.align_weather:
+        weather = average_per_hour(weather)
+    features = hourly_features(load, weather, areas, local_time=options.local_time)
+    verdict = region_passes(SILVER_FEATURES.null_limits)
+    return with_absent_measures(features, options.measures).withColumn("region_passed", verdict)
 
 
 def _passing(features: DataFrame) -> DataFrame:
     return features.where("region_passed").drop("region_passed")
 
 
+def _region_null_ratios(features: DataFrame) -> DataFrame:
+    ratios = null_ratios(features, SILVER_FEATURES.null_limits, ["region", "region_passed"])
+    return ratios.selectExpr("* except (region_passed)", "region_passed")
+
+
 def _totals(ratios: DataFrame) -> Report:
     per_column = ratios.groupBy("column_name").agg(
         F.expr("coalesce(sum(row_count) filter (where region_passed), 0) as n_rows"),

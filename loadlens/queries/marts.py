@@ -1,14 +1,15 @@
-"""The analysts' staging view and marts."""
+"""The analysts' staging view and marts. Each run has a database of its own, and leaves the analysts' alone."""
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.operators.marts import performance_against_baseline
 from loadlens.plans import marts
-from loadlens.plans.silver import silver_rows
+from loadlens.plans.silver import LOAD_ONLY, silver_rows
 from loadlens.queries import AS_OF
 from loadlens.queries.series import current_load
 from loadlens.sources.landing import Landing
@@ -19,27 +20,30 @@ from loadlens.storage.lake import Lake
 def build_marts(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
     """The results of the column tests in a run of the analytics job."""
     forecasts = Landing(spark, data_dir).read("forecast_log")
-    return marts.build_marts(_lake_with_silver(spark, data_dir), forecasts, clock=clock)
+    return marts.build_marts(_lake_with_silver(spark, data_dir), forecasts, clock=clock, database=_new_database())
 
 
 def stg_load_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view over a freshly stored silver table."""
-    return marts.build_staging_view(_lake_with_silver(spark, data_dir))
+    return marts.build_staging_view(_lake_with_silver(spark, data_dir), _new_database())
 
 
 def fct_forecast_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quality mart: daily MAE, RMSE and MAPE."""
-    return marts.build_quality_mart(Lake.scratch(spark, "marts"), Landing(spark, data_dir).read("forecast_log"))
+    forecasts = Landing(spark, data_dir).read("forecast_log")
+    return marts.build_quality_mart(Lake.scratch(spark, "marts"), forecasts, _new_database())
 
 
 def fct_forecast_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored performance mart: daily errors with their tail, and the MAPE rolled over 7 and 28 days."""
-    return marts.build_performance_mart(Lake.scratch(spark, "marts"), Landing(spark, data_dir).read("forecast_log"))
+    forecasts = Landing(spark, data_dir).read("forecast_log")
+    return marts.build_performance_mart(Lake.scratch(spark, "marts"), forecasts, _new_database())
 
 
 def fct_grid_risk_windows(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
     """The stored risk mart: the forecasts of the last 48 hours, graded by their relative error."""
-    return marts.build_risk_mart(Lake.scratch(spark, "marts"), Landing(spark, data_dir).read("forecast_log"), clock)
+    forecasts = Landing(spark, data_dir).read("forecast_log")
+    return marts.build_risk_mart(Lake.scratch(spark, "marts"), forecasts, clock, _new_database())
 
 
 def rolling_mape_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,5 +54,9 @@ def rolling_mape_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     """A lake whose silver table is built from load alone, which is all that the marts show of it."""
     lake = Lake.scratch(spark, "marts")
-    lake.table(SILVER_FEATURES).overwrite(silver_rows(current_load(spark, data_dir), measures=()))
+    lake.table(SILVER_FEATURES).overwrite(silver_rows(current_load(spark, data_dir), options=LOAD_ONLY))
     return lake
+
+
+def _new_database() -> str:
+    return f"{marts.DEFAULT_DATABASE}_{uuid.uuid4().hex}"

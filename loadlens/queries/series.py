@@ -34,7 +34,7 @@ def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each region's features measure up to the silver null limits."""
-    return silver.contract_report(current_load(spark, data_dir)).selectExpr("* except (region_passed)", "region_passed")
+    return silver.contract_report(current_load(spark, data_dir))
 
 
 def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from loadlens.operators.supervised import (
     unsplittable_regions,
     with_targets,
 )
-from loadlens.plans.silver import silver_rows
+from loadlens.plans.silver import LOAD_ONLY, silver_rows
 from loadlens.queries.series import current_load
 from loadlens.sources.landing import Landing
 from loadlens.storage.contracts import SILVER_SEALED_TRAINING_SET, SILVER_TRAINING_SET
@@ -65,4 +65,4 @@ def aligned_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_set(silver_rows(current_load(spark, data_dir), measures=())).where("split = 'test'")
+    return training_set(silver_rows(current_load(spark, data_dir), options=LOAD_ONLY)).where("split = 'test'")

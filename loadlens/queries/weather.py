@@ -17,7 +17,7 @@ from loadlens.operators.weather import (
     usable_observations,
     with_station,
 )
-from loadlens.plans.silver import build_silver
+from loadlens.plans.silver import FeatureOptions, build_silver
 from loadlens.sources.landing import Landing
 from loadlens.storage.contracts import BRONZE_WEATHER, SILVER_FEATURES
 from loadlens.storage.lake import Lake
@@ -56,7 +56,8 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_all_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather features, in long form, of a silver table built with every measure in the data."""
     landing, lake = Landing(spark, data_dir), Lake.scratch(spark, "silver")
-    build_silver(landing, lake, measures=find_measures(feature_candidates(_observations(landing))))
+    measures = find_measures(feature_candidates(_observations(landing)))
+    build_silver(landing, lake, options=FeatureOptions(measures))
     weather = lake.table(SILVER_FEATURES).read().drop("load_mw", *BASE_FEATURES)
     return unpivot_measures(weather, READING_KEY).where("value is not null")
 

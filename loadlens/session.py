@@ -26,6 +26,10 @@ SQL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Unlike the legacy INT96 encoding, this one has the statistics that time filters skip row groups by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # No row is too late, so the streams' state only grows. This store keeps it on disk instead of in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -152,6 +152,6 @@ def _has_invalid_time() -> Column:
 
 
 def _decoded(payloads: DataFrame, records: Column, reason: Column) -> DataFrame:
-    judged = with_columns_once(payloads, records=records).withColumn("reason", reason)
+    checked = with_columns_once(payloads, records=records).withColumn("reason", reason)
     rejected_body = F.expr("if(reason is null, null, binary(body)) as body")
-    return judged.select(*_identity(payloads), "reason", "records", rejected_body)
+    return checked.select(*_identity(payloads), "reason", "records", rejected_body)

@@ -62,8 +62,9 @@ def _claim_name(lake: Lake, database: str, table: str) -> str:
 
 
 def _create_database(lake: Lake, database: str) -> None:
-    # The database stays in the warehouse folder, because dropping a database deletes its location.
-    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    # Dropping a database deletes its location, so that is an empty folder apart from the tables.
+    location = _literal(_absolute(lake, "catalog", database))
+    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}")
 
 
 def _absolute(lake: Lake, *parts: str) -> str:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -54,10 +58,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a working folder that the caller itself named and wrote in this run."""
+def unused_path(parent: str, label: str) -> str:
+    """A path in ``parent`` that nothing else has."""
+    return join(parent, f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def working_folder(spark: SparkSession, parent: str, label: str, *, keep_on_failure: bool = False) -> Iterator[str]:
+    """A new folder in ``parent`` for the length of a block, after which it is removed."""
+    path = unused_path(parent, label)
     file_system, location = _resolve(spark, path)
-    file_system.delete(location, True)
+    succeeded = False
+    try:
+        yield path
+        succeeded = True
+    finally:
+        if succeeded or not keep_on_failure:
+            file_system.delete(location, True)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadlens.execution import new_folder
+from loadlens.execution import shared_folder
 from loadlens.storage import files
 from loadlens.storage.contracts import Contract
 from loadlens.storage.table import Table
@@ -28,7 +28,7 @@ class Lake:
     @classmethod
     def scratch(cls, spark: SparkSession, label: str = "lake") -> Lake:
         """A new, empty lake in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, label))
+        return cls(spark, files.unused_path(shared_folder(spark), label))
 
     def path(self, *parts: str) -> str:
         return files.join(self.root, *parts)

@@ -98,12 +98,11 @@ class Table:
         if not self._has_files():
             self._write_partitions(self._laid_out(rows))
             return
-        entry = files.join(self.path, _JOURNAL, uuid.uuid4().hex)
-        with cached(rows):
-            merged = self._laid_out(resolve(self.read_partitions_of(rows), self.contract.conform(rows)))
-            merged.write.parquet(entry)
-        self._write_partitions(self.spark.read.schema(merged.schema).parquet(entry))
-        files.remove_own_folder(self.spark, entry)
+        with files.working_folder(self.spark, files.join(self.path, _JOURNAL), "merge", keep_on_failure=True) as entry:
+            with cached(rows):
+                merged = self._laid_out(resolve(self.read_partitions_of(rows), self.contract.conform(rows)))
+                merged.write.parquet(entry)
+            self._write_partitions(self.spark.read.schema(merged.schema).parquet(entry))
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows``, which are unique on the key, in place of any stored rows with the same key."""

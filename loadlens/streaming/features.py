@@ -20,18 +20,20 @@ from loadlens.operators.groups import join_summary
 from loadlens.operators.readings import usable_readings
 from loadlens.operators.supervised import DAY_AHEAD, complete_rows
 from loadlens.plans.bronze import upsert_load
-from loadlens.plans.silver import landed_weather, silver_rows
+from loadlens.plans.silver import STANDARD, FeatureOptions, landed_silver_rows
 from loadlens.sources.landing import Landing
 from loadlens.storage.contracts import BRONZE_LOAD, GOLD_LIVE_FORECASTS, SILVER_FEATURES
 from loadlens.storage.lake import Lake
 from loadlens.streaming.runner import start_stream
 
 
-def start_silver_refresh(readings: DataFrame, landing: Landing, lake: Lake, every: str | None = None) -> StreamingQuery:
+def start_silver_refresh(
+    readings: DataFrame, landing: Landing, lake: Lake, every: str | None = None, options: FeatureOptions = STANDARD
+) -> StreamingQuery:
     """Keep silver equal to a batch build of all readings so far. Weather and areas are read from ``landing``."""
 
     def refresh(batch: DataFrame) -> None:
-        lake.table(SILVER_FEATURES).upsert_changed(_refreshed_features(batch, landing, lake))
+        lake.table(SILVER_FEATURES).upsert_changed(landed_silver_rows(landing, _touched_load(batch, lake), options))
 
     return start_stream(readings, lake, "silver_refresh", refresh, every)
 
@@ -44,15 +46,19 @@ def start_scoring(
     since: datetime,
     horizon_hours: int = DAY_AHEAD,
     every: str | None = None,
+    options: FeatureOptions = STANDARD,
 ) -> StreamingQuery:
-    """Forecast from every silver hour from ``since`` on with a saved model, and again when its features change."""
+    """Forecast from every silver hour from ``since`` on with a saved model, and again when its features change.
+
+    ``options`` must be those of the features that the model was trained on.
+    """
     model = Forecaster.load(lake.spark, Registry(lake).model_path(model_version))
     name = f"scoring_h{horizon_hours}"
     # A bronze table of its own lets this stream run beside the one that keeps the lake's.
     state = Lake(lake.spark, lake.path("state", name))
 
     def score(batch: DataFrame) -> None:
-        features = complete_rows(_refreshed_features(batch, landing, state))
+        features = complete_rows(landed_silver_rows(landing, _touched_load(batch, state), options))
         forecasts = model.predict(features.where(F.col("timestamp_utc") >= instant(since))).withColumns(
             {
                 "horizon_hours": F.lit(horizon_hours),
@@ -66,8 +72,8 @@ def start_scoring(
     return start_stream(readings, lake, name, score, every)
 
 
-def _refreshed_features(batch: DataFrame, landing: Landing, lake: Lake) -> DataFrame:
+def _touched_load(batch: DataFrame, lake: Lake) -> DataFrame:
+    """Merge a batch into bronze, and give all current readings of the regions in it."""
     upsert_load(lake, batch)
     touched = usable_readings(batch).select("region").distinct()
-    load = join_summary(lake.table(BRONZE_LOAD).read_if_any(), touched, ["region"], "left_semi")
-    return silver_rows(load, landed_weather(landing), landing.read_if_any("grid_areas"))
+    return join_summary(lake.table(BRONZE_LOAD).read_if_any(), touched, ["region"], "left_semi")

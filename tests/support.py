@@ -13,6 +13,7 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from loadlens.sources.landing import SCHEMAS, Landing
 # A Thursday.
 START = datetime(2026, 1, 1, tzinfo=timezone.utc)
 NAN, INF = math.nan, math.inf
+RELATIVE_ERROR, ABSOLUTE_ERROR = 1e-9, 1e-7
 
 
 def at(hours: float) -> datetime:
@@ -73,9 +75,18 @@ def run_sql(sql: str, data_dir: str, **tables: pa.Table) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    expected = run_sql(sql, data_dir)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, rows_of(expected))
+    """The same columns, of the same types, and the same rows."""
+    actual, expected = _sorted(result.toArrow()), _sorted(run_sql(sql, data_dir))
+    assert (actual.column_names, actual.num_rows) == (expected.column_names, expected.num_rows)
+    for name in actual.column_names:
+        got, wanted = actual[name], expected[name]
+        if pa.types.is_nested(got.type):
+            assert _is_close(got.to_pylist(), wanted.to_pylist()), name
+        elif pa.types.is_floating(got.type):
+            assert got.is_null().equals(wanted.is_null()), name
+            np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), RELATIVE_ERROR, ABSOLUTE_ERROR, err_msg=name)
+        else:
+            assert got.equals(wanted), name
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
@@ -120,6 +131,12 @@ def json_documents(folder: str) -> list[dict]:
     return [json.loads(line) for path in Path(folder).glob("*.json") for line in path.read_text().splitlines()]
 
 
+def _sorted(table: pa.Table) -> pa.Table:
+    flat = [column for column in table.schema if not pa.types.is_nested(column.type)]
+    floats_last = sorted(flat, key=lambda column: pa.types.is_floating(column.type))
+    return table.sort_by([(column.name, "ascending") for column in floats_last])
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that the rounding of floats decides the order only among otherwise equal rows."""
     exact = [_plain(value) for value in row if value is not None and not isinstance(value, float | list | dict)]
@@ -132,7 +149,7 @@ def _plain(value: object) -> str:
 
 def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)
+        return math.isclose(got, wanted, rel_tol=RELATIVE_ERROR, abs_tol=ABSOLUTE_ERROR)
     if isinstance(got, dict) and isinstance(wanted, dict):
         return _is_close(list(got.items()), list(wanted.items()))
     if isinstance(got, list | tuple) and isinstance(wanted, list | tuple):

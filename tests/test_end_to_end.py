@@ -108,6 +108,9 @@ def test_the_jobs_that_follow_a_run(spark, finished_lake):
     assert run_job(finished_lake, "marts", "--clock", CLOCK) == {"n_tests": 12, "failed_tests": []}
     assert "bronze.weather_raw" in run_job(finished_lake, "register")["tables"]
     assert rows_of(spark.table("bronze.weather_raw"), "count(wind_speed)") == [(500,)]
+    assert run_job(finished_lake, "freshness", "--clock", CLOCK) == {"pass": 2, "error": 1}
+    review = run_job(finished_lake, "review-runs")
+    assert review == {"n_runs": 5, "n_failed": 0, "n_with_warnings": 1, "n_schema_changes": 0}
 
 
 def test_a_failed_stage_stops_the_later_ones(landing, lake):

@@ -9,7 +9,7 @@ from loadlens.errors import MissingInput
 from loadlens.plans.audit import import_audit_lines
 from loadlens.plans.health import check_lake
 from loadlens.plans.publish import merge_history, publish_forecasts
-from loadlens.plans.silver import build_silver
+from loadlens.plans.silver import FeatureOptions, build_silver, landed_silver_rows
 from loadlens.queries import quality
 from loadlens.storage import contracts
 from tests.feeds import forecast, model_run, series
@@ -31,6 +31,16 @@ def test_silver_withholds_short_regions_and_does_without_weather(landing, lake):
     )
 
 
+def test_silver_can_use_local_time_and_weather_reported_off_the_hour(landing):
+    land(landing, "load_readings", series("R", [1.0] * 240))
+    land(landing, "grid_areas", [("R", "S", "America/Los_Angeles", None)])
+    land(landing, "weather_observations", [("S", at(0.25), "PM2.5", 1.0), ("S", at(0.75), "pm2.5", 2.0)])
+    corrected = FeatureOptions(["pm2.5"], align_weather=True, local_time=True)
+    for options, expected in [(FeatureOptions(["pm2.5"]), (0, 1, 0, None)), (corrected, (16, 12, 1, 1.5))]:
+        first_hour = landed_silver_rows(landing, options=options).where("lag_1 is null")
+        assert rows_of(first_hour, "hour", "month", "is_peak_hour", "`pm2.5`") == [expected]
+
+
 @pytest.mark.parametrize("job", [build_silver, publish_forecasts])
 def test_a_job_without_its_input_fails_and_is_audited(landing, lake, job):
     for source in (landing, lake):
