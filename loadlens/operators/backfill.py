@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.times import epoch_hour, hour_start, hours_between
+from loadlens.operators.groups import salted_join
 
 # Ninety days of history, in the longest windows that the load feed answers.
 DEFAULT_LOOKBACK_HOURS = 2160
@@ -73,8 +74,7 @@ def window_yields(readings: DataFrame, windows: DataFrame) -> DataFrame:
     )
     n_hours = hours_between("window_start_utc", "window_end_utc").cast("long")
     return (
-        _window_days(windows)
-        .join(days, ["region", "day"], "left")
+        salted_join(_window_days(windows), days, ["region", "day"])
         .selectExpr(*_WINDOW_COLUMNS, "inline_outer(filter(hours, hour -> getbit(mask, hour.hour_of_day) = 1))")
         .groupBy(*_WINDOW_COLUMNS)
         .agg(

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from loadlens.execution import checkpointed
 from loadlens.functions.calendar import CALENDAR_FEATURES, calendar_columns
 from loadlens.functions.columns import quoted
 from loadlens.functions.times import epoch_hour, floor_hour
+from loadlens.operators.groups import salted_join
 from loadlens.operators.readings import READING_KEY
 from loadlens.operators.series import by_time, hours_of, repaired_series
 from loadlens.operators.weather import attach_weather, with_station
@@ -107,12 +109,12 @@ def feature_availability(
 
     A measure stays null when its station never reports it on one of the region's hours.
     """
-    regions = with_station(spans, areas)
+    regions = checkpointed(with_station(spans, areas))
     starts = regions.select("station_id", "first_hour").distinct()
     offers = _next_reports(starts, feature_candidates(observations))
     n_labelled = f"greatest(n_hours - {WARM_UP_HOURS + horizon_hours}, 0)"
     return (
-        regions.join(offers, starts.columns, "left")
+        salted_join(regions, offers, starts.columns)
         .withColumn("offers", F.coalesce("offers", F.array()))
         .select(
             "region",

@@ -69,12 +69,16 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a narrow ``summary``, with at most one row per group, to the groups' rows.
 
-    The summary is computed once and counted. A small one is broadcast. Otherwise the hot groups are salted, so
-    that no group meets in one task either way. ``how`` must not be a right or full join.
+    The summary is computed once and counted. A small one is broadcast, and a larger one gets a ``salted_join``.
     """
     summary = checkpointed(summary)
     if summary.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(summary), list(keys), how)
+    return salted_join(rows, summary, keys, how)
+
+
+def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A many-to-one join that spreads each hot group of ``rows`` over many tasks. It can't be a right or full one."""
     hot = find_hot_groups(rows, keys)
     if hot is None:
         return rows.join(summary, list(keys), how)

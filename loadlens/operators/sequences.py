@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.execution import checkpointed
-from loadlens.operators.groups import HotGroups
+from loadlens.operators.groups import HotGroups, join_summary
 
 
 def with_row_index(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,7 +25,8 @@ def with_row_index(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     slices = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
     rows_before = F.sum("size").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("size")
     shifts = slices.select(*keys, "_slice", (rows_before - F.col("first")).alias("_shift"))
-    return sliced.join(shifts, [*keys, "_slice"]).select(*rows.columns, F.expr("_serial + _shift as row_index"))
+    shifted = join_summary(sliced, shifts, [*keys, "_slice"])
+    return shifted.select(*rows.columns, F.expr("_serial + _shift as row_index"))
 
 
 def with_previous(

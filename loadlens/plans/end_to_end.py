@@ -65,7 +65,8 @@ def region_overview(lake: Lake, horizon_hours: int = DAY_AHEAD) -> DataFrame:
     )
     published = (
         lake.table(GOLD_LATEST_FORECASTS)
-        .read_if_any(F.col("horizon_hours") == horizon_hours)
+        .read()
+        .where(F.col("horizon_hours") == horizon_hours)
         .groupBy("region")
         .agg(
             F.expr("int(count(*)) as n_published"),

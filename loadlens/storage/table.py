@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.errors import MissingInput
@@ -23,9 +23,11 @@ Resolver = Callable[[DataFrame, DataFrame], DataFrame]
 
 SMALL_INPUT_BYTES = 32 * 2**20
 
-# Spark reads past names that start with an underscore.
+# Spark reads past names that start with an underscore or a dot.
+_VISIBLE = "[^_.]*"
 _JOURNAL = "_journal"
 _REPLAYED = "_REPLAYED"
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -48,27 +50,22 @@ class Table:
             raise MissingInput(f"No table {self.contract.name} at {self.path}")
         return self.read_if_any()
 
-    def read_if_any(self, condition: Column | None = None) -> DataFrame:
-        """The rows, if there are any, that meet a ``condition``, which may name derived partition columns."""
-        if not self._has_files():
-            return self.no_rows()
-        if self.contract.open:
-            rows = self.spark.read.parquet(self.path, mergeSchema=True)
-        else:
-            rows = self.spark.read.schema(self.contract.schema).parquet(self.path)
-        if condition is not None:
-            rows = rows.where(condition)
-        derived = [name for name in self.contract.partition_by if name not in self.contract.columns]
-        return self.contract.conform(rows.drop(*derived))
+    def read_if_any(self) -> DataFrame:
+        """All rows, of which a table that was never written has none."""
+        return self._read(self.path) if self._has_files() else self.no_rows()
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into."""
+        """The stored rows of the partitions that ``rows`` fall into. No other folder is listed."""
         if not self.contract.partition_by:
             return self.read_if_any()
-        partition = F.concat_ws("/", *self.contract.partition_by)
-        # One short name per partition is collected, which is less than Spark keeps to list the table.
-        touched = rows.withColumns(self.contract.derived_partitions()).select(partition).distinct().collect()
-        return self.read_if_any(partition.isin([row[0] for row in touched]))
+        levels = [f"'{name}=' || coalesce(string({name}), '{_NO_VALUE}')" for name in self.contract.partition_by]
+        folders = rows.withColumns(self.contract.derived_partitions()).select(F.concat_ws("/", *map(F.expr, levels)))
+        # One short name per partition is collected, which is less than Spark keeps to list them.
+        touched = [name for (name,) in folders.distinct().collect()]
+        pattern = files.join(self.path, "{" + ",".join(touched) + "}")
+        if touched and files.any_match(self.spark, files.join(pattern, _VISIBLE)):
+            return self._read(pattern)
+        return self.no_rows()
 
     def overwrite(self, rows: DataFrame, **partition: int) -> None:
         """Make ``rows`` the whole table, or the whole of the leading ``partition`` that is named."""
@@ -76,9 +73,9 @@ class Table:
         remaining = [name for name in self.contract.partition_by if name not in partition]
         laid_out = self._laid_out(rows).drop(*partition)
         laid_out.write.parquet(folder, mode="overwrite", partitionBy=remaining, compression="snappy")
-        if not files.any_match(self.spark, files.join(folder, "[^_.]*")):
+        if not files.any_match(self.spark, files.join(folder, _VISIBLE)):
             # Without rows there is no partition, and so no file to tell other readers the schema.
-            no_partition = files.join(folder, *(f"{name}=__HIVE_DEFAULT_PARTITION__" for name in remaining))
+            no_partition = files.join(folder, *(f"{name}={_NO_VALUE}" for name in remaining))
             laid_out.drop(*remaining).limit(0).write.parquet(no_partition)
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -142,8 +139,14 @@ class Table:
         with cached(rows):
             self.append(rows.join(self.read_partitions_of(rows), list(self.contract.key), "left_anti"))
 
+    def _read(self, pattern: str) -> DataFrame:
+        reader = self.spark.read.option("basePath", self.path)
+        reader = reader.option("mergeSchema", True) if self.contract.open else reader.schema(self.contract.schema)
+        derived = [name for name in self.contract.partition_by if name not in self.contract.columns]
+        return self.contract.conform(reader.parquet(pattern).drop(*derived))
+
     def _has_files(self) -> bool:
-        return files.any_match(self.spark, files.join(self.path, "[^_.]*"))
+        return files.any_match(self.spark, files.join(self.path, _VISIBLE))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Arrange rows into few, evenly sized and sorted files per partition."""
