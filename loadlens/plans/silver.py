@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.execution import cached
+from loadlens.execution import cached, run_together
 from loadlens.functions.columns import quoted
 from loadlens.operators.features import hourly_features
 from loadlens.operators.quality import null_ratios, region_passes, schema_hash
@@ -64,9 +64,13 @@ def build_silver(
 
         with cached(_checked_features(load, weather, areas, options)) as features:
             rows, ratios = SILVER_FEATURES.conform(_passing(features)), _region_null_ratios(features)
-            report.update(_totals(ratios), silver_schema_hash=schema_hash(rows.schema))
-            lake.write_report("withheld_regions", ratios.where("not passed"))
-            lake.table(SILVER_FEATURES).overwrite(rows)
+            report["silver_schema_hash"] = schema_hash(rows.schema)
+            run_together(
+                lake.spark,
+                lambda: lake.table(SILVER_FEATURES).overwrite(rows),
+                lambda: lake.write_report("withheld_regions", ratios.where("not passed")),
+                lambda: report.update(_totals(ratios)),
+            )
     return report
 
 

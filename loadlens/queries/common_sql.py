@@ -25,9 +25,10 @@ def decimal(text: str) -> str:
 
 
 def iso_time(text: str) -> str:
+    date, time, offset = r"\d{4}-\d\d-\d\d", r"\d\d:\d\d(:\d\d(\.\d+)?)?", r"(Z|[+-]\d\d(:?\d\d)?)?"
     return rf"""CASE
-        WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d[T ]\d\d') THEN TRY_CAST({text} || ':00:00' AS TIMESTAMPTZ)
-        WHEN regexp_matches({text}, '^\d{{4}}-\d\d-\d\d') THEN TRY_CAST({text} AS TIMESTAMPTZ)
+        WHEN regexp_full_match({text}, '{date}[T ]\d\d') THEN TRY_CAST({text} || ':00:00' AS TIMESTAMPTZ)
+        WHEN regexp_full_match({text}, '{date}([T ]{time}{offset})?') THEN TRY_CAST({text} AS TIMESTAMPTZ)
     END"""
 
 

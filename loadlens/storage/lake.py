@@ -25,6 +25,11 @@ class Lake:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        # Spark would write to such a root literally but read it as a pattern, and so take full tables for empty.
+        if set(str(self.root)) & set("*?[]{}\\"):
+            raise ValueError(f"A lake's root must not contain glob characters: {self.root}")
+
     @classmethod
     def scratch(cls, spark: SparkSession, label: str = "lake") -> Lake:
         """A new, empty lake in the cluster's shared folder."""

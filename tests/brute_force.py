@@ -9,6 +9,7 @@ import math
 import re
 import statistics
 import zipfile
+import zlib
 from collections import defaultdict
 from datetime import datetime, timezone
 
@@ -53,7 +54,7 @@ def load_records(payload: dict) -> list[tuple]:
         if not texts:
             raise Rejected("no_csv")
         header, rows = csv_table(texts[0].decode())
-    except (zipfile.BadZipFile, UnicodeDecodeError):
+    except (zipfile.BadZipFile, zlib.error, ValueError, RuntimeError, EOFError):
         raise Rejected("unreadable") from None
     if not {"INTERVALSTARTTIME_GMT", "MW"} <= set(header):
         raise Rejected("missing_field")

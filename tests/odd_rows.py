@@ -92,11 +92,13 @@ _AREAS = [
     ("zero", None, "+02:00", [0]),
 ]
 
+_ARCHIVE = load_csv([(1, "damaged", 1.0)])
 _LOAD_BODIES = [
     None,
     b"",
     b"PK\x03\x04 and then nothing that a ZIP has",
-    load_csv([(1, "cut", 1.0)])[:-30],
+    _ARCHIVE[:-30],
+    _ARCHIVE[:40] + bytes(8) + _ARCHIVE[48:],
     zipped({}),
     zipped({"load.csv.txt": LOAD_HEADER}),
     zipped({"empty.csv": ""}),

@@ -1,10 +1,11 @@
 import shutil
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
-from loadlens import execution
+from loadlens import Lake, execution
 from loadlens.errors import ContractViolation, MissingInput
 from loadlens.queries import bronze
 from loadlens.storage.catalog import create_view, register_table
@@ -45,6 +46,11 @@ def test_a_null_ratio_may_reach_its_limit_but_not_pass_it(rows):
         DAILY.check(rows())
 
 
+def test_a_root_that_would_be_read_as_a_pattern_is_refused(spark):
+    with pytest.raises(ValueError, match="glob"):
+        Lake(spark, "/lakes/run[1]")
+
+
 def test_an_absent_table_is_an_error_and_an_empty_one_is_not(lake, rows):
     with pytest.raises(MissingInput):
         lake.table(DAILY).read()
@@ -137,3 +143,10 @@ def test_staged_rows_lie_in_the_shared_folder_and_are_cleared_away(spark):
     with execution.staged(spark.range(3)) as staged:
         assert staged.count() == 3 and len(list(shared.glob("staged-*"))) == 1
     assert not list(shared.glob("staged-*"))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        execution.shared_folder(cluster)

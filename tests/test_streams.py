@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from loadlens.plans.ingest import bronze_values
 from loadlens.queries import series_sql, streams_sql
@@ -13,7 +14,7 @@ from loadlens.streaming.bronze import start_ingest, start_load_upsert
 from loadlens.streaming.features import start_silver_refresh
 from loadlens.streaming.forecasts import start_publishing, start_quality_mart, start_risk_alerts
 from loadlens.streaming.freshness import start_freshness_watch
-from loadlens.streaming.runner import run_to_end
+from loadlens.streaming.runner import run_to_end, start_stream
 from tests.feeds import forecast, observation, reading, series, weather_payload
 from tests.support import NAN, assert_matches_sql, assert_same_rows, at, forget_last_commit, land, rows_of
 
@@ -117,3 +118,12 @@ def test_silent_regions_are_not_forgotten(lake, deliver):
         lake.table(contracts.OPS_LOAD_FRESHNESS).read().drop("newest_utc"),
         [("silent", 9.0, "error"), ("late", 3.0, "warn"), ("new", 2.0, "pass"), ("timeless", None, "error")],
     )
+
+
+def test_one_failed_stream_stops_those_it_runs_with(landing, lake):
+    land(landing, "load_readings", [reading("R", 1, 1.0)])
+    healthy = start_stream(landing.stream("load_readings"), lake, "healthy", lambda batch: None, every="1 second")
+    failing = start_stream(landing.stream("load_readings"), lake, "failing", lambda batch: 1 / 0)
+    with pytest.raises(StreamingQueryException):
+        run_to_end(healthy, failing)
+    assert not healthy.isActive
