@@ -18,7 +18,8 @@ from loadlens.operators.metrics import METRICS
 from loadlens.operators.publishing import current_runs
 from loadlens.sources.landing import SCHEMAS
 from loadlens.storage import files
-from loadlens.storage.lake import JSON_OPTIONS, Lake
+from loadlens.storage.documents import JSON_OPTIONS
+from loadlens.storage.lake import Lake
 
 _SCORES = "struct<{}>".format(", ".join(f"{metric}: double" for metric in METRICS))
 
@@ -42,6 +43,8 @@ def versions_of(entries: DataFrame) -> list[str]:
 
 @dataclass(frozen=True)
 class Registry:
+    """The registry that lies in a lake."""
+
     lake: Lake
 
     def model_path(self, version: str) -> str:
@@ -53,7 +56,7 @@ class Registry:
     def add(self, entries: DataFrame, created_at: datetime) -> str:
         """Register a training run's entries, and tell where they are."""
         path = self.lake.path("registry", "entries", f"{created_at:%Y%m%d%H%M%S}-{secrets.token_hex(4)}")
-        entries.write.options(**JSON_OPTIONS).json(path, ignoreNullFields=False)
+        entries.write.options(**JSON_OPTIONS).json(path)
         return path
 
     def entries(self) -> DataFrame:
@@ -62,7 +65,7 @@ class Registry:
         runs = files.finished_folders(self.lake.spark, folder)
         if not runs:
             raise MissingInput(f"No model registry at {folder}")
-        return self.lake.spark.read.options(**JSON_OPTIONS).json(runs, ENTRY_SCHEMA, mode="FAILFAST")
+        return self.lake.spark.read.options(**JSON_OPTIONS).json(runs, ENTRY_SCHEMA)
 
     def current(self, horizon_hours: int) -> tuple[DataFrame, list[str]]:
         """Each region's newest entry for a horizon, and the versions they name. Having none is an error."""

@@ -1,19 +1,20 @@
 """From registered runs and their forecasts to what is published: latest hours, risk, drivers and lineage.
 
-Reissued forecasts are reduced to one per region and hour by aggregates before any window sees them, so the
-windows here are bounded by the calendar.
+Reissued forecasts are reduced to one per region and hour by aggregates before any window sees them. Spark applies
+the filters on ranks before their shuffles as well.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadlens.functions.columns import ColumnLike
 from loadlens.functions.numbers import finite, is_finite
 from loadlens.functions.times import utc_date
-from loadlens.operators.groups import join_summary, keep_best
+from loadlens.operators.groups import find_hot_groups, join_summary, keep_best
 from loadlens.operators.metrics import error_metrics
+from loadlens.operators.sequences import with_trailing
 from loadlens.operators.supervised import REGION_HORIZON
 
 # How many forecasts, risk windows and feature drivers a publication holds.
@@ -40,7 +41,7 @@ def holdouts_of(runs: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 def holdout_metrics(runs: DataFrame, holdouts: DataFrame) -> DataFrame:
     """The error metrics of each run over its whole holdout, null if that is empty."""
-    scores = error_metrics(holdouts, REGION_HORIZON, bounded=True)
+    scores = error_metrics(holdouts, REGION_HORIZON)
     scored = runs.select(*REGION_HORIZON, "model_version").join(scores, list(REGION_HORIZON), "left")
     return scored.fillna({"n_pairs": 0})
 
@@ -73,10 +74,11 @@ def publication(forecasts: DataFrame, hours: int = PUBLISHED_HOURS) -> DataFrame
     )
 
 
-def daily_risk_events(forecasts: DataFrame) -> DataFrame:
-    """The worst hours of each region's days, from one forecast per hour."""
+def daily_risk_events(logged: DataFrame) -> DataFrame:
+    """The worst hours of each region's days in the logged forecasts."""
     return (
-        forecasts.where("target_mw is not null")
+        newest_issues(logged)
+        .where("target_mw is not null")
         .select("*", utc_date("timestamp_utc").alias("forecast_date"))
         .selectExpr("*", "abs(target_mw - prediction_mw) as abs_error")
         .withColumn("risk_rank", _rank_by_error(*REGION_HORIZON, "forecast_date"))
@@ -84,15 +86,20 @@ def daily_risk_events(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def peak_stress_history(forecasts: DataFrame, hours: int = PUBLISHED_HOURS) -> DataFrame:
-    """The peak stress index that a publication would have had at each forecast, from one forecast per hour."""
-    published = Window.partitionBy(*REGION_HORIZON).orderBy("timestamp_utc").rowsBetween(1 - hours, 0)
-    frames = forecasts.selectExpr("*", "abs(target_mw - prediction_mw) as abs_error").select(
-        *FORECAST_KEY,
-        F.count("*").over(published).cast("int").alias("n_rows"),
-        F.slice(F.sort_array(F.collect_list("abs_error").over(published), asc=False), 1, RISK_WINDOWS).alias("worst"),
-        F.avg("target_mw").over(published).alias("mean_target_mw"),
-    )
+def peak_stress_history(logged: DataFrame, hours: int = PUBLISHED_HOURS) -> DataFrame:
+    """The peak stress index that a publication would have had at each hour of the logged forecasts."""
+
+    def published(in_order: WindowSpec) -> dict[str, Column]:
+        latest = in_order.rowsBetween(1 - hours, 0)
+        return {
+            "n_rows": F.count("*").over(latest).cast("int"),
+            "worst": F.slice(F.sort_array(F.collect_list("abs_error").over(latest), asc=False), 1, RISK_WINDOWS),
+            "mean_target_mw": F.avg("target_mw").over(latest),
+        }
+
+    errors = newest_issues(logged).selectExpr(*FORECAST_KEY, "target_mw", "abs(target_mw - prediction_mw) as abs_error")
+    hot = find_hot_groups(logged, REGION_HORIZON)
+    frames = with_trailing(errors, REGION_HORIZON, ["timestamp_utc"], hours - 1, published, hot)
     return frames.selectExpr(
         *FORECAST_KEY,
         "n_rows",

@@ -6,14 +6,16 @@ handled alone, and only the slices' edges meet in a second step.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadlens.execution import checkpointed
 from loadlens.operators.groups import HotGroups, join_summary
 
+_EDGE_LANE = -1
+
 
 def with_row_index(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``row_index``, each row's place in its group from 0. Keys must not be null."""
@@ -29,55 +31,68 @@ def with_row_index(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return shifted.select(*rows.columns, F.expr("_serial + _shift as row_index"))
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, str], hot: HotGroups | None
+def with_trailing(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    reach: int,
+    columns: Callable[[WindowSpec], dict[str, Column]],
+    hot: HotGroups | None,
 ) -> DataFrame:
-    """Add values of the group's preceding row. ``columns`` maps each new name to the column it repeats.
+    """Add ``columns(window)``, window expressions that look back ``reach`` rows at most within their group.
 
-    Slicing costs two more shuffles, so only the ``hot`` groups are sliced.
+    Slicing costs two more shuffles, so only the ``hot`` groups are sliced. The first and last ``reach`` rows of
+    every slice are copied into one lane of edges, which is where the first ones find their predecessors.
     """
-    values = F.struct(*(F.col(source).alias(name) for name, source in columns.items()))
-
-    def previous(*within: str) -> Column:
-        return F.lag(values).over(Window.partitionBy(*keys, *within).orderBy(*order))
 
-    def unsliced(whole: DataFrame) -> DataFrame:
-        return whole.withColumn("_previous", previous()).select(*rows.columns, "_previous.*")
+    def in_order(*within: str) -> WindowSpec:
+        return Window.partitionBy(*keys, *within).orderBy(*order)
 
     if hot is None:
-        return unsliced(rows)
+        return rows.withColumns(columns(in_order()))
     large, small = hot.split(rows)
-    return unsliced(small).union(
+    edges = {
+        "_is_head": F.row_number().over(in_order("_slice")) <= reach,
+        "_is_tail": F.isnull(F.lead("_slice", reach).over(in_order("_slice"))),
+    }
+    return small.withColumns(columns(in_order())).unionByName(
         large.repartitionByRange(*keys, *order)
         .withColumn("_slice", F.spark_partition_id())
-        .withColumns({"_previous": previous("_slice"), "_lane": _lane(keys, order)})
-        .withColumn("_previous", F.coalesce("_previous", previous("_lane")))
-        .select(*rows.columns, "_previous.*")
+        .withColumns(edges)
+        .selectExpr("*", f"explode(if(_is_head or _is_tail, array(_slice, {_EDGE_LANE}), array(_slice))) as _lane")
+        .withColumns(columns(in_order("_lane")))
+        .where(f"_is_head = (_lane = {_EDGE_LANE})")
+        .drop("_slice", "_lane", *edges)
     )
 
 
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, str], hot: HotGroups | None
+) -> DataFrame:
+    """Add values of the group's preceding row. ``columns`` maps each new name to the column it repeats."""
+
+    def previous(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lag(source).over(window) for name, source in columns.items()}
+
+    return with_trailing(rows, keys, order, 1, previous, hot)
+
+
 def stretches(rows: DataFrame, keys: Sequence[str], order: str, value: str, slice_by: Column) -> DataFrame:
     """One row per maximal run of consecutive rows with the same ``value``: ``first``, ``last`` and ``length``.
 
     ``order`` is unique in a group. ``slice_by`` must not be null and never fall along it.
     """
-    singles = rows.select(*keys, value, slice_by.alias("_slice"), order).selectExpr(
-        "*", f"{order} as first", f"{order} as last", "1L as length"
-    )
-    pieces = _join_neighbours(singles, [*keys, "_slice"], value).withColumn("_lane", _lane(keys, ["first"]))
-    joined = _join_neighbours(pieces, [*keys, "_lane"], value, across_slices_only=True)
+    ends = [F.col(order).alias("first"), F.col(order).alias("last")]
+    singles = rows.select(*keys, value, slice_by.alias("_slice"), *ends, F.lit(1).alias("length"))
+    pieces = _join_neighbours(singles, [*keys, "_slice"], value)
+    # Only the first and last piece of a slice can continue in another. They meet in the lane null.
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("first")
+    lane = F.when(F.row_number().over(in_slice) > 1, F.lead("_slice").over(in_slice))
+    joined = _join_neighbours(pieces.withColumn("_lane", lane), [*keys, "_lane"], value, across_slices_only=True)
     return joined.drop("_lane")
 
 
-def _lane(keys: Sequence[str], order: Sequence[str]) -> Column:
-    """Null for the first and last row of a slice, which so meet the other slices' edges; else the slice itself."""
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    return F.when(F.isnotnull(F.lag("_slice").over(in_slice)), F.lead("_slice").over(in_slice))
-
-
-def _join_neighbours(
-    pieces: DataFrame, keys: Sequence[str], value: str, across_slices_only: bool = False
-) -> DataFrame:
+def _join_neighbours(pieces: DataFrame, keys: Sequence[str], value: str, across_slices_only: bool = False) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("first")
     continues = F.lag(value).over(in_order).eqNullSafe(F.col(value))
     if across_slices_only:

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadlens.execution import cached, concurrently
 from loadlens.functions.times import instant, utc_clock
@@ -70,20 +71,31 @@ def land_payloads(
 ) -> Report:
     """Quarantine a feed's rejected payloads, and merge those records of the others that meet ``keep``."""
     with cached(DECODERS[feed](payloads)) as decoded:
-        lake.table(OPS_PAYLOAD_QUARANTINE).append_new(rejected_payloads(decoded, feed))
-        records = accepted_records(decoded)
+        rejected, records = rejected_payloads(decoded, feed), accepted_records(decoded)
+        n_rejected = rejected.count()
+        if n_rejected:
+            lake.table(OPS_PAYLOAD_QUARANTINE).append_new(rejected)
         if keep is not None:
             records = records.where(keep)
         if feed in READING_TABLES:
-            contract = READING_TABLES[feed]
-            with cached(contract.conform(newest_records(records, f"{feed}_mw"))) as written:
-                row_count = contract.check(written, allow_empty=allow_empty)
-                merge_readings(lake, contract, written)
+            n_rows, schema = _land_readings(lake, feed, records, allow_empty)
         else:
-            with cached(weather_reports(records)) as reports:
-                row_count = BRONZE_WEATHER.check(reports.select(*STATION_KEY).distinct())
-                written = merge_weather(lake, reports)
-    return {f"{feed}_rows": row_count, f"{feed}_schema_hash": schema_hash(written.schema)}
+            n_rows, schema = _land_weather(lake, records)
+    return {f"{feed}_rows": n_rows, f"{feed}_schema_hash": schema_hash(schema), f"{feed}_rejected_payloads": n_rejected}
+
+
+def _land_readings(lake: Lake, feed: str, records: DataFrame, allow_empty: bool) -> tuple[int, StructType]:
+    contract = READING_TABLES[feed]
+    with cached(contract.conform(newest_records(records, f"{feed}_mw"))) as rows:
+        n_rows = contract.check(rows, allow_empty=allow_empty)
+        merge_readings(lake, contract, rows)
+    return n_rows, rows.schema
+
+
+def _land_weather(lake: Lake, records: DataFrame) -> tuple[int, StructType]:
+    with cached(weather_reports(records)) as reports:
+        n_rows = BRONZE_WEATHER.check(reports.select(*STATION_KEY).distinct())
+        return n_rows, merge_weather(lake, reports).schema
 
 
 def quarantine_payloads(landing: Landing, lake: Lake) -> None:

@@ -30,6 +30,7 @@ from loadlens.storage.contracts import (
     GOLD_RISK_EVENTS,
     OPS_FORECAST_QUARANTINE,
 )
+from loadlens.storage.documents import Documents
 from loadlens.storage.lake import Lake
 
 
@@ -54,14 +55,15 @@ def publish_forecasts(
             if not report["forecast_rows"]:
                 report["warnings"].append(f"No region has forecasts for the {horizon_hours}-hour horizon")
             risk_events = published.where("risk_rank is not null")
+            left_out = _unpublished(regions, runs, published)
             run_together(
                 lake.spark,
                 lambda: lake.table(GOLD_FORECASTS).merge(published, _newer_issues),
                 lambda: lake.table(GOLD_LATEST_FORECASTS).overwrite(published, horizon_hours=horizon_hours),
                 lambda: lake.table(GOLD_RISK_EVENTS).overwrite(risk_events, horizon_hours=horizon_hours),
                 lambda: record_metrics(lake, runs, holdouts, utc_clock(clock)),
-                lambda: write_serving_documents(lake, serving_documents(regions, runs, published), horizon_hours),
-                lambda: lake.write_report("unpublished_regions", _unpublished(regions, runs, published)),
+                lambda: Documents.serving(lake, horizon_hours).overwrite(serving_documents(regions, runs, published)),
+                lambda: report.update(unpublished_regions=lake.write_report("unpublished_regions", left_out).count()),
             )
     return report
 
@@ -76,11 +78,6 @@ def record_metrics(lake: Lake, runs: DataFrame, holdouts: DataFrame, clock: date
     lake.table(GOLD_METRICS).upsert(holdout_metrics(runs, holdouts).withColumn("run_ts_utc", instant(clock)))
 
 
-def write_serving_documents(lake: Lake, documents: DataFrame, horizon_hours: int = DAY_AHEAD) -> DataFrame:
-    """Store a horizon's serving documents as JSON lines, and read them back."""
-    return lake.write_documents(f"serving_h{horizon_hours}", documents)
-
-
 def merge_history(lake: Lake, forecasts: DataFrame) -> None:
     """Merge logged forecasts into the gold history, and quarantine those without a prediction."""
     unusable = OPS_FORECAST_QUARANTINE.conform(forecasts.where(F.isnull(finite("prediction_mw")))).distinct()

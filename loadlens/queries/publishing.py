@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens.execution import cached
 from loadlens.functions.times import add_hours, instant
 from loadlens.operators import publishing
 from loadlens.operators.publishing import FORECAST_KEY
@@ -15,6 +16,7 @@ from loadlens.plans import publish
 from loadlens.queries import AS_OF, LAST_UPDATE
 from loadlens.sources.landing import Landing
 from loadlens.storage.contracts import GOLD_FORECASTS, GOLD_LATEST_FORECASTS, GOLD_METRICS
+from loadlens.storage.documents import Documents
 from loadlens.storage.lake import Lake
 
 PUBLISHED_VALUES = ("model_version", "target_mw", "prediction_mw", "abs_error", "risk_rank", "peak_stress_index")
@@ -35,15 +37,17 @@ def serving_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = publish.newest_runs(all_runs)
     holdouts = publishing.holdouts_of(runs, landing.read("forecast_log"))
     published = publishing.publication(publishing.usable_forecasts(holdouts))
-    documents = publishing.serving_documents(all_runs.select("region").distinct(), runs, published)
-    return publish.write_serving_documents(Lake.scratch(spark, "serving"), documents)
+    documents = Documents.serving(Lake.scratch(spark, "serving"), DAY_AHEAD)
+    documents.overwrite(publishing.serving_documents(all_runs.select("region").distinct(), runs, published))
+    return documents.read()
 
 
 def forecast_metrics_daily(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
     """The gold metrics rows of a publication, each over the whole holdout of a region's newest run."""
     landing, lake = Landing(spark, data_dir), Lake.scratch(spark, "metrics")
     runs = publish.newest_runs(landing.read("model_runs"))
-    publish.record_metrics(lake, runs, publishing.holdouts_of(runs, landing.read("forecast_log")), clock)
+    with cached(publishing.holdouts_of(runs, landing.read("forecast_log"))) as holdouts:
+        publish.record_metrics(lake, runs, holdouts, clock)
     return lake.table(GOLD_METRICS).read()
 
 
@@ -56,9 +60,9 @@ def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_registry_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's current models, as read back from one JSON document per region."""
-    documents = publishing.registry_documents(Landing(spark, data_dir).read("model_runs"))
-    stored = Lake.scratch(spark, "registry-export").write_documents("current_models", documents)
-    models = stored.selectExpr("region", "explode(models) as (horizon, model)")
+    documents = Documents.current_models(Lake.scratch(spark, "registry-export"))
+    documents.overwrite(publishing.registry_documents(Landing(spark, data_dir).read("model_runs")))
+    models = documents.read().selectExpr("region", "explode(models) as (horizon, model)")
     return models.selectExpr("region", "int(horizon) as horizon_hours", "model.*")
 
 
@@ -81,16 +85,15 @@ def gold_history_merge(spark: SparkSession, data_dir: str, last_update: datetime
 
 def daily_risk_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's three worst day-ahead hours of every day."""
-    return publishing.daily_risk_events(_day_ahead_history(spark, data_dir)).select(
+    return publishing.daily_risk_events(_day_ahead_log(spark, data_dir)).select(
         "region", "forecast_date", "risk_rank", "timestamp_utc", "target_mw", "prediction_mw", "abs_error"
     )
 
 
 def peak_stress_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peak stress index as it stood at every hour of each region's day-ahead history."""
-    return publishing.peak_stress_history(_day_ahead_history(spark, data_dir)).drop("horizon_hours")
+    return publishing.peak_stress_history(_day_ahead_log(spark, data_dir)).drop("horizon_hours")
 
 
-def _day_ahead_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    forecasts = Landing(spark, data_dir).read("forecast_log")
-    return publishing.newest_issues(forecasts.where(F.col("horizon_hours") == DAY_AHEAD))
+def _day_ahead_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Landing(spark, data_dir).read("forecast_log").where(F.col("horizon_hours") == DAY_AHEAD)

@@ -12,9 +12,6 @@ from loadlens.storage import files
 from loadlens.storage.contracts import Contract
 from loadlens.storage.table import Table
 
-# Spark's default would cut times to milliseconds and write them in the session's zone.
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 _log = logging.getLogger(__name__)
 
 
@@ -49,10 +46,5 @@ class Lake:
         return self.spark.read.schema(findings.schema).parquet(path)
 
     def read_report(self, name: str) -> DataFrame:
+        """The findings that were last stored under that name."""
         return self.spark.read.parquet(self.path("reports", name))
-
-    def write_documents(self, name: str, documents: DataFrame) -> DataFrame:
-        """Store a row per line as JSON, in place of the earlier documents of that name, and read them back."""
-        path = self.path("documents", name)
-        documents.write.options(**JSON_OPTIONS).json(path, mode="overwrite", ignoreNullFields=False)
-        return self.spark.read.options(**JSON_OPTIONS).json(path, documents.schema, mode="FAILFAST")

@@ -32,6 +32,8 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Table:
+    """The folder at ``path``, holding rows that follow ``contract``."""
+
     spark: SparkSession
     contract: Contract
     path: str

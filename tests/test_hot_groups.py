@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from loadlens.operators import groups, quantiles
 from loadlens.operators.quantiles import Quantile, with_quantiles
-from loadlens.operators.sequences import stretches, with_previous, with_row_index
-from loadlens.queries import accuracy, accuracy_sql
+from loadlens.operators.sequences import stretches, with_previous, with_row_index, with_trailing
+from loadlens.queries import accuracy, accuracy_sql, audit, audit_sql, publishing, publishing_sql
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
 
 
@@ -55,8 +55,20 @@ def test_quantiles_of_groups_too_large_for_a_task_are_exact(spark, small_tasks):
     assert_same_rows(found.groupBy(found.drop("v").columns).count(), expected)
 
 
-def test_metrics_are_the_same_when_some_regions_are_too_large_for_a_task(spark, sample_dir, small_tasks):
-    assert_matches_sql(accuracy.segment_metrics(spark, sample_dir), accuracy_sql.SEGMENT_METRICS, sample_dir)
+SKEW_AWARE_QUERIES = [
+    (accuracy.segment_metrics, accuracy_sql.SEGMENT_METRICS),
+    (audit.audit_schema_drift, audit_sql.SCHEMA_DRIFT),
+    (publishing.peak_stress_history, publishing_sql.PEAK_STRESS_HISTORY),
+    (publishing.forecast_metrics_daily, publishing_sql.PUBLISHED_METRICS),
+]
+
+
+@pytest.mark.parametrize(("query", "sql"), SKEW_AWARE_QUERIES, ids=[query.__name__ for query, _ in SKEW_AWARE_QUERIES])
+def test_results_are_the_same_with_hot_groups_and_little_to_broadcast(
+    spark, sample_dir, small_tasks, uncoalesced, monkeypatch, query, sql
+):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", 10)
+    assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
 
 
 @pytest.mark.parametrize("broadcast_limit", [10, 1], ids=["broadcast", "salted"])
@@ -94,6 +106,12 @@ def test_a_thin_sample_tells_a_hot_group_from_many_ordinary_ones(spark):
     assert (large.count(), small.count()) == (400_000, 800_000)
 
 
+def test_a_hot_key_may_hold_a_time(spark, small_tasks):
+    rows = spark.range(300).selectExpr("'R' as region", "timestamp_micros(greatest(id, 200)) as timestamp_utc")
+    large, _ = groups.find_hot_groups(rows, rows.columns).split(rows)
+    assert large.count() == 201
+
+
 def by_key(rows):
     return [list(group) for _, group in itertools.groupby(rows, lambda row: row[0])]
 
@@ -114,6 +132,20 @@ def test_previous_values_cross_slices(sequence, sequence_rows, small_tasks):
     assert_same_rows(with_previous(sequence, ["key"], ["position"], {"before": "position"}, hot), expected)
 
 
+@pytest.mark.parametrize("reach", [5, 300], ids=["within a slice", "across several slices"])
+def test_trailing_frames_cross_slices(sequence, sequence_rows, small_tasks, reach):
+    def total(window):
+        return {"total": F.sum("position").over(window.rowsBetween(-reach, 0))}
+
+    expected = [
+        (*row, sum(position for _, position, _ in group[max(index - reach, 0) : index + 1]))
+        for group in by_key(sequence_rows)
+        for index, row in enumerate(group)
+    ]
+    hot = groups.find_hot_groups(sequence, ["key"])
+    assert_same_rows(with_trailing(sequence, ["key"], ["position"], reach, total, hot), expected)
+
+
 @pytest.mark.parametrize("slice_width", [3, 40])
 def test_stretches_are_joined_across_slices_only_where_they_touch(sequence, sequence_rows, slice_width):
     runs = [list(run) for _, run in itertools.groupby(sequence_rows, lambda row: (row[0], row[2]))]

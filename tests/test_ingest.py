@@ -67,6 +67,7 @@ def test_ingest_reports_its_work_and_a_second_run_changes_no_row(landing, lake):
     assert (first["window_start_utc"], first["window_end_utc"]) == (at(0).isoformat(), at(960).isoformat())
     counts = [first[name] for name in ("chunk_count", "load_rows", "demand_rows", "weather_rows")]
     assert (counts, first["warnings"], len(first["weather_schema_hash"])) == ([4, 2, 1, 1], [], 64)
+    assert [first[f"{feed}_rejected_payloads"] for feed in ("load", "demand", "weather")] == [1, 1, 0]
     assert_same_rows(
         bronze_values(lake).select("measure", "value"),
         [("load_mw", 5.0), ("load_mw", 6.0), ("demand_mw", 7.0), ("t", 1.5)],
