@@ -41,6 +41,16 @@ def versions_of(entries: DataFrame) -> list[str]:
     return [row.model_version for row in entries.select("model_version").distinct().collect()]
 
 
+def scorecard(entries: DataFrame) -> DataFrame:
+    """Four rows of metrics per entry: the model's, the baseline's, and the model's in peak and off-peak hours."""
+    subjects = F.expr(
+        "map('model', metrics, 'baseline', baseline_metrics,"
+        " 'peak', segment_metrics.peak, 'offpeak', segment_metrics.offpeak)"
+    )
+    scored = entries.select("region", "horizon_hours", F.explode(subjects).alias("subject", "scores"))
+    return scored.select("region", "horizon_hours", "subject", "scores.*")
+
+
 @dataclass(frozen=True)
 class Registry:
     """The registry that lies in a lake."""

@@ -1,6 +1,6 @@
 """SQL for the rows and columns of the model queries that don't depend on what the trees learn."""
 
-from loadlens.queries.common_sql import LAST_UPDATE, LONG_SERIES_FEATURES
+from loadlens.queries.common_sql import LAST_UPDATE, LONG_SERIES_FEATURES, scores
 from loadlens.queries.series_sql import SILVER_TABLE
 from loadlens.queries.training_sets_sql import BASELINE_ERRORS, HOLDOUT_HOURS
 
@@ -14,6 +14,10 @@ SELECT region, horizon_hours, row_count, min_timestamp, max_timestamp,
 FROM extents JOIN ({BASELINE_ERRORS}) USING (region)
 """
 
+BASELINE_SCORES = f"""
+SELECT * EXCLUDE (n_pairs) FROM {scores(f"({HOLDOUT_HOURS})", "region, horizon_hours", "baseline_prediction_mw")}
+"""
+
 FORWARD_ORIGINS = f"""
 SELECT region, timestamp_utc, timestamp_utc + INTERVAL 24 HOUR AS valid_ts_utc, lag_24 AS baseline_prediction_mw
 FROM {LONG_SERIES_FEATURES}

@@ -24,6 +24,9 @@ SQL_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Starting a task costs more than listing a date's folder.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    # A payload row can be hundreds of kilobytes, and these batches are sized in rows.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "2048",
     # Unlike the legacy INT96 encoding, this one has the statistics that time filters skip row groups by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # No row is too late, so the streams' state only grows. This store keeps it on disk instead of in the heap.
