@@ -97,12 +97,10 @@ def register_contract_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _partition_summary(spark: SparkSession, contract: Contract, measure: str) -> DataFrame:
     spec = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in contract.partition_by))
+    totals = {"row_count": F.count("*"), "n_regions": F.count_distinct("region"), "total_mw": F.sum(measure)}
     return (
         spark.table(contract.name)
-        .groupBy(F.lit(contract.name).alias("table_name"), spec.alias("partition_spec"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("region").alias("n_regions"),
-            F.sum(measure).alias("total_mw"),
-        )
+        .groupBy(*contract.partition_by)
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .select(F.lit(contract.name).alias("table_name"), spec.alias("partition_spec"), *totals)
     )

@@ -58,12 +58,13 @@ class Table:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into. No other folder is listed."""
-        if not self.contract.partition_by:
+        partition_by = self.contract.partition_by
+        if not partition_by:
             return self.read_if_any()
-        levels = [f"'{name}=' || coalesce(string({name}), '{_NO_VALUE}')" for name in self.contract.partition_by]
-        folders = rows.withColumns(self.contract.derived_partitions()).select(F.concat_ws("/", *map(F.expr, levels)))
+        partitions = rows.withColumns(self.contract.derived_partitions()).select(*partition_by).distinct()
+        levels = [f"'{name}=' || coalesce(string({name}), '{_NO_VALUE}')" for name in partition_by]
         # One short name per partition is collected, which is less than Spark keeps to list them.
-        touched = [name for (name,) in folders.distinct().collect()]
+        touched = ["/".join(folders) for folders in partitions.selectExpr(*levels).collect()]
         pattern = files.join(self.path, "{" + ",".join(touched) + "}")
         if touched and files.any_match(self.spark, files.join(pattern, _VISIBLE)):
             return self._read(pattern)
