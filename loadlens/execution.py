@@ -19,6 +19,7 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 6
 # With less input than this per core, a scan is likely to leave cores idle.
 _MIN_SCAN_BYTES_PER_CORE = 32 * 2**20
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,6 +44,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, each write frees its shuffle files as it ends.
+
+    Spark would keep them on the executors' disks until it happens to collect the plan as garbage.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lineage is kept, so lost blocks are computed again."""
@@ -74,10 +89,10 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, bytes_per_core: int = _MIN_SCAN_BYTES_PER_CORE) -> DataFrame:
     """Give every core a share of rows that are costly to process. Large input is split by its scan already."""
     cores = core_count(rows.sparkSession)
-    return rows.repartition(cores) if input_bytes(rows) < cores * _MIN_SCAN_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if input_bytes(rows) < cores * bytes_per_core else rows
 
 
 def core_count(spark: SparkSession) -> int:

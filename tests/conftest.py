@@ -1,13 +1,11 @@
-import os
 import shutil
-from pathlib import Path
 
 import pytest
 
 from loadlens import Lake, Landing, build_session
 from loadlens.sources.landing import SCHEMAS
 from tests.odd_rows import ODD_ROWS
-from tests.support import land
+from tests.support import land, sample_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,7 +31,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir(spark, tmp_path_factory):
     """A landing folder with the sample tables, and the odd rows on top of them."""
-    tables = Path(os.environ["TEST_DATA_DIR"], "sf0.01")
+    tables = sample_tables("sf0.01")
     sample = Landing(spark, str(tmp_path_factory.mktemp("sample")))
     for name in SCHEMAS:
         land(sample, name, ODD_ROWS[name])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import json
 import math
+import os
 import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
@@ -155,3 +156,10 @@ def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, list | tuple) and isinstance(wanted, list | tuple):
         return len(got) == len(wanted) and all(map(_is_close, got, wanted))
     return got == wanted
+
+
+def sample_tables(scale: str) -> Path:
+    """The folder with the sample tables of one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"], scale)
