@@ -22,6 +22,8 @@ from loadlens.operators.groups import join_summary
 
 PLACEHOLDER = "[REDACTED]"
 
+_KEY_NAMES = "password|passwd|secret|token|api_?key"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -42,7 +44,7 @@ class Rule:
 
 # Assigned credentials, cloud access key ids and long hexadecimal keys.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", rf"""(?i)({_KEY_NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )

@@ -59,7 +59,7 @@ def test_the_scan_equals_running_every_rule_on_every_text(spark, tmp_path):
     docs = with_clashing_columns(documents(spark, ROWS))
     build_trigram_index(docs).write.parquet(str(tmp_path / "index"))
     stored = spark.read.parquet(str(tmp_path / "index"))
-    assert sorted(search_index(stored, {"keys": trigram_query("AKIA|ghp_")}).collect()) == [(2, ["keys"]), (3, ["keys"])]
+    assert sorted(search_index(stored, {"ids": trigram_query("AKIA|ghp_")}).collect()) == [(2, ["ids"]), (3, ["ids"])]
     expected = [(n, sorted((r.kind, *span) for r in DEFAULT_RULES for span in r.spans(text or ""))) for n, text in ROWS]
     assert {kind for _, secrets in expected for kind, _, _ in secrets} == {rule.kind for rule in DEFAULT_RULES}
     for index in (None, stored):

@@ -62,7 +62,8 @@ def test_links_connect_exactly_what_all_pairs_connect(spark, distance, partition
     chance = np.random.default_rng(distance)
     centres = np.repeat(chance.random((150, 64)) < 0.5, [500] + [4] * 149, axis=0)
     codes = np.unique(np.packbits(centres ^ (chance.random(centres.shape) < 0.05)).view(np.int64))
-    links = hamming_links(spark.createDataFrame(pa.table({"code": codes})), distance, partitions, list_size=16).toArrow()
+    table = spark.createDataFrame(pa.table({"code": codes}))
+    links = hamming_links(table, distance, partitions, list_size=16).toArrow()
     linked = np.eye(len(codes), dtype=bool)
     linked[np.searchsorted(codes, links["node"]), np.searchsorted(codes, links["other"])] = True
     assert np.array_equal(smallest_reachable(linked | linked.T), smallest_reachable(within(codes, distance)))
