@@ -7,3 +7,7 @@ class MissingInput(FileNotFoundError):
 
 class ContractViolation(ValueError):
     """Rows lack a required column or exceed a null limit of the table they are meant for."""
+
+
+class TooManyColumns(ContractViolation):
+    """The data names more measures or columns than a job was allowed to put into one table."""

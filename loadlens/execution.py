@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -72,17 +72,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Keep ``rows`` as a table in the shared folder for the length of a block.
 
     For costly results that are read many times: unlike a cache, it outlives executors and keeps later plans short.
     """
     spark = rows.sparkSession
     with files.working_folder(spark, shared_folder(spark), "staged") as path:
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=list(partition_by))
         yield spark.read.schema(rows.schema).parquet(path)
 
 
+def staged_if(needed: bool, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Stage rows that are to replace an earlier output, so that a failure to compute them leaves that untouched."""
+    return staged(rows) if needed else nullcontext(rows)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of all that ``rows`` are computed from. Input of unknown size counts as huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

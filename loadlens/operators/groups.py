@@ -13,6 +13,7 @@ from loadlens.functions.columns import quoted
 
 MAX_GROUP_ROWS_PER_TASK = 250_000
 MAX_BROADCAST_ROWS = 100_000
+MAX_LISTED_VALUES = 200
 
 # How many rows of a group at the limit the probing sample is expected to hold.
 _PROBE_HITS = 100
@@ -77,6 +78,20 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return salted_join(rows, summary, keys, how)
 
 
+def restricted_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows with one of the ``wanted`` values of a string or integer column, which is the only one it has.
+
+    The values, or if they are many their range, become a filter by which a scan of sorted files skips the rest.
+    """
+    [name] = wanted.columns
+    wanted = checkpointed(wanted.dropna().distinct())
+    values = [value for (value,) in wanted.take(MAX_LISTED_VALUES + 1)]
+    if len(values) <= MAX_LISTED_VALUES:
+        return rows.where(F.col(name).isin(values))
+    in_range = rows.where(F.col(name).between(*wanted.agg(F.min(name), F.max(name)).first()))
+    return join_summary(in_range, wanted, [name], "left_semi")
+
+
 def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A many-to-one join that spreads each hot group of ``rows`` over many tasks. It can't be a right or full one."""
     hot = find_hot_groups(rows, keys)

@@ -6,6 +6,8 @@ the filters on ranks before their shuffles as well.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -24,7 +26,11 @@ TOP_DRIVERS = 5
 UNKNOWN = "unknown"
 
 FORECAST_KEY = ("region", "timestamp_utc", "horizon_hours")
-FORECAST_COLUMNS = (*FORECAST_KEY, "model_version", "run_ts_utc", "forecast_id", "target_mw", "prediction_mw")
+FORECAST_COLUMNS = (
+    *(*FORECAST_KEY, "model_version", "run_ts_utc", "forecast_id"),
+    *("target_mw", "prediction_mw", "baseline_prediction_mw", "is_peak_hour"),
+)
+RUN_KEY = ("model_version", *REGION_HORIZON)
 
 
 def current_runs(runs: DataFrame) -> DataFrame:
@@ -33,10 +39,9 @@ def current_runs(runs: DataFrame) -> DataFrame:
 
 
 def holdouts_of(runs: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """The forecasts of the given runs, one run per region and horizon. An hour issued twice keeps its first row."""
-    run_key = ["model_version", *REGION_HORIZON]
-    issued = join_summary(forecasts.select(*FORECAST_COLUMNS), runs.select(run_key), run_key, "left_semi")
-    return keep_best(issued, FORECAST_KEY, F.bitwise_not("forecast_id"))
+    """The forecasts of the given runs. An hour that a run issued twice keeps its first row."""
+    issued = join_summary(forecasts.select(*FORECAST_COLUMNS), runs.select(*RUN_KEY), RUN_KEY, "left_semi")
+    return keep_best(issued, [*RUN_KEY, "timestamp_utc"], F.bitwise_not("forecast_id"))
 
 
 def holdout_metrics(runs: DataFrame, holdouts: DataFrame) -> DataFrame:
@@ -57,18 +62,18 @@ def newest_issues(forecasts: DataFrame) -> DataFrame:
     return keep_best(usable_forecasts(forecasts), FORECAST_KEY, F.struct("run_ts_utc", F.bitwise_not("forecast_id")))
 
 
-def publication(forecasts: DataFrame, hours: int = PUBLISHED_HOURS) -> DataFrame:
+def publication(forecasts: DataFrame, hours: int = PUBLISHED_HOURS, keys: Sequence[str] = REGION_HORIZON) -> DataFrame:
     """Each region's latest forecasts with ``abs_error``, ``risk_rank`` and ``peak_stress_index``.
 
     The index is the mean error of the ranked hours, in percent of the mean target of all published hours.
     """
-    region = Window.partitionBy(*REGION_HORIZON)
+    region = Window.partitionBy(*keys)
     worst_error = F.avg(F.when(F.isnotnull("risk_rank"), F.col("abs_error"))).over(region)
     return (
         forecasts.withColumn("_age", F.row_number().over(region.orderBy(F.desc("timestamp_utc"))))
         .where(f"_age <= {hours}")
         .selectExpr("* except (_age)", "abs(target_mw - prediction_mw) as abs_error")
-        .withColumn("risk_rank", _rank_by_error(*REGION_HORIZON))
+        .withColumn("risk_rank", _rank_by_error(*keys))
         .withColumn("risk_rank", F.expr(f"if(abs_error is not null and risk_rank <= {RISK_WINDOWS}, risk_rank, null)"))
         .withColumn("peak_stress_index", _stress_index(worst_error, F.avg("target_mw").over(region)))
     )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.execution import staged_if
 from loadlens.functions.columns import quoted
 from loadlens.storage import files
 from loadlens.storage.contracts import APPEND_ID, Contract
@@ -29,10 +30,25 @@ def register_table(lake: Lake, contract: Contract) -> None:
         spark.catalog.recoverPartitions(name)
 
 
+def partition_spec(contract: Contract) -> Column:
+    """A row's partition as the catalog names it, such as ``date=2026-01-01/horizon_hours=24``."""
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in contract.partition_by))
+
+
+def drop_partitions(lake: Lake, contract: Contract, partitions: DataFrame) -> None:
+    """Take partitions, named by their columns' values, out of the catalog. Their files stay."""
+    named = partitions.select(*(F.col(name).cast("string") for name in contract.partition_by)).collect()
+    specs = [", ".join(f"{name} = {_literal(value)}" for name, value in row.asDict().items()) for row in named]
+    if specs:
+        lake.spark.sql(f"ALTER TABLE {contract.name} DROP " + ", ".join(f"PARTITION ({spec})" for spec in specs))
+
+
 def save_as_table(lake: Lake, database: str, table: str, rows: DataFrame) -> DataFrame:
-    """Store ``rows`` as a catalog table in place of an earlier one, and read them back by name."""
-    name = _claim_name(lake, database, table)
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=_absolute(lake, database, table))
+    """Store ``rows`` as a catalog table and read them back by name. An earlier one stays until all are computed."""
+    path = _absolute(lake, database, table)
+    with staged_if(files.exists(lake.spark, path), rows) as complete:
+        name = _claim_name(lake, database, table)
+        complete.write.saveAsTable(name, format="parquet", mode="overwrite", path=path)
     return lake.spark.table(name)
 
 

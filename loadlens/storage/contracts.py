@@ -93,6 +93,8 @@ _ISSUE = {
     "forecast_id": "bigint",
     "target_mw": "double",
     "prediction_mw": "double",
+    "baseline_prediction_mw": "double",
+    "is_peak_hour": "int",
 }
 _RISK = {"abs_error": "double", "risk_rank": "int"}
 # Where a bronze value came from. ``source_id`` is a payload or a single reading.
@@ -133,6 +135,11 @@ SILVER_FEATURES = Contract(
     null_limits={"load_mw": 0.0, "lag_24": 0.10, "roll_mean_24": 0.05},
     open=True,
 )
+SILVER_SPANS = Contract(
+    "silver.series_spans",
+    {"region": "string", **dict.fromkeys(("first_hour", "last_hour", "n_hours"), "bigint")},
+    key=("region",),
+)
 SILVER_ORDERED_LOAD = Contract(
     "silver.load_in_time_order", {**_SERIES, "row_index": "bigint", "load_mw": "double"}, key=tuple(_SERIES)
 )
@@ -198,11 +205,26 @@ GOLD_FORWARD_FORECASTS = Contract(
     partition_by=("date",),
     null_limits=GOLD_FORECASTS.null_limits,
 )
+GOLD_SETTLEMENTS = Contract(
+    "gold.settled_forecasts",
+    {
+        **_FORECAST,
+        "valid_ts_utc": "timestamp",
+        "model_version": "string",
+        "prediction_mw": "double",
+        "actual_mw": "double",
+        "status": "string",
+        "abs_error": "double",
+        "baseline_abs_error": "double",
+    },
+    key=tuple(_FORECAST),
+    partition_by=("date", "horizon_hours"),
+)
 GOLD_RISK_ALERTS = Contract(
     "gold.risk_alerts",
     {"forecast_id": "bigint", **_FORECAST, "ape": "double", "risk_level": "string"},
     key=("forecast_id",),
-    partition_by=("month_start",),
+    partition_by=("date",),
     append_only=True,
 )
 GOLD_DAILY_QUALITY = Contract(
@@ -244,6 +266,37 @@ OPS_PAYLOAD_QUARANTINE = Contract(
     partition_by=("feed",),
     append_only=True,
 )
+_PAYLOAD = {"feed": "string", "payload_id": "bigint"}
+_EXTENT = {"n_rows": "bigint", "min_timestamp": "timestamp", "max_timestamp": "timestamp"}
+OPS_PAYLOAD_LEDGER = Contract(
+    "ops.payload_ledger",
+    {
+        **_PAYLOAD,
+        "pulled_at_utc": "timestamp",
+        "status": "string",
+        **_EXTENT,
+        "n_outside": "bigint",
+        "n_current": "bigint",
+    },
+    key=tuple(_PAYLOAD),
+    partition_by=("feed", "month_start"),
+    time_column="pulled_at_utc",
+)
+OPS_INGESTED_PAYLOADS = Contract(
+    "ops.ingested_payloads",
+    {**_PAYLOAD, **_EXTENT, "window_start_utc": "timestamp", "window_end_utc": "timestamp"},
+    key=(*_PAYLOAD, "window_start_utc", "window_end_utc"),
+    partition_by=("feed",),
+    append_only=True,
+)
+OPS_REGION_SPANS = Contract(
+    "ops.region_spans",
+    {
+        "region": "string",
+        **dict.fromkeys(("first_utc", "last_utc", "first_requested_utc", "last_requested_utc"), "timestamp"),
+    },
+    key=("region",),
+)
 OPS_FORECAST_QUARANTINE = Contract("ops.forecast_quarantine", _ISSUE, key=("forecast_id",), append_only=True)
 OPS_BACKFILL_CHUNKS = Contract(
     "ops.backfill_chunks",
@@ -278,6 +331,7 @@ LAYER_TABLES = (
     GOLD_METRICS,
     GOLD_FORWARD_FORECASTS,
     GOLD_LIVE_FORECASTS,
+    GOLD_SETTLEMENTS,
     GOLD_RISK_ALERTS,
     GOLD_DAILY_QUALITY,
     OPS_AUDIT,

@@ -31,6 +31,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def children(spark: SparkSession, parent: str) -> list[str]:
+    """The paths in a folder, by name. One that does not exist has none."""
+    file_system, location = _resolve(spark, join(parent, "*"))
+    return sorted(join(parent, status.getPath().getName()) for status in file_system.globStatus(location) or [])
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The folders in ``parent`` that Spark wrote to the end, by name."""
     file_system, location = _resolve(spark, join(parent, "*", "_SUCCESS"))

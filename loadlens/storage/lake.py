@@ -38,13 +38,16 @@ class Lake:
     def table(self, contract: Contract) -> Table:
         return Table(self.spark, contract, self.path(*contract.name.split(".")))
 
+    def report_path(self, name: str) -> str:
+        return self.path("reports", name)
+
     def write_report(self, name: str, findings: DataFrame) -> DataFrame:
         """Store a job's latest findings, which may be as many as there are regions, and read them back."""
-        path = self.path("reports", name)
+        path = self.report_path(name)
         findings.write.parquet(path, mode="overwrite")
         _log.info("Wrote the report %s to %s", name, path)
         return self.spark.read.schema(findings.schema).parquet(path)
 
     def read_report(self, name: str) -> DataFrame:
         """The findings that were last stored under that name."""
-        return self.spark.read.parquet(self.path("reports", name))
+        return self.spark.read.parquet(self.report_path(name))

@@ -1,32 +1,43 @@
 """Reading and writing a Parquet table by its contract.
 
 Every write may be repeated: running it again after a stop leaves the rows that an undisturbed run would have left.
-Plain Parquet has no locks, so a partition must have one writer at a time.
+Rows that replace stored ones go to a journal first. A job that fails while computing them so leaves the table as it
+was. If it stops while they are put in place, readers take them from the journal, and the next write finishes the work.
+Plain Parquet has no locks, so a table that is merged into must have one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadlens.errors import MissingInput
 from loadlens.execution import cached, core_count, input_bytes
 from loadlens.functions.columns import quoted
+from loadlens.functions.times import instant, utc_clock
+from loadlens.operators.quality import schema_hash
 from loadlens.storage import files
 from loadlens.storage.contracts import APPEND_ID, Contract
 
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
+# What a write replaces: the leading partition named, which may be the whole table, or with None those it touches.
+Scope = dict[str, int] | None
 
 SMALL_INPUT_BYTES = 32 * 2**20
 
 # Spark reads past names that start with an underscore or a dot.
 _VISIBLE = "[^_.]*"
 _JOURNAL = "_journal"
+_SCOPE = "_OVERWRITES"
 _REPLAYED = "_REPLAYED"
+_SCHEMAS = "_schemas"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -54,55 +65,66 @@ class Table:
 
     def read_if_any(self) -> DataFrame:
         """All rows, of which a table that was never written has none."""
-        return self._read(self.path) if self._has_files() else self.no_rows()
+        return self._as_rows(self._with_journal(self._scan(self.path)))
+
+    def read_between(self, first: datetime | None, last: datetime | None) -> DataFrame:
+        """The rows from one time to another, both included, of a table partitioned by date. None gives no rows."""
+        if first is None or last is None:
+            return self.no_rows()
+        on_dates = F.col("date").between(utc_clock(first).date(), utc_clock(last).date())
+        in_time = F.col(self.contract.time_column).between(instant(first), instant(last))
+        return self._as_rows(self._with_journal(self._scan(self.path)).where(on_dates & in_time))
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into. No other folder is listed."""
-        partition_by = self.contract.partition_by
+        return self.read_partitions(rows.withColumns(self.contract.derived_partitions()))
+
+    def read_partitions(self, partitions: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that are named by their columns' values."""
+        partition_by = list(self.contract.partition_by)
         if not partition_by:
             return self.read_if_any()
-        partitions = rows.withColumns(self.contract.derived_partitions()).select(*partition_by).distinct()
+        partitions = partitions.select(partition_by).distinct()
         levels = [f"'{name}=' || coalesce(string({name}), '{_NO_VALUE}')" for name in partition_by]
         # One short name per partition is collected, which is less than Spark keeps to list them.
         touched = ["/".join(folders) for folders in partitions.selectExpr(*levels).collect()]
-        pattern = files.join(self.path, "{" + ",".join(touched) + "}")
-        if touched and files.any_match(self.spark, files.join(pattern, _VISIBLE)):
-            return self._read(pattern)
-        return self.no_rows()
+        if not touched:
+            return self.no_rows()
+        stored = self._scan(files.join(self.path, "{" + ",".join(touched) + "}"))
+        if self._stopped_writes():
+            stored = self._with_journal(stored).join(partitions, partition_by, "left_semi")
+        return self._as_rows(stored)
 
     def overwrite(self, rows: DataFrame, **partition: int) -> None:
         """Make ``rows`` the whole table, or the whole of the leading ``partition`` that is named."""
-        folder = files.join(self.path, *(f"{name}={value}" for name, value in partition.items()))
-        remaining = [name for name in self.contract.partition_by if name not in partition]
-        laid_out = self._laid_out(rows).drop(*partition)
-        laid_out.write.parquet(folder, mode="overwrite", partitionBy=remaining, compression="snappy")
-        if not files.any_match(self.spark, files.join(folder, _VISIBLE)):
-            # Without rows there is no partition, and so no file to tell other readers the schema.
-            no_partition = files.join(folder, *(f"{name}={_NO_VALUE}" for name in remaining))
-            laid_out.drop(*remaining).limit(0).write.parquet(no_partition)
+        self._commit(rows, partition)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole of each partition that they fall into. Other partitions keep their files."""
-        self._replay_stopped_merges()
+        self.complete_stopped_writes()
         self._write_partitions(self._laid_out(rows))
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Like ``replace_partitions``, for rows that come from the table itself and so could not be computed again."""
+        self._commit(rows, None)
+
     def merge(self, rows: DataFrame, resolve: Resolver) -> None:
         """Rewrite the partitions that ``rows`` fall into as ``resolve(their stored rows, rows)``.
 
         Where nothing is stored yet, ``rows`` are written as they are.
-
-        Spark swaps partitions one by one, so a stop could catch one between its old and its new files. The new
-        content is therefore written to a journal first, from which the next write completes a stopped merge.
         """
-        self._replay_stopped_merges()
+        self.complete_stopped_writes()
         if not self._has_files():
             self._write_partitions(self._laid_out(rows))
             return
-        with files.working_folder(self.spark, files.join(self.path, _JOURNAL), "merge", keep_on_failure=True) as entry:
-            with cached(rows):
-                merged = self._laid_out(resolve(self.read_partitions_of(rows), self.contract.conform(rows)))
-                merged.write.parquet(entry)
-            self._write_partitions(self.spark.read.schema(merged.schema).parquet(entry))
+        with cached(rows):
+            self.rewrite(resolve(self.read_partitions_of(rows), self.contract.conform(rows)))
+
+    def complete_stopped_writes(self) -> None:
+        """Put in place what a stopped write left in the journal. Every write does so first, and so always wins."""
+        for entry, scope in self._stopped_writes():
+            self._put_in_place(self.spark.read.parquet(entry), scope)
+            files.write_text(self.spark, files.join(entry, _REPLAYED), "")
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows``, which are unique on the key, in place of any stored rows with the same key."""
@@ -115,7 +137,7 @@ class Table:
 
     def upsert_changed(self, rows: DataFrame) -> None:
         """Like ``upsert``, for rows that are mostly stored already. Partitions without a change keep their files."""
-        self._replay_stopped_merges()
+        self.complete_stopped_writes()
         if not self._has_files():
             self.upsert(rows)
             return
@@ -134,19 +156,96 @@ class Table:
             raise ValueError(f"{self.contract.name} is not an append-only table")
         self._write_partitions(self._laid_out(rows).withColumn(APPEND_ID, F.lit(f"a{uuid.uuid4().hex}")), APPEND_ID)
 
+    def add_files(self, rows: DataFrame) -> None:
+        """Add ``rows`` to their partitions as they come. Repeating it makes copies, which the upkeep job removes."""
+        self.complete_stopped_writes()
+        writer = self._laid_out(rows.select(*self.contract.columns)).write
+        writer.parquet(self.path, mode="append", partitionBy=list(self.contract.partition_by), compression="snappy")
+
     def append_new(self, rows: DataFrame) -> None:
         """Append those ``rows`` whose key is not stored yet. A key must always fall into the same partition."""
         if not self._has_files():
             self.append(rows)
             return
         with cached(rows):
-            self.append(rows.join(self.read_partitions_of(rows), list(self.contract.key), "left_anti"))
-
-    def _read(self, pattern: str) -> DataFrame:
+            # Ids rise over time, so their range lets the scan skip nearly all earlier appends.
+            serial = self.contract.key[-1]
+            lowest, highest = (column[0].as_py() for column in rows.agg(F.min(serial), F.max(serial)).toArrow())
+            rivals = self.read_partitions_of(rows).where(F.col(serial).between(F.lit(lowest), F.lit(highest)))
+            self.append(rows.join(rivals, list(self.contract.key), "left_anti"))
+
+    def _commit(self, rows: DataFrame, scope: Scope) -> None:
+        self.complete_stopped_writes()
+        laid_out = self._laid_out(rows)
+        if not self._has_files():
+            self._put_in_place(laid_out, scope)
+            return
+        with files.working_folder(self.spark, self._journal, "write", keep_on_failure=True) as entry:
+            files.write_text(self.spark, files.join(entry, _SCOPE), json.dumps(scope))
+            laid_out.write.parquet(entry, mode="append")
+            self._put_in_place(self.spark.read.schema(laid_out.schema).parquet(entry), scope)
+
+    def _put_in_place(self, laid_out: DataFrame, scope: Scope) -> None:
+        if scope is None:
+            self._write_partitions(laid_out)
+            return
+        folder = files.join(self.path, *(f"{name}={value}" for name, value in scope.items()))
+        remaining = [name for name in self.contract.partition_by if name not in scope]
+        rows = self._sorted(laid_out).drop(*scope)
+        rows.write.parquet(folder, mode="overwrite", partitionBy=remaining, compression="snappy")
+        if not files.any_match(self.spark, files.join(folder, _VISIBLE)):
+            # Without rows there is no partition, and so no file to tell other readers the schema.
+            no_partition = files.join(folder, *(f"{name}={_NO_VALUE}" for name in remaining))
+            rows.drop(*remaining).limit(0).write.parquet(no_partition)
+        self._note_schema(laid_out.schema)
+
+    @property
+    def _journal(self) -> str:
+        """Beside the table, since overwriting it empties its folder."""
+        database, _, name = self.path.rpartition("/")
+        return files.join(database, _JOURNAL, name)
+
+    def _stopped_writes(self) -> list[tuple[str, Scope]]:
+        return [
+            (entry, json.loads(files.read_text(self.spark, files.join(entry, _SCOPE))))
+            for entry in files.finished_folders(self.spark, self._journal)
+            if not files.exists(self.spark, files.join(entry, _REPLAYED))
+        ]
+
+    def _with_journal(self, stored: DataFrame) -> DataFrame:
+        """``stored`` as it will be once a stopped write is completed. A reader changes no file."""
+        partition_by = list(self.contract.partition_by)
+        for entry, scope in self._stopped_writes():
+            journaled = self.spark.read.parquet(entry)
+            if scope is None and partition_by:
+                stored = stored.join(journaled.select(partition_by).distinct(), partition_by, "left_anti")
+            else:
+                stored = stored.where(" or ".join(f"{name} != {n}" for name, n in (scope or {}).items()) or "false")
+            stored = stored.unionByName(journaled, allowMissingColumns=True)
+        return stored
+
+    def _scan(self, pattern: str) -> DataFrame:
+        """The files in the matching folders, with their partition columns."""
+        if not files.any_match(self.spark, files.join(pattern, _VISIBLE)):
+            return self.no_rows().withColumns(self.contract.derived_partitions())
         reader = self.spark.read.option("basePath", self.path)
-        reader = reader.option("mergeSchema", True) if self.contract.open else reader.schema(self.contract.schema)
-        derived = [name for name in self.contract.partition_by if name not in self.contract.columns]
-        return self.contract.conform(reader.parquet(pattern).drop(*derived))
+        schema = self._noted_schema() if self.contract.open else self.contract.schema
+        return (reader.schema(schema) if schema else reader.option("mergeSchema", True)).parquet(pattern)
+
+    def _as_rows(self, scanned: DataFrame) -> DataFrame:
+        return self.contract.conform(scanned.drop(*self.contract.derived_partitions()))
+
+    def _note_schema(self, schema: StructType) -> None:
+        """Keep each schema that an open table was written with, so that no read has to visit every file's footer."""
+        path = files.join(self.path, _SCHEMAS, f"{schema_hash(schema)}.json")
+        if self.contract.open and not files.exists(self.spark, path):
+            files.write_text(self.spark, path, schema.json())
+
+    def _noted_schema(self) -> StructType | None:
+        notes = [files.read_text(self.spark, at) for at in files.children(self.spark, files.join(self.path, _SCHEMAS))]
+        if not notes or not all(notes):
+            return None
+        return StructType(list({f.name: f for note in notes for f in StructType.fromJson(json.loads(note))}.values()))
 
     def _has_files(self) -> bool:
         return files.any_match(self.spark, files.join(self.path, _VISIBLE))
@@ -167,15 +266,11 @@ class Table:
         return rows.sortWithinPartitions(*order) if order else rows
 
     def _write_partitions(self, rows: DataFrame, *inner_partitions: str) -> None:
+        if self.contract.open and (self._noted_schema() or not self._has_files()):
+            self._note_schema(rows.schema)
         self._sorted(rows, *inner_partitions).write.option("partitionOverwriteMode", "dynamic").parquet(
             self.path,
             mode="overwrite",
             partitionBy=[*self.contract.partition_by, *inner_partitions],
             compression="snappy",
         )
-
-    def _replay_stopped_merges(self) -> None:
-        for entry in files.finished_folders(self.spark, files.join(self.path, _JOURNAL)):
-            if not files.exists(self.spark, files.join(entry, _REPLAYED)):
-                self._write_partitions(self.spark.read.parquet(entry))
-                files.write_text(self.spark, files.join(entry, _REPLAYED), "")

@@ -66,10 +66,8 @@ def run_sql(sql: str, data_dir: str, **tables: pa.Table) -> pa.Table:
     """Run DuckDB over the tables landed in ``data_dir``, and any further ``tables``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         for name, table in tables.items():
             connection.register(name, table)
         return pa.table(connection.sql(sql))

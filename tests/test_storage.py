@@ -8,8 +8,9 @@ import pytest
 from loadlens import Lake, execution
 from loadlens.errors import ContractViolation, MissingInput
 from loadlens.queries import bronze
-from loadlens.storage.catalog import create_view, register_table
+from loadlens.storage.catalog import create_view, register_table, save_as_table
 from loadlens.storage.contracts import Contract
+from loadlens.storage.documents import Documents
 from loadlens.storage.table import SMALL_INPUT_BYTES, Table
 from tests.support import NAN, Stop, assert_same_rows, at, data_files, frame, rows_of, stop_at_call
 
@@ -101,6 +102,37 @@ def test_a_merge_stopped_between_old_and_new_files_is_completed_once(table, rows
     assert_same_rows(table.read(), [("A", at(1), 10.0), STORED[1], ("A", at(24), 11.0)])
 
 
+def test_a_stopped_merge_never_undoes_a_later_overwrite(spark, lake):
+    table = lake.table(Contract("trial.parts", {"part": "int", "version": "int"}, ("part",), partition_by=("part",)))
+    table.overwrite(frame(spark, [(24, 1)], table.contract.schema), part=24)
+    with stop_at_call(Table, "_write_partitions", 1), pytest.raises(Stop):
+        table.upsert(frame(spark, [(24, 2)], table.contract.schema))
+    assert rows_of(table.read()) == [(24, 2)]
+    table.overwrite(frame(spark, [(24, 3)], table.contract.schema), part=24)
+    table.upsert(frame(spark, [(1, 1)], table.contract.schema))
+    assert_same_rows(table.read(), [(24, 3), (1, 1)])
+
+
+def test_an_overwrite_stopped_between_old_and_new_files_is_read_from_the_journal(table, rows):
+    with stop_at_call(Table, "_put_in_place", 1), pytest.raises(Stop):
+        table.overwrite(rows(("Z", at(1), 7.0)))
+    shutil.rmtree(f"{table.path}/date=2026-01-01")
+    assert rows_of(table.read()) == rows_of(table.read_partitions_of(rows(*STORED))) == [("Z", at(1), 7.0)]
+    table.upsert(rows(STORED[0]))
+    assert_same_rows(table.read(), [("Z", at(1), 7.0), STORED[0]])
+
+
+def test_a_failed_rebuild_leaves_tables_marts_and_documents_readable(spark, lake, table, rows):
+    documents = Documents(spark, lake.path("documents"), DAILY.schema)
+    failing = rows(*STORED).repartition(2).selectExpr(*KEY, "if(mw > 2, raise_error('planted'), mw) as mw")
+    for write in (table.overwrite, documents.overwrite, lambda new: save_as_table(lake, "trial", "mart", new)):
+        write(rows(*STORED))
+        with pytest.raises(Exception, match="planted"):
+            write(failing)
+    for stored in (table.read(), documents.read(), spark.table("trial.mart")):
+        assert_same_rows(stored, STORED)
+
+
 def test_appending_adds_only_new_keys_and_rewrites_no_file(lake, rows):
     log = lake.table(LOG)
     log.append_new(rows(*STORED[:2]))
