@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.functions.columns import ColumnLike, as_column
+from loadlens.functions.columns import ColumnLike, as_column, with_columns_once
 
 # Possessive quantifiers keep these patterns linear, and off the stack, on fields of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -43,8 +43,17 @@ def csv_cell(fields: ColumnLike, index: ColumnLike) -> Column:
     return F.nullif(F.get(fields, index), F.lit(""))
 
 
+def with_json_object(rows: DataFrame, text: ColumnLike) -> DataFrame:
+    """Add ``json_object(text)`` as ``document``. Of a repeated key the last value counts.
+
+    Spark's parser has no option for that but a setting of the session, which this turns on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return with_columns_once(rows, document=json_object(text))
+
+
 def json_object(text: ColumnLike) -> Column:
-    """``text`` as a variant if it is one complete JSON object with distinct keys and nothing after it, else null.
+    """``text`` as a variant if it is one complete JSON object with nothing after it, else null.
 
     Spark stops reading after the first value, so the text is parsed inside an array that ends in a known mark.
     """

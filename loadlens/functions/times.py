@@ -13,13 +13,13 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_HOUR = 3_600_000_000
 
-# Group 1 is the local date and time, group 2 the offset. An offset needs a time of day before it.
-_ISO_8601 = (
-    r"^(\d{4}-\d\d-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?|\z))"
-    r"(Z|[+-]\d\d(?::?\d\d)?)?\z"
-)
-# Supplies the parts of a time that were left out. On its own it is no valid date.
-_PADDING = "0000-00-00T00:00:00"
+# ISO 8601 in its extended or basic form. An offset needs a time of day before it.
+_DATE = r"(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
+_TIME = r"(?<hour>\d\d)(?:(?<colon>:?)(?<minute>\d\d)(?:\k<colon>(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?)?"
+_OFFSET = r"Z|(?<offset>[+-]\d\d(?::?\d\d)?)"
+_ISO_8601_OR_ANY = rf"(?s)^(?:{_DATE}(?:[T ]{_TIME}(?:{_OFFSET})?)?\z|.*)"
+_CANONICAL = "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}0UTC${offset}"
+_OMITTED_PARTS = {"T:": "T0:", "::": ":0:", ":.": ":0."}
 
 
 def utc_clock(clock: datetime | None = None) -> datetime:
@@ -66,6 +66,7 @@ def utc_date(timestamp: ColumnLike) -> Column:
 
 def parse_timestamp(text: ColumnLike) -> Column:
     """An ISO 8601 time, or null. It may stop after the date, hour or minute, and is UTC without an offset."""
-    local_time = F.overlay(F.lit(_PADDING), F.regexp_extract(text, _ISO_8601, 1), 1)
-    offset = F.overlay(F.lit("Z"), F.regexp_extract(text, _ISO_8601, 2), 1)
-    return F.concat(local_time, offset).try_cast("timestamp")
+    canonical = F.regexp_replace(text, _ISO_8601_OR_ANY, _CANONICAL)
+    for gap, zero in _OMITTED_PARTS.items():
+        canonical = F.replace(canonical, F.lit(gap), F.lit(zero))
+    return canonical.try_cast("timestamp")

@@ -1,4 +1,4 @@
-"""Unzipping on the executors. Spark has no ZIP codec, so this is the library's only Python in a task."""
+"""Unzipping on the executors. Spark has no ZIP codec, so this is the forecasting jobs' only Python in a task."""
 
 from __future__ import annotations
 
@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 # Text is many times the size of its archive, so Spark's batches are handed back in smaller ones.
-_ARCHIVES_PER_BATCH = 256
+_CHARACTERS_PER_BATCH = 8 * 2**20
 
 
 def with_first_csv(archives: DataFrame) -> DataFrame:
-    """Add ``is_readable`` and ``csv_text``, the first member of the ZIP in ``body`` that is named ``*.csv``."""
+    """Add ``is_readable`` and ``csv_text``, the first member of the ZIP in ``body`` that is named ``*.csv``.
+
+    Bytes that are no UTF-8 become U+FFFD, and so spoil no more than their own field.
+    """
 
     # Nested functions are shipped by value, so the executors need not have this package installed.
     def first_csv(body: bytes | None) -> tuple[bool, str | None]:
         try:
             with zipfile.ZipFile(io.BytesIO(body or b"")) as archive:
                 member = next((item for item in archive.infolist() if item.filename.lower().endswith(".csv")), None)
-                return True, None if member is None else archive.read(member).decode("utf-8")
+                return True, None if member is None else archive.read(member).decode("utf-8", errors="replace")
         except MemoryError:
             raise
         except Exception:
@@ -31,11 +34,15 @@ def with_first_csv(archives: DataFrame) -> DataFrame:
 
     def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _ARCHIVES_PER_BATCH):
-                part = batch.slice(start, _ARCHIVES_PER_BATCH)
-                readable, texts = zip(*map(first_csv, part.column("body").to_pylist()))
-                part = part.append_column("is_readable", pa.array(readable, pa.bool_()))
-                yield part.append_column("csv_text", pa.array(texts, pa.string()))
+            start, found, characters = 0, [], 0
+            for stop, body in enumerate(batch.column("body"), 1):
+                found.append(first_csv(body.as_py()))
+                characters += len(found[-1][1] or "")
+                if characters >= _CHARACTERS_PER_BATCH or stop == batch.num_rows:
+                    readable, texts = zip(*found)
+                    part = batch[start:stop].append_column("is_readable", pa.array(readable, pa.bool_()))
+                    yield part.append_column("csv_text", pa.array(texts, pa.string()))
+                    start, found, characters = stop, [], 0
 
     added = [StructField("is_readable", BooleanType()), StructField("csv_text", StringType())]
     return archives.mapInArrow(unzip, StructType([*archives.schema, *added]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadlens.execution import spread
 from loadlens.functions.columns import with_columns_once
-from loadlens.functions.documents import json_object, json_string
+from loadlens.functions.documents import json_string, with_json_object
 from loadlens.functions.times import parse_timestamp
 
 _IS_VALID = "job_name is not null and status is not null and run_ts_utc is not null"
@@ -16,7 +16,7 @@ _IS_VALID = "job_name is not null and status is not null and run_ts_utc is not n
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Add the fields of an audit record to each line. ``detail`` stays JSON text."""
     return with_columns_once(
-        with_columns_once(spread(lines), document=json_object("line_text")),
+        with_json_object(spread(lines), "line_text"),
         job_name=json_string("document", "$.job_name"),
         status=json_string("document", "$.status"),
         run_ts_utc=parse_timestamp(F.try_variant_get("document", "$.run_ts_utc", "string")),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadlens.execution import spread
 from loadlens.functions.columns import with_columns_once
-from loadlens.functions.documents import csv_cell, csv_fields, csv_index, csv_records, json_object, json_records
+from loadlens.functions.documents import csv_cell, csv_fields, csv_index, csv_records, json_records, with_json_object
 from loadlens.functions.numbers import parse_decimal
 from loadlens.functions.times import parse_timestamp
 from loadlens.sources.archives import with_first_csv
@@ -132,13 +132,24 @@ def rejected_payloads(decoded: DataFrame, feed: str) -> DataFrame:
     return decoded.where("reason is not null").select(F.lit(feed).alias("feed"), *_identity(decoded), "reason", "body")
 
 
+def payload_extents(decoded: DataFrame) -> DataFrame:
+    """Per payload, the ``times`` of its accepted records that lack nothing, their number and their range."""
+    fields = decoded.schema["records"].dataType.elementType.names
+    complete = " and ".join(f"record.{name} is not null" for name in fields)
+    times = F.expr(f"coalesce(filter(if(reason is null, records, null), record -> {complete}).timestamp_utc, array())")
+    return with_columns_once(decoded, times=times).selectExpr(
+        *("payload_id", "pulled_at_utc", "reason is not null as is_rejected", "times", "bigint(size(times)) as n_rows"),
+        *("array_min(times) as min_timestamp", "array_max(times) as max_timestamp"),
+    )
+
+
 def _identity(payloads: DataFrame) -> list[str]:
     """The columns that tell which payload a row is. Only payloads read from a folder have a path."""
     return [name for name in ("payload_id", "pulled_at_utc", "path") if name in payloads.columns]
 
 
 def _with_json_rows(payloads: DataFrame, path: str) -> DataFrame:
-    parsed = with_columns_once(spread(payloads), document=json_object("body"))
+    parsed = with_json_object(spread(payloads), "body")
     return with_columns_once(parsed, is_readable=F.isnotnull("document"), rows=json_records("document", path))
 
 

@@ -53,7 +53,7 @@ def load_records(payload: dict) -> list[tuple]:
         texts = [archive.read(name) for name in archive.namelist() if name[-4:].lower() == ".csv"]
         if not texts:
             raise Rejected("no_csv")
-        header, rows = csv_table(texts[0].decode())
+        header, rows = csv_table(texts[0].decode(errors="replace"))
     except (zipfile.BadZipFile, zlib.error, ValueError, RuntimeError, EOFError):
         raise Rejected("unreadable") from None
     if not {"INTERVALSTARTTIME_GMT", "MW"} <= set(header):

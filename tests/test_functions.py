@@ -29,12 +29,15 @@ def test_only_iso_times_are_times_and_they_default_to_utc(spark):
         "2026-01-01T05": at(5),
         "2026-01-01 05:30": at(5.5),
         "2026-01-01T05Z": at(5),
+        "20260101T020000Z": at(2),
+        "20260101T0530+0530": at(0),
+        "2026-01-01T01:00:00,5Z": at(1).replace(microsecond=500_000),
         "2026-01-01T05:00:00-00:00": at(5),
         "2026-01-01T05:30+0530": at(0),
         "2025-12-31T16:00:00.000001-08": at(0).replace(microsecond=1),
     }
     invalid = [None, "", "now", "epoch", "2026", "05:00:00", "2026-1-1"]
-    invalid += ["2026-02-30T00", "2026-01-01T25", "2026-01-01Z"]
+    invalid += ["2026-02-30T00", "2026-01-01T25", "2026-01-01Z", "2026-0101", "2026-01-01T01:0000", "2026-01-01\n"]
     assert evaluate(spark, parse_timestamp, [*valid, *invalid]) == [*valid.values(), *[None] * len(invalid)]
 
 
