@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.errors import ContractViolation
+from loadlens.errors import TooManyColumns
 from loadlens.functions.columns import quoted
 from loadlens.functions.numbers import is_finite
 from loadlens.functions.times import floor_hour
@@ -17,18 +17,25 @@ STATION_KEY = ("station_id", "timestamp_utc")
 STANDARD_MEASURES = ("temperature", "humidity", "wind_speed")
 MAX_MEASURES = 10_000
 
-# Names that a measure's column cannot have, because the wide table needs them itself.
-_RESERVED_NAMES = {*STATION_KEY, "date", ""}
+# Names that a measure's column cannot have, because the wide table or a training set needs them itself.
+_RESERVED_NAMES = {
+    *(*STATION_KEY, "date", "region_passed", "horizon_hours", "valid_ts_utc", "split", "model_version", ""),
+    *("prediction_mw", "baseline_prediction_mw", "aligned_prediction_mw"),
+}
 
 
 def column_of(measure: str) -> str:
     """The wide table's column for a measure: its own name, with one more underscore if that is reserved."""
-    return f"{measure}_" if measure.rstrip("_") in _RESERVED_NAMES else measure
+    return f"{measure}_" if _is_reserved(measure) else measure
 
 
 def measure_of(column: str) -> str:
     """The inverse of ``column_of``."""
-    return column[:-1] if column.rstrip("_") in _RESERVED_NAMES else column
+    return column[:-1] if _is_reserved(column) else column
+
+
+def _is_reserved(name: str) -> bool:
+    return name.startswith("_") or name.rstrip("_") in _RESERVED_NAMES
 
 
 def measure_columns(wide: DataFrame, keys: Sequence[str] = STATION_KEY) -> list[str]:
@@ -42,11 +49,11 @@ def usable_observations(observations: DataFrame) -> DataFrame:
     return usable.withColumn("measure", F.lower("datatype")).drop("datatype")
 
 
-def find_measures(observations: DataFrame) -> list[str]:
-    """The distinct measures in the data, by name. More than a table can hold as columns is an error."""
-    found = observations.select("measure").distinct().orderBy("measure").take(MAX_MEASURES + 1)
-    if len(found) > MAX_MEASURES:
-        raise ContractViolation(f"The weather has more than {MAX_MEASURES} measures, too many for a wide table")
+def find_measures(observations: DataFrame, max_measures: int = MAX_MEASURES) -> list[str]:
+    """The distinct measures in the data, by name. Each becomes a column, so over ``max_measures`` is an error."""
+    found = observations.select("measure").distinct().orderBy("measure").take(max_measures + 1)
+    if len(found) > max_measures:
+        raise TooManyColumns(f"The weather has more than {max_measures} measures, too many for a wide table")
     return [row.measure for row in found]
 
 

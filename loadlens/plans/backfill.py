@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from loadlens.execution import cached, checkpointed
 from loadlens.functions.times import SECONDS_PER_DAY
-from loadlens.operators.backfill import WINDOW_KEY, covered_readings, plan_windows, refused_requests, window_yields
-from loadlens.operators.readings import winning_readings
+from loadlens.operators.backfill import (
+    DEFAULT_CHUNK_DAYS,
+    WINDOW_KEY,
+    covered_readings,
+    plan_windows,
+    refused_requests,
+    window_yields,
+)
+from loadlens.operators.readings import usable_readings, winning_readings
 from loadlens.plans.audit import Report, audited
 from loadlens.plans.bronze import as_bronze_rows, merge_readings
 from loadlens.storage.contracts import BRONZE_LOAD, OPS_BACKFILL_CHUNKS
 from loadlens.storage.lake import Lake
 
-DEFAULT_STEP_DAYS = 730
+DEFAULT_STEP_DAYS = DEFAULT_CHUNK_DAYS
 
 
 def backfill_load(
@@ -25,18 +32,23 @@ def backfill_load(
     The chunks of all requests that end in the same period of ``step_days`` make one step, which scans only their
     time range. A step's chunks are recorded after its readings are stored, and recorded chunks are skipped. So a
     stop costs one step at most, and repeating that step doubles nothing. Requests that cannot be cut into chunks
-    are listed in the report ``refused_backfill_requests``.
+    are listed in the report ``refused_backfill_requests``. Steps without any reading are recorded all at once.
     """
     with audited(lake, "backfill") as report:
         if step_days <= 0:
             raise ValueError("step_days must be positive")
         lake.write_report("refused_backfill_requests", refused_requests(requests))
         ledger = lake.table(OPS_BACKFILL_CHUNKS)
-        step = F.floor(F.unix_seconds("window_end_utc") / (step_days * SECONDS_PER_DAY))
+        step_seconds = step_days * SECONDS_PER_DAY
+        step = F.floor(F.unix_seconds("window_end_utc") / step_seconds)
         unfinished = plan_windows(requests).join(ledger.read_if_any(), list(WINDOW_KEY), "left_anti")
         pending = checkpointed(unfinished.withColumn("step", step))
-        report["chunks_loaded"] = 0
-        for period in _periods(pending):
+        filled, empty = _split_by_readings(_periods(pending), readings, step_seconds)
+        if empty:
+            windows = pending.where(F.col("step").isin([period.step for period in empty]))
+            ledger.append(window_yields(readings.limit(0), windows))
+        report["chunks_loaded"] = sum(period.n_chunks for period in empty)
+        for period in filled:
             windows = pending.where(F.col("step") == period.step)
             start, end = (F.timestamp_seconds(F.lit(seconds)) for seconds in (period.start, period.end))
             in_range = readings.where((F.col("timestamp_utc") >= start) & (F.col("timestamp_utc") < end))
@@ -56,3 +68,11 @@ def _periods(pending: DataFrame) -> list[Row]:
         F.unix_seconds(F.max("window_end_utc")).alias("end"),
     )
     return sorted(periods.collect(), reverse=True)
+
+
+def _split_by_readings(periods: list[Row], readings: DataFrame, step_seconds: int) -> tuple[list[Row], list[Row]]:
+    """The periods that may hold a reading, and those that cannot. One scan finds the steps that have any."""
+    steps = usable_readings(readings).select(F.floor(F.unix_seconds("timestamp_utc") / step_seconds)).distinct()
+    starts = [step * step_seconds for (step,) in steps.collect()] if periods else []
+    filled = [period for period in periods if any(period.start - step_seconds < at < period.end for at in starts)]
+    return filled, [period for period in periods if period not in filled]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loadlens.execution import cached
 from loadlens.operators.groups import keep_best
 from loadlens.operators.readings import READING_KEY, usable_readings, winning_readings
-from loadlens.operators.weather import STATION_KEY, find_measures, pivot_measures, usable_observations
+from loadlens.operators.weather import MAX_MEASURES, STATION_KEY, find_measures, pivot_measures, usable_observations
 from loadlens.storage.contracts import BRONZE_LOAD, BRONZE_WEATHER, BRONZE_WEATHER_REPORTS, Contract
 from loadlens.storage.lake import Lake
 
@@ -59,7 +59,7 @@ def weather_reports(records: DataFrame) -> DataFrame:
     return _latest_pull(per_payload)
 
 
-def merge_weather(lake: Lake, reports: DataFrame) -> DataFrame:
+def merge_weather(lake: Lake, reports: DataFrame, max_measures: int = MAX_MEASURES) -> DataFrame:
     """Merge ``weather_reports`` into bronze, and give the wide rows of the dates that they touch.
 
     A cell is a mean over one pull, whose payloads may arrive apart or twice. The reports are therefore kept per
@@ -70,7 +70,7 @@ def merge_weather(lake: Lake, reports: DataFrame) -> DataFrame:
         table.merge(reports, _merged_reports)
         touched = table.read_partitions_of(reports)
     cells = touched.groupBy(*_CELL_KEY).agg(F.expr("sum(total) / sum(n_values) as value"))
-    wide = pivot_measures(cells, find_measures(touched))
+    wide = pivot_measures(cells, find_measures(touched, max_measures))
     lake.table(BRONZE_WEATHER).replace_partitions(wide)
     return wide
 

@@ -9,16 +9,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadlens.errors import ContractViolation, TooManyColumns
 from loadlens.execution import cached, concurrently
 from loadlens.functions.times import instant, utc_clock
 from loadlens.operators.backfill import DEFAULT_CHUNK_DAYS, DEFAULT_LOOKBACK_HOURS
+from loadlens.operators.groups import restricted_to
 from loadlens.operators.quality import schema_hash
-from loadlens.operators.weather import STATION_KEY, unpivot_measures
+from loadlens.operators.weather import MAX_MEASURES, STATION_KEY, unpivot_measures
 from loadlens.plans.audit import Report, audited, describe
 from loadlens.plans.bronze import merge_readings, merge_weather, newest_records, weather_reports
 from loadlens.sources.landing import Landing
-from loadlens.sources.payloads import accepted_records, decode_demand, decode_load, decode_weather, rejected_payloads
-from loadlens.storage.contracts import BRONZE_DEMAND, BRONZE_LOAD, BRONZE_WEATHER, OPS_PAYLOAD_QUARANTINE
+from loadlens.sources.payloads import (
+    accepted_records,
+    decode_demand,
+    decode_load,
+    decode_weather,
+    payload_extents,
+    rejected_payloads,
+)
+from loadlens.storage.contracts import (
+    BRONZE_DEMAND,
+    BRONZE_LOAD,
+    BRONZE_WEATHER,
+    OPS_INGESTED_PAYLOADS,
+    OPS_PAYLOAD_QUARANTINE,
+)
 from loadlens.storage.lake import Lake
 
 DECODERS = {"load": decode_load, "demand": decode_demand, "weather": decode_weather}
@@ -34,10 +49,13 @@ def ingest_feeds(
     lookback_hours: int = DEFAULT_LOOKBACK_HOURS,
     chunk_days: int = DEFAULT_CHUNK_DAYS,
     strict: bool = False,
+    max_measures: int = MAX_MEASURES,
 ) -> Report:
     """Merge the feeds' records of the ``lookback_hours`` before the clock's hour into bronze.
 
-    The job fails without load. Any other feed's failure is a warning, unless ``strict`` is set.
+    A payload is decoded again only if it has records in this window that no earlier run took, so an hourly run costs
+    what has landed since. The job fails without load, and with over ``max_measures`` weather measures. Any other
+    feed's failure is a warning, unless ``strict`` is set; a feed that answers without records has not failed.
     """
     with audited(lake, "ingest") as report:
         if lookback_hours <= 0 or chunk_days <= 0:
@@ -49,14 +67,13 @@ def ingest_feeds(
             window_end_utc=end.isoformat(),
             chunk_count=math.ceil(lookback_hours / (24 * chunk_days)),
         )
-        in_window = (F.col("timestamp_utc") >= instant(start)) & (F.col("timestamp_utc") < instant(end))
         landing.require(f"{REQUIRED_FEED}_payloads")
 
         def land(feed: str) -> Report:
             try:
-                return land_payloads(lake, feed, landing.read(f"{feed}_payloads"), in_window, allow_empty=False)
+                return _land_window(lake, feed, landing.read(f"{feed}_payloads"), start, end, max_measures)
             except Exception as error:
-                if strict or feed == REQUIRED_FEED:
+                if strict or feed == REQUIRED_FEED or isinstance(error, TooManyColumns):
                     raise
                 return {"warnings": [f"The {feed} feed was skipped. {describe(error)}"]}
 
@@ -66,36 +83,72 @@ def ingest_feeds(
     return report
 
 
-def land_payloads(
-    lake: Lake, feed: str, payloads: DataFrame, keep: Column | None = None, *, allow_empty: bool = True
+def land_payloads(lake: Lake, feed: str, payloads: DataFrame) -> Report:
+    """Quarantine a feed's rejected payloads, and merge all records of the others."""
+    with cached(DECODERS[feed](payloads)) as decoded:
+        return land_decoded(lake, feed, decoded)
+
+
+def land_decoded(
+    lake: Lake, feed: str, decoded: DataFrame, keep: Column | None = None, max_measures: int = MAX_MEASURES
+) -> Report:
+    """Quarantine the rejected ones of decoded payloads, and merge those records of the others that meet ``keep``."""
+    n_decoded, n_rejected = decoded.agg(F.count("*"), F.count("reason")).first()
+    if n_rejected:
+        lake.table(OPS_PAYLOAD_QUARANTINE).append_new(rejected_payloads(decoded, feed))
+    records = accepted_records(decoded) if keep is None else accepted_records(decoded).where(keep)
+    if feed in READING_TABLES:
+        n_rows, schema = _land_readings(lake, feed, records)
+    else:
+        n_rows, schema = _land_weather(lake, records, max_measures)
+    return dict(rows=n_rows, schema_hash=schema_hash(schema), decoded_payloads=n_decoded, rejected_payloads=n_rejected)
+
+
+def _land_window(
+    lake: Lake, feed: str, payloads: DataFrame, start: datetime, end: datetime, max_measures: int
 ) -> Report:
-    """Quarantine a feed's rejected payloads, and merge those records of the others that meet ``keep``."""
+    """Land the payloads that can add to the window, note them as done, and report what bronze has in it."""
+    done, window = lake.table(OPS_INGESTED_PAYLOADS), (instant(start), instant(end))
+    # Other feeds write to this table meanwhile, so only this one's folder is looked at.
+    earlier = done.read_partitions(lake.spark.range(1).select(F.lit(feed).alias("feed"))) if done.exists() else None
+    if earlier is not None:
+        payloads = restricted_to(payloads, payloads.select("payload_id").subtract(_exhausted(earlier, *window)))
     with cached(DECODERS[feed](payloads)) as decoded:
-        rejected, records = rejected_payloads(decoded, feed), accepted_records(decoded)
-        n_rejected = rejected.count()
-        if n_rejected:
-            lake.table(OPS_PAYLOAD_QUARANTINE).append_new(rejected)
-        if keep is not None:
-            records = records.where(keep)
-        if feed in READING_TABLES:
-            n_rows, schema = _land_readings(lake, feed, records, allow_empty)
-        else:
-            n_rows, schema = _land_weather(lake, records)
-    return {f"{feed}_rows": n_rows, f"{feed}_schema_hash": schema_hash(schema), f"{feed}_rejected_payloads": n_rejected}
-
-
-def _land_readings(lake: Lake, feed: str, records: DataFrame, allow_empty: bool) -> tuple[int, StructType]:
+        in_window = (F.col("timestamp_utc") >= window[0]) & (F.col("timestamp_utc") < window[1])
+        outcome = land_decoded(lake, feed, decoded, in_window, max_measures)
+        table = lake.table(READING_TABLES.get(feed, BRONZE_WEATHER))
+        if earlier is not None:
+            stored = table.read_between(start, end - timedelta.resolution)
+            outcome.update(rows=stored.count(), schema_hash=schema_hash(stored.schema))
+        all_rejected = outcome["rejected_payloads"] == outcome["decoded_payloads"] > 0
+        if not outcome["rows"] and (feed == REQUIRED_FEED or all_rejected):
+            raise ContractViolation(f"There are no rows for {table.contract.name}")
+        labels = {"feed": F.lit(feed), "window_start_utc": window[0], "window_end_utc": window[1]}
+        done.append(payload_extents(decoded).withColumns(labels))
+    return {f"{feed}_{name}": value for name, value in outcome.items()}
+
+
+def _exhausted(done: DataFrame, start: Column, end: Column) -> DataFrame:
+    """The payloads that have no record between ``start`` and ``end`` but those that an earlier window took."""
+    first, last = F.greatest("min_timestamp", start), F.col("max_timestamp")
+    taken_until = F.col("window_end_utc")
+    was_taken = (F.col("window_start_utc") <= first) & ((last < taken_until) | (end <= taken_until))
+    return done.where((F.col("n_rows") == 0) | (last < start) | (first >= end) | was_taken).select("payload_id")
+
+
+def _land_readings(lake: Lake, feed: str, records: DataFrame) -> tuple[int, StructType]:
     contract = READING_TABLES[feed]
     with cached(contract.conform(newest_records(records, f"{feed}_mw"))) as rows:
-        n_rows = contract.check(rows, allow_empty=allow_empty)
-        merge_readings(lake, contract, rows)
+        n_rows = contract.check(rows, allow_empty=True)
+        if n_rows:
+            merge_readings(lake, contract, rows)
     return n_rows, rows.schema
 
 
-def _land_weather(lake: Lake, records: DataFrame) -> tuple[int, StructType]:
+def _land_weather(lake: Lake, records: DataFrame, max_measures: int) -> tuple[int, StructType]:
     with cached(weather_reports(records)) as reports:
         n_rows = BRONZE_WEATHER.check(reports.select(*STATION_KEY).distinct())
-        return n_rows, merge_weather(lake, reports).schema
+        return n_rows, merge_weather(lake, reports, max_measures).schema
 
 
 def quarantine_payloads(landing: Landing, lake: Lake) -> None:

@@ -7,7 +7,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
-from loadlens.errors import ContractViolation
+from loadlens.errors import TooManyColumns
 from loadlens.execution import cached, concurrently
 from loadlens.sources.snapshots import decode_snapshots, refused_snapshots, snapshot_columns, typed_records
 from loadlens.storage.lake import Lake
@@ -20,16 +20,17 @@ def snapshot_table_path(lake: Lake, feed: str) -> str:
     return lake.path("bronze", f"snapshots_{quote(feed, safe='')}")
 
 
-def store_snapshots(snapshots: DataFrame, lake: Lake) -> list[str]:
+def store_snapshots(snapshots: DataFrame, lake: Lake, *, max_columns: int = MAX_COLUMNS) -> list[str]:
     """Write each feed's accepted records with all columns that any of its extracts has, and tell where.
 
     The report ``snapshot_columns`` describes every extract, and ``refused_snapshots`` lists what was left out.
+    More than ``max_columns`` distinct columns fail the job.
     """
     with cached(decode_snapshots(snapshots)) as decoded:
         columns = snapshot_columns(decoded)
         lake.write_report("snapshot_columns", columns)
         lake.write_report("refused_snapshots", refused_snapshots(decoded))
-        layouts = _feed_layouts(columns)
+        layouts = _feed_layouts(columns, max_columns)
 
         def store(feed: str) -> None:
             records = typed_records(decoded.where(decoded.feed == feed), layouts[feed])
@@ -39,12 +40,12 @@ def store_snapshots(snapshots: DataFrame, lake: Lake) -> list[str]:
     return [snapshot_table_path(lake, feed) for feed in layouts]
 
 
-def _feed_layouts(columns: DataFrame) -> dict[str, list[tuple[str, str]]]:
+def _feed_layouts(columns: DataFrame, max_columns: int) -> dict[str, list[tuple[str, str]]]:
     """Each feed's column names and types, the required ones first."""
     used = columns.where("accepted").selectExpr("feed", "not is_required as is_extra", "column_name", "data_type")
-    found = used.distinct().orderBy(*used.columns).take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ContractViolation(f"The snapshots have more than {MAX_COLUMNS} distinct columns, too many to store")
+    found = used.distinct().orderBy(*used.columns).take(max_columns + 1)
+    if len(found) > max_columns:
+        raise TooManyColumns(f"The snapshots have more than {max_columns} distinct columns, too many to store")
     layouts = defaultdict(list)
     for column in found:
         layouts[column.feed].append((column.column_name, column.data_type))

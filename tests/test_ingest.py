@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from loadlens.errors import ContractViolation, MissingInput
+from loadlens.errors import ContractViolation, MissingInput, TooManyColumns
 from loadlens.plans.backfill import backfill_load
 from loadlens.plans.ingest import bronze_values, ingest_feeds
 from loadlens.queries import AS_OF, ingest, streams
@@ -13,8 +13,8 @@ from loadlens.sources.payloads import accepted_records, decode_load, read_zip_fo
 from loadlens.storage.contracts import BRONZE_LOAD, OPS_AUDIT, OPS_BACKFILL_CHUNKS, OPS_PAYLOAD_QUARANTINE
 from loadlens.storage.table import Table
 from tests import brute_force
-from tests.feeds import demand_payload, load_csv, load_payload, observation, series, weather_payload
-from tests.support import Stop, assert_same_rows, at, frame, land, rows_of, stop_at_call
+from tests.feeds import demand_payload, load_csv, load_payload, observation, reading, series, weather_payload
+from tests.support import Stop, assert_same_rows, at, data_files, frame, land, rows_of, stop_at_call
 
 
 def test_load_records_match_brute_force(spark, sample_dir):
@@ -61,9 +61,12 @@ def test_ingest_reports_its_work_and_a_second_run_changes_no_row(landing, lake):
     land(landing, "load_payloads", [load_payload(load_csv([(1, "R", 5.0), (30, "R", 6.0)])), load_payload(b"junk")])
     land(landing, "demand_payloads", [demand_payload([{"period": "2026-01-01T01", "value": "7"}]), demand_payload("ñ")])
     land(landing, "weather_payloads", [weather_payload([observation(1, "T", 1), observation(1, "t", 2)])])
-    first, second = (ingest_feeds(landing, lake, clock=at(960.5), lookback_hours=960, chunk_days=10) for _ in range(2))
+    first = ingest_feeds(landing, lake, clock=at(960.5), lookback_hours=960, chunk_days=10)
+    written = data_files(lake.path("bronze"))
+    second = ingest_feeds(landing, lake, clock=at(960.5), lookback_hours=960, chunk_days=10)
 
-    assert first == second
+    assert second == {name: 0 if name.endswith("_payloads") else value for name, value in first.items()}
+    assert data_files(lake.path("bronze")) == written
     assert (first["window_start_utc"], first["window_end_utc"]) == (at(0).isoformat(), at(960).isoformat())
     counts = [first[name] for name in ("chunk_count", "load_rows", "demand_rows", "weather_rows")]
     assert (counts, first["warnings"], len(first["weather_schema_hash"])) == ([4, 2, 1, 1], [], 64)
@@ -73,8 +76,26 @@ def test_ingest_reports_its_work_and_a_second_run_changes_no_row(landing, lake):
         [("load_mw", 5.0), ("load_mw", 6.0), ("demand_mw", 7.0), ("t", 1.5)],
     )
     assert_same_rows(lake.table(OPS_PAYLOAD_QUARANTINE).read().select("body"), [(b"junk",), ("ñ".encode(),)])
-    audit = rows_of(lake.table(OPS_AUDIT).read(), "job_name", "status", "detail")
-    assert [(job, status, json.loads(detail)) for job, status, detail in audit] == [("ingest", "success", first)] * 2
+    audit = rows_of(lake.table(OPS_AUDIT).read().orderBy("run_ts_utc"), "job_name", "status", "detail")
+    assert [(*run, json.loads(detail)) for *run, detail in audit] == [("ingest", "success", r) for r in (first, second)]
+
+
+def test_a_payload_is_decoded_again_only_for_records_that_a_new_window_adds(landing, lake):
+    hours = [(1, 12), (12, 13), (13, 20)]
+    land(landing, "load_payloads", [load_payload(load_csv([(hour, "R", 5.0) for hour in pair])) for pair in hours])
+    runs = [ingest_feeds(landing, lake, clock=at(end), lookback_hours=n) for end, n in [(20, 10), (21, 10), (21, 21)]]
+    assert [(report["load_decoded_payloads"], report["load_rows"]) for report in runs] == [(3, 2), (1, 3), (1, 4)]
+
+
+def test_an_empty_feed_is_no_failure_but_too_many_measures_are(landing, lake):
+    land(landing, "load_payloads", [load_payload(load_csv([(1, "R", 5.0)]))])
+    land(landing, "demand_payloads", [demand_payload([])])
+    land(landing, "weather_payloads", [weather_payload([])])
+    report = ingest_feeds(landing, lake, clock=at(72), strict=True)
+    assert (report["demand_rows"], report["weather_rows"], report["warnings"]) == (0, 0, [])
+    land(landing, "weather_payloads", [weather_payload([observation(1, name, 1) for name in "abc"])])
+    with pytest.raises(TooManyColumns):
+        ingest_feeds(landing, lake, clock=at(72), max_measures=2)
 
 
 def test_a_failing_optional_feed_warns_unless_the_run_is_strict(landing, lake):
@@ -111,3 +132,13 @@ def test_a_stopped_backfill_resumes_without_losing_or_doubling(spark, lake):
     assert_same_rows(chunks, [(1, 0, 24, 39.5), (1, 1, 24, 63.5), (1, 2, 24, 87.5), (2, 0, 10, 94.5)])
     assert_same_rows(lake.table(BRONZE_LOAD).read().select("load_mw"), [(float(hour),) for hour in range(28, 100)])
     assert rows_of(lake.read_report("refused_backfill_requests"), "request_id") == [(3,)]
+
+
+def test_a_default_backfill_keeps_each_finished_chunk(spark, lake):
+    readings = frame(spark, [reading("R", hour, 1.0) for hour in range(0, 2160, 24)], "load_readings")
+    requests = frame(spark, [(1, at(2160), "R", None, None)], "backfill_requests")
+    with stop_at_call(Table, "append", 3), pytest.raises(Stop):
+        backfill_load(requests, readings, lake)
+    finished = lake.table(OPS_BACKFILL_CHUNKS).read().count()
+    assert 2 <= finished == 4 - backfill_load(requests, readings, lake)["chunks_loaded"]
+    assert lake.table(BRONZE_LOAD).read().count() == 90
