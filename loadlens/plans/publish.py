@@ -41,7 +41,7 @@ def publish_forecasts(
 
     A region is published from its newest run or not at all; the report ``unpublished_regions`` says why not.
     Forecasts and metrics are merged into their history. The latest forecasts, risk events and serving documents
-    replace those of the same horizon.
+    replace those of the same horizon. The job's report names the most stressed region, and the paths written.
     """
     with audited(lake, "publish") as report:
         all_runs, forecasts = _runs_and_forecasts(source, horizon_hours)
@@ -64,7 +64,10 @@ def publish_forecasts(
                 lambda: record_metrics(lake, runs, holdouts, utc_clock(clock)),
                 lambda: Documents.serving(lake, horizon_hours).overwrite(serving_documents(regions, runs, published)),
                 lambda: report.update(unpublished_regions=lake.write_report("unpublished_regions", left_out).count()),
+                lambda: report.update(_highest_stress(published)),
             )
+        tables = map(lake.table, (GOLD_FORECASTS, GOLD_LATEST_FORECASTS, GOLD_RISK_EVENTS, GOLD_METRICS))
+        report["paths"] = [*(table.path for table in tables), Documents.serving(lake, horizon_hours).path]
     return report
 
 
@@ -88,6 +91,12 @@ def merge_history(lake: Lake, forecasts: DataFrame) -> None:
     )
 
 
+def _highest_stress(published: DataFrame) -> Report:
+    highest = F.max(F.when(F.isnotnull("peak_stress_index"), F.struct("peak_stress_index", "region"))).alias("highest")
+    named = published.agg(highest).selectExpr("highest.peak_stress_index", "highest.region as most_stressed_region")
+    return named.first().asDict()
+
+
 def _newer_issues(stored: DataFrame, new: DataFrame) -> DataFrame:
     return newest_issues(stored.unionByName(new))
 

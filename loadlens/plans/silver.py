@@ -3,45 +3,64 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.execution import cached, run_together
 from loadlens.functions.columns import quoted
-from loadlens.operators.features import hourly_features
+from loadlens.operators.features import feature_candidates, hourly_features
+from loadlens.operators.groups import restricted_to
 from loadlens.operators.quality import null_ratios, region_passes, schema_hash
 from loadlens.operators.readings import current_readings
+from loadlens.operators.series import series_spans
 from loadlens.operators.weather import (
+    MAX_MEASURES,
     STANDARD_MEASURES,
     STATION_KEY,
     average_per_hour,
     column_of,
+    find_measures,
+    measure_columns,
+    measure_of,
     pivot_measures,
     usable_observations,
 )
 from loadlens.plans.audit import Report, audited
 from loadlens.sources.landing import Landing
-from loadlens.storage.contracts import BRONZE_LOAD, BRONZE_WEATHER, SILVER_FEATURES
+from loadlens.storage.contracts import BRONZE_LOAD, BRONZE_WEATHER, SILVER_FEATURES, SILVER_SPANS
 from loadlens.storage.lake import Lake
 
+# A series longer than this has most likely been stretched by a stray time.
+SUSPICIOUS_YEARS = 15
+_NAMES_PER_WARNING = 20
+
 
 @dataclass(frozen=True)
 class FeatureOptions:
     """Which weather ``measures`` become features, and two corrections that are off by default.
 
+    With ``measures`` None, all that the feed reports do; more than ``max_measures`` of them fail the job.
     ``align_weather`` averages the weather per hour, so that reports made off the hour count too. ``local_time``
     takes the calendar features from each region's own zone and peak hours.
     """
 
-    measures: Sequence[str] = STANDARD_MEASURES
+    measures: Sequence[str] | None = STANDARD_MEASURES
     align_weather: bool = False
     local_time: bool = False
+    max_measures: int = MAX_MEASURES
+
+    def naming_measures(self, source: Landing | Lake) -> FeatureOptions:
+        """The same options, with the source's measures in place of None."""
+        if self.measures is not None:
+            return self
+        return replace(self, measures=find_measures(_reported_measures(source), self.max_measures))
 
 
 STANDARD = FeatureOptions()
 LOAD_ONLY = FeatureOptions(measures=())
+ALL_MEASURES = FeatureOptions(measures=None)
 
 
 def build_silver(
@@ -51,9 +70,10 @@ def build_silver(
 
     Load is required. Without weather, or without ``areas`` to tell the regions' stations, the measures are null.
     A landing folder may bring its own areas. Regions that break a null limit are withheld, and listed in the
-    report ``withheld_regions``.
+    report ``withheld_regions``. Measures that are left out, and series that span decades, are warned of.
     """
     with audited(lake, "silver") as report:
+        options = options.naming_measures(source)
         if isinstance(source, Landing):
             load, weather = current_readings(source.read("load_readings")), landed_weather(source, options.measures)
             areas = source.read_if_any("grid_areas") if areas is None else areas
@@ -67,7 +87,8 @@ def build_silver(
             report["silver_schema_hash"] = schema_hash(rows.schema)
             run_together(
                 lake.spark,
-                lambda: lake.table(SILVER_FEATURES).overwrite(rows),
+                lambda: report["warnings"].extend(_store(lake, rows)),
+                lambda: report["warnings"].extend(_unused_measures(source, options.measures)),
                 lambda: lake.write_report("withheld_regions", ratios.where("not passed")),
                 lambda: report.update(_totals(ratios)),
             )
@@ -90,9 +111,19 @@ def landed_silver_rows(
     """The silver rows of a landing folder, or of other current ``load`` with that folder's weather and areas."""
     if load is None:
         load = current_readings(landing.read("load_readings"))
+    options = options.naming_measures(landing)
     return silver_rows(load, landed_weather(landing, options.measures), landing.read_if_any("grid_areas"), options)
 
 
+def regional_silver_rows(landing: Landing, load: DataFrame, regions: DataFrame, options: FeatureOptions) -> DataFrame:
+    """The silver rows of some ``regions``. Only their load is read, and only their stations' weather is pivoted."""
+    options = options.naming_measures(landing)
+    areas, weather = landing.read_if_any("grid_areas"), landed_weather(landing, options.measures)
+    if areas is not None and weather is not None:
+        weather = restricted_to(weather, areas.join(regions, "region", "left_semi").select("station_id"))
+    return silver_rows(restricted_to(load, regions), weather, areas, options)
+
+
 def contract_report(load: DataFrame) -> DataFrame:
     """Each region's null ratios in the features built from its load, beside the silver limits."""
     return _region_null_ratios(_checked_features(load, None, None, LOAD_ONLY))
@@ -119,6 +150,32 @@ def with_absent_measures(features: DataFrame, measures: Sequence[str] = STANDARD
     return features.withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
 
 
+def _store(lake: Lake, rows: DataFrame) -> list[str]:
+    """Write the features and each region's span, and warn of spans that are too long to be true."""
+    lake.table(SILVER_FEATURES).overwrite(rows)
+    spans = lake.table(SILVER_SPANS)
+    spans.overwrite(series_spans(rows))
+    stretched = spans.read().where(F.col("n_hours") > SUSPICIOUS_YEARS * 8766).count()
+    return [f"{stretched} regions span over {SUSPICIOUS_YEARS} years; see {SILVER_SPANS.name}"] if stretched else []
+
+
+def _reported_measures(source: Landing | Lake) -> DataFrame:
+    """The ``measure`` of all weather in the source that could become a feature."""
+    if isinstance(source, Landing) and source.has("weather_observations"):
+        reported = usable_observations(source.read("weather_observations"))
+    else:
+        columns = measure_columns(source.table(BRONZE_WEATHER).read_if_any()) if isinstance(source, Lake) else []
+        names = F.lit(list(map(measure_of, columns))).cast("array<string>")
+        reported = source.spark.range(1, numPartitions=1).select(F.explode(names).alias("measure"))
+    return feature_candidates(reported).select("measure")
+
+
+def _unused_measures(source: Landing | Lake, used: Sequence[str]) -> list[str]:
+    unused = _reported_measures(source).where(~F.col("measure").isin(*used)).distinct().orderBy("measure")
+    names = [row.measure for row in unused.take(_NAMES_PER_WARNING)] if used else []
+    return [f"Some weather measures are not among the features: {', '.join(names)}"] if names else []
+
+
 def _checked_features(
     load: DataFrame, weather: DataFrame | None, areas: DataFrame | None, options: FeatureOptions
 ) -> DataFrame:

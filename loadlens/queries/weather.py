@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadlens.operators.features import BASE_FEATURES, feature_availability, feature_candidates
+from loadlens.operators.features import BASE_FEATURES, feature_availability
 from loadlens.operators.readings import READING_KEY
 from loadlens.operators.series import hours_of, series_spans
 from loadlens.operators.weather import (
@@ -17,7 +17,7 @@ from loadlens.operators.weather import (
     usable_observations,
     with_station,
 )
-from loadlens.plans.silver import FeatureOptions, build_silver
+from loadlens.plans.silver import ALL_MEASURES, build_silver
 from loadlens.sources.landing import Landing
 from loadlens.storage.contracts import BRONZE_WEATHER, SILVER_FEATURES
 from loadlens.storage.lake import Lake
@@ -56,8 +56,7 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_all_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather features, in long form, of a silver table built with every measure in the data."""
     landing, lake = Landing(spark, data_dir), Lake.scratch(spark, "silver")
-    measures = find_measures(feature_candidates(_observations(landing)))
-    build_silver(landing, lake, options=FeatureOptions(measures))
+    build_silver(landing, lake, options=ALL_MEASURES)
     weather = lake.table(SILVER_FEATURES).read().drop("load_mw", *BASE_FEATURES)
     return unpivot_measures(weather, READING_KEY).where("value is not null")
 

@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadlens.execution import cached, checkpointed
 from loadlens.functions.times import add_hours, instant
 from loadlens.modeling.forecaster import Forecaster
 from loadlens.modeling.registry import Registry
-from loadlens.operators.groups import join_summary
 from loadlens.operators.readings import usable_readings
+from loadlens.operators.series import series_spans
 from loadlens.operators.supervised import DAY_AHEAD, complete_rows
 from loadlens.plans.bronze import upsert_load
-from loadlens.plans.silver import STANDARD, FeatureOptions, landed_silver_rows
+from loadlens.plans.silver import STANDARD, FeatureOptions, regional_silver_rows
 from loadlens.sources.landing import Landing
-from loadlens.storage.contracts import BRONZE_LOAD, GOLD_LIVE_FORECASTS, SILVER_FEATURES
+from loadlens.storage.contracts import BRONZE_LOAD, GOLD_LIVE_FORECASTS, SILVER_FEATURES, SILVER_SPANS
 from loadlens.storage.lake import Lake
 from loadlens.streaming.runner import start_stream
 
@@ -33,7 +34,9 @@ def start_silver_refresh(
     """Keep silver equal to a batch build of all readings so far. Weather and areas are read from ``landing``."""
 
     def refresh(batch: DataFrame) -> None:
-        lake.table(SILVER_FEATURES).upsert_changed(landed_silver_rows(landing, _touched_load(batch, lake), options))
+        with cached(_touched_features(batch, landing, lake, options)) as rows:
+            lake.table(SILVER_FEATURES).upsert_changed(rows)
+            lake.table(SILVER_SPANS).upsert(series_spans(rows))
 
     return start_stream(readings, lake, "silver_refresh", refresh, every)
 
@@ -58,7 +61,7 @@ def start_scoring(
     state = Lake(lake.spark, lake.path("state", name))
 
     def score(batch: DataFrame) -> None:
-        features = complete_rows(landed_silver_rows(landing, _touched_load(batch, state), options))
+        features = complete_rows(_touched_features(batch, landing, state, options))
         forecasts = model.predict(features.where(F.col("timestamp_utc") >= instant(since))).withColumns(
             {
                 "horizon_hours": F.lit(horizon_hours),
@@ -72,8 +75,8 @@ def start_scoring(
     return start_stream(readings, lake, name, score, every)
 
 
-def _touched_load(batch: DataFrame, lake: Lake) -> DataFrame:
-    """Merge a batch into bronze, and give all current readings of the regions in it."""
+def _touched_features(batch: DataFrame, landing: Landing, lake: Lake, options: FeatureOptions) -> DataFrame:
+    """Merge a batch into bronze, and give all silver rows of the regions in it."""
     upsert_load(lake, batch)
-    touched = usable_readings(batch).select("region").distinct()
-    return join_summary(lake.table(BRONZE_LOAD).read_if_any(), touched, ["region"], "left_semi")
+    touched = checkpointed(usable_readings(batch).select("region").distinct())
+    return regional_silver_rows(landing, lake.table(BRONZE_LOAD).read_if_any(), touched, options)

@@ -17,12 +17,15 @@ from loadlens.streaming.runner import start_stream
 def start_freshness_watch(
     readings: DataFrame, lake: Lake, clock: datetime | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """After each batch, store the status of every region ever seen, as of ``clock`` or else of that moment.
+    """At every start and trigger, store the status of each region ever seen, as of ``clock`` or else of that moment.
 
+    Spark runs no batch without new input, so a heartbeat provides some: regions age even if the whole feed is silent.
     The state is one timestamp per region.
     """
 
     def store(newest: DataFrame) -> None:
         lake.table(OPS_LOAD_FRESHNESS).overwrite(with_freshness(newest, utc_clock(clock)))
 
-    return start_stream(newest_times(readings, "region"), lake, "load_freshness", store, every, "complete")
+    heartbeat = lake.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    ticking = readings.select("region", "timestamp_utc").unionByName(heartbeat, allowMissingColumns=True)
+    return start_stream(newest_times(ticking, "region"), lake, "freshness_watch", store, every, "complete")

@@ -7,6 +7,7 @@ import pytest
 
 from loadlens.errors import MissingInput
 from loadlens.plans.audit import import_audit_lines
+from loadlens.plans.forecast import latest_dates
 from loadlens.plans.health import check_lake
 from loadlens.plans.publish import merge_history, publish_forecasts
 from loadlens.plans.silver import FeatureOptions, build_silver, landed_silver_rows
@@ -41,6 +42,17 @@ def test_silver_can_use_local_time_and_weather_reported_off_the_hour(landing):
         assert rows_of(first_hour, "hour", "month", "is_peak_hour", "`pm2.5`") == [expected]
 
 
+def test_silver_warns_of_unused_measures_and_long_spans_and_notes_where_series_end(landing, lake, monkeypatch):
+    monkeypatch.setattr("loadlens.plans.silver.SUSPICIOUS_YEARS", 0.1)
+    land(landing, "load_readings", series("R", [1.0] * 240) + series("R", [2.0], first_hour=-1200))
+    land(landing, "grid_areas", [("R", "S", None, None)])
+    land(landing, "weather_observations", [("S", at(1), "DryBulb", 1.0)])
+    report = build_silver(landing, lake)
+    spans, measures = sorted(report["warnings"])
+    assert report["silver_rows"] == 1440 and spans.startswith("1 regions span") and measures.endswith("drybulb")
+    assert {Path(path).parent.name for path in latest_dates(lake, 24).inputFiles()} == {"date=2026-01-10"}
+
+
 @pytest.mark.parametrize("job", [build_silver, publish_forecasts])
 def test_a_job_without_its_input_fails_and_is_audited(landing, lake, job):
     for source in (landing, lake):
@@ -52,7 +64,9 @@ def test_a_job_without_its_input_fails_and_is_audited(landing, lake, job):
 def test_publishing_keeps_history_replaces_the_latest_and_doubles_nothing(landing, lake):
     land(landing, "model_runs", [model_run("R", 100), model_run("empty"), model_run("hourly", horizon=1)])
     land(landing, "forecast_log", [forecast("R", hour, 100.0, 100.0 + hour, run=100) for hour in range(30)])
-    publish_forecasts(landing, lake, clock=at(100))
+    report = publish_forecasts(landing, lake, clock=at(100))
+    assert (report["most_stressed_region"], report["peak_stress_index"]) == ("R", pytest.approx(28.0))
+    assert len(report["paths"]) == 5 and all(Path(path).exists() for path in report["paths"])
     assert_same_rows(
         lake.read_report("unpublished_regions").select("region", "reason"),
         [("empty", "no_predictions"), ("hourly", "no_run_for_horizon")],

@@ -49,7 +49,7 @@ def test_a_weather_pull_may_span_batches_and_bring_new_measures(landing, lake, d
     batches = [
         [weather_payload([observation(hour, "T", value) for hour, value in [(1, 1), (1, 2), (2, 5), (30, 8)]])],
         [
-            weather_payload([observation(1, "t", 6)]),
+            weather_payload('{"results": [], "results": [{"date": "2026-01-01T01", "datatype": "t", "value": 6}]}'),
             weather_payload([observation(2, "T", 99), observation(2, "pm2.5", 4)], pulled=999),
             weather_payload('{"results": ['),
         ],
@@ -120,6 +120,13 @@ def test_silent_regions_are_not_forgotten(lake, deliver):
     )
 
 
+def test_regions_age_while_the_whole_feed_is_silent(landing, lake):
+    land(landing, "load_readings", [reading("R", 1, 1.0)])
+    for hour, expected in [(2, (1.0, "pass")), (5, (4.0, "warn")), (91, (90.0, "error"))]:
+        run_to_end(start_freshness_watch(landing.stream("load_readings"), lake, clock=at(hour)))
+        assert rows_of(lake.table(contracts.OPS_LOAD_FRESHNESS).read(), "age_hours", "status") == [expected]
+
+
 def test_one_failed_stream_stops_those_it_runs_with(landing, lake):
     land(landing, "load_readings", [reading("R", 1, 1.0)])
     healthy = start_stream(landing.stream("load_readings"), lake, "healthy", lambda batch: None, every="1 second")
