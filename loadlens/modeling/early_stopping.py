@@ -1,23 +1,16 @@
-"""How many trees are worth their cost: boosting that stops when the validation error does."""
+"""The error curve of a fit, up to the round at which validation error ended it."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from loadlens.execution import checkpointed
-from loadlens.modeling.forecaster import Boosting, encode_examples
-from loadlens.operators.supervised import split_in_time
+from loadlens.modeling.boosting import Boosting, errors_per_round
+from loadlens.modeling.forecaster import encode_examples
 
-MAX_TREES = 100
-VALIDATION_SHARE = 0.1
-
-_TREES_PER_FIT = 8
 _CURVE = pa.schema(
     {
         "iteration": pa.int32(),
@@ -32,60 +25,28 @@ _CURVE = pa.schema(
 )
 
 
-@dataclass(frozen=True)
-class StoppingRule:
-    """Stop once ``patience`` trees in a row fail to beat the best error before them by the share ``min_gain``."""
-
-    patience: int = 5
-    min_gain: float = 0.01
-
-    def is_met(self, errors: Sequence[float]) -> bool:
-        earlier, recent = errors[: -self.patience], errors[-self.patience :]
-        return bool(earlier) and min(recent) >= (1 - self.min_gain) * min(earlier)
-
-
-def learning_curve(
-    rows: DataFrame,
-    features: Sequence[str],
-    boosting: Boosting = Boosting(trees=MAX_TREES),
-    rule: StoppingRule = StoppingRule(),
-) -> DataFrame:
-    """Add trees, ``boosting.trees`` at most, until ``rule`` is met, and give the errors after each of them.
+def learning_curve(rows: DataFrame, features: Sequence[str], boosting: Boosting = Boosting()) -> DataFrame:
+    """The errors after each tree of the very model that ``fit`` makes of these rows.
 
-    Errors are root mean squares, as a share of the recent load. Each region's latest rows validate. Random ones
-    would sit between their nearly equal neighbours, and so reward overfitting.
+    Errors are weighted root mean squares, as a share of the recent load. A set too small to hold rows back has no
+    validation error, and gets all its trees.
     """
-    marked = split_in_time(rows.drop("split"), 1 - VALIDATION_SHARE).selectExpr("*", "split = 'test' as _validates")
-    encoded = encode_examples(marked, features, "_validates")
-    if encoded is None:
+    examples = encode_examples(rows, features, boosting)
+    if examples is None:
         return rows.sparkSession.createDataFrame(_CURVE.empty_table())
-    _, examples = encoded
-    sizes = examples.agg(F.expr("count_if(not _validates) as n_train"), F.expr("count_if(_validates) as n_validation"))
-
-    curve, errors = [], []
-    for iteration, (train_error, error) in enumerate(_errors_per_tree(examples, boosting), start=1):
-        curve.append({"iteration": iteration, "train_error": train_error, "validation_error": error})
-        errors.append(error)
-        if rule.is_met(errors):
-            break
+    training, validation = examples.training, examples.validation
+    trees = boosting.grow(training, validation)
+    train_errors = errors_per_round(trees, training)
+    errors = [] if validation is None else errors_per_round(trees, validation)
     outcome = {
-        "best_iteration": errors.index(min(errors)) + 1,
-        "stopping_iteration": len(curve),
-        "stopped_early": len(curve) < boosting.trees,
-        **sizes.first().asDict(),
+        "best_iteration": errors.index(min(errors)) + 1 if errors else None,
+        "stopping_iteration": len(train_errors),
+        "stopped_early": len(train_errors) < boosting.trees,
+        "n_train": training.count(),
+        "n_validation": validation.count() if errors else 0,
     }
-    return rows.sparkSession.createDataFrame(pa.Table.from_pylist([point | outcome for point in curve], _CURVE))
-
-
-def _errors_per_tree(examples: DataFrame, boosting: Boosting) -> Iterator[tuple[float, float]]:
-    """The training and validation error after each tree. Trees are only grown as they are asked for.
-
-    MLlib's own early stop gives up at the first tree that doesn't help, and a finished fit can't be extended. So
-    trees are grown a few at a time, each fit on the residuals of the last.
-    """
-    for grown in range(0, boosting.trees, _TREES_PER_FIT):
-        sides = examples.where("not _validates"), examples.where("_validates")
-        trees = replace(boosting, trees=min(_TREES_PER_FIT, boosting.trees - grown)).regressor().fit(sides[0])
-        yield from zip(*(map(math.sqrt, trees.evaluateEachIteration(side, "squared")) for side in sides))
-        residuals = trees.transform(examples).selectExpr("_features", "_label - _output as _label", "_validates")
-        examples = checkpointed(residuals)
+    curve = [
+        {"iteration": iteration, "train_error": train_error, "validation_error": error, **outcome}
+        for iteration, (train_error, error) in enumerate(zip_longest(train_errors, errors), start=1)
+    ]
+    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(curve, _CURVE))

@@ -25,7 +25,7 @@ _SCORES = "struct<{}>".format(", ".join(f"{metric}: double" for metric in METRIC
 
 ENTRY_SCHEMA = (
     f"{SCHEMAS['model_runs']}, n_train bigint, n_test bigint, metrics {_SCORES}, baseline_metrics {_SCORES},"
-    f" segment_metrics struct<peak: {_SCORES}, offpeak: {_SCORES}>, champion string,"
+    f" segment_metrics struct<peak: {_SCORES}, offpeak: {_SCORES}>, champion string, n_rounds int,"
     " top_drivers array<struct<feature: string, importance: double>>,"
     " data_snapshot struct<source_path: string, row_count: bigint, min_timestamp: timestamp, max_timestamp: timestamp>"
 )

@@ -66,9 +66,11 @@ def split_in_time(rows: DataFrame, train_share: float = TRAIN_SHARE, gap_rows: i
     )
 
 
-def training_set(features: DataFrame, horizons: Sequence[int] = DEFAULT_HORIZONS) -> DataFrame:
+def training_set(
+    features: DataFrame, horizons: Sequence[int] = DEFAULT_HORIZONS, train_share: float = TRAIN_SHARE
+) -> DataFrame:
     """The labelled hours that have a full history, split in time."""
-    return split_in_time(complete_rows(with_targets(features, horizons)))
+    return split_in_time(complete_rows(with_targets(features, horizons)), train_share)
 
 
 def unsplittable_regions(spans: DataFrame, horizons: Sequence[int] = DEFAULT_HORIZONS) -> DataFrame:

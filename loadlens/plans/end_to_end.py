@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.functions.times import utc_clock
-from loadlens.modeling.forecaster import Boosting
+from loadlens.modeling.boosting import Boosting
 from loadlens.modeling.registry import Registry
 from loadlens.operators.backfill import DEFAULT_LOOKBACK_HOURS
 from loadlens.operators.publishing import UNKNOWN
-from loadlens.operators.supervised import DAY_AHEAD
+from loadlens.operators.supervised import DAY_AHEAD, TRAIN_SHARE
 from loadlens.plans.audit import Report
 from loadlens.plans.ingest import ingest_feeds
 from loadlens.plans.publish import newest_runs, publish_forecasts
-from loadlens.plans.silver import build_silver
+from loadlens.plans.silver import STANDARD, FeatureOptions, build_silver
 from loadlens.plans.train import train_and_evaluate
 from loadlens.sources.landing import Landing
 from loadlens.storage import files
@@ -34,6 +34,8 @@ def run_end_to_end(
     lookback_hours: int = DEFAULT_LOOKBACK_HOURS,
     horizon_hours: int = DAY_AHEAD,
     strict: bool = False,
+    options: FeatureOptions = STANDARD,
+    train_share: float = TRAIN_SHARE,
     commit_hash: str = UNKNOWN,
     boosting: Boosting = Boosting(),
 ) -> Report:
@@ -43,13 +45,13 @@ def run_end_to_end(
     returned, and kept as one JSON file.
     """
     clock = utc_clock(clock)
-    horizons = sorted({1, horizon_hours})
+    training = dict(horizons=sorted({1, horizon_hours}), train_share=train_share, boosting=boosting)
     summary = {
         "clock_utc": clock.isoformat(),
         "summary_path": lake.path("run_summaries", f"{clock:%Y%m%d%H%M%S}-{secrets.token_hex(4)}.json"),
         "ingest": ingest_feeds(landing, lake, clock=clock, lookback_hours=lookback_hours, strict=strict),
-        "silver": build_silver(lake, lake, areas=landing.read_if_any("grid_areas")),
-        "train": train_and_evaluate(lake, horizons=horizons, commit_hash=commit_hash, boosting=boosting),
+        "silver": build_silver(lake, lake, areas=landing.read_if_any("grid_areas"), options=options),
+        "train": train_and_evaluate(lake, commit_hash=commit_hash, **training),
         "publish": publish_forecasts(lake, lake, clock=clock, horizon_hours=horizon_hours),
     }
     files.write_text(lake.spark, summary["summary_path"], json.dumps(summary, indent=2))

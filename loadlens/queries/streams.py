@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadlens.execution import staged
 from loadlens.functions.times import instant, utc_clock
+from loadlens.modeling.boosting import Boosting
 from loadlens.modeling.forecaster import fit
 from loadlens.modeling.registry import Registry, new_version
 from loadlens.operators.supervised import DAY_AHEAD, complete_rows, with_targets
@@ -50,12 +51,14 @@ def stream_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_absent_measures(lake.table(contracts.SILVER_FEATURES).read_if_any()).select(*SILVER_COLUMNS)
 
 
-def stream_score_forecasts(spark: SparkSession, data_dir: str, trained_at: datetime = LAST_UPDATE) -> DataFrame:
+def stream_score_forecasts(
+    spark: SparkSession, data_dir: str, trained_at: datetime = LAST_UPDATE, boosting: Boosting = Boosting()
+) -> DataFrame:
     """The day-ahead forecasts issued since ``trained_at`` by a model fitted on the labels known by then."""
     landing, lake = Landing(spark, data_dir), Lake.scratch(spark, "stream")
     labelled = complete_rows(with_targets(landed_silver_rows(landing), [DAY_AHEAD]))
     with staged(labelled.where(F.col("valid_ts_utc") < instant(trained_at))) as known:
-        model = fit(known, FEATURES)
+        model = fit(known, FEATURES, boosting)
     if model is not None:
         version = new_version(DAY_AHEAD, utc_clock(trained_at))
         model.save(spark, Registry(lake).model_path(version))
