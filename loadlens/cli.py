@@ -9,10 +9,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadlens.modeling.forecaster import Boosting
+from loadlens.modeling.boosting import Boosting
 from loadlens.operators.backfill import DEFAULT_CHUNK_DAYS, DEFAULT_LOOKBACK_HOURS
 from loadlens.operators.publishing import UNKNOWN
-from loadlens.operators.supervised import DAY_AHEAD, DEFAULT_HORIZONS
+from loadlens.operators.supervised import DAY_AHEAD, DEFAULT_HORIZONS, TRAIN_SHARE
 from loadlens.operators.weather import STANDARD_MEASURES
 from loadlens.plans.audit import Report, import_audit_lines, review_runs
 from loadlens.plans.backfill import DEFAULT_STEP_DAYS, backfill_load
@@ -21,14 +21,17 @@ from loadlens.plans.end_to_end import run_end_to_end
 from loadlens.plans.forecast import forecast_ahead
 from loadlens.plans.health import check_freshness, check_lake
 from loadlens.plans.ingest import DECODERS, ingest_feeds
+from loadlens.plans.ledger import update_ledger
 from loadlens.plans.marts import DEFAULT_DATABASE, build_marts
 from loadlens.plans.publish import publish_forecasts
 from loadlens.plans.silver import FeatureOptions, build_silver
 from loadlens.plans.snapshots import store_snapshots
+from loadlens.plans.track_record import rebuild_history, settle_forecasts
 from loadlens.plans.train import train_and_evaluate
+from loadlens.plans.upkeep import DEFAULT_RETENTION_DAYS, expire_and_compact
 from loadlens.session import build_session
 from loadlens.sources.landing import Landing
-from loadlens.storage.contracts import GOLD_FORECASTS, OPS_AUDIT
+from loadlens.storage.contracts import BRONZE_LOAD, GOLD_FORECASTS, OPS_AUDIT
 from loadlens.storage.lake import Lake
 from loadlens.streaming.bronze import start_ingest, start_load_upsert
 from loadlens.streaming.features import start_scoring, start_silver_refresh
@@ -70,7 +73,7 @@ def _silver(args: Namespace) -> Report:
 
 def _train(args: Namespace) -> Report:
     """Fit, score, explain and register a model per horizon."""
-    return train_and_evaluate(args.lake, horizons=args.horizons, commit_hash=args.commit, boosting=_boosting(args))
+    return train_and_evaluate(args.lake, horizons=args.horizons, **_training(args))
 
 
 def _forecast(args: Namespace) -> Report:
@@ -93,11 +96,32 @@ def _run(args: Namespace) -> Report:
         lookback_hours=args.lookback_hours,
         horizon_hours=args.horizon,
         strict=args.strict,
-        commit_hash=args.commit,
-        boosting=_boosting(args),
+        options=_feature_options(args),
+        **_training(args),
     )
 
 
+def _ledger(args: Namespace) -> Report:
+    """Merge new payloads into bronze whatever their times, and record what each covers and still provides."""
+    return update_ledger(args.landing, args.lake)
+
+
+def _rebuild_history(args: Namespace) -> Report:
+    """Restore the gold history from all logged runs."""
+    runs, forecasts = args.landing.read("model_runs"), args.landing.read("forecast_log")
+    return rebuild_history(runs, forecasts, args.lake, horizon_hours=args.horizon)
+
+
+def _settle(args: Namespace) -> Report:
+    """Match the logged forecasts with the load in bronze."""
+    return settle_forecasts(args.landing.read("forecast_log"), args.lake.table(BRONZE_LOAD).read(), args.lake)
+
+
+def _upkeep(args: Namespace) -> Report:
+    """Expire old partitions, drop redelivered rows and merge small files."""
+    return expire_and_compact(args.lake, clock=args.clock, retention_days=args.retention_days)
+
+
 def _marts(args: Namespace) -> Report:
     """Rebuild and test the analysts' view and marts."""
     forecasts = args.lake.table(GOLD_FORECASTS).read()
@@ -181,14 +205,17 @@ _OPTIONS = {
     "--step-days": {"type": int, "default": DEFAULT_STEP_DAYS, "help": "how much history is loaded between records"},
     "--strict": {"action": "store_true", "help": "fail when the demand or weather feed does"},
     "--measures": {"nargs": "*", "default": STANDARD_MEASURES, "help": "the weather measures that become features"},
+    "--all-measures": {"action": "store_true", "help": "make a feature of every measure that the feed reports"},
     "--align-weather": {"action": "store_true", "help": "also use weather that is reported off the hour"},
     "--local-time": {"action": "store_true", "help": "take the calendar from each region's zone and peak hours"},
     "--horizons": {"type": int, "nargs": "+", "default": DEFAULT_HORIZONS, "help": "in hours"},
     "--horizon": {"type": int, "default": DAY_AHEAD, "help": "in hours"},
     "--commit": {"default": UNKNOWN, "help": "the code version to record with the models"},
-    "--trees": {"type": int, "default": Boosting.trees},
+    "--train-share": {"type": float, "default": TRAIN_SHARE, "help": "how much of each region's history trains"},
+    "--trees": {"type": int, "default": Boosting.trees, "help": "the most rounds; validation error may end sooner"},
     "--depth": {"type": int, "default": Boosting.depth},
     "--learning-rate": {"type": float, "default": Boosting.learning_rate},
+    "--retention-days": {"type": int, "default": DEFAULT_RETENTION_DAYS, "help": "0 keeps every date"},
     "--database": {"default": DEFAULT_DATABASE},
     "--every": {"help": "keep running at this interval, such as '1 hour', instead of ending when caught up"},
     "--files-per-batch": {"type": int},
@@ -196,8 +223,8 @@ _OPTIONS = {
     "--since": {"required": True, "type": datetime.fromisoformat, "help": "the first hour to forecast from"},
     "name": {"choices": list(_PLAIN_STREAMS)},
 }
-_FEATURES = ("--measures", "--align-weather", "--local-time")
-_TRAINING = ("--commit", "--trees", "--depth", "--learning-rate")
+_FEATURES = ("--measures", "--all-measures", "--align-weather", "--local-time")
+_TRAINING = ("--commit", "--train-share", "--trees", "--depth", "--learning-rate")
 _STREAMING = ("--landing", "--every", "--files-per-batch")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
@@ -208,7 +235,11 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "train": (_train, ["--horizons", *_TRAINING]),
     "forecast": (_forecast, ["--horizon"]),
     "publish": (_publish, ["--from-landing", "--clock", "--horizon"]),
-    "run": (_run, ["--landing", "--clock", "--lookback-hours", "--horizon", "--strict", *_TRAINING]),
+    "run": (_run, ["--landing", "--clock", "--lookback-hours", "--horizon", "--strict", *_FEATURES, *_TRAINING]),
+    "ledger": (_ledger, ["--landing"]),
+    "rebuild-history": (_rebuild_history, ["--landing", "--horizon"]),
+    "settle": (_settle, ["--landing"]),
+    "upkeep": (_upkeep, ["--clock", "--retention-days"]),
     "marts": (_marts, ["--clock", "--database"]),
     "check": (_check, []),
     "freshness": (_freshness, ["--clock"]),
@@ -246,11 +277,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _feature_options(args: Namespace) -> FeatureOptions:
-    return FeatureOptions(args.measures, args.align_weather, args.local_time)
+    return FeatureOptions(None if args.all_measures else args.measures, args.align_weather, args.local_time)
 
 
-def _boosting(args: Namespace) -> Boosting:
-    return Boosting(trees=args.trees, depth=args.depth, learning_rate=args.learning_rate)
+def _training(args: Namespace) -> dict:
+    boosting = Boosting(trees=args.trees, depth=args.depth, learning_rate=args.learning_rate)
+    return {"train_share": args.train_share, "commit_hash": args.commit, "boosting": boosting}
 
 
 def _test_report(results: DataFrame) -> Report:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens.execution import run_together
 from loadlens.functions.times import instant, utc_date
 from loadlens.operators.publishing import usable_forecasts
 from loadlens.operators.readings import (
@@ -19,10 +20,12 @@ from loadlens.operators.readings import (
     usable_readings,
 )
 from loadlens.operators.sequences import with_row_index
+from loadlens.plans import upkeep
 from loadlens.plans.bronze import as_bronze_rows, reload_load_dates, upsert_load
 from loadlens.plans.catalog import store_and_register
-from loadlens.queries import LAST_UPDATE
+from loadlens.queries import AS_OF, LAST_UPDATE
 from loadlens.sources.landing import Landing
+from loadlens.storage.catalog import partition_spec
 from loadlens.storage.contracts import BRONZE_DEMAND, BRONZE_LOAD, GOLD_FORECASTS, SILVER_ORDERED_LOAD, Contract
 from loadlens.storage.lake import Lake
 
@@ -82,25 +85,46 @@ def reload_bronze_dates(spark: SparkSession, data_dir: str, last_update: datetim
 
 def register_contract_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions of the load, demand and forecast tables, as the catalog shows them once they are registered."""
-    landing = Landing(spark, data_dir)
-    load = usable_readings(landing.read("load_readings"))
-    demand = usable_readings(landing.read("demand_readings"), "demand_mw")
-    tables = {
-        "load_mw": (BRONZE_LOAD, as_bronze_rows(load)),
-        "demand_mw": (BRONZE_DEMAND, as_bronze_rows(demand)),
-        "prediction_mw": (GOLD_FORECASTS, usable_forecasts(landing.read("forecast_log"))),
-    }
-    store_and_register(Lake.scratch(spark, "catalog"), list(tables.values()))
-    summaries = [_partition_summary(spark, contract, measure) for measure, (contract, _) in tables.items()]
-    return reduce(DataFrame.union, summaries)
+    tables = _delivered_rows(Landing(spark, data_dir))
+    store_and_register(Lake.scratch(spark, "catalog"), tables)
+    return _catalog_partitions(spark)
+
+
+def expire_and_compact(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
+    """What the upkeep job does to each partition of tables that were appended to before and after ``LAST_UPDATE``."""
+    lake = Lake.scratch(spark, "upkeep")
+
+    def append_deliveries(contract: Contract, rows: DataFrame) -> None:
+        early = F.col("run_ts_utc" if contract is GOLD_FORECASTS else "pulled_at_utc") < instant(LAST_UPDATE)
+        for delivery in (rows.where(early), rows.where(~early)):
+            lake.table(contract).add_files(delivery)
+
+    run_together(spark, *(partial(append_deliveries, *table) for table in _delivered_rows(Landing(spark, data_dir))))
+    upkeep.expire_and_compact(lake, clock=clock)
+    key = ["table_name", "partition_spec"]
+    compared = lake.read_report("upkeep").join(_catalog_partitions(spark), key, "left")
+    outcome = compared.selectExpr(*key, "action", "rows_before", "coalesce(row_count, 0) as rows_after", "total_mw")
+    return lake.write_report("upkeep_outcome", outcome)
+
+
+def _delivered_rows(landing: Landing) -> list[tuple[Contract, DataFrame]]:
+    return [
+        (BRONZE_LOAD, as_bronze_rows(usable_readings(landing.read("load_readings")))),
+        (BRONZE_DEMAND, as_bronze_rows(usable_readings(landing.read("demand_readings"), "demand_mw"))),
+        (GOLD_FORECASTS, usable_forecasts(landing.read("forecast_log"))),
+    ]
+
+
+def _catalog_partitions(spark: SparkSession) -> DataFrame:
+    measures = {"load_mw": BRONZE_LOAD, "demand_mw": BRONZE_DEMAND, "prediction_mw": GOLD_FORECASTS}
+    return reduce(DataFrame.union, [_partition_summary(spark, contract, name) for name, contract in measures.items()])
 
 
 def _partition_summary(spark: SparkSession, contract: Contract, measure: str) -> DataFrame:
-    spec = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in contract.partition_by))
     totals = {"row_count": F.count("*"), "n_regions": F.count_distinct("region"), "total_mw": F.sum(measure)}
     return (
         spark.table(contract.name)
         .groupBy(*contract.partition_by)
         .agg(*(total.alias(name) for name, total in totals.items()))
-        .select(F.lit(contract.name).alias("table_name"), spec.alias("partition_spec"), *totals)
+        .select(F.lit(contract.name).alias("table_name"), partition_spec(contract).alias("partition_spec"), *totals)
     )

@@ -73,3 +73,15 @@ WITH layers(table_name, partition_spec, region, mw) AS (
 SELECT table_name, partition_spec, count(*) AS row_count, count(DISTINCT region) AS n_regions, sum(mw) AS total_mw
 FROM layers GROUP BY 1, 2
 """
+
+TIDIED_PARTITIONS = f"""
+WITH once AS (
+    WITH load_readings AS (SELECT DISTINCT * FROM main.load_readings),
+        demand_readings AS (SELECT DISTINCT * FROM main.demand_readings),
+        forecast_log AS (SELECT DISTINCT * FROM main.forecast_log)
+    SELECT * FROM ({CATALOG_PARTITIONS}) WHERE partition_spec >= 'date=2026-01-01'
+)
+SELECT table_name, partition_spec, if(once.row_count IS NULL, 'expired', 'kept') AS action,
+    delivered.row_count AS rows_before, coalesce(once.row_count, 0) AS rows_after, once.total_mw
+FROM ({CATALOG_PARTITIONS}) AS delivered LEFT JOIN once USING (table_name, partition_spec)
+"""

@@ -10,12 +10,13 @@ from loadlens.execution import checkpointed
 from loadlens.operators.backfill import plan_windows, refused_requests
 from loadlens.plans import backfill
 from loadlens.plans.ingest import DECODERS, bronze_values, ingest_feeds, quarantine_payloads
+from loadlens.plans.ledger import update_ledger
 from loadlens.plans.snapshots import store_snapshots
 from loadlens.queries import AS_OF
 from loadlens.sources.landing import Landing
 from loadlens.sources.payloads import accepted_records, rejected_payloads
 from loadlens.sources.snapshots import LOAD_COLUMN_TYPES, decode_snapshots, refused_snapshots, typed_records
-from loadlens.storage.contracts import OPS_BACKFILL_CHUNKS, OPS_PAYLOAD_QUARANTINE
+from loadlens.storage.contracts import OPS_BACKFILL_CHUNKS, OPS_PAYLOAD_LEDGER, OPS_PAYLOAD_QUARANTINE
 from loadlens.storage.lake import Lake
 
 
@@ -41,6 +42,13 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.table(OPS_PAYLOAD_QUARANTINE).read().drop("body")
 
 
+def payload_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed payload: the times it covers, its stray records, and how many bronze values rest on it."""
+    lake = Lake.scratch(spark, "ledger")
+    update_ledger(Landing(spark, data_dir), lake)
+    return lake.table(OPS_PAYLOAD_LEDGER).read_if_any()
+
+
 def ingest_bronze(spark: SparkSession, data_dir: str, clock: datetime = AS_OF) -> DataFrame:
     """Every value in bronze after a run of the ingest job."""
     lake = Lake.scratch(spark, "ingest")

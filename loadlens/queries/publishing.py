@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from loadlens.execution import cached
 from loadlens.functions.times import add_hours, instant
-from loadlens.operators import publishing
+from loadlens.operators import publishing, settlement
 from loadlens.operators.publishing import FORECAST_KEY
+from loadlens.operators.readings import current_readings
 from loadlens.operators.supervised import DAY_AHEAD
-from loadlens.plans import publish
+from loadlens.plans import publish, track_record
 from loadlens.queries import AS_OF, LAST_UPDATE
 from loadlens.sources.landing import Landing
-from loadlens.storage.contracts import GOLD_FORECASTS, GOLD_LATEST_FORECASTS, GOLD_METRICS
+from loadlens.storage.contracts import GOLD_FORECASTS, GOLD_LATEST_FORECASTS, GOLD_METRICS, GOLD_SETTLEMENTS
 from loadlens.storage.documents import Documents
 from loadlens.storage.lake import Lake
 
@@ -79,10 +80,24 @@ def gold_history_merge(spark: SparkSession, data_dir: str, last_update: datetime
         .read()
         .join(before.withColumn("existed", F.lit(True)), list(FORECAST_KEY), "left")
         .withColumn("merge_action", action)
-        .drop("forecast_id", "existed")
+        .drop("forecast_id", "baseline_prediction_mw", "is_peak_hour", "existed")
     )
 
 
+def gold_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How all that was ever published for a day ahead fared against the baseline, scored from the rebuilt history."""
+    landing, lake = Landing(spark, data_dir), Lake.scratch(spark, "track-record")
+    track_record.rebuild_history(landing.read("model_runs"), landing.read("forecast_log"), lake)
+    return settlement.track_record(lake.table(GOLD_FORECASTS).read_if_any())
+
+
+def settle_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every issued forecast beside the load that was metered for its hour, or why there is none."""
+    landing, lake = Landing(spark, data_dir), Lake.scratch(spark, "settlement")
+    track_record.settle_forecasts(landing.read("forecast_log"), current_readings(landing.read("load_readings")), lake)
+    return lake.table(GOLD_SETTLEMENTS).read_if_any()
+
+
 def daily_risk_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's three worst day-ahead hours of every day."""
     return publishing.daily_risk_events(_day_ahead_log(spark, data_dir)).select(

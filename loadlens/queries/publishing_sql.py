@@ -1,6 +1,6 @@
 """SQL for what is published."""
 
-from loadlens.queries.common_sql import AS_OF, LAST_UPDATE, NEWEST_ISSUES, finite, scores
+from loadlens.queries.common_sql import AS_OF, HOURLY_MEANS, LAST_UPDATE, NEWEST_ISSUES, finite, scores
 
 _CURRENT_RUNS = """(
     SELECT *, count(*) OVER (PARTITION BY region, horizon_hours) AS n_runs FROM model_runs
@@ -109,3 +109,35 @@ FROM (
     WINDOW latest AS (PARTITION BY region ORDER BY timestamp_utc ROWS 23 PRECEDING)
 )
 """
+
+TRACK_RECORD = f"""
+WITH holdouts AS (
+    SELECT * FROM forecast_log JOIN model_runs USING (model_version, region, horizon_hours) WHERE horizon_hours = 24
+    QUALIFY row_number() OVER (PARTITION BY model_version, timestamp_utc ORDER BY forecast_id) = 1
+), latest AS (
+    SELECT * FROM holdouts WHERE isfinite(prediction_mw)
+    QUALIFY row_number() OVER (PARTITION BY model_version ORDER BY timestamp_utc DESC) <= 24
+), history AS (
+    SELECT * FROM latest
+    QUALIFY row_number() OVER (PARTITION BY region, timestamp_utc ORDER BY created_at_utc DESC, model_version DESC) = 1
+), segments AS (
+    SELECT *, unnest(['all', 'peak', 'offpeak']) AS segment, unnest([true, is_peak_hour = 1, is_peak_hour = 0]) AS own
+    FROM history
+), comparable AS (SELECT * FROM segments WHERE own AND isfinite(baseline_prediction_mw))
+SELECT region, segment, n_published, coalesce(model.n_pairs, 0) AS n_scored, model.mae, model.mape,
+    baseline.mae AS baseline_mae, baseline.mape AS baseline_mape
+FROM (SELECT region, segment, count(*) FILTER (own) AS n_published FROM segments GROUP BY 1, 2)
+LEFT JOIN {scores("comparable", "region, segment")} AS model USING (region, segment)
+LEFT JOIN {scores("comparable", "region, segment", "baseline_prediction_mw")} AS baseline USING (region, segment)
+"""
+
+SETTLED_FORECASTS = f"""
+WITH issued AS (SELECT *, timestamp_utc + to_hours(horizon_hours) AS valid_ts_utc FROM {NEWEST_ISSUES}),
+metered AS (SELECT region AS meter, timestamp_utc AS hour, raw_mw FROM {HOURLY_MEANS})
+SELECT region, timestamp_utc, horizon_hours, valid_ts_utc, model_version, prediction_mw, raw_mw AS actual_mw,
+    CASE WHEN raw_mw IS NOT NULL THEN 'settled'
+        WHEN valid_ts_utc < (SELECT max(later.hour) FROM metered AS later WHERE later.meter = region) THEN 'missing'
+        ELSE 'pending' END AS status,
+    abs(raw_mw - prediction_mw) AS abs_error, abs(raw_mw - {finite("baseline_prediction_mw")}) AS baseline_abs_error
+FROM issued LEFT JOIN metered ON meter = region AND hour = date_trunc('hour', valid_ts_utc)
+"""

@@ -5,7 +5,7 @@ from unittest import mock
 import pytest
 
 from loadlens import cli
-from loadlens.modeling.forecaster import Boosting
+from loadlens.modeling.boosting import Boosting
 from loadlens.plans.silver import FeatureOptions
 from loadlens.storage.contracts import BRONZE_LOAD
 from tests.feeds import reading
@@ -18,6 +18,9 @@ from tests.support import at, frame, land, rows_of
         ("ingest --landing x --clock 2026-01-01T05:00+02 --strict", "ingest_feeds", {"clock": at(3), "strict": True}),
         ("train --horizons 6 48 --trees 50", "train_and_evaluate", {"horizons": [6, 48], "boosting": Boosting(50)}),
         ("silver --landing x --measures fog", "build_silver", {"options": FeatureOptions(["fog"])}),
+        ("run --landing x --all-measures", "run_end_to_end", {"options": FeatureOptions(None)}),
+        ("train --train-share 0.5", "train_and_evaluate", {"train_share": 0.5}),
+        ("upkeep --retention-days 0", "expire_and_compact", {"retention_days": 0}),
         ("publish --horizon 1", "publish_forecasts", {"horizon_hours": 1, "clock": None}),
     ],
 )

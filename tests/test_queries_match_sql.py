@@ -40,6 +40,7 @@ CASES = [
     (bronze.load_revisions, bronze_sql.REVISIONS),
     (bronze.load_demand_reconciliation, bronze_sql.FEED_RECONCILIATION),
     (bronze.register_contract_tables, bronze_sql.CATALOG_PARTITIONS),
+    (bronze.expire_and_compact, bronze_sql.TIDIED_PARTITIONS),
     (series.build_silver, series_sql.SILVER_TABLE),
     (series.hourly_features, series_sql.HOURLY_FEATURES),
     (series.silver_contract_report, series_sql.SILVER_NULL_RATIOS),
@@ -70,6 +71,8 @@ CASES = [
     (publishing.top_drivers, publishing_sql.TOP_DRIVERS),
     (publishing.model_registry_export, publishing_sql.CURRENT_MODELS),
     (publishing.gold_history_merge, publishing_sql.MERGED_HISTORY),
+    (publishing.gold_track_record, publishing_sql.TRACK_RECORD),
+    (publishing.settle_forecasts, publishing_sql.SETTLED_FORECASTS),
     (publishing.daily_risk_events, publishing_sql.DAILY_RISK_EVENTS),
     (publishing.peak_stress_history, publishing_sql.PEAK_STRESS_HISTORY),
     (marts.build_marts, marts_sql.MART_TESTS),
