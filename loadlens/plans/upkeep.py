@@ -53,7 +53,7 @@ def _tidy(lake: Lake, table: Table, first_kept: date | None) -> DataFrame:
     identity = [*contract.key, *(name for name in _DELIVERY if name in contract.columns)]
     table.complete_stopped_writes()
     register_table(lake, contract)
-    stored = lake.spark.table(contract.name).select(*{*folders, *identity}, "_metadata.file_path", "_metadata.file_size")
+    stored = lake.spark.table(contract.name).select("*", "_metadata.file_path", "_metadata.file_size")
     layout = (
         stored.groupBy(*folders, "file_path", "file_size")
         .count()
