@@ -48,7 +48,8 @@ def finished_lake(spark, tmp_path_factory):
     land(landing, "load_payloads", [load_payload(load_csv(records))])
     land(landing, "weather_payloads", [weather_payload(observations)])
     land(landing, "grid_areas", [("WEST", "S", None, None)])
-    run_job(lake, "run", "--landing", landing.folder, "--clock", CLOCK, "--commit", "abc123")
+    few_rounds = ["--trees", "8", "--learning-rate", "0.6"]
+    run_job(lake, "run", "--landing", landing.folder, "--clock", CLOCK, "--commit", "abc123", *few_rounds)
     return lake
 
 
