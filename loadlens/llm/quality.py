@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loadlens.execution import checkpointed
 from loadlens.llm.arrays import ASCII_SPACE, Bytes, gram_hashes, gram_starts, text_slices
 from loadlens.llm.corpus import texts
-from loadlens.llm.workers import Batches, map_batches, supply_library
+from loadlens.llm.workers import Batches, map_batches
 
 # Words and runs of punctuation are tokens of their own, so markup counts as the same feature beside any word.
 _BYTE_CLASSES = np.ones(256, np.uint8)
@@ -102,8 +102,6 @@ def fit_quality(
     alone, not on the cluster. Null ids and labels are ignored, repeated labels averaged, and of rows with one id the
     smallest text is used. Without an example all weights are 0.
     """
-    spark = docs.sparkSession
-    supply_library(spark)
     known = labels.selectExpr("bigint(doc_id) as doc_id", "double(label) as label").dropna()
     chosen = known.groupBy("doc_id").agg(F.avg("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = checkpointed(chosen.limit(max_examples))
@@ -114,6 +112,7 @@ def fit_quality(
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
         .withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
+        .repartitionById(shards, "shard")
     )
     state = np.zeros((2, 2**features.bits))
     for epoch in range(epochs):
@@ -135,18 +134,20 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def _epoch(examples: DataFrame, state: np.ndarray, features: Features, ftrl: Ftrl) -> np.ndarray:
-    """The mean of the states that the shards reach from ``state``."""
+    """The mean of the states that the shards reach from ``state``. Each partition of ``examples`` is one shard."""
     start = examples.sparkSession.sparkContext.broadcast(state)
 
-    def train(shard: pa.Table) -> pa.Table:
+    def train(batches: Batches) -> Batches:
+        if not (shard := list(batches)):
+            return
         own = start.value.copy()
-        for batch in text_slices(shard.sort_by("turn").to_batches()):
+        for batch in text_slices(pa.Table.from_batches(shard).sort_by("turn").to_batches()):
             rows, present, values = features.of(batch["text"])
             bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
             for first, stop, label in zip(bounds, bounds[1:], batch["label"].to_pylist()):
                 ftrl.learn(own, present[first:stop], values[first:stop], label)
         blocks = [block.tobytes() for block in np.array_split(own.astype(np.float32).ravel(), _STATE_BLOCKS)]
-        return pa.table({"block": np.arange(_STATE_BLOCKS), "state": blocks})
+        yield pa.record_batch({"block": np.arange(_STATE_BLOCKS), "state": blocks})
 
     def average(block: pa.Table) -> pa.Table:
         # In a fixed order, so that rounding is the same in every run.
@@ -154,7 +155,7 @@ def _epoch(examples: DataFrame, state: np.ndarray, features: Features, ftrl: Ftr
         return pa.table({"block": block["block"][:1], "state": [np.mean(states, 0, np.float64).tobytes()]})
 
     schema = "block long, state binary"
-    reached = examples.groupBy("shard").applyInArrow(train, schema)
+    reached = map_batches(examples, train, schema)
     means = sorted(reached.groupBy("block").applyInArrow(average, schema).collect())
     start.destroy()
     return np.frombuffer(b"".join(row.state for row in means)).reshape(state.shape) if means else state
