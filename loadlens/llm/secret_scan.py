@@ -7,12 +7,13 @@ are verified with the pattern. A rule without a mandatory trigram is run on ever
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from loadlens.llm.corpus import wrapped
 from loadlens.llm.trigram_index import build_trigram_index, posting_key, search_index
@@ -20,6 +21,8 @@ from loadlens.llm.trigram_query import EVERYTHING, trigram_query, trigrams_in
 from loadlens.llm.workers import supply_library
 from loadlens.operators.groups import join_summary
 
+Secret = tuple[str, int, int]
+
 PLACEHOLDER = "[REDACTED]"
 
 _KEY_NAMES = "password|passwd|secret|token|api_?key"
@@ -69,7 +72,9 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index:
     ``index`` is a stored ``build_trigram_index`` of the same rows; without one, what the rules need is indexed now.
     A null or empty text has no secrets. Rows with equal or null ids are each verified on their own text.
     """
-    return _with_secrets(docs.select("doc_id", "text"), rules, index).select("row.doc_id", "secrets")
+    rows = _with_due_kinds(docs.select("doc_id", "text"), rules, index)
+    secret = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
+    return rows.select("row.doc_id", _verified(rules, lambda _, secrets: secrets, pa.list_(secret)).alias("secrets"))
 
 
 def redact_secrets(
@@ -80,17 +85,16 @@ def redact_secrets(
 ) -> DataFrame:
     """Every row, with ``placeholder`` in place of each secret, or of each group that overlaps. Null stays null."""
 
-    @F.arrow_udf("string")
-    def redact(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), secrets.to_pylist())
-        return pa.array([text and placeholder.join(_between(text, found)) for text, found in pairs], pa.string())
+    def redacted(text: str, secrets: list[Secret]) -> str | None:
+        return placeholder.join(_between(text, secrets)) if secrets else None
 
-    redacted = redact(F.when(F.size("secrets") > 0, F.col("row.text")), "secrets")
-    rewritten = F.col("row").withField("text", F.coalesce(redacted, "row.text"))
-    return _with_secrets(docs, rules, index).select(rewritten.alias("row")).select("row.*")
+    rows = _with_due_kinds(docs, rules, index)
+    rewritten = F.col("row").withField("text", F.coalesce(_verified(rules, redacted, pa.string()), "row.text"))
+    return rows.select(rewritten.alias("row")).select("row.*")
 
 
-def _with_secrets(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
+def _with_due_kinds(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
+    """Each ``row``, and the ``kinds`` of the rules that the index cannot rule out for it."""
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
     if len(queries) < len(rules):
         raise ValueError("Every rule needs a kind of its own")
@@ -99,28 +103,29 @@ def _with_secrets(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | Non
         index = build_trigram_index(docs, set().union(*map(trigrams_in, indexed.values())))
     supply_library(docs.sparkSession)
     rows = wrapped(docs).withColumn("key", posting_key(F.col("row.doc_id")))
-    candidates = join_summary(rows, search_index(index, indexed), ["key"])
-    return candidates.select("row", _verified(rules, set(indexed), F.col("row.text"), F.col("names")).alias("secrets"))
+    kinds = F.concat(F.coalesce("names", F.array()), F.lit([kind for kind in queries if kind not in indexed]))
+    return join_summary(rows, search_index(index, indexed), ["key"]).select("row", kinds.alias("kinds"))
+
 
+def _verified(rules: Sequence[Rule], outcome: Callable[[str, list[Secret]], object], result: pa.DataType) -> Column:
+    """``outcome(text, its secrets)`` for the rows of ``_with_due_kinds``."""
 
-def _verified(rules: Sequence[Rule], indexed: set[str], text: Column, candidate_kinds: Column) -> Column:
-    def secrets_in(content: str, kinds: Sequence[str]) -> list[tuple[str, int, int]]:
-        due = (rule for rule in rules if rule.kind in kinds or rule.kind not in indexed)
-        return sorted(((rule.kind, *span) for rule in due for span in rule.spans(content)), key=lambda found: found[1])
+    def examine(text: str, kinds: Sequence[str]) -> object:
+        found = [(rule.kind, *span) for rule in rules if rule.kind in kinds for span in rule.spans(text)]
+        return outcome(text, sorted(found, key=lambda secret: secret[1]))
 
-    @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
+    @F.arrow_udf(from_arrow_type(result))
     def verify(texts: pa.Array, kinds: pa.Array) -> pa.Array:
-        found = [secrets_in(content.as_py() or "", names or ()) for content, names in zip(texts, kinds.to_pylist())]
-        return pa.array(found, pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})))
+        return pa.array([examine(text.as_py() or "", due) for text, due in zip(texts, kinds.to_pylist())], result)
 
-    return verify(text, candidate_kinds)
+    return verify("row.text", "kinds")
 
 
-def _between(text: str, secrets: list[dict]) -> Iterator[str]:
+def _between(text: str, secrets: list[Secret]) -> Iterator[str]:
     """The parts of a text before, between and after its secrets."""
     reached = 0
-    for secret in secrets:
-        if secret["start"] >= reached:
-            yield text[reached : secret["start"]]
-        reached = max(reached, secret["end"])
+    for _, start, end in secrets:
+        if start >= reached:
+            yield text[reached:start]
+        reached = max(reached, end)
     yield text[reached:]
