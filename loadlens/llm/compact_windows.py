@@ -69,14 +69,14 @@ class PassageRule:
 
     A passage of ``min_words`` repeats one that starts and ends with the same shingles as it does, if their sets of
     shingles have a Jaccard similarity of ``similarity`` or more. The two are compared if all ``band_hashes`` min-hashes
-    of one of the ``bands`` agree. With the defaults that is so in 89% of the cases at the least similarity, and more
+    of one of the ``bands`` agree. With the defaults that is so in 94% of the cases at the least similarity, and more
     often for longer or closer passages.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     similarity: float = 0.8
-    bands: int = 3
+    bands: int = 4
     band_hashes: int = 3
 
     def __post_init__(self) -> None:

@@ -42,6 +42,21 @@ def test_exact_and_near_repeats_are_cut_and_all_else_is_left(spark):
         assert (row.removed_words, row.source_ids) == (len(planted[row.doc_id]), [1])
 
 
+def test_nine_in_ten_of_the_shortest_and_least_similar_repeats_are_found(spark):
+    def shingles(passage):
+        return {tuple(passage[at : at + 5]) for at in range(len(passage) - 4)}
+
+    rows, pairs = [], 1000
+    for n in range(pairs):
+        passage = words(f"pair {n}", 50)
+        edited = [*passage[: 5 + n % 40], "changed", *passage[6 + n % 40 :]]
+        assert 0.8 <= len(shingles(passage) & shingles(edited)) / len(shingles(passage) | shingles(edited)) < 0.81
+        rows += [framed(n, passage), framed(pairs + n, edited)]
+    cut = remove_repeated_passages(documents(spark, rows)).where("removed_words > 0").collect()
+    assert all((row.removed_words, row.source_ids) == (50, [row.doc_id - pairs]) for row in cut)
+    assert len(cut) >= 0.9 * pairs
+
+
 def test_a_passage_in_most_documents_stays_in_the_first_alone(spark):
     rows = [framed(n, words("common", 55)) for n in range(600, 0, -1)] + [(n, "again " * 90) for n in (700, 701)]
     found = sorted(remove_repeated_passages(documents(spark, rows)).collect())
