@@ -31,7 +31,7 @@ from loadlens.plans.train import train_and_evaluate
 from loadlens.plans.upkeep import DEFAULT_RETENTION_DAYS, expire_and_compact
 from loadlens.session import build_session
 from loadlens.sources.landing import Landing
-from loadlens.storage.contracts import BRONZE_LOAD, GOLD_FORECASTS, OPS_AUDIT
+from loadlens.storage.contracts import BRONZE_LOAD, GOLD_FORECASTS, OPS_AUDIT, SPLITTABLE_TABLES
 from loadlens.storage.lake import Lake
 from loadlens.streaming.bronze import start_ingest, start_load_upsert
 from loadlens.streaming.features import start_scoring, start_silver_refresh
@@ -154,6 +154,12 @@ def _import_audit(args: Namespace) -> Report:
     return {"tables": [OPS_AUDIT.name]}
 
 
+def _split(args: Namespace) -> Report:
+    """Split the tables in which streams replace whole regions into buckets, if they are not written yet."""
+    split = [table.name for table in SPLITTABLE_TABLES if args.lake.split_by_region(table, args.region_buckets)]
+    return {"tables": split}
+
+
 def _stream_ingest(args: Namespace) -> Report:
     """Keep bronze current as payloads land."""
     feeds = [feed for feed in DECODERS if args.landing.has(f"{feed}_payloads")]
@@ -217,6 +223,7 @@ _OPTIONS = {
     "--learning-rate": {"type": float, "default": Boosting.learning_rate},
     "--retention-days": {"type": int, "default": DEFAULT_RETENTION_DAYS, "help": "0 keeps every date"},
     "--database": {"default": DEFAULT_DATABASE},
+    "--region-buckets": {"required": True, "type": int, "help": "folders per date; a batch rewrites those it touches"},
     "--every": {"help": "keep running at this interval, such as '1 hour', instead of ending when caught up"},
     "--files-per-batch": {"type": int},
     "--model": {"required": True, "help": "a version in the lake's registry"},
@@ -246,6 +253,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "review-runs": (_review_runs, []),
     "register": (_register, []),
     "import-audit": (_import_audit, ["--landing"]),
+    "split": (_split, ["--region-buckets"]),
     "stream-ingest": (_stream_ingest, _STREAMING),
     "stream-silver": (_stream_silver, [*_STREAMING, *_FEATURES]),
     "stream-scores": (_stream_scores, [*_STREAMING, *_FEATURES, "--model", "--since", "--horizon"]),

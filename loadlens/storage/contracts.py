@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,6 @@ from loadlens.operators.features import HISTORY_FEATURES
 from loadlens.operators.metrics import METRICS
 from loadlens.operators.quality import null_ratios
 
-REGION_BUCKETS = 16
 APPEND_ID = "append_id"
 
 
@@ -27,7 +26,8 @@ class Contract:
     ``columns`` are required. An ``open`` table also keeps any others it is given. Besides its own columns, a table
     may be partitioned by ``date`` or ``month_start``, both derived from ``time_column``, or by ``region_bucket``.
     Regions themselves are too many to partition by; files are sorted by the key, which starts with them.
-    An ``append_only`` table has one more level of folders, ``append_id``, beneath its partitions.
+    An ``append_only`` table has one more level of folders, ``append_id``, beneath its partitions. A ``splittable``
+    one can be given any number of ``region_buckets`` there, by ``Lake.split_by_region``.
     """
 
     name: str
@@ -38,6 +38,8 @@ class Contract:
     null_limits: Mapping[str, float] = field(default_factory=dict)
     open: bool = False
     append_only: bool = False
+    splittable: bool = False
+    region_buckets: int = 16
 
     @property
     def schema(self) -> str:
@@ -72,13 +74,18 @@ class Contract:
             raise ContractViolation(f"Rows for {self.name} have too many nulls: {', '.join(breaches)}")
         return row_count
 
+    def in_buckets(self, count: int) -> Contract:
+        """The same table with ``count`` buckets of regions as its innermost partitions."""
+        partition_by = tuple(dict.fromkeys([*self.partition_by, "region_bucket"]))
+        return replace(self, partition_by=partition_by, region_buckets=count)
+
     def derived_partitions(self) -> dict[str, Column]:
         """The partition columns that are computed from a row instead of being part of it."""
         return {name: self._derive(name) for name in self.partition_by if name not in self.columns}
 
     def _derive(self, name: str) -> Column:
         if name == "region_bucket":
-            return F.pmod(F.hash("region"), REGION_BUCKETS)
+            return F.pmod(F.hash("region"), self.region_buckets)
         date = utc_date(self.time_column)
         return {"date": date, "month_start": F.trunc(date, "month")}[name]
 
@@ -134,11 +141,13 @@ SILVER_FEATURES = Contract(
     partition_by=("date",),
     null_limits={"load_mw": 0.0, "lag_24": 0.10, "roll_mean_24": 0.05},
     open=True,
+    splittable=True,
 )
 SILVER_SPANS = Contract(
     "silver.series_spans",
     {"region": "string", **dict.fromkeys(("first_hour", "last_hour", "n_hours"), "bigint")},
     key=("region",),
+    splittable=True,
 )
 SILVER_ORDERED_LOAD = Contract(
     "silver.load_in_time_order", {**_SERIES, "row_index": "bigint", "load_mw": "double"}, key=tuple(_SERIES)
@@ -168,6 +177,7 @@ GOLD_LATEST_FORECASTS = Contract(
     key=tuple(_FORECAST),
     partition_by=("horizon_hours", "region_bucket"),
     null_limits=GOLD_FORECASTS.null_limits,
+    splittable=True,
 )
 GOLD_RISK_EVENTS = Contract(
     "gold.grid_risk_events", {**_ISSUE, **_RISK}, key=tuple(_FORECAST), partition_by=("horizon_hours",)
@@ -197,6 +207,7 @@ GOLD_LIVE_FORECASTS = Contract(
     },
     key=tuple(_FORECAST),
     partition_by=("date",),
+    splittable=True,
 )
 GOLD_FORWARD_FORECASTS = Contract(
     "gold.forward_forecasts",
@@ -336,3 +347,6 @@ LAYER_TABLES = (
     GOLD_DAILY_QUALITY,
     OPS_AUDIT,
 )
+
+# The tables in which a stream replaces whole regions.
+SPLITTABLE_TABLES = (SILVER_FEATURES, SILVER_SPANS, GOLD_LIVE_FORECASTS, GOLD_LATEST_FORECASTS)

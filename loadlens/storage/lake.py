@@ -36,8 +36,23 @@ class Lake:
         return files.join(self.root, *parts)
 
     def table(self, contract: Contract) -> Table:
+        """The contract's table, in the buckets that it has in this lake."""
+        if noted := contract.splittable and files.children(self.spark, self._bucket_note(contract)):
+            contract = contract.in_buckets(int(noted[0].rpartition("/")[2]))
         return Table(self.spark, contract, self.path(*contract.name.split(".")))
 
+    def split_by_region(self, contract: Contract, buckets: int) -> bool:
+        """Deal a new table's regions into ``buckets`` folders per partition, so that a merge rewrites only its own.
+
+        Every job that uses the table follows. One that is already written or split stays as it is, and gives False.
+        """
+        if not contract.splittable or buckets < 1:
+            raise ValueError(f"{contract.name} cannot be split into {buckets} buckets of regions")
+        if self.table(contract).exists() or files.children(self.spark, self._bucket_note(contract)):
+            return False
+        files.write_text(self.spark, files.join(self._bucket_note(contract), str(buckets)), "")
+        return True
+
     def report_path(self, name: str) -> str:
         return self.path("reports", name)
 
@@ -51,3 +66,8 @@ class Lake:
     def read_report(self, name: str) -> DataFrame:
         """The findings that were last stored under that name."""
         return self.spark.read.parquet(self.report_path(name))
+
+    def _bucket_note(self, contract: Contract) -> str:
+        """The folder with a file named for the number of buckets. It is beside the table, and so outlasts a rebuild."""
+        database, name = contract.name.split(".")
+        return self.path(database, "_buckets", name)

@@ -3,10 +3,14 @@
 One reading can move its region's clip bounds, and with them any of the region's hours. So a batch is merged into
 bronze first, and the regions that it touches are then derived from bronze anew. A series only ever grows, so
 replacing rows by their key leaves no stale one.
+
+Such a change can reach every date. For a large fleet the streams therefore split the tables that they start into
+buckets of regions, and a batch neither reads nor rewrites any but those of its own regions.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -23,15 +27,20 @@ from loadlens.operators.supervised import DAY_AHEAD, complete_rows
 from loadlens.plans.bronze import upsert_load
 from loadlens.plans.silver import STANDARD, FeatureOptions, regional_silver_rows
 from loadlens.sources.landing import Landing
-from loadlens.storage.contracts import BRONZE_LOAD, GOLD_LIVE_FORECASTS, SILVER_FEATURES, SILVER_SPANS
+from loadlens.storage.contracts import BRONZE_LOAD, GOLD_LIVE_FORECASTS, SILVER_FEATURES, SILVER_SPANS, Contract
 from loadlens.storage.lake import Lake
 from loadlens.streaming.runner import start_stream
 
+# Smaller or more buckets cost more in files than they save in rows. ``Lake.split_by_region`` takes any number.
+REGIONS_PER_BUCKET = 1000
+MAX_BUCKETS = 1024
+
 
 def start_silver_refresh(
     readings: DataFrame, landing: Landing, lake: Lake, every: str | None = None, options: FeatureOptions = STANDARD
 ) -> StreamingQuery:
     """Keep silver equal to a batch build of all readings so far. Weather and areas are read from ``landing``."""
+    _split_for_fleet(landing, lake, SILVER_FEATURES, SILVER_SPANS)
 
     def refresh(batch: DataFrame) -> None:
         with cached(_touched_features(batch, landing, lake, options)) as rows:
@@ -59,6 +68,7 @@ def start_scoring(
     name = f"scoring_h{horizon_hours}"
     # A bronze table of its own lets this stream run beside the one that keeps the lake's.
     state = Lake(lake.spark, lake.path("state", name))
+    _split_for_fleet(landing, lake, GOLD_LIVE_FORECASTS)
 
     def score(batch: DataFrame) -> None:
         features = complete_rows(_touched_features(batch, landing, state, options))
@@ -75,6 +85,14 @@ def start_scoring(
     return start_stream(readings, lake, name, score, every)
 
 
+def _split_for_fleet(landing: Landing, lake: Lake, *tables: Contract) -> None:
+    areas = landing.read_if_any("grid_areas")
+    buckets = 1 if areas is None else min(math.ceil(areas.count() / REGIONS_PER_BUCKET), MAX_BUCKETS)
+    if buckets > 1:
+        for contract in tables:
+            lake.split_by_region(contract, buckets)
+
+
 def _touched_features(batch: DataFrame, landing: Landing, lake: Lake, options: FeatureOptions) -> DataFrame:
     """Merge a batch into bronze, and give all silver rows of the regions in it."""
     upsert_load(lake, batch)

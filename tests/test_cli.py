@@ -7,7 +7,7 @@ import pytest
 from loadlens import cli
 from loadlens.modeling.boosting import Boosting
 from loadlens.plans.silver import FeatureOptions
-from loadlens.storage.contracts import BRONZE_LOAD
+from loadlens.storage.contracts import BRONZE_LOAD, SPLITTABLE_TABLES
 from tests.feeds import reading
 from tests.support import at, frame, land, rows_of
 
@@ -41,3 +41,8 @@ def test_a_failed_table_test_shows_in_the_exit_status(spark, lake, capsys):
     lake.table(BRONZE_LOAD).overwrite(frame(spark, [("R", at(1), None, at(2), 1, 1)], BRONZE_LOAD.schema))
     assert cli.main(["check", "--lake", lake.root], spark) == 1
     assert "load_mw" in capsys.readouterr().out
+
+
+def test_the_streams_tables_can_be_split_beforehand(spark, lake):
+    assert cli.main(["split", "--lake", lake.root, "--region-buckets", "300"], spark) == 0
+    assert {lake.table(contract).contract.region_buckets for contract in SPLITTABLE_TABLES} == {300}

@@ -1,4 +1,5 @@
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from unittest import mock
 
@@ -182,3 +183,31 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         execution.shared_folder(cluster)
+
+
+def test_a_table_keeps_its_buckets_through_a_rebuild_and_in_the_catalog(spark, lake, rows):
+    contract = replace(DAILY, splittable=True)
+    assert lake.split_by_region(contract, 64) and not lake.split_by_region(contract, 2)
+    for _ in range(2):
+        Lake(spark, lake.root).table(contract).overwrite(rows(*STORED))
+    assert len(list(Path(lake.table(contract).path).glob("date=*/region_bucket=*"))) == 3
+    assert_same_rows(lake.table(contract).read_between(at(0), at(23)), STORED[:2])
+    register_table(lake, contract)
+    assert_same_rows(spark.table(contract.name).select(*COLUMNS), STORED)
+
+
+def test_a_written_table_is_not_split(lake, table):
+    contract = replace(DAILY, splittable=True)
+    assert not lake.split_by_region(contract, 4)
+    assert_same_rows(lake.table(contract).read(), STORED)
+    with pytest.raises(ValueError, match="cannot be split"):
+        lake.split_by_region(DAILY, 4)
+
+
+def test_an_open_table_knows_its_columns_without_opening_every_file(lake, rows):
+    table = lake.table(replace(DAILY, open=True))
+    table.overwrite(rows(*STORED))
+    table.upsert(rows(("A", at(48), 4.0)).selectExpr("*", "7d as fog"))
+    # The damage is made up for the test: a read that visited this footer would fail.
+    next(Path(table.path).glob("date=2026-01-01/*.parquet")).write_bytes(b"damaged")
+    assert_same_rows(table.read_between(at(24), at(48)).select("mw", "fog"), [(3.0, None), (4.0, 7.0)])

@@ -16,7 +16,7 @@ from loadlens.streaming.forecasts import start_publishing, start_quality_mart, s
 from loadlens.streaming.freshness import start_freshness_watch
 from loadlens.streaming.runner import run_to_end, start_stream
 from tests.feeds import forecast, observation, reading, series, weather_payload
-from tests.support import NAN, assert_matches_sql, assert_same_rows, at, forget_last_commit, land, rows_of
+from tests.support import NAN, assert_matches_sql, assert_same_rows, at, data_files, forget_last_commit, land, rows_of
 
 
 @pytest.fixture
@@ -75,6 +75,23 @@ def test_silver_follows_late_and_revised_readings(landing, lake, deliver):
     assert_matches_sql(silver.read().select(*SILVER_COLUMNS), series_sql.SILVER_TABLE, landing.folder)
 
 
+def test_a_batch_leaves_the_other_buckets_of_a_large_fleet_alone(landing, lake, monkeypatch):
+    monkeypatch.setattr("loadlens.streaming.features.REGIONS_PER_BUCKET", 2)
+    land(landing, "grid_areas", [(region, None, None, None) for region in "ABCDEF"])
+    land(landing, "weather_observations", [])
+    land(landing, "load_readings", [row for region in "ABCDEF" for row in series(region, map(float, range(9, 249)))])
+    run_to_end(start_silver_refresh(landing.stream("load_readings"), landing, lake))
+    silver = lake.table(contracts.SILVER_FEATURES)
+    before = data_files(silver.path)
+
+    land(landing, "load_readings", series("A", [0.0] * 5, first_hour=200, pulled=1001))
+    run_to_end(start_silver_refresh(landing.stream("load_readings"), landing, lake))
+    changed = before.items() ^ data_files(silver.path).items()
+    assert len({Path(path).parent.name for path, _ in changed}) == 1 < len({Path(path).parent.name for path in before})
+    assert_matches_sql(silver.read().select(*SILVER_COLUMNS), series_sql.SILVER_TABLE, landing.folder)
+    assert rows_of(lake.table(contracts.SILVER_SPANS).read(), "n_hours") == [(240,)] * 6
+
+
 @pytest.fixture
 def forecast_batches():
     repeated = forecast("R", 28, 100.0, 150.0, run=10)
