@@ -68,6 +68,22 @@ def null_ratios(table: DataFrame, limits: Mapping[str, float], keys: Sequence[st
 
     A ratio equal to its limit passes. An empty table has ratio 1.
     """
+    return _with_ratio(_null_counts(table, limits, keys))
+
+
+def null_ratios_with_total(table: DataFrame, limits: Mapping[str, float], key: str) -> DataFrame:
+    """The ``null_ratios`` of each non-null ``key``, and under a null one those of the whole table, from one scan."""
+    # The zeros give an empty table its total.
+    zeros = _null_counts(table.limit(0), limits, [])
+    counts = _null_counts(table, limits, [key]).unionByName(zeros, allowMissingColumns=True)
+    return _with_ratio(
+        counts.withColumn(key, F.explode(F.array_distinct(F.array(key, F.lit(None)))))
+        .groupBy(key, "column_name", "null_limit")
+        .agg(*(F.sum(name).alias(name) for name in ("row_count", "null_count")))
+    )
+
+
+def _null_counts(table: DataFrame, limits: Mapping[str, float], keys: Sequence[str]) -> DataFrame:
     checks = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -77,13 +93,12 @@ def null_ratios(table: DataFrame, limits: Mapping[str, float], keys: Sequence[st
         )
         for name, limit in limits.items()
     ]
-    return (
-        table.groupBy(*keys)
-        .agg(F.array(*checks).alias("checks"))
-        .select(*keys, F.inline_outer("checks"))
-        .selectExpr("*", "coalesce(try_divide(null_count, row_count), 1d) as null_ratio")
-        .selectExpr("* except (null_limit)", "null_limit", "null_ratio <= null_limit as passed")
-    )
+    return table.groupBy(*keys).agg(F.array(*checks).alias("checks")).select(*keys, F.inline_outer("checks"))
+
+
+def _with_ratio(counts: DataFrame) -> DataFrame:
+    ratios = counts.selectExpr("*", "coalesce(try_divide(null_count, row_count), 1d) as null_ratio")
+    return ratios.selectExpr("* except (null_limit)", "null_limit", "null_ratio <= null_limit as passed")
 
 
 def region_passes(limits: Mapping[str, float]) -> Column:

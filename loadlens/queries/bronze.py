@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.execution import run_together
+from loadlens.execution import checkpointed, run_together
 from loadlens.functions.times import instant, utc_date
 from loadlens.operators.publishing import usable_forecasts
 from loadlens.operators.readings import (
@@ -62,11 +62,14 @@ def bronze_load_upsert(spark: SparkSession, data_dir: str, last_update: datetime
     """Bronze load after the pulls since ``last_update`` were merged into it, with what that did to each row."""
     readings, lake = Landing(spark, data_dir).read("load_readings"), Lake.scratch(spark, "load-upsert")
     was_stored = F.col("pulled_at_utc") < instant(last_update)
+    table, pulls = lake.table(BRONZE_LOAD), readings.where(~was_stored)
     upsert_load(lake, readings.where(was_stored))
-    upsert_load(lake, readings.where(~was_stored))
-    before = current_readings(readings.where(was_stored)).withColumnRenamed("load_mw", "previous_mw")
+    at_stake = table.read_partitions_of(pulls).join(pulls.select(*READING_KEY).distinct(), list(READING_KEY), "semi")
+    before = checkpointed(at_stake.selectExpr(*READING_KEY, "load_mw as previous_mw"))
+    upsert_load(lake, pulls)
+    previous = F.when(was_stored, F.col("load_mw")).otherwise(F.col("previous_mw"))
     action = "if(previous_mw is null, 'inserted', if(previous_mw = load_mw, 'unchanged', 'updated'))"
-    merged = lake.table(BRONZE_LOAD).read().join(before, list(READING_KEY), "left")
+    merged = table.read().join(before, list(READING_KEY), "left").withColumn("previous_mw", previous)
     return merged.selectExpr(*READING_KEY, "pulled_at_utc", "load_mw", "previous_mw", f"{action} as merge_action")
 
 

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.execution import run_together
-from loadlens.operators.quality import ColumnTests, newest_times, null_ratios, profile, run_column_tests, with_freshness
+from loadlens.operators.quality import (
+    ColumnTests,
+    newest_times,
+    null_ratios_with_total,
+    profile,
+    run_column_tests,
+    with_freshness,
+)
 from loadlens.operators.readings import repeated_readings
 from loadlens.plans.audit import ALL_REGIONS
 from loadlens.plans.health import check_lake
@@ -64,15 +71,16 @@ def source_freshness(spark: SparkSession, data_dir: str, clock: datetime = AS_OF
 def check_null_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze and gold null limits, checked on each landed table as a whole and on each of its regions."""
     landing = Landing(spark, data_dir)
-    checks = {}
-    for name, contract in DESTINATIONS.items():
-        table = landing.read(name)
-        scopes = {
-            "region": null_ratios(table.where("region is not null"), contract.null_limits, ["region"]),
-            "table": null_ratios(table, contract.null_limits).withColumn("region", F.lit(ALL_REGIONS)),
-        }
-        checks[name] = _stack(scopes, "scope")
-    return _stack(checks, "table_name")
+    checks = {
+        name: null_ratios_with_total(landing.read(name), contract.null_limits, "region")
+        for name, contract in DESTINATIONS.items()
+    }
+    return _stack(checks, "table_name").selectExpr(
+        "table_name",
+        "if(region is null, 'table', 'region') as scope",
+        f"coalesce(region, '{ALL_REGIONS}') as region",
+        "* except (table_name, region)",
+    )
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

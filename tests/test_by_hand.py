@@ -1,12 +1,13 @@
 """Queries and their stored reports on a few made-up rows, with results worked out by hand."""
 
+import hashlib
 import json
 from datetime import date
 
 import pytest
 
 from loadlens import Lake
-from loadlens.queries import accuracy, audit, bronze, ingest, publishing, quality, series, training_sets, weather
+from loadlens.queries import accuracy, audit, bronze, ingest, marts, publishing, quality, series, training_sets, weather
 from tests import feeds
 from tests.feeds import demand_payload, forecast, model_run, reading
 from tests.support import NAN, assert_same_rows, at, land, rows_of
@@ -81,3 +82,47 @@ def test_a_repeated_json_key_takes_its_last_value(landing, lake, check):
     run = json.dumps({"job_name": "train", "status": "failed", "run_ts_utc": "2026-01-01T01:00:00,0Z"})
     land(landing, "audit_lines", [(1, run[:-1] + ', "detail": {"region": "A", "region": "B"}}')])
     check(audit.audit_log_table, "run_ts_utc region", [(at(1), "B")])
+
+
+def test_rolling_mape_weighs_days_alike_and_skips_rows_without_both_forecasts(landing, check):
+    rows = [(0, 100.0, 110.0, 120.0), (1, 100.0, 130.0, 160.0), (2, 0.0, 1.0, 1.0), (3, 100.0, 900.0, None)]
+    rows += [(24 * day, 200.0, 200.0, 220.0) for day in range(2, 9)]
+    land(landing, "forecast_log", [forecast("R", *row) for row in rows])
+    first_week = [(20 / n, (30 + 10 * n) / n, 20 / n) for n in range(1, 8)]
+    columns = "mape_7d_rolling baseline_mape_7d_rolling mape_28d_rolling"
+    check(marts.rolling_mape_vs_baseline, columns, [*first_week, (0.0, 10.0, 2.5)])
+
+
+def test_profiles_and_null_ratios_of_small_and_empty_tables(landing, check):
+    rows = [reading("R", 1, 1.0), reading("R", 5, NAN), reading("S", None, 1.0), reading(None, 2, None)]
+    land(landing, "load_readings", rows)
+    empty = ["demand_readings", "forecast_log", "weather_observations"]
+    for name in empty:
+        land(landing, name, [])
+    extents = [("load_readings", 4, at(1), at(5)), *((name, 0, None, None) for name in empty)]
+    check(quality.table_profile, "table_name row_count min_timestamp max_timestamp", extents)
+    profiles = quality.table_profile(landing.spark, landing.folder).where("table_name = 'load_readings'")
+    [(schema, digest)] = rows_of(profiles, "schema_json", "schema_hash")
+    assert schema.startswith('[{"dtype": "bigint", "name": "reading_id"}, {"dtype": "timestamp", "name": "pulled_')
+    assert digest == hashlib.sha256(schema.encode()).hexdigest()
+    ratios = [("table", "*", 4, 0.5, False), ("region", "R", 2, 0.5, False), ("region", "S", 1, 0.0, True)]
+    ratios += [("table", "*", 0, 1.0, False)] * 2
+    check(quality.check_null_ratios, "scope region row_count null_ratio passed", ratios)
+
+
+def test_schema_drift_follows_run_time_and_passes_over_runs_without_a_hash(landing, check):
+    def line(hour, region, schema_hash):
+        detail = {"region": region, "load_schema_hash": schema_hash}
+        return json.dumps(dict(job_name="ingest", status="success", run_ts_utc=at(hour).isoformat(), detail=detail))
+
+    runs = [(5, "R", "a"), (1, "R", "a"), (2, "R", "a"), (3, "R", None), (4, "R", "b"), (6, "S", "c")]
+    land(landing, "audit_lines", [(line_id, line(*run)) for line_id, run in enumerate(runs)])
+    changes = [(4, "load", "a", "b"), (0, "load", "b", "a")]
+    check(audit.audit_schema_drift, "line_id layer previous_hash schema_hash", changes)
+
+
+def test_a_rare_measure_is_filled_through_the_whole_series(landing, check):
+    land(landing, "load_readings", feeds.series("R", [1.0] * 240))
+    land(landing, "grid_areas", [("R", "S", None, None)])
+    land(landing, "weather_observations", [("S", at(100), "Fog", 3.0), ("S", at(100), "fog", 5.0)])
+    check(weather.silver_all_measures, "timestamp_utc measure value", [(at(hour), "fog", 4.0) for hour in range(240)])
