@@ -11,10 +11,17 @@ from loadlens.functions.columns import ColumnLike, as_column, with_columns_once
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\r\n]*+'
 _RECORD = rf"(?<![^\r\n])(?=[ \t]*+[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_UNCLOSED = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*+[,\r\n])*+"{_QUOTED_TEXT}\z'
 _QUOTED_FIELD = rf'^"({_QUOTED_TEXT})"?'
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 
 _END_MARK = "end of the document"
+# Plain JSON and no more, without the parser's usual limit on the length of a string.
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def csv_records(text: ColumnLike) -> Column:
@@ -22,6 +29,11 @@ def csv_records(text: ColumnLike) -> Column:
     return F.regexp_extract_all(F.regexp_replace(text, _BYTE_ORDER_MARK, ""), F.lit(_RECORD), 0)
 
 
+def csv_ends_in_quotes(text: ColumnLike) -> Column:
+    """Whether CSV text stops in the middle of a quoted field."""
+    return as_column(text).rlike(_UNCLOSED)
+
+
 def csv_fields(record: ColumnLike) -> Column:
     """The fields of one CSV record, without their quotes."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
@@ -56,11 +68,12 @@ def json_object(text: ColumnLike) -> Column:
     """``text`` as a variant if it is one complete JSON object with nothing after it, else null.
 
     Spark stops reading after the first value, so the text is parsed inside an array that ends in a known mark.
+    The only limit on size is that of a variant, 128 MiB.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), "array<variant>", _STRICT_JSON)
 
-    def unwrap(array: Column) -> Column:
-        return F.when(F.try_variant_get(array, "$[1]", "string") == _END_MARK, F.variant_get(array, "$[0]", "variant"))
+    def unwrap(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & (F.get(values, 1).try_cast("string") == _END_MARK), F.get(values, 0))
 
     return F.when(as_column(text).rlike(r"^\s*\{"), F.get(F.transform(F.array(wrapped), unwrap), 0))
 

@@ -12,6 +12,9 @@ from loadlens.functions.columns import ColumnLike, as_column, with_columns_once
 from loadlens.functions.documents import csv_cell, csv_fields, csv_index, csv_records
 from loadlens.functions.numbers import parse_decimal
 from loadlens.functions.times import parse_timestamp
+from loadlens.sources.csv_parts import LINES_PER_PART, csv_parts
+
+MAX_WHOLE_FILE_BYTES = 8 * 2**20
 
 # The columns that a feed's extracts must have. Any other feed needs only the time.
 REQUIRED_COLUMNS = {
@@ -39,20 +42,30 @@ _PARSERS = {
 }
 
 
-def read_csv_folder(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """The CSV files under a folder as snapshots of ``feed``, identified by their path."""
-    extracts = spark.read.load(folder, "binaryFile", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
-    return extracts.select(
-        F.xxhash64("path").alias("snapshot_id"),
-        F.col("modificationTime").alias("saved_at_utc"),
-        F.lit(feed).alias("feed"),
-        F.col("content").cast("string").alias("body"),
-        "path",
+def read_csv_folder(
+    spark: SparkSession,
+    folder: str,
+    feed: str,
+    max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
+    lines_per_part: int = LINES_PER_PART,
+) -> DataFrame:
+    """The CSV files under a folder as snapshots of ``feed``, identified by their path.
+
+    A file over ``max_whole_bytes`` is read in parallel, and comes as several rows that decode to the same records.
+    """
+    options = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
+    listed, is_large = spark.read.load(folder, "binaryFile", **options), F.col("_metadata.file_size") > max_whole_bytes
+    extracts = listed.where(~is_large).selectExpr(
+        "path", "modificationTime as saved_at_utc", "string(content) as body", "bigint(null) as records_before"
     )
+    if not listed.where(is_large).isEmpty():
+        lines = spark.read.text(folder, lineSep="\n", **options).where(is_large)
+        extracts = extracts.unionByName(csv_parts(lines, lines_per_part))
+    return extracts.select(F.xxhash64("path").alias("snapshot_id"), F.lit(feed).alias("feed"), "*")
 
 
 def decode_snapshots(snapshots: DataFrame) -> DataFrame:
-    """One row per snapshot with its ``header``, its data ``lines``, and the ``required`` and ``missing_columns``."""
+    """Each snapshot, or part of one, with its ``header``, data ``lines``, ``required`` and ``missing_columns``."""
     required = F.lit(list(ALWAYS_REQUIRED))
     for feed, names in REQUIRED_COLUMNS.items():
         required = F.when(F.col("feed") == feed, F.lit(list(names))).otherwise(required)
@@ -64,12 +77,13 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
         "required",
         "array_except(required, header) as missing_columns",
         "slice(lines, 2, size(lines)) as lines",
+        "records_before" if "records_before" in snapshots.columns else "int(null) as records_before",
     )
 
 
 def refused_snapshots(decoded: DataFrame) -> DataFrame:
     """The snapshots that lack required columns, each with all of those it lacks."""
-    return decoded.where("size(missing_columns) > 0").select(*_identity(decoded), "missing_columns")
+    return _first_parts(decoded).where("size(missing_columns) > 0").select(*_identity(decoded), "missing_columns")
 
 
 def type_by_name(column_name: ColumnLike) -> Column:
@@ -82,7 +96,7 @@ def type_by_name(column_name: ColumnLike) -> Column:
 def snapshot_columns(decoded: DataFrame) -> DataFrame:
     """One row per snapshot and column that it has or should have."""
     names = F.explode(F.array_remove(F.array_union("header", "required"), ""))
-    return decoded.select("*", names.alias("column_name")).select(
+    return _first_parts(decoded).select("*", names.alias("column_name")).select(
         "snapshot_id",
         "feed",
         "column_name",
@@ -107,10 +121,14 @@ def typed_records(decoded: DataFrame, column_types: Sequence[tuple[str, str]]) -
         taken.add(stored_name.lower())
         cells.append(_PARSERS[data_type](csv_cell("fields", csv_index("header", name))).alias(stored_name))
     lines = decoded.where("size(missing_columns) = 0").selectExpr(
-        "snapshot_id", "header", "posexplode(lines) as (place, line)"
+        "snapshot_id", "header", "records_before", "posexplode(lines) as (place, line)"
     )
     records = with_columns_once(lines, fields=csv_fields("line"))
-    return records.select("snapshot_id", F.expr("place + 1 as record_no"), *cells)
+    return records.select("snapshot_id", F.expr("coalesce(records_before, 0) + place + 1 as record_no"), *cells)
+
+
+def _first_parts(decoded: DataFrame) -> DataFrame:
+    return decoded.where("records_before is null")
 
 
 def _identity(snapshots: DataFrame) -> list[str]:

@@ -89,6 +89,12 @@ def test_csv_skips_blank_lines_and_takes_a_quote_inside_a_field_literally(spark)
 
 
 def test_only_one_complete_json_object_is_a_document(spark):
-    invalid = [None, "", "null", "[{}]", '{"a": 1', "{'a': 1}", "{} x", "{}{}", "{},{}", "{}]", "{}}"]
+    invalid = [None, "", "null", "[{}]", '{"a": 1', "{'a': 1}", "{} x", "{}{}", "{},{}", "{}]", "{}}", '{"a":NaN}']
     documents = evaluate(spark, lambda text: F.to_json(json_object(text)), [' {"a": [1]}\n', *invalid])
     assert documents == ['{"a":[1]}', *[None] * len(invalid)]
+
+
+def test_a_very_long_string_does_not_make_a_document_unreadable(spark):
+    text = F.concat(F.lit('{"note":"'), F.repeat(F.lit("x"), F.col("id").cast("int")), F.lit('","value":7}'))
+    value = F.variant_get(json_object(text), "$.value", "int")
+    assert spark.range(21_000_000, 21_000_001, numPartitions=1).select(value).first()[0] == 7

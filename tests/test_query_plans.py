@@ -58,6 +58,10 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
 
 def test_documents_are_parsed_once_even_under_a_filter(spark, sample_dir):
     landing = Landing(spark, sample_dir)
-    assert plan_of(rejected_payloads(decode_demand(landing.read("demand_payloads")), "demand")).count("parseJson") == 1
+    assert plan_of(rejected_payloads(decode_demand(landing.read("demand_payloads")), "demand")).count("from_json") == 1
     assert plan_of(rejected_payloads(decode_load(landing.read("load_payloads")), "load")).count("FEFF") == 1
-    assert plan_of(audit.audit_run_summary(spark, sample_dir)).count("parseJson") == 1
+    assert plan_of(audit.audit_run_summary(spark, sample_dir)).count("from_json") == 1
+
+
+def test_null_ratios_scan_each_table_once(spark, sample_dir):
+    assert plan_of(quality.check_null_ratios(spark, sample_dir)).count("FileScan") == 3

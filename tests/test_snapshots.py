@@ -1,3 +1,4 @@
+import random
 from datetime import date
 
 from loadlens.plans.snapshots import snapshot_table_path, store_snapshots
@@ -7,6 +8,7 @@ from loadlens.sources.snapshots import (
     decode_snapshots,
     read_csv_folder,
     refused_snapshots,
+    snapshot_columns,
     typed_records,
 )
 from tests.brute_force import csv_table, landed, number, time
@@ -78,3 +80,29 @@ def test_extracts_can_be_read_from_a_folder_whatever_their_column_order(spark, t
     assert rows_of(refused_snapshots(decoded), "path", "missing_columns") == [(f"file:{tmp_path}/c.csv", ["region"])]
     records = typed_records(decoded, LOAD_COLUMN_TYPES)
     assert_same_rows(records.drop("snapshot_id"), [(1, at(0), "A", 1.0), (1, at(1), "B", 2.0)])
+
+
+def test_large_files_are_read_in_parts_that_give_the_same_records(spark, tmp_path):
+    # Made-up region names with every kind of quoting, so that cuts fall inside and outside quotes.
+    regions = ["R", '"a,b"', '"two\nlines"', '"many\n\n,\r\n""x""\n\nlines\n"', '5" pipe', '",\n"', '""', "é"]
+    chance = random.Random(0)
+    records = [f"{n},2026-01-01T00:00Z,{chance.choice(regions)}" + chance.choice(["\n", "\r\n\n"]) for n in range(400)]
+    (tmp_path / "large.csv").write_text("\ufeff" + "\n" * 9 + "load_mw,timestamp_utc,region\n" + "".join(records))
+    (tmp_path / "refused.csv").write_text("timestamp_utc,load_mw\n" + "never,1\n" * 50)
+    (tmp_path / "blank.csv").write_text("\n" * 200)
+    (tmp_path / "small.csv").write_text("timestamp_utc,region,load_mw\n,S,1")
+
+    def read(**limits):
+        decoded = decode_snapshots(read_csv_folder(spark, str(tmp_path), "load", **limits))
+        results = typed_records(decoded, LOAD_COLUMN_TYPES), refused_snapshots(decoded), snapshot_columns(decoded)
+        return decoded.count(), [rows_of(result) for result in results]
+
+    n_files, whole = read()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        n_parts, in_parts = read(max_whole_bytes=100, lines_per_part=3)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert n_files == 4 and n_parts > 100 and [len(rows) for rows in whole] == [401, 2, 12]
+    for actual, expected in zip(in_parts, whole):
+        assert_same_rows(actual, expected)
