@@ -102,17 +102,22 @@ def resemblance(marks: Column, other_marks: Column) -> Column:
 
 
 def matches(marks: Column, other_marks: Column) -> Column:
-    """Where two texts agree: ``(position, other_position)`` of each shared hash's first mark in either."""
+    """Where two texts agree: ``(position, other_position)`` of each shared hash's first mark in either, in order.
 
-    def first_position(fingerprint: Column, value: Column) -> Column:
-        return F.element_at(fingerprint, F.array_position(fingerprint["hash"], value).cast("int"))["position"]
+    Both fingerprints are sorted together, one with its positions counted down from -1. The two first marks of a
+    shared hash so become neighbours, and long texts cost no more than that sort.
+    """
 
-    return F.transform(
-        F.array_intersect(marks["hash"], other_marks["hash"]),
-        lambda value: F.struct(
-            first_position(marks, value).alias("position"), first_position(other_marks, value).alias("other_position")
-        ),
-    )
+    def placed(fingerprint: Column, place: Callable[[Column], Column]) -> Column:
+        return F.transform(fingerprint, lambda m: F.struct(m["hash"].alias("hash"), place(m["position"]).alias("at")))
+
+    def meeting(own: Column, other: Column) -> Column:
+        meet = (own["hash"] == other["hash"]) & (own["at"] < 0) & (other["at"] >= 0)
+        return F.when(meet, F.struct((-1 - own["at"]).alias("position"), other["at"].alias("other_position")))
+
+    together = F.sort_array(F.concat(placed(marks, lambda at: -1 - at), placed(other_marks, lambda at: at)))
+    neighbours = _once(together, lambda both: F.zip_with(both, F.slice(both, 2, F.size(both)), meeting))
+    return F.sort_array(F.array_compact(neighbours))
 
 
 def as_text(marks: Column) -> Column:

@@ -47,6 +47,16 @@ def test_a_shared_run_of_the_guaranteed_length_is_found_where_it_is(spark):
         assert {place.position - place.other_position for place in places} == {n - 7}
 
 
+def test_matches_of_long_repetitive_and_empty_texts_are_the_first_marks_of_each_shared_hash(spark):
+    long, refrain = prose("long", 60_000), prose("refrain", 30)
+    pairs = [(f"{refrain} {long} {refrain}", f"a b {long} {refrain} {refrain}"), ("la " * 99, "la " * 40), (None, long)]
+    marks, other_marks = (Winnowing().marks(F.col(name)) for name in "ab")
+    found = spark.createDataFrame([*pairs, ("", "")], "a string, b string")
+    for own, other, places in found.select(marks, other_marks, matches(marks, other_marks)).collect():
+        first, other_first = dict(reversed(own)), dict(reversed(other))
+        assert places == sorted((first[value], other_first[value]) for value in first.keys() & other_first.keys())
+
+
 def test_resemblance_runs_from_nothing_shared_to_equal(spark):
     text = prose(1, 600)
     pairs = [(text, text.upper()), (text, text[: len(text) // 2]), (text, prose(2, 600)), (None, ""), (text, None)]
