@@ -1,118 +1,80 @@
 """Exact top-k search with vector-approximation files (Weber, Schek and Blott, 1998).
 
-Each dimension is cut into a few cells of equal population, and a vector is approximated by the cells it lies in.
-Scanning the approximations bounds every distance from both sides. Exact vectors are then read in order of their lower
-bound, until the next bound is beyond the kth distance found.
+The file is a Parquet table of blocks, with the quantised cells in one column and the exact vectors in another.
 
-The file and the queries are both held in blocks of bounded size. One task searches one block of each, so nothing is
-broadcast, and a crowd of equal vectors still leaves it as k rows per query.
+1. Blocks of queries scan the cells alone, which bound every distance from both sides. The kth smallest upper bound
+   in the whole file is a query's limit.
+2. A query visits only the blocks that have a lower bound within its limit, usually a few times k of them however
+   large the file is. There it reads exact vectors in order of their lower bound, until its k results are certain.
+
+A task holds a bounded number of queries and blocks at a time. A block that many queries visit is shared out among
+tasks, and a crowd of equal vectors still leaves it as k rows per query.
 """
 
 from __future__ import annotations
 
 import io
 import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from loadlens.execution import checkpointed
-from loadlens.llm.workers import Batches, map_batches, supply_library
-
-Metric = Literal["inner_product", "euclidean"]
+from loadlens.execution import checkpointed, core_count, shared_folder, staged
+from loadlens.llm.approximations import Approximations, Metric, read_in_order
+from loadlens.llm.arrays import lists, offsets_of
+from loadlens.llm.workers import supply_library
+from loadlens.operators.groups import join_summary
+from loadlens.storage import files
 
-_QUERIES_PER_SCAN = 128
-# Bounds are widened by this share of the vectors' magnitude, which is far more than rounding can move them.
-_ROUNDING = 1e-10
+_BLOCKS = "block int, integral boolean, cells binary, vectors binary"
+_BOUNDS = "vec_id long, uppers array<double>, blocks array<int>, lowers array<double>"
+# A row is megabytes large, so the size of a row group has to be looked at after every one.
+_ROW_GROUPS = {"parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+_MAX_BLOCKS_PER_LANE = 64
+_UNLIMITED = np.finfo(np.float64).max
 
 
 @dataclass(frozen=True)
 class ApproximationFile:
-    """``blocks`` has a ``block`` number from 0 and its ``content``. Integer vectors get exact integer scores."""
+    """``blocks`` has each ``block``'s ``cells`` and ``vectors``. Integer vectors get exact integer scores."""
 
     blocks: DataFrame
     n_blocks: int
     integral: bool
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> ApproximationFile:
+        blocks = spark.read.schema(_BLOCKS).parquet(folder)
+        return cls(blocks, *blocks.selectExpr("count(*)", "every(integral) is not false").first())
 
-@dataclass(frozen=True)
-class Block:
-    """Component ``d`` of vector ``i`` lies from ``lows[c, d]`` to ``highs[c, d]``, where ``c`` is ``cells[i, d]``."""
-
-    ids: np.ndarray
-    vectors: np.ndarray
-    cells: np.ndarray
-    lows: np.ndarray
-    highs: np.ndarray
 
-    @classmethod
-    def quantise(cls, ids: np.ndarray, vectors: np.ndarray, bits: int) -> Block:
-        order = np.argsort(vectors, axis=0)
-        ranked = np.take_along_axis(vectors, order, axis=0).astype(np.float64)
-        cell_of_rank = np.arange(len(ids)) * min(2**bits, len(ids)) // len(ids)
-        cells = np.empty(vectors.shape, np.uint8)
-        np.put_along_axis(cells, order, cell_of_rank[:, None], axis=0)
-        bounds = np.searchsorted(cell_of_rank, np.arange(cell_of_rank[-1] + 2))
-        return cls(ids, vectors, cells, ranked[bounds[:-1]], ranked[bounds[1:] - 1])
-
-    def scan(self, queries: np.ndarray, metric: Metric) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each query's lower and upper bounds on its distance to every vector, from the cells alone."""
-        lows, highs = (np.take_along_axis(marks, self.cells, axis=0) for marks in (self.lows, self.highs))
-        centres, reaches = (lows + highs) / 2, (highs - lows) / 2
-        reaches += _ROUNDING * (np.abs(centres) + reaches)
-        squares, radii = (centres**2).sum(axis=1), np.linalg.norm(reaches, axis=1)
-        for start in range(0, len(queries), _QUERIES_PER_SCAN):
-            tile = queries[start : start + _QUERIES_PER_SCAN].astype(np.float64)
-            shared = tile[:, : centres.shape[1]]
-            if metric == "inner_product":
-                middle, spread = -shared @ centres.T, np.abs(shared) @ reaches.T
-                yield from zip(middle - spread, middle + spread)
-            else:
-                magnitude = (tile**2).sum(axis=1)[:, None] + squares
-                middle = np.sqrt(np.maximum(magnitude - 2 * shared @ centres.T, 0))
-                spread = radii + np.sqrt(_ROUNDING * magnitude)
-                yield from zip(np.maximum(middle - spread, 0) ** 2, (middle + spread) ** 2)
-
-    def refine(
-        self, query: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int, metric: Metric
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and distances of the k nearest, and how many vectors were read. Infinite bounds exclude a vector."""
-        limit = np.partition(upper, k - 1)[k - 1] if len(upper) > k else np.finfo(float).max
-        queue = np.flatnonzero(lower <= limit)
-        queue = queue[np.argsort(lower[queue])]
-        ids, distances, read = self.ids[:0], self._distances(query, queue[:0], metric), 0
-        while read < len(queue) and (len(ids) < k or lower[queue[read]] <= distances[-1]):
-            rows = queue[read : read + max(k, read // 2)]
-            read += len(rows)
-            ids = np.concatenate([ids, self.ids[rows]])
-            distances = np.concatenate([distances, self._distances(query, rows, metric)])
-            best = np.lexsort((ids, distances))[:k]
-            ids, distances = ids[best], distances[best]
-        return ids, distances, read
-
-    def _distances(self, query: np.ndarray, rows: np.ndarray, metric: Metric) -> np.ndarray:
-        shared, beyond = query[: self.vectors.shape[1]], query[self.vectors.shape[1] :]
-        if metric == "inner_product":
-            return -(self.vectors[rows] * shared).sum(axis=1)
-        return ((self.vectors[rows] - shared) ** 2).sum(axis=1) + (beyond**2).sum()
-
-
-def build_approximation_file(vectors: DataFrame, bits: int = 6, block_rows: int = 8192) -> ApproximationFile:
-    """Index all rows of ``vec_id`` and ``embedding``, with ``bits`` per dimension.
+def build_approximation_file(
+    vectors: DataFrame, folder: str | None = None, bits: int = 6, block_rows: int = 8192
+) -> ApproximationFile:
+    """Index all rows of ``vec_id`` and ``embedding`` with ``bits`` per dimension, in a new or the shared ``folder``.
 
     Rows without an id, and vectors that are null or have a null or non-finite component, take no part, here or as
-    queries. A repeated id counts once, with its smallest vector. Shorter vectors are filled up with zeros.
+    queries. A repeated id counts once, with its smallest vector. Shorter vectors are filled up with zeros. Other
+    columns are ignored, and a table without rows gives a file in which nothing is found.
     """
     if not 1 <= bits <= 8:
         raise ValueError("bits must be from 1 to 8")
-    blocks, count = _in_blocks(vectors, block_rows, lambda ids, matrix: vars(Block.quantise(ids, matrix, bits)))
-    return ApproximationFile(checkpointed(blocks), count, _is_integral(vectors))
+    spark, integral = vectors.sparkSession, _is_integral(vectors)
+
+    def quantise(rows: pa.Table) -> pa.Table:
+        ids, matrix = _ids_and_matrix(rows.sort_by("vec_id"))
+        cells, exact = _packed(**vars(Approximations.of(ids, matrix, bits))), _packed(vectors=matrix)
+        return pa.table({"block": rows["block"][:1], "integral": [integral], "cells": [cells], "vectors": [exact]})
+
+    supply_library(spark)
+    folder = folder or files.unused_path(shared_folder(spark), "approximations")
+    dealt = _usable(vectors).withColumn("block", _one_of(F.lit(max(math.ceil(vectors.count() / block_rows), 1))))
+    dealt.groupBy("block").applyInArrow(quantise, _BLOCKS).write.options(**_ROW_GROUPS).parquet(folder)
+    return ApproximationFile.open(spark, folder)
 
 
 def nearest(
@@ -127,63 +89,123 @@ def nearest(
 
     The score is the inner product, highest first, or the squared distance, lowest first. Ties go to the smaller id.
     """
-    if k < 1 or metric not in ("inner_product", "euclidean"):
-        raise ValueError("k must be positive, and the metric 'inner_product' or 'euclidean'")
-
-    def search(batches: Batches) -> Batches:
-        for content, asking in (pair for batch in batches for pair in zip(batch["content"], batch["asking"])):
-            yield _search_block(Block(**_unpacked(content)), **_unpacked(asking), k=k, metric=metric, skip=exclude_own)
-
-    asked, n_asked = _in_blocks(queries, block_rows, lambda ids, matrix: {"query_ids": ids, "queries": matrix})
-    stored = file.blocks.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(n_asked - 1))))
-    asked = asked.selectExpr(
-        "block as query_block", "content as asking", f"explode(sequence(0, {file.n_blocks - 1})) as block"
-    )
-    pairs = stored.join(asked.hint("merge"), ["block", "query_block"]).select("content", "asking")
-    number = "long" if file.integral and _is_integral(queries) else "double"
-    found = map_batches(pairs, search, f"query_id long, vec_id long, distance {number}")
+    search, asked = Search(k, metric, exclude_own, block_rows), checkpointed(_usable(queries))
+    found = search.read(file, asked, search.visits(file, asked))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     score = -F.col("distance") if metric == "inner_product" else F.col("distance")
     return found.select("query_id", rank.alias("rank"), "vec_id", score.alias("score")).where(F.col("rank") <= k)
 
 
-def _search_block(
-    block: Block, query_ids: np.ndarray, queries: np.ndarray, k: int, metric: Metric, skip: bool
-) -> pa.RecordBatch:
-    queries = np.pad(queries, [(0, 0), (0, max(block.vectors.shape[1] - queries.shape[1], 0))])
-    own_rows = {vec_id: row for row, vec_id in enumerate(block.ids.tolist())} if skip else {}
-    answers = []
-    for query_id, query, (lower, upper) in zip(query_ids.tolist(), queries, block.scan(queries, metric)):
-        if query_id in own_rows:
-            lower[own_rows[query_id]] = upper[own_rows[query_id]] = np.inf
-        answers.append(block.refine(query, lower, upper, k, metric))
-    ids, distances, _ = zip(*answers)
-    askers = np.repeat(query_ids, list(map(len, ids)))
-    return pa.record_batch({"query_id": askers, "vec_id": np.concatenate(ids), "distance": np.concatenate(distances)})
-
-
-def _in_blocks(
-    vectors: DataFrame, block_rows: int, arrays: Callable[[np.ndarray, np.ndarray], dict[str, np.ndarray]]
-) -> tuple[DataFrame, int]:
-    """Deal the usable vectors into blocks by a hash of their id, and pack ``arrays(ids, matrix)`` of each."""
-    supply_library(vectors.sparkSession)
+@dataclass(frozen=True)
+class Search:
+    """The two phases, for queries with distinct ids. They are handled in blocks of about ``block_rows``."""
+
+    k: int
+    metric: Metric
+    exclude_own: bool
+    block_rows: int
+
+    def __post_init__(self) -> None:
+        if self.k < 1 or self.metric not in ("inner_product", "euclidean"):
+            raise ValueError("k must be positive, and the metric 'inner_product' or 'euclidean'")
+
+    def visits(self, file: ApproximationFile, queries: DataFrame) -> DataFrame:
+        """Each query's ``vec_id`` and ``limit``, beside every ``block`` that may hold one of its results."""
+        with staged(self._bounds(file, queries)) as bounds:
+            uppers = bounds.select("vec_id", F.explode("uppers").alias("limit"))
+            ranked = uppers.withColumn("rank", F.row_number().over(Window.partitionBy("vec_id").orderBy("limit")))
+            near = bounds.selectExpr("vec_id", "inline(arrays_zip(blocks, lowers)) as (block, lower)")
+            within = near.join(ranked.where(F.col("rank") == self.k), "vec_id").where(F.col("lower") <= F.col("limit"))
+            return checkpointed(within.select("vec_id", "limit", "block"))
+
+    def read(self, file: ApproximationFile, queries: DataFrame, visits: DataFrame) -> DataFrame:
+        """``query_id``, ``vec_id`` and exact ``distance`` of up to k vectors per visit."""
+        supply_library(queries.sparkSession)
+        demand = visits.groupBy("block").agg(F.expr(f"int(ceil(count(*) / {self.block_rows})) as parts"))
+        visitors = join_summary(visits, demand, ["block"]).join(queries, "vec_id")
+        visitors = visitors.select("block", _one_of(F.col("parts")).alias("part"), "vec_id", "embedding", "limit")
+        visited = join_summary(file.blocks, demand, ["block"], "inner")
+        visited = visited.selectExpr("block", "explode(sequence(0, parts - 1)) as part", "cells", "vectors")
+        number = "long" if file.integral and _is_integral(queries) else "double"
+        meetings = visitors.groupBy("block", "part").cogroup(visited.groupBy("block", "part"))
+        return meetings.applyInArrow(
+            lambda asking, block: self._read_block(asking, block), f"query_id long, vec_id long, distance {number}"
+        )
+
+    def _bounds(self, file: ApproximationFile, queries: DataFrame) -> DataFrame:
+        """The file's blocks are dealt into lanes, and every block of queries scans each lane in one task."""
+        supply_library(queries.sparkSession)
+        parts = max(math.ceil(queries.count() / self.block_rows), 1)
+        for_all_cores = min(math.ceil(core_count(queries.sparkSession) / parts), file.n_blocks)
+        lanes = max(math.ceil(file.n_blocks / _MAX_BLOCKS_PER_LANE), for_all_cores, 1)
+        asking = queries.select("*", _one_of(F.lit(parts)).alias("part"), _each_of(lanes).alias("lane"))
+        cells = file.blocks.select("block", "cells", _each_of(parts).alias("part"), F.expr(f"block % {lanes} as lane"))
+        meetings = asking.groupBy("part", "lane").cogroup(cells.groupBy("part", "lane"))
+        return meetings.applyInArrow(lambda asking, lane: self._scan_lane(asking, lane), _BOUNDS)
+
+    def _scan_lane(self, asking: pa.Table, lane: pa.Table) -> pa.Table:
+        """Per query: its k smallest upper bounds, and the blocks that those leave open with their least lower bound."""
+        ids, queries = _ids_and_matrix(asking)
+        uppers, lowers = np.full((len(ids), self.k), _UNLIMITED), np.empty((len(ids), len(lane)))
+        for column, cells in enumerate(lane["cells"]):
+            approximations = Approximations(**_unpacked(cells))
+            for run, lower, upper in approximations.scan(queries, self.metric, ids if self.exclude_own else None):
+                lowers[run, column] = lower.min(axis=1)
+                uppers[run] = np.partition(np.hstack([uppers[run], upper]), self.k - 1)[:, : self.k]
+        near = lowers <= uppers.max(axis=1, keepdims=True)
+        offsets = offsets_of(near.sum(axis=1))
+        columns = {
+            "vec_id": ids,
+            "uppers": lists(np.arange(len(ids) + 1) * self.k, uppers.ravel()),
+            "blocks": lists(offsets, lane["block"].to_numpy()[near.nonzero()[1]]),
+            "lowers": lists(offsets, lowers[near]),
+        }
+        return pa.table(columns)
+
+    def _read_block(self, asking: pa.Table, block: pa.Table) -> pa.Table:
+        (ids, queries), limits = _ids_and_matrix(asking), asking["limit"].to_numpy()
+        approximations = Approximations(**_unpacked(block["cells"][0]))
+        vectors = _unpacked(block["vectors"][0])["vectors"]
+        askers, rows, distances = [ids[:0]], [ids[:0]], [np.empty(0, np.result_type(vectors, queries))]
+        for run, lowers, _ in approximations.scan(queries, self.metric, ids if self.exclude_own else None):
+            for query_id, query, lower, limit in zip(ids[run], queries[run], lowers, limits[run]):
+                best, at_distance, _ = read_in_order(vectors, query, lower, limit, self.k, self.metric)
+                askers.append(np.full(len(best), query_id))
+                rows.append(best)
+                distances.append(at_distance)
+        askers, rows, distances = map(np.concatenate, (askers, rows, distances))
+        return pa.table({"query_id": askers, "vec_id": approximations.ids[rows], "distance": distances})
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
     element = "long" if _is_integral(vectors) else "double"
-    usable = vectors.selectExpr("bigint(vec_id) as vec_id", f"cast(embedding as array<{element}>) as embedding").where(
-        "vec_id is not null and forall(embedding, x -> abs(double(x)) < double('infinity'))"
+    return (
+        vectors.selectExpr("bigint(vec_id) as vec_id", f"cast(embedding as array<{element}>) as embedding")
+        .where("vec_id is not null and forall(embedding, x -> abs(double(x)) < double('infinity'))")
+        .groupBy("vec_id")
+        .agg(F.min("embedding").alias("embedding"))
     )
-    count = max(math.ceil(vectors.count() / block_rows), 1)
-
-    def pack(rows: pa.Table) -> pa.Table:
-        embeddings = rows["embedding"].combine_chunks()
-        lengths, values = embeddings.value_lengths().to_numpy(), embeddings.flatten().to_numpy()
-        matrix = np.zeros((len(rows), lengths.max()), values.dtype)
-        matrix[np.arange(lengths.max()) < lengths[:, None]] = values
-        np.savez(content := io.BytesIO(), **arrays(rows["vec_id"].to_numpy(), matrix))
-        return pa.table({"block": rows["block"][:1], "content": [content.getvalue()]})
-
-    once = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    dealt = once.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int"))
-    return dealt.groupBy("block").applyInArrow(pack, "block int, content binary"), count
+
+
+def _one_of(count: Column) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), count).cast("int")
+
+
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def _ids_and_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    embeddings = rows["embedding"].combine_chunks()
+    lengths, values = embeddings.value_lengths().to_numpy(), embeddings.flatten().to_numpy()
+    matrix = np.zeros((len(rows), lengths.max(initial=0)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    return rows["vec_id"].to_numpy(), matrix
+
+
+def _packed(**arrays: np.ndarray) -> bytes:
+    np.savez(content := io.BytesIO(), **arrays)
+    return content.getvalue()
 
 
 def _unpacked(content: pa.BinaryScalar) -> dict[str, np.ndarray]:

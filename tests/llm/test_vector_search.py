@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 from itertools import zip_longest
 
 import duckdb
@@ -6,8 +7,9 @@ import numpy as np
 import pytest
 
 from loadlens.llm import queries
+from loadlens.llm.approximations import Approximations, read_in_order
 from loadlens.llm.queries_sql import BEST_INNER_PRODUCTS
-from loadlens.llm.vector_search import Block, build_approximation_file, nearest
+from loadlens.llm.vector_search import ApproximationFile, Search, build_approximation_file, nearest
 from tests.llm.corpora import with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -17,10 +19,10 @@ DISTANCES = {"inner_product": lambda a, b: -a * b, "euclidean": lambda a, b: (a
 @pytest.mark.parametrize("metric", DISTANCES)
 def test_bounds_hold_and_spare_most_exact_reads(metric):
     vectors = np.random.default_rng(0).normal(size=(4000, 32))
-    block = Block.quantise(np.arange(4000), vectors, bits=6)
-    for query, (lower, upper) in zip(vectors[:10], block.scan(vectors[:10], metric)):
+    [(_, lowers, uppers)] = Approximations.of(np.arange(4000), vectors, bits=6).scan(vectors[:10], metric)
+    for query, lower, upper in zip(vectors[:10], lowers, uppers, strict=True):
         exact = DISTANCES[metric](vectors, query).sum(axis=1)
-        ids, _, read = block.refine(query, lower, upper, 10, metric)
+        ids, _, read = read_in_order(vectors, query, lower, math.inf, 10, metric)
         assert (lower <= exact).all() and (exact <= upper).all()
         assert ids.tolist() == np.argsort(exact)[:10].tolist() and read < 400
 
@@ -40,6 +42,20 @@ def test_blocks_give_the_brute_force_result_with_ties_and_odd_rows(spark, metric
     assert sorted(found.collect()) == expected
 
 
+def test_the_cells_of_a_stored_file_alone_rule_out_most_blocks(spark, tmp_path):
+    matrix = np.random.default_rng(2).integers(-50, 51, (6000, 8))
+    vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), "vec_id long, embedding array<int>")
+    build_approximation_file(vectors, str(tmp_path / "file"), bits=5, block_rows=60)
+    file, asking = ApproximationFile.open(spark, str(tmp_path / "file")), vectors.where("vec_id < 40")
+    cells_alone = replace(file, blocks=file.blocks.drop("vectors"))
+    visits = Search(3, "inner_product", exclude_own=False, block_rows=16).visits(cells_alone, asking)
+    assert file.n_blocks == 100 and visits.count() < 40 * 10
+    scores = matrix[:40] @ matrix.T
+    best = np.argsort(-scores, kind="stable")[:, :3]
+    expected = [(query, rank + 1, n, scores[query, n]) for (query, rank), n in np.ndenumerate(best)]
+    assert sorted(nearest(file, asking, 3, exclude_own=False, block_rows=2).collect()) == expected
+
+
 @pytest.mark.parametrize(("count", "expected"), [(0, []), (1, []), (2, [(0, 1, 1, 2.0), (1, 1, 0, 2.0)])])
 def test_fewer_vectors_than_asked_for(spark, count, expected):
     vectors = spark.createDataFrame([(n, [n + 1.0]) for n in range(count)], VECTORS)
