@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -43,18 +43,20 @@ def hourly_features(
     if weather is not None:
         series = attach_weather(with_station(series, areas), weather).drop("station_id")
     features = with_features(series)
-    if local_time:
-        return _with_local_calendar(_with_clock_settings(features, areas)).select(*map(quoted, features.columns))
-    return features
+    return in_local_time(features, areas) if local_time else features
 
 
-def with_features(series: DataFrame) -> DataFrame:
-    """Add the calendar, lag and rolling features to a series that has a row for every hour."""
-    return series.withColumns({**calendar_columns("timestamp_utc"), **_history_columns()})
+def with_features(series: DataFrame, in_order: WindowSpec | None = None) -> DataFrame:
+    """Add the calendar, lag and rolling features to regions, or other windows, that have a row for every hour."""
+    return series.withColumns({**calendar_columns("timestamp_utc"), **_history_columns(in_order or by_time())})
 
 
-def _history_columns() -> dict[str, Column]:
-    in_order = by_time()
+def in_local_time(features: DataFrame, areas: DataFrame) -> DataFrame:
+    """Replace the calendar features by those of each region's own zone and peak hours."""
+    return _with_local_calendar(_with_clock_settings(features, areas)).select(*map(quoted, features.columns))
+
+
+def _history_columns(in_order: WindowSpec) -> dict[str, Column]:
     day_before = in_order.rowsBetween(-ROLLING_HOURS, -1)
     return {
         **{f"lag_{hours}": F.lag("load_mw", hours).over(in_order) for hours in LAG_HOURS},

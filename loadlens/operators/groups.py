@@ -59,12 +59,13 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     ``MAX_BROADCAST_ROWS`` largest, is handled in full the plain way.
     """
     probe = rows.select(F.struct(*keys).alias("_group")).sample(_PROBE_HITS / MAX_GROUP_ROWS_PER_TASK, seed=0)
-    sizes = probe.groupBy("_group").agg(F.expr(f"int(ceil(count(*) / {_PROBE_HITS})) as _tasks"))
-    found = sizes.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(MAX_BROADCAST_ROWS).toArrow()
-    if not found.num_rows:
-        return None
-    largest = found["_tasks"][0].as_py() * MAX_GROUP_ROWS_PER_TASK
-    return HotGroups(keys, rows.sparkSession.createDataFrame(found), largest)
+    return _hot_among(probe.groupBy("_group").agg(F.expr(f"int(ceil(count(*) / {_PROBE_HITS})) as _tasks")), keys)
+
+
+def largest_groups(groups: DataFrame, keys: Sequence[str], n_rows: Column) -> HotGroups | None:
+    """The hot ones of ``groups``, given one row for each that tells its ``n_rows``."""
+    tasks = F.ceil(n_rows / MAX_GROUP_ROWS_PER_TASK).cast("int")
+    return _hot_among(groups.select(F.struct(*keys).alias("_group"), tasks.alias("_tasks")), keys)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -101,3 +102,11 @@ def salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: s
     salted = hot.label(rows).selectExpr("* except (_tasks)", "spark_partition_id() % _tasks as _salt")
     replicated = hot.label(summary).selectExpr("* except (_tasks)", "explode(sequence(0, _tasks - 1)) as _salt")
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_among(sizes: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+    found = sizes.where("_tasks > 1").orderBy(F.desc("_tasks")).limit(MAX_BROADCAST_ROWS).toArrow()
+    if not found.num_rows:
+        return None
+    largest = found["_tasks"][0].as_py() * MAX_GROUP_ROWS_PER_TASK
+    return HotGroups(keys, sizes.sparkSession.createDataFrame(found), largest)

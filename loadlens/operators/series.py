@@ -2,7 +2,7 @@
 
 Readings are reduced to hours by aggregates, which spread a dense region over all tasks. After that a region has
 8,760 rows a year however often it reports, so the windows over a region's hours are bounded by the calendar.
-They all partition by region, and share one shuffle.
+They all partition by region, and share one shuffle. ``long_series`` has a plan for regions that span decades.
 """
 
 from __future__ import annotations

@@ -73,6 +73,17 @@ def training_set(
     return split_in_time(complete_rows(with_targets(features, horizons)), train_share)
 
 
+def holdout_hours(series: DataFrame, min_hours: int, horizons: Sequence[int] = DEFAULT_HORIZONS) -> DataFrame:
+    """The labelled test hours of ``training_set`` for series of at least ``min_hours``, without any feature.
+
+    A series has a row for every hour, so its length alone tells where each horizon's test period starts.
+    """
+    placed = series.withColumns({"_place": F.row_number().over(by_time()), "_hours": F.count("*").over(whole_series())})
+    cut = _train_rows(F.expr(f"_hours - {WARM_UP_HOURS} - horizon_hours"), TRAIN_SHARE)
+    held_out = (F.col("_hours") >= min_hours) & (cut > 0) & (F.col("_place") > WARM_UP_HOURS + cut)
+    return with_targets(placed, horizons).where(held_out).drop("_place", "_hours")
+
+
 def unsplittable_regions(spans: DataFrame, horizons: Sequence[int] = DEFAULT_HORIZONS) -> DataFrame:
     """The regions and horizons that ``training_set`` leaves out, with their ``n_hours`` and ``n_complete``."""
     return (

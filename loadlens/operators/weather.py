@@ -91,9 +91,14 @@ def measure_coverage(wide: DataFrame) -> DataFrame:
 
 def average_per_hour(wide: DataFrame) -> DataFrame:
     """Move a wide table onto the hour, so that stations that report off the hour can be joined."""
-    on_the_hour = wide.withColumn("timestamp_utc", floor_hour("timestamp_utc"))
+    moved = wide.withColumn("timestamp_utc", floor_hour("timestamp_utc"))
     means = [F.avg(quoted(name)).alias(name) for name in measure_columns(wide)]
-    return on_the_hour.groupBy(*STATION_KEY).agg(*means) if means else on_the_hour.distinct()
+    return moved.groupBy(*STATION_KEY).agg(*means) if means else moved.distinct()
+
+
+def on_the_hour(wide: DataFrame) -> DataFrame:
+    """The reports that can match an hour of load."""
+    return wide.where(F.col("timestamp_utc") == floor_hour("timestamp_utc"))
 
 
 def with_station(rows: DataFrame, areas: DataFrame) -> DataFrame:
@@ -107,7 +112,7 @@ def attach_weather(hours: DataFrame, wide: DataFrame, matched_as: str | None = N
     ``matched_as`` names a column that tells which hours had a report. The hour is part of the join key, so a
     station that serves many regions is spread over as many tasks as it has hours.
     """
-    reports = wide.where(F.col("timestamp_utc") == floor_hour("timestamp_utc")).withColumn("_matched", F.lit(True))
+    reports = on_the_hour(wide).withColumn("_matched", F.lit(True))
     measures = measure_columns(wide)
     filled = fill_gaps(hours.join(reports, list(STATION_KEY), "left"), measures)
     matched = [F.isnotnull("_matched").alias(matched_as)] if matched_as else []

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.execution import cached, run_together
 from loadlens.functions.columns import quoted
 from loadlens.operators.features import feature_candidates, hourly_features
-from loadlens.operators.groups import restricted_to
+from loadlens.operators.groups import HotGroups, restricted_to
+from loadlens.operators.long_series import find_long_series, sliced_features
 from loadlens.operators.quality import null_ratios, region_passes, schema_hash
 from loadlens.operators.readings import current_readings
 from loadlens.operators.series import series_spans
@@ -32,6 +33,8 @@ from loadlens.sources.landing import Landing
 from loadlens.storage.contracts import BRONZE_LOAD, BRONZE_WEATHER, SILVER_FEATURES, SILVER_SPANS
 from loadlens.storage.lake import Lake
 
+# The first day has no ``lag_24``, whose null limit is the one that takes the longest series to keep.
+MIN_SERIES_HOURS = round(24 / SILVER_FEATURES.null_limits["lag_24"])
 # A series longer than this has most likely been stretched by a stray time.
 SUSPICIOUS_YEARS = 15
 _NAMES_PER_WARNING = 20
@@ -75,14 +78,16 @@ def build_silver(
     with audited(lake, "silver") as report:
         options = options.naming_measures(source)
         if isinstance(source, Landing):
-            load, weather = current_readings(source.read("load_readings")), landed_weather(source, options.measures)
+            readings = source.read("load_readings")
+            load, weather = current_readings(readings), landed_weather(source, options.measures)
             areas = source.read_if_any("grid_areas") if areas is None else areas
         else:
-            load, weather = source.table(BRONZE_LOAD).read(), bronze_weather(source, options.measures)
+            readings = source.table(BRONZE_LOAD).read()
+            load, weather = readings, bronze_weather(source, options.measures)
         if options.measures and (weather is None or areas is None):
             report["warnings"].append("There is no weather, or no list of stations; the measures are null")
 
-        with cached(_checked_features(load, weather, areas, options)) as features:
+        with cached(_checked_features(load, weather, areas, options, find_long_series(readings))) as features:
             rows, ratios = SILVER_FEATURES.conform(_passing(features)), _region_null_ratios(features)
             report["silver_schema_hash"] = schema_hash(rows.schema)
             run_together(
@@ -121,7 +126,8 @@ def regional_silver_rows(landing: Landing, load: DataFrame, regions: DataFrame,
     areas, weather = landing.read_if_any("grid_areas"), landed_weather(landing, options.measures)
     if areas is not None and weather is not None:
         weather = restricted_to(weather, areas.join(regions, "region", "left_semi").select("station_id"))
-    return silver_rows(restricted_to(load, regions), weather, areas, options)
+    load = restricted_to(load, regions)
+    return _passing(_checked_features(load, weather, areas, options, find_long_series(load)))
 
 
 def contract_report(load: DataFrame) -> DataFrame:
@@ -177,15 +183,27 @@ def _unused_measures(source: Landing | Lake, used: Sequence[str]) -> list[str]:
 
 
 def _checked_features(
-    load: DataFrame, weather: DataFrame | None, areas: DataFrame | None, options: FeatureOptions
+    load: DataFrame,
+    weather: DataFrame | None,
+    areas: DataFrame | None,
+    options: FeatureOptions,
+    long_series: HotGroups | None = None,
 ) -> DataFrame:
+    """The features and ``region_passed``. The ``long_series`` are sliced, and pass by their length alone."""
     if areas is None or not options.measures:
         weather = None
     if weather is not None and options.align_weather:
         weather = average_per_hour(weather)
-    features = hourly_features(load, weather, areas, local_time=options.local_time)
-    verdict = region_passes(SILVER_FEATURES.null_limits)
-    return with_absent_measures(features, options.measures).withColumn("region_passed", verdict)
+
+    def checked(plan: Callable[..., DataFrame], readings: DataFrame, verdict: Column) -> DataFrame:
+        features = plan(readings, weather, areas, local_time=options.local_time)
+        return with_absent_measures(features, options.measures).withColumn("region_passed", verdict)
+
+    keeps_limits = region_passes(SILVER_FEATURES.null_limits)
+    if long_series is None:
+        return checked(hourly_features, load, keeps_limits)
+    long, usual = long_series.split(load)
+    return checked(hourly_features, usual, keeps_limits).unionByName(checked(sliced_features, long, F.lit(True)))
 
 
 def _passing(features: DataFrame) -> DataFrame:

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from loadlens.operators.features import hourly_features
 from loadlens.operators.metrics import error_metrics
-from loadlens.operators.series import series_spans
+from loadlens.operators.series import repaired_series, series_spans
 from loadlens.operators.supervised import (
     REGION_HORIZON,
+    holdout_hours,
     sealed_training_set,
     training_set,
     unsplittable_regions,
     with_targets,
 )
-from loadlens.plans.silver import LOAD_ONLY, silver_rows
+from loadlens.plans.silver import MIN_SERIES_HOURS
 from loadlens.queries.series import current_load
 from loadlens.sources.landing import Landing
 from loadlens.storage.contracts import SILVER_SEALED_TRAINING_SET, SILVER_TRAINING_SET
@@ -65,4 +66,4 @@ def aligned_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training_set(silver_rows(current_load(spark, data_dir), options=LOAD_ONLY)).where("split = 'test'")
+    return holdout_hours(repaired_series(current_load(spark, data_dir)), MIN_SERIES_HOURS)

@@ -8,7 +8,7 @@ import pytest
 
 from loadlens import Landing
 from loadlens.operators.marts import risk_windows
-from loadlens.queries import AS_OF, accuracy, audit, bronze, publishing, quality, series, weather
+from loadlens.queries import AS_OF, accuracy, audit, bronze, publishing, quality, series, training_sets, weather
 from loadlens.sources.payloads import decode_demand, decode_load, rejected_payloads
 
 
@@ -63,5 +63,9 @@ def test_documents_are_parsed_once_even_under_a_filter(spark, sample_dir):
     assert plan_of(audit.audit_run_summary(spark, sample_dir)).count("from_json") == 1
 
 
+def test_a_baseline_backtest_needs_one_pass_to_repair_and_one_to_label_and_split(spark, sample_dir):
+    assert plan_of(training_sets.aligned_baseline_backtest(spark, sample_dir)).count("- Window ") == 2
+
+
 def test_null_ratios_scan_each_table_once(spark, sample_dir):
     assert plan_of(quality.check_null_ratios(spark, sample_dir)).count("FileScan") == 3
