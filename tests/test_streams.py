@@ -125,6 +125,19 @@ def test_a_forecast_alerts_once(landing, lake, deliver, forecast_batches):
     assert_matches_sql(lake.table(contracts.GOLD_RISK_ALERTS).read(), streams_sql.RISK_ALERTS, landing.folder)
 
 
+def test_new_alerts_are_held_against_their_own_dates_alone(landing, lake):
+    old, known, new = (forecast("R", hour, 100.0, 150.0) for hour in (1, 30, 31))
+    alerts = lake.table(contracts.GOLD_RISK_ALERTS)
+    land(landing, "forecast_log", [old, known])
+    run_to_end(start_risk_alerts(landing.stream("forecast_log"), lake))
+    # The damage is made up for the test: a batch that read the first day would fail.
+    [first_day] = data_files(f"{alerts.path}/date=2026-01-01")
+    Path(first_day).write_bytes(b"not a Parquet file")
+    land(landing, "forecast_log", [known, new])
+    run_to_end(start_risk_alerts(landing.stream("forecast_log"), lake))
+    assert_same_rows(alerts.read_between(at(24), at(47)).select("forecast_id"), [known[:1], new[:1]])
+
+
 def test_silent_regions_are_not_forgotten(lake, deliver):
     batches = [
         [reading("silent", 1, 1.0), reading("late", 7, None), reading("timeless", None, 1.0)],
