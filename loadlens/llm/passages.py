@@ -15,17 +15,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadlens.execution import checkpointed, freeing_shuffles, staged
-from loadlens.llm.arrays import changes, text_slices
+from loadlens.llm.arrays import text_slices
 from loadlens.llm.compact_windows import PassageRule, Words
 from loadlens.llm.corpus import texts
+from loadlens.llm.earliest import PLACES, Leaders, link_to_earliest
 from loadlens.llm.workers import Batches, map_batches
 
-_PLACES = "key long, doc_id long, start int, size int, leader_id long, leads boolean"
 _RESULT = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -45,12 +45,12 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     named = texts(docs).where("doc_id is not null")
     with (
         freeing_shuffles(docs.sparkSession),
-        staged(_candidates(_link_to_earliest(_windows(named, rule)))) as candidates,
+        staged(_candidates(link_to_earliest(_windows(named, rule)))) as candidates,
         staged(_verdicts(candidates, named, rule)) as verdicts,
     ):
         columns = ["doc_id", "text_hash", "start", "start + size as end", "source_id"]
         verified = verdicts.where("source_id is not null").selectExpr(*columns)
-        regrouped = _link_to_earliest(verdicts.where("source_id is null")).where("source_id != doc_id")
+        regrouped = link_to_earliest(verdicts.where("source_id is null")).where("source_id != doc_id")
         repeats = F.sort_array(F.collect_set(F.struct("start", "end", "source_id"))).alias("repeats")
         return checkpointed(verified.union(regrouped.selectExpr(*columns)).groupBy("doc_id", "text_hash").agg(repeats))
 
@@ -73,6 +73,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
 def _windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
     def sign(batches: Batches) -> Batches:
+        leaders = Leaders()
         for batch in text_slices(batches):
             words = Words.of(batch["text"])
             doc_ids, spans = batch["doc_id"].to_numpy(), words.spans
@@ -80,49 +81,9 @@ def _windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
                 starts, ends = spans.starts[band.firsts], spans.ends[band.lasts + rule.min_words - 1]
                 rows = spans.rows[band.firsts]
                 in_document = starts - words.offsets[rows]
-                yield pa.record_batch(_places(band.signatures, doc_ids[rows], in_document, ends - starts))
-
-    return map_batches(docs, sign, _PLACES)
-
-
-def _places(keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> dict[str, pa.Array]:
-    """Columns for ``_link_to_earliest``. Of a key's places in one batch, the earliest leads the rest."""
-    by_key = np.argsort(keys)
-    opens = changes(keys[by_key])
-    recurring = by_key[~(opens & np.roll(opens, -1))]
-    recurring = recurring[np.lexsort((starts[recurring], doc_ids[recurring], keys[recurring]))]
-    first = changes(keys[recurring])
-    leads, follows, leader_ids = np.zeros(len(keys), bool), np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
-    leads[recurring], follows[recurring] = first, ~first
-    leader_ids[recurring] = doc_ids[recurring[first]][np.cumsum(first) - 1]
-    return {
-        "key": pa.array(keys.view(np.int64)),
-        "doc_id": pa.array(doc_ids),
-        "start": pa.array(starts, pa.int32()),
-        "size": pa.array(sizes, pa.int32()),
-        "leader_id": pa.array(leader_ids, mask=~follows),
-        "leads": pa.array(leads),
-    }
-
-
-def _link_to_earliest(places: DataFrame) -> DataFrame:
-    """Every place but the earliest of its key, with that one as ``source_id``, ``source_start`` and ``source_size``.
-
-    However common a key is, only one place per batch meets the others. It then hands the answer to its followers.
-    """
-
-    def earliest(group: Column, *place: str) -> dict[str, Column]:
-        in_order = Window.partitionBy("key", group).orderBy(*place).rowsBetween(Window.unboundedPreceding, 0)
-        names = ("source_id", "source_start", "source_size")
-        return {name: F.first(column).over(in_order) for name, column in zip(names, place)}
+                yield pa.record_batch(leaders.places(band.signatures, doc_ids[rows], in_document, ends - starts))
 
-    is_later = "source_id != doc_id or source_start != start"
-    return (
-        places.withColumns(earliest(F.col("leader_id"), "doc_id", "start", "size"))
-        .where(f"leads or leader_id is not null or {is_later}")
-        .withColumns(earliest(F.coalesce("leader_id", "doc_id"), "source_id", "source_start", "source_size"))
-        .where(is_later)
-    )
+    return map_batches(docs, sign, PLACES)
 
 
 def _candidates(links: DataFrame) -> DataFrame:
@@ -148,6 +109,7 @@ def _verdicts(candidates: DataFrame, docs: DataFrame, rule: PassageRule) -> Data
     """The verified ranges with their ``source_id``, and without one each passage that is no exact copy."""
 
     def verify(batches: Batches) -> Batches:
+        leaders = Leaders()
         for batch in text_slices(batches):
             words, sources = Words.of(batch["text"]), Words.of(batch["source_text"])
             firsts, keys = words.grams(rule.min_words)
@@ -158,8 +120,8 @@ def _verdicts(candidates: DataFrame, docs: DataFrame, rule: PassageRule) -> Data
             lasts = firsts + rule.min_words - 1
             opens = np.diff(firsts[repeats], prepend=-rule.min_words) >= rule.min_words
             ranges = keys[repeats][opens], firsts[repeats][opens], lasts[repeats][np.roll(opens, -1)]
-            yield _verdict_rows(batch, words, *ranges, verified=True)
-            yield _verdict_rows(batch, words, keys[~copied], firsts[~copied], lasts[~copied], verified=False)
+            yield _verdict_rows(batch, words, *ranges)
+            yield _verdict_rows(batch, words, keys[~copied], firsts[~copied], lasts[~copied], regroup_by=leaders)
 
     # Both joins read one shuffle of the texts. Spark splits the partition of a much-copied source.
     content = docs.selectExpr("doc_id", "binary(text) as content")
@@ -170,16 +132,23 @@ def _verdicts(candidates: DataFrame, docs: DataFrame, rule: PassageRule) -> Data
     with_both = with_source.join(content, "doc_id").selectExpr(
         "* except (content, end)", "xxhash64(content) as text_hash", "substr(content, start + 1, end - start) as text"
     )
-    return map_batches(with_both, verify, f"{_PLACES}, text_hash long, source_id long")
+    return map_batches(with_both, verify, f"{PLACES}, text_hash long, source_id long")
 
 
 def _verdict_rows(
-    candidates: pa.RecordBatch, words: Words, keys: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, verified: bool
+    candidates: pa.RecordBatch,
+    words: Words,
+    keys: np.ndarray,
+    firsts: np.ndarray,
+    lasts: np.ndarray,
+    regroup_by: Leaders | None = None,
 ) -> pa.RecordBatch:
+    """Verified ranges keep their source. Those to regroup get none, and follow the task's leaders."""
     rows, starts = words.spans.rows[firsts], words.spans.starts[firsts]
     in_document = starts - words.offsets[rows] + candidates["start"].to_numpy()[rows]
-    places = _places(keys, candidates["doc_id"].to_numpy()[rows], in_document, words.spans.ends[lasts] - starts)
-    source_ids = candidates["source_id"].take(rows) if verified else pa.nulls(len(rows), pa.int64())
+    doc_ids, sizes = candidates["doc_id"].to_numpy()[rows], words.spans.ends[lasts] - starts
+    places = (regroup_by or Leaders()).places(keys, doc_ids, in_document, sizes)
+    source_ids = pa.nulls(len(rows), pa.int64()) if regroup_by else candidates["source_id"].take(rows)
     return pa.record_batch({**places, "text_hash": candidates["text_hash"].take(rows), "source_id": source_ids})
 
 
