@@ -1,4 +1,4 @@
-"""Min-hash signatures of all passages of a text, in compact windows (Peng, Wang and Deng, 2023), and their check.
+"""Min-hash signatures of all passages of a text, in compact windows (Peng, Wang and Deng, 2023).
 
 A token here is a shingle of words. The Cartesian tree over a text's token hashes has the smallest at its root, and the
 tokens to either side as subtrees. Every passage that lies within a subtree and covers its root has the root's hash as
@@ -8,12 +8,12 @@ not be built, which leaves about two windows per passage length.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from loadlens.llm.arrays import ASCII_SPACE, GOLDEN, Bytes, Spans, changes, gram_hashes, gram_starts, mixed
 
@@ -37,6 +37,13 @@ class Words:
         spans = text.runs(_IN_WORD)
         return cls(spans, text.hashes(spans), text.offsets)
 
+    def whole(self, cut_before: pa.Array, cut_after: pa.Array) -> Words:
+        """Without the words at which an excerpt was cut from its text, as they may be mere parts."""
+        starts, ends, rows = self.spans.starts, self.spans.ends, self.spans.rows
+        kept = ~(np.asarray(cut_before)[rows] & (starts == self.offsets[rows]))
+        kept &= ~(np.asarray(cut_after)[rows] & (ends == self.offsets[rows + 1]))
+        return Words(Spans(starts[kept], ends[kept], rows[kept]), self.hashes[kept], self.offsets)
+
     def grams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every run of ``length`` words in one text."""
         starts = gram_starts(self.spans.rows, length)
@@ -67,10 +74,10 @@ class Windows:
 class PassageRule:
     """What counts as a repeated passage, and how hard it is looked for.
 
-    A passage of ``min_words`` repeats one that starts and ends with the same shingles as it does, if their sets of
-    shingles have a Jaccard similarity of ``similarity`` or more. The two are compared if all ``band_hashes`` min-hashes
-    of one of the ``bands`` agree. With the defaults that is so in 94% of the cases at the least similarity, and more
-    often for longer or closer passages.
+    A passage of ``min_words`` or more repeats one of like length that starts and ends with the same words as it does,
+    if their sets of shingles have a Jaccard similarity of ``similarity`` or more. The two are compared if all
+    ``band_hashes`` min-hashes of one of the ``bands`` agree for some ``min_words`` of each. With the defaults that is
+    so in 94% of the cases for the shortest passages at the least similarity.
     """
 
     min_words: int = 50
@@ -88,6 +95,11 @@ class PassageRule:
         """The number of shingles in a passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def core_tokens(self) -> int:
+        """The fewest shingles between a repeat's edited ends: what two of the shortest passages must share."""
+        return math.ceil(round(2 * self.similarity * self.tokens / (1 + self.similarity), 9))
+
     def band_windows(self, words: Words) -> Iterator[Windows]:
         """For each band, the windows of passages that agree in all of its min-hashes."""
         shingles = gram_hashes(words.hashes, self.shingle_words)
@@ -97,20 +109,6 @@ class PassageRule:
         for band in multipliers.reshape(self.bands, -1):
             yield join_intervals([compact_windows(shingles * odd >> 32, lefts, rights, self.tokens) for odd in band])
 
-    def verify(self, words: Words, sources: Words, starts: np.ndarray) -> np.ndarray:
-        """Whether each passage from one of ``starts`` is similar enough to one in the source of its row."""
-        partners = words.find_in(sources, self.shingle_words)
-        first, last = partners[starts], partners[starts + self.tokens - 1]
-        similar = (first >= 0) & (last >= first)
-        if similar.any():
-            first, last = first[similar], last[similar]
-            places = np.sort(sliding_window_view(partners, self.tokens)[starts[similar]])
-            counted = (places >= first[:, None]) & (places <= last[:, None])
-            counted[:, 1:] &= places[:, 1:] != places[:, :-1]
-            shared = counted.sum(axis=1)
-            similar[similar] = shared >= self.similarity * (self.tokens + (last - first + 1) - shared)
-        return similar
-
 
 def compact_windows(hashes: np.ndarray, lefts: np.ndarray, rights: np.ndarray, width: int) -> Windows:
     """The windows of passages of ``width`` tokens, given 32-bit token hashes and each text's range of tokens.

@@ -4,7 +4,8 @@
    min-hashes. Joining before the shuffle keeps texts apart that have no more than a stock phrase in common.
 2. Every window is linked to the earliest one with its signature, so n copies make n - 1 links and no pairs.
 3. Links between two documents that overlap in both are joined into one candidate.
-4. Only the candidates' words are brought together, and verified.
+4. Only the candidates and a window's length around them are brought together. Their aligned passages are verified
+   whole, at any length.
 5. The earliest holder of a signature may be a mere look-alike. Whatever was not verified as an exact copy is
    therefore grouped once more, by all of its words. This way no exact repeat is ever missed.
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadlens.execution import checkpointed, freeing_shuffles, staged
+from loadlens.llm.alignment import similar_passages
 from loadlens.llm.arrays import text_slices
 from loadlens.llm.compact_windows import PassageRule, Words
 from loadlens.llm.corpus import texts
@@ -59,7 +61,8 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     """For every row: ``doc_id``, the ``text`` that is left, ``removed_words``, ``spans`` and ``source_ids``.
 
     The earliest holder of a passage keeps it. Spans are the ranges cut, in code points of the original, and the
-    sources are the documents they repeat. A null text is empty, and one shorter than a passage stays as it is.
+    sources are the earliest documents they were found to repeat. A null text is empty, and one shorter than a passage
+    stays as it is.
     """
 
     def cut(batches: Batches) -> Batches:
@@ -87,7 +90,7 @@ def _windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _candidates(links: DataFrame) -> DataFrame:
-    """Join each run of links whose intervals overlap in both documents."""
+    """Join each run of links whose intervals overlap in both documents. Its ``margin`` is its shortest window."""
     links = links.withColumns({"end": F.expr("start + size"), "source_end": F.expr("source_start + source_size")})
     extent = {"start": F.min, "end": F.max, "source_start": F.min, "source_end": F.max}
     in_order = Window.partitionBy("doc_id", "source_id").orderBy("start", "end", "source_start", "source_end")
@@ -100,7 +103,7 @@ def _candidates(links: DataFrame) -> DataFrame:
         links.withColumn("opens", F.when(overlaps_previous, 0).otherwise(1))
         .withColumn("run", F.sum("opens").over(in_order))
         .groupBy("doc_id", "source_id", "run")
-        .agg(*(outermost(name).alias(name) for name, outermost in extent.items()))
+        .agg(*(outermost(name).alias(name) for name, outermost in extent.items()), F.min("size").alias("margin"))
         .drop("run")
     )
 
@@ -111,30 +114,42 @@ def _verdicts(candidates: DataFrame, docs: DataFrame, rule: PassageRule) -> Data
     def verify(batches: Batches) -> Batches:
         leaders = Leaders()
         for batch in text_slices(batches):
-            words, sources = Words.of(batch["text"]), Words.of(batch["source_text"])
+            words = Words.of(batch["text"]).whole(batch["cut_before"], batch["cut_after"])
+            sources = Words.of(batch["source_text"]).whole(batch["source_cut_before"], batch["source_cut_after"])
+            repeats = similar_passages(words, sources, rule)
+            yield _verdict_rows(batch, words, words.hashes[repeats[0]], *repeats)
             firsts, keys = words.grams(rule.min_words)
-            foreign = (batch["source_id"].to_numpy() != batch["doc_id"].to_numpy())[words.spans.rows[firsts]]
-            copied = foreign & (words.find_in(sources, rule.min_words)[firsts] >= 0)
-            repeats = copied.copy()
-            repeats[foreign & ~copied] = rule.verify(words, sources, firsts[foreign & ~copied])
-            lasts = firsts + rule.min_words - 1
-            opens = np.diff(firsts[repeats], prepend=-rule.min_words) >= rule.min_words
-            ranges = keys[repeats][opens], firsts[repeats][opens], lasts[repeats][np.roll(opens, -1)]
-            yield _verdict_rows(batch, words, *ranges)
-            yield _verdict_rows(batch, words, keys[~copied], firsts[~copied], lasts[~copied], regroup_by=leaders)
+            lasts, rows = firsts + rule.min_words - 1, words.spans.rows[firsts]
+            shifts = (batch["offset"].to_numpy() - words.offsets[:-1])[rows]
+            regroup = words.find_in(sources, rule.min_words)[firsts] < 0
+            regroup &= words.spans.starts[firsts] + shifts >= batch["start"].to_numpy()[rows]
+            regroup &= words.spans.ends[lasts] + shifts <= batch["end"].to_numpy()[rows]
+            yield _verdict_rows(batch, words, keys[regroup], firsts[regroup], lasts[regroup], regroup_by=leaders)
 
     # Both joins read one shuffle of the texts. Spark splits the partition of a much-copied source.
     content = docs.selectExpr("doc_id", "binary(text) as content")
-    with_source = candidates.join(content.withColumnRenamed("doc_id", "source_id"), "source_id").selectExpr(
-        "* except (content, source_start, source_end)",
-        "substr(content, source_start + 1, source_end - source_start) as source_text",
+    with_source = (
+        candidates.join(content.withColumnRenamed("doc_id", "source_id"), "source_id")
+        .selectExpr("* except (content)", *_excerpt("source_"))
+        .withColumn("source_text", F.expr("if(source_id = doc_id, null, source_text)"))
     )
     with_both = with_source.join(content, "doc_id").selectExpr(
-        "* except (content, end)", "xxhash64(content) as text_hash", "substr(content, start + 1, end - start) as text"
+        "* except (content)", "xxhash64(content) as text_hash", *_excerpt()
     )
     return map_batches(with_both, verify, f"{PLACES}, text_hash long, source_id long")
 
 
+def _excerpt(side: str = "") -> list[str]:
+    """SQL for one side of a candidate with its margins, the byte it starts at, and where the document goes on."""
+    start, end = f"greatest({side}start - margin, 0)", f"{side}end + margin"
+    return [
+        f"substr(content, {start} + 1, {end} - {start}) as {side}text",
+        f"{start} as {side}offset",
+        f"{start} > 0 as {side}cut_before",
+        f"{end} < length(content) as {side}cut_after",
+    ]
+
+
 def _verdict_rows(
     candidates: pa.RecordBatch,
     words: Words,
@@ -145,7 +160,7 @@ def _verdict_rows(
 ) -> pa.RecordBatch:
     """Verified ranges keep their source. Those to regroup get none, and follow the task's leaders."""
     rows, starts = words.spans.rows[firsts], words.spans.starts[firsts]
-    in_document = starts - words.offsets[rows] + candidates["start"].to_numpy()[rows]
+    in_document = starts - words.offsets[rows] + candidates["offset"].to_numpy()[rows]
     doc_ids, sizes = candidates["doc_id"].to_numpy()[rows], words.spans.ends[lasts] - starts
     places = (regroup_by or Leaders()).places(keys, doc_ids, in_document, sizes)
     source_ids = pa.nulls(len(rows), pa.int64()) if regroup_by else candidates["source_id"].take(rows)
@@ -169,5 +184,15 @@ def _without_repeats(doc_id: int | None, text: str, repeats: list[dict] | None)
         text="".join(decoded[::2]),
         removed_words=sum(len(part.split()) for part in parts[1::2]),
         spans=list(zip(points[::2], points[1::2])),
-        source_ids=sorted({repeat["source_id"] for repeat in repeats}),
+        source_ids=_earliest_sources(repeats, len(content)),
     )
+
+
+def _earliest_sources(repeats: list[dict], size: int) -> list[int]:
+    """The sources that account for some byte which no earlier source does."""
+    covered, sources = np.zeros(size, bool), set()
+    for repeat in sorted(repeats, key=lambda repeat: repeat["source_id"]):
+        if not (cut := covered[repeat["start"] : repeat["end"]]).all():
+            cut[:] = True
+            sources.add(repeat["source_id"])
+    return sorted(sources)

@@ -14,6 +14,15 @@ def framed(doc_id, passage):
     return doc_id, f"{before} <{doc_id} {' '.join(passage)} {doc_id}> {after}"
 
 
+def changed(passage, places):
+    return [f"changed{place}" if place in places else word for place, word in enumerate(passage)]
+
+
+def similarity(one, other):
+    ours, theirs = ({tuple(text[at : at + 5]) for at in range(len(text) - 4)} for text in (one, other))
+    return len(ours & theirs) / len(ours | theirs)
+
+
 @pytest.mark.parametrize("distinct", [3, 2**32])
 def test_compact_windows_give_every_passage_its_min_hash_once(distinct):
     hashes = np.random.default_rng(0).integers(0, distinct, 500).astype(np.uint64)
@@ -57,6 +66,25 @@ def test_nine_in_ten_of_the_shortest_and_least_similar_repeats_are_found(spark):
     assert len(cut) >= 0.9 * pairs
 
 
+def test_repeats_with_adjacent_clustered_and_edge_edits_are_found_at_any_length(spark):
+    adjacent = [(60, (29, 30)), (80, (39, 40)), (99, (48, 49))]
+    clustered = [(80, (37, 39, 40)), (95, (44, 46, 49)), (140, (44, 46, 92, 94))]
+    at_edges = [(50, (2,)), (50, (47,)), (52, (1, 50)), (80, (2, 40))]
+    shapes, pairs, rows = [*adjacent, *clustered, *at_edges], 100, []
+    for n in range(len(shapes) * pairs):
+        length, places = shapes[n // pairs]
+        passage = words(f"pair {n}", length)
+        assert similarity(passage, changed(passage, places)) >= 0.8
+        rows += [framed(2 * n, passage), framed(2 * n + 1, changed(passage, places))]
+    cut = remove_repeated_passages(documents(spark, rows)).where("removed_words > 0").collect()
+    assert all(row.doc_id % 2 and row.source_ids == [row.doc_id - 1] for row in cut)
+    found = np.bincount([row.doc_id // 2 // pairs for row in cut], minlength=len(shapes))
+    assert found.min() >= 0.9 * pairs, found.tolist()
+    for row in cut:
+        if (shape := shapes[row.doc_id // 2 // pairs]) not in at_edges:
+            assert row.removed_words == shape[0]
+
+
 def test_a_passage_in_most_documents_stays_in_the_first_alone(spark):
     rows = [framed(n, words("common", 55)) for n in range(600, 0, -1)] + [(n, "again " * 90) for n in (700, 701)]
     found = sorted(remove_repeated_passages(documents(spark, rows)).collect())
