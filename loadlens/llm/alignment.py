@@ -12,7 +12,7 @@ from itertools import product
 
 import numpy as np
 
-from loadlens.llm.arrays import gram_hashes
+from loadlens.llm.arrays import changes, gram_hashes
 from loadlens.llm.compact_windows import PassageRule, Words
 
 # Rounding must not reject a passage at exactly the least similarity.
@@ -38,13 +38,12 @@ def similar_passages(words: Words, sources: Words, rule: PassageRule) -> tuple[n
     partners, rows = words.find_in(sources, rule.shingle_words), words.spans.rows
     shared = np.flatnonzero(partners >= 0)
     firsts, lasts = dense_stretches(shared, rows[shared], rule)
-    pairs = zip(_Text.each(words, rows[firsts], rule), _Text.each(sources, rows[firsts], rule))
+    pairs = zip(Text.each(words, rows[firsts], rule), Text.each(sources, rows[firsts], rule))
     found = []
     for first, last, (text, source) in zip(firsts.tolist(), lasts.tolist(), pairs):
-        pair = _Pair(text, source, rule)
         stretch = first - text.offset, last + 1 - text.offset
         opposite = int(partners[first]) - source.offset, int(partners[last]) + 1 - source.offset
-        for start, stop in [stretch] if pair.similar(*stretch, *opposite) else sorted(pair.repeats_in(*stretch)):
+        for start, stop in Pair(text, source, rule).repeats(stretch, opposite):
             first_word, last_word = text.offset + start, text.offset + stop + rule.shingle_words - 2
             while found and first_word <= found[-1][1]:
                 before = found.pop()
@@ -54,7 +53,7 @@ def similar_passages(words: Words, sources: Words, rule: PassageRule) -> tuple[n
 
 
 @dataclass(frozen=True)
-class _Text:
+class Text:
     """One text's hashes, and the number that its first word has in the batch."""
 
     offset: int
@@ -62,21 +61,25 @@ class _Text:
     shingles: np.ndarray
 
     @classmethod
-    def each(cls, words: Words, rows: np.ndarray, rule: PassageRule) -> Iterator[_Text]:
+    def each(cls, words: Words, rows: np.ndarray, rule: PassageRule) -> Iterator[Text]:
         shingles = gram_hashes(words.hashes, rule.shingle_words)
         for start, stop in np.searchsorted(words.spans.rows, [rows, rows + 1]).T.tolist():
             yield cls(start, words.hashes[start:stop], shingles[start : stop - rule.shingle_words + 1])
 
 
 @dataclass(frozen=True)
-class _Pair:
+class Pair:
     """A text and its source. Passages are half-open ranges of shingles."""
 
-    text: _Text
-    source: _Text
+    text: Text
+    source: Text
     rule: PassageRule
 
-    def similar(self, start: int, stop: int, source_start: int, source_stop: int) -> bool:
+    def repeats(self, stretch: tuple[int, int], opposite: tuple[int, int]) -> list[tuple[int, int]]:
+        """The repeats within a stretch. Most often that is all of it, as a repeat of the source's ``opposite``."""
+        return [stretch] if self._similar(*stretch, *opposite) else sorted(self._repeats_in(*stretch))
+
+    def _similar(self, start: int, stop: int, source_start: int, source_stop: int) -> bool:
         if stop - start < self.rule.tokens or not self._enough(source_stop - source_start, stop - start):
             return False
         own = set(self.text.shingles[start:stop].tolist())
@@ -84,12 +87,12 @@ class _Pair:
         shared = len(own & other)
         return self._enough(shared, len(own) + len(other) - shared)
 
-    def repeats_in(self, low: int, high: int) -> Iterator[tuple[int, int]]:
+    def _repeats_in(self, low: int, high: int) -> Iterator[tuple[int, int]]:
         """From the start of each run in a stretch, the longest repeat that goes further than those before it."""
         own, other = self.text.shingles[low:high], self.source.shingles
-        own_counts, other_counts = (np.append(0, np.isin(a, b).cumsum()) for a, b in ((own, other), (other, own)))
+        own_counts, other_counts = (np.append(0, _among(a, b).cumsum()) for a, b in ((own, other), (other, own)))
         stops, source_stops = ([len(own), len(other)] - np.array(list(_run_starts(own[::-1], other[::-1])))).T
-        reached = 0
+        own_before, other_before, reached = _previous_places(own), _previous_places(other), 0
         for start, source_start in _run_starts(own, other):
             if max(reached + 1, start + self.rule.core_tokens) > len(own):
                 return
@@ -99,6 +102,12 @@ class _Pair:
             )
             hopeful = (stops > reached) & (sizes >= self.rule.core_tokens) & (source_sizes > 0)
             hopeful &= self._enough(most, sizes + source_sizes - most)
+            # In repetitive text nearly every place is shared, and only counts of distinct shingles rule out an end.
+            if len(long := np.flatnonzero(hopeful & (sizes >= self.rule.tokens))) > 1:
+                ours, ours_shared = _distinct(own_before, own_counts, start, stops[long])
+                theirs, theirs_shared = _distinct(other_before, other_counts, source_start, source_stops[long])
+                most = np.minimum(ours_shared, theirs_shared)
+                hopeful[long] = self._enough(most, ours + theirs - most)
             for stop, source_stop in zip(stops[hopeful].tolist(), source_stops[hopeful].tolist()):
                 if repeat := self._repeat(low + start, low + stop, source_start, source_stop):
                     reached = stop
@@ -108,7 +117,7 @@ class _Pair:
     def _repeat(self, start: int, stop: int, source_start: int, source_stop: int) -> tuple[int, int] | None:
         """The passage if it is a repeat. One that is too short takes in edited ends, as few words as will do."""
         if stop - start >= self.rule.tokens:
-            return (start, stop) if self.similar(start, stop, source_start, source_stop) else None
+            return (start, stop) if self._similar(start, stop, source_start, source_stop) else None
         own, other, tail = self.text.words, self.source.words, self.rule.shingle_words - 1
         reach = int((stop - start) * (1 / self.rule.similarity - 1) + _SLACK)
         before = _equal_words(own[:start][::-1][:reach], other[:source_start][::-1][:reach])
@@ -116,7 +125,7 @@ class _Pair:
         repeats = [
             (start - left, stop + right)
             for (left, source_left), (right, source_right) in product(before, after)
-            if self.similar(start - left, stop + right, source_start - source_left, source_stop + source_right)
+            if self._similar(start - left, stop + right, source_start - source_left, source_stop + source_right)
         ]
         return min(repeats, key=lambda repeat: repeat[1] - repeat[0], default=None)
 
@@ -126,16 +135,37 @@ class _Pair:
 
 def _run_starts(own: np.ndarray, other: np.ndarray) -> Iterator[tuple[int, int]]:
     """In ascending order, the pairs of places that have the same shingle after different ones."""
+    by_hash = np.argsort(other)
+    lows, highs = (other.searchsorted(own, side, by_hash) for side in ("left", "right"))
+    partners = np.where(highs - lows == 1, by_hash.take(lows, mode="clip"), -2)
+    may_start = np.flatnonzero((highs > lows) & (np.diff(partners, prepend=-2) != 1))
     places: dict[int, dict[int | None, list[int]]] = {}
-    shared = np.flatnonzero(np.isin(other, own))
+    shared = np.flatnonzero(_among(other, own[may_start]))
     for place, shingle, before in zip(shared.tolist(), other[shared].tolist(), other[shared - 1].tolist()):
         places.setdefault(shingle, {}).setdefault(before if place else None, []).append(place)
-    previous = -1
-    for place, shingle in enumerate(own.tolist()):
-        for before, others in places.get(shingle, {}).items():
-            if before != previous:
+    for place, shingle, previous in zip(may_start.tolist(), own[may_start].tolist(), own[may_start - 1].tolist()):
+        for before, others in places[shingle].items():
+            if before != previous or not place:
                 yield from ((place, other_place) for other_place in others)
-        previous = shingle
+
+
+def _previous_places(shingles: np.ndarray) -> np.ndarray:
+    """Where each shingle stood last before, or -1."""
+    order, places = np.argsort(shingles, kind="stable"), np.empty(len(shingles), np.int64)
+    places[order] = np.where(changes(shingles[order]), -1, np.roll(order, 1))
+    return places
+
+
+def _distinct(before: np.ndarray, counts: np.ndarray, start: int, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many distinct shingles lie from ``start`` to each stop, and how many of those the running ``counts`` have."""
+    new = before[start:] < start
+    return new.cumsum()[stops - start - 1], (new * np.diff(counts[start:])).cumsum()[stops - start - 1]
+
+
+def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """As ``np.isin``, at a fraction of its cost for short arrays."""
+    known = np.sort(others)
+    return known.take(known.searchsorted(values), mode="clip") == values
 
 
 def _equal_words(own: np.ndarray, other: np.ndarray) -> list[list[int]]:

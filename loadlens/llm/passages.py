@@ -8,12 +8,17 @@
    whole, at any length.
 5. The earliest holder of a signature may be a mere look-alike. Whatever was not verified as an exact copy is
    therefore grouped once more, by all of its words. This way no exact repeat is ever missed.
+6. Where a candidate was not verified whole, its source's windows are contested. All their holders are then searched
+   for repeats of each other, so that a look-alike hides no near repeat either.
 
 Rows without an id take no part. Rows with the same id count as one document, and a document does not repeat itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from contextlib import ExitStack
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,10 +27,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadlens.execution import checkpointed, freeing_shuffles, staged
 from loadlens.llm.alignment import similar_passages
-from loadlens.llm.arrays import text_slices
+from loadlens.llm.arrays import ASCII_SPACE, text_slices
 from loadlens.llm.compact_windows import PassageRule, Words
 from loadlens.llm.corpus import texts
 from loadlens.llm.earliest import PLACES, Leaders, link_to_earliest
+from loadlens.llm.holders import EXCERPTS, repeats_among
 from loadlens.llm.workers import Batches, map_batches
 
 _RESULT = pa.schema(
@@ -45,16 +51,19 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     Each is ``(start, end, source_id)``: a range of UTF-8 bytes, and an earlier document that has the passage.
     """
     named = texts(docs).where("doc_id is not null")
-    with (
-        freeing_shuffles(docs.sparkSession),
-        staged(_candidates(link_to_earliest(_windows(named, rule)))) as candidates,
-        staged(_verdicts(candidates, named, rule)) as verdicts,
-    ):
-        columns = ["doc_id", "text_hash", "start", "start + size as end", "source_id"]
-        verified = verdicts.where("source_id is not null").selectExpr(*columns)
-        regrouped = link_to_earliest(verdicts.where("source_id is null")).where("source_id != doc_id")
+    with freeing_shuffles(docs.sparkSession), ExitStack() as stack:
+        with (
+            staged(_candidates(link_to_earliest(_windows(named, rule)))) as candidates,
+            staged(_verdicts(candidates, named, rule)) as verdicts,
+        ):
+            columns = ["doc_id", "text_hash", "start", "start + size as end", "source_id"]
+            verified = verdicts.where("source_id is not null and not contested").selectExpr(*columns)
+            regrouped = link_to_earliest(verdicts.where("source_id is null")).where("source_id != doc_id")
+            found = stack.enter_context(staged(verified.union(regrouped.selectExpr(*columns))))
+            excerpts = stack.enter_context(staged(_holders(verdicts.where("contested"), candidates, named)))
+        found = stack.enter_context(repeats_among(excerpts, found, rule))
         repeats = F.sort_array(F.collect_set(F.struct("start", "end", "source_id"))).alias("repeats")
-        return checkpointed(verified.union(regrouped.selectExpr(*columns)).groupBy("doc_id", "text_hash").agg(repeats))
+        return checkpointed(found.groupBy("doc_id", "text_hash").agg(repeats))
 
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -109,7 +118,10 @@ def _candidates(links: DataFrame) -> DataFrame:
 
 
 def _verdicts(candidates: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """The verified ranges with their ``source_id``, and without one each passage that is no exact copy."""
+    """The verified ranges with their ``source_id``, and without one each passage that is no exact copy.
+
+    A ``contested`` row stands for a candidate that was not verified whole, and has its range in the source.
+    """
 
     def verify(batches: Batches) -> Batches:
         leaders = Leaders()
@@ -117,7 +129,9 @@ def _verdicts(candidates: DataFrame, docs: DataFrame, rule: PassageRule) -> Data
             words = Words.of(batch["text"]).whole(batch["cut_before"], batch["cut_after"])
             sources = Words.of(batch["source_text"]).whole(batch["source_cut_before"], batch["source_cut_after"])
             repeats = similar_passages(words, sources, rule)
-            yield _verdict_rows(batch, words, words.hashes[repeats[0]], *repeats)
+            verified = _verdict_rows(batch, words, words.hashes[repeats[0]], *repeats)
+            yield verified
+            yield _contested_rows(batch, verified, words.spans.rows[repeats[0]])
             firsts, keys = words.grams(rule.min_words)
             lasts, rows = firsts + rule.min_words - 1, words.spans.rows[firsts]
             shifts = (batch["offset"].to_numpy() - words.offsets[:-1])[rows]
@@ -136,7 +150,7 @@ def _verdicts(candidates: DataFrame, docs: DataFrame, rule: PassageRule) -> Data
     with_both = with_source.join(content, "doc_id").selectExpr(
         "* except (content)", "xxhash64(content) as text_hash", *_excerpt()
     )
-    return map_batches(with_both, verify, f"{PLACES}, text_hash long, source_id long")
+    return map_batches(with_both, verify, f"{PLACES}, text_hash long, source_id long, contested boolean")
 
 
 def _excerpt(side: str = "") -> list[str]:
@@ -164,17 +178,66 @@ def _verdict_rows(
     doc_ids, sizes = candidates["doc_id"].to_numpy()[rows], words.spans.ends[lasts] - starts
     places = (regroup_by or Leaders()).places(keys, doc_ids, in_document, sizes)
     source_ids = pa.nulls(len(rows), pa.int64()) if regroup_by else candidates["source_id"].take(rows)
-    return pa.record_batch({**places, "text_hash": candidates["text_hash"].take(rows), "source_id": source_ids})
+    verdicts = {"source_id": source_ids, "contested": np.zeros(len(rows), bool)}
+    return pa.record_batch({**places, "text_hash": candidates["text_hash"].take(rows), **verdicts})
+
+
+def _contested_rows(candidates: pa.RecordBatch, verified: pa.RecordBatch, rows: np.ndarray) -> pa.RecordBatch:
+    """The candidates that none of the verified ranges, each from one of ``rows``, covers whole."""
+    starts, ends = verified["start"].to_numpy(), np.add(verified["start"], verified["size"])
+    covers = (starts <= candidates["start"].to_numpy()[rows]) & (ends >= candidates["end"].to_numpy()[rows])
+    failed = candidates.take(np.setdiff1d(np.arange(len(candidates)), rows[covers]))
+    columns = {field.name: pa.nulls(len(failed), field.type) for field in verified.schema}
+    columns |= {"start": failed["source_start"], "size": np.subtract(failed["source_end"], failed["source_start"])}
+    return pa.record_batch(columns | {"source_id": failed["source_id"], "contested": np.ones(len(failed), bool)})
+
+
+def _holders(contested: DataFrame, candidates: DataFrame, docs: DataFrame) -> DataFrame:
+    """Excerpts of whole words around the contested ranges, and around every candidate that is linked to one."""
+
+    def excerpt(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            parts = [
+                dict(row, offset=start, text=row["text"][start:end])
+                for row in batch.to_pylist()
+                for start, end in _merged(_widened(row["text"], **extent) for extent in row["extents"])
+            ]
+            yield pa.RecordBatch.from_pylist(parts, EXCERPTS)
+
+    ranges = contested.selectExpr("source_id as holder_id", "start as low", "start + size as high").distinct()
+    overlaps = F.expr("source_id = holder_id and source_start < high and source_end > low")
+    sides = candidates.join(ranges, overlaps, "semi").selectExpr(
+        "stack(2, doc_id, start, end, source_id, source_start, source_end) as (doc_id, start, end)", "margin"
+    )
+    extent = F.expr("struct(start - margin as start, end + margin as end)")
+    extents = sides.groupBy("doc_id").agg(F.collect_set(extent).alias("extents"))
+    content = docs.selectExpr("doc_id", "xxhash64(text) as text_hash", "binary(text) as text")
+    return map_batches(content.join(extents, "doc_id"), excerpt, from_arrow_schema(EXCERPTS).toDDL())
+
+
+def _widened(content: bytes, start: int, end: int) -> tuple[int, int]:
+    """The range within the text, and widened until it splits no word."""
+    start, end = min(max(start, 0), len(content)), min(end, len(content))
+    while start and content[start - 1] not in ASCII_SPACE:
+        start -= 1
+    while end < len(content) and content[end] not in ASCII_SPACE:
+        end += 1
+    return start, end
+
+
+def _merged(ranges: Iterable[tuple[int, int]]) -> list[list[int]]:
+    merged = []
+    for start, end in sorted(ranges):
+        if not merged or start > merged[-1][1]:
+            merged.append([start, end])
+        merged[-1][1] = max(merged[-1][1], end)
+    return merged
 
 
 def _without_repeats(doc_id: int | None, text: str, repeats: list[dict] | None) -> dict:
     if not repeats:
         return dict(doc_id=doc_id, text=text, removed_words=0, spans=[], source_ids=[])
-    cuts = [repeats[0]["start"], repeats[0]["end"]]
-    for repeat in repeats:
-        if repeat["start"] > cuts[-1]:
-            cuts += [repeat["start"], repeat["end"]]
-        cuts[-1] = max(cuts[-1], repeat["end"])
+    cuts = [edge for cut in _merged((repeat["start"], repeat["end"]) for repeat in repeats) for edge in cut]
     content = text.encode()
     parts = [content[start:end] for start, end in zip([0, *cuts], [*cuts, len(content)])]
     decoded = [part.decode(errors="replace") for part in parts]

@@ -99,6 +99,23 @@ def test_an_earlier_look_alike_does_not_hide_an_exact_repeat(spark):
     assert [row.source_ids for row in found] == [[], [], [2]]
 
 
+def test_a_very_frequent_line_does_not_hide_the_near_repeats_that_contain_it(spark):
+    passages = [[*words("stock line", 40), *words(f"own {n}", 10)] for n in range(1200)]
+    rows = [framed(n, passage) for n, passage in enumerate(passages)]
+    rows += [framed(n + 1000, changed(passages[n], [44])) for n in range(1000, 1200)]
+    cut = remove_repeated_passages(documents(spark, rows)).where("removed_words > 0").collect()
+    assert all((row.removed_words, row.source_ids) == (50, [row.doc_id - 1000]) for row in cut)
+    assert len(cut) >= 0.9 * 200
+
+
+def test_the_only_true_source_is_found_among_many_holders_of_each_of_its_shingles(spark):
+    passage = [f"w{n}" for n in range(50)]
+    rows = [(n, " ".join(reversed(passage))) for n in range(1500)]
+    rows += [(1500, " ".join(passage)), (1501, " ".join(changed(passage, [25])))]
+    found = sorted(remove_repeated_passages(documents(spark, rows), PassageRule(shingle_words=1)).collect())
+    assert [row.source_ids for row in found[-2:]] == [[], [1500]]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
