@@ -35,7 +35,7 @@ def learning_curve(rows: DataFrame, features: Sequence[str], boosting: Boosting
     if examples is None:
         return rows.sparkSession.createDataFrame(_CURVE.empty_table())
     training, validation = examples.training, examples.validation
-    trees = boosting.grow(training, validation)
+    trees = boosting.regressor().fit(examples.rows)
     train_errors = errors_per_round(trees, training)
     errors = [] if validation is None else errors_per_round(trees, validation)
     outcome = {
