@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +20,12 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 6
 # With less input than this per core, a scan is likely to leave cores idle.
 _MIN_SCAN_BYTES_PER_CORE = 32 * 2**20
+# This much Parquet is some 500,000 readings, whose hash tables or sorted features take a few hundred megabytes.
+_INPUT_BYTES_PER_TASK = 4 * 2**20
+_MIN_SIZED_TASKS = 8
+_MAX_TASKS_PER_CORE = 256
+# Spark puts an input of unknown size at exabytes.
+_UNKNOWN_BYTES = 2**50
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -90,8 +97,29 @@ def staged_if(needed: bool, rows: DataFrame) -> AbstractContextManager[DataFrame
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of all that ``rows`` are computed from. Input of unknown size counts as huge."""
+    return sum(_input_sizes(rows))
+
+
+def _input_sizes(rows: DataFrame) -> list[int]:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
+    return [int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size())]
+
+
+def task_count(rows: DataFrame) -> int | None:
+    """How many tasks should share ``rows`` if each holds its share in memory. None if Spark's own choice will do.
+
+    Spark sizes tasks by compressed bytes, and readings take some thirty times as much in a hash table or a sort.
+    """
+    sizes = [] if rows.isStreaming else _input_sizes(rows)
+    tasks = math.ceil(sum(size for size in sizes if size < _UNKNOWN_BYTES) / _INPUT_BYTES_PER_TASK)
+    cores = core_count(rows.sparkSession)
+    return cores * min(math.ceil(tasks / cores), _MAX_TASKS_PER_CORE) if tasks >= _MIN_SIZED_TASKS else None
+
+
+def in_sized_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal many rows into ``task_count`` tasks by ``keys``, or else evenly. A grouping by the keys adds no shuffle."""
+    tasks = task_count(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows
 
 
 def spread(rows: DataFrame, bytes_per_core: int = _MIN_SCAN_BYTES_PER_CORE) -> DataFrame:

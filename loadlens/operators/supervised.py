@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadlens.execution import in_sized_tasks
 from loadlens.functions.columns import quoted
 from loadlens.functions.times import add_hours, hours_between
 from loadlens.operators.features import HISTORY_FEATURES, WARM_UP_HOURS, with_features
@@ -102,7 +103,7 @@ def sealed_training_set(load: DataFrame, horizon_hours: int = DAY_AHEAD) -> Data
     first, last = F.min("timestamp_utc").over(series), F.max("timestamp_utc").over(series)
     n_usable = hours_between(first, last).cast("long") + (1 - WARM_UP_HOURS - horizon_hours)
     test_start = add_hours(first, _train_rows(n_usable, TRAIN_SHARE) + WARM_UP_HOURS)
-    hourly = hourly_means(load).withColumn("_test_start", test_start)
+    hourly = in_sized_tasks(hourly_means(load), "region").withColumn("_test_start", test_start)
     clipped = clip_outliers(hourly, fit_on=F.expr("timestamp_utc < _test_start"))
     features = with_features(repeat_into_gaps(clipped).drop("n_readings", "_test_start", "hours_stale"))
     return split_in_time(complete_rows(with_targets(features, [horizon_hours])), gap_rows=horizon_hours)
