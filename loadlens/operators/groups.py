@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.execution import checkpointed
+from loadlens.execution import checkpointed, in_sized_tasks, task_count
 from loadlens.functions.columns import quoted
 
 MAX_GROUP_ROWS_PER_TASK = 250_000
@@ -62,6 +62,16 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     return _hot_among(probe.groupBy("_group").agg(F.expr(f"int(ceil(count(*) / {_PROBE_HITS})) as _tasks")), keys)
 
 
+def ready_to_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` in tasks that can hold a hash table of their groups, most of which have one row.
+
+    The shuffle that this takes is the grouping's own, unless a group is hot and so must not go to one task.
+    """
+    if task_count(rows) and find_hot_groups(rows, keys):
+        return in_sized_tasks(rows)
+    return in_sized_tasks(rows, *keys)
+
+
 def largest_groups(groups: DataFrame, keys: Sequence[str], n_rows: Column) -> HotGroups | None:
     """The hot ones of ``groups``, given one row for each that tells its ``n_rows``."""
     tasks = F.ceil(n_rows / MAX_GROUP_ROWS_PER_TASK).cast("int")

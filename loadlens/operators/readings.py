@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.numbers import finite, is_finite
 from loadlens.functions.times import floor_hour, utc_date
-from loadlens.operators.groups import find_hot_groups
+from loadlens.operators.groups import find_hot_groups, ready_to_group
 from loadlens.operators.sequences import with_previous
 
 READING_KEY = ("region", "timestamp_utc")
@@ -25,7 +25,7 @@ def usable_readings(readings: DataFrame, value: str = "load_mw") -> DataFrame:
 def winning_readings(readings: DataFrame, value: str = "load_mw") -> DataFrame:
     """One reading per region and time: that of the latest pull, and within a pull the first to arrive."""
     return (
-        usable_readings(readings, value)
+        ready_to_group(usable_readings(readings, value), READING_KEY)
         .groupBy(*READING_KEY)
         .agg(
             F.expr(f"max_by(reading_id, {_PRECEDENCE}) as reading_id"),

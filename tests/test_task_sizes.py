@@ -2,9 +2,11 @@
 
 import pytest
 
-from loadlens import Lake, execution
-from loadlens.queries import training_sets, training_sets_sql
-from tests.support import assert_matches_sql, data_files
+from loadlens import Lake, Landing, execution
+from loadlens.operators import groups
+from loadlens.operators.readings import READING_KEY, winning_readings
+from loadlens.queries import bronze, bronze_sql, training_sets, training_sets_sql
+from tests.support import assert_matches_sql, at, data_files, land
 
 TASKS = 12
 
@@ -21,3 +23,16 @@ def test_a_sealed_training_set_is_built_in_sized_tasks(spark, sample_dir, lake):
     rows = training_sets.leak_free_training_set(spark, sample_dir)
     assert len(data_files(lake.root)) == TASKS
     assert_matches_sql(rows, training_sets_sql.SEALED_TRAINING_SET, sample_dir)
+
+
+def test_winning_readings_are_chosen_in_sized_tasks(spark, sample_dir):
+    assert winning_readings(Landing(spark, sample_dir).read("load_readings")).rdd.getNumPartitions() == TASKS
+    assert_matches_sql(bronze.reload_bronze_dates(spark, sample_dir), bronze_sql.RELOADED_DATES, sample_dir)
+
+
+def test_the_pulls_of_a_hot_reading_do_not_meet_in_one_task(landing, monkeypatch):
+    monkeypatch.setattr(groups, "MAX_GROUP_ROWS_PER_TASK", 100)
+    land(landing, "load_readings", [(n, at(n), "R", at(0), float(n)) for n in range(2000)])
+    readings = landing.read("load_readings")
+    assert groups.ready_to_group(readings, READING_KEY).selectExpr("spark_partition_id()").distinct().count() == TASKS
+    assert winning_readings(readings).select("load_mw").collect() == [(1999.0,)]
