@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loadlens.execution import in_sized_tasks
 from loadlens.functions.columns import quoted
 from loadlens.functions.numbers import clip
 from loadlens.functions.times import add_hours, epoch_hour, floor_hour, hour_start, hours_between
@@ -107,7 +108,8 @@ def clip_outliers(
 
 def repaired_series(load: DataFrame) -> DataFrame:
     """Clipped and filled ``load_mw`` for every hour from a region's first current reading to its last."""
-    return repeat_into_gaps(clip_outliers(hourly_means(load))).select(*READING_KEY, "load_mw")
+    hourly = in_sized_tasks(hourly_means(load), "region")
+    return repeat_into_gaps(clip_outliers(hourly)).select(*READING_KEY, "load_mw")
 
 
 def repair_report(load: DataFrame, reported: DataFrame) -> DataFrame:

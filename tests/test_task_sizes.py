@@ -36,3 +36,9 @@ def test_the_pulls_of_a_hot_reading_do_not_meet_in_one_task(landing, monkeypatch
     readings = landing.read("load_readings")
     assert groups.ready_to_group(readings, READING_KEY).selectExpr("spark_partition_id()").distinct().count() == TASKS
     assert winning_readings(readings).select("load_mw").collect() == [(1999.0,)]
+
+
+def test_series_are_repaired_and_split_in_sized_tasks(spark, sample_dir):
+    rows = training_sets.chronological_split(spark, sample_dir)
+    assert rows.rdd.getNumPartitions() == TASKS
+    assert_matches_sql(rows, training_sets_sql.SPLIT_HOURS, sample_dir)
