@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.errors import MissingInput
-from loadlens.execution import checkpointed, concurrently
+from loadlens.execution import checkpointed, concurrently, core_count, task_count
 from loadlens.functions.times import utc_clock
+from loadlens.operators.groups import ready_to_group
 from loadlens.plans.audit import Report, audited
 from loadlens.storage.catalog import drop_partitions, partition_spec, register_table
 from loadlens.storage.contracts import BRONZE_DEMAND, BRONZE_LOAD, GOLD_FORECASTS
@@ -19,6 +20,7 @@ from loadlens.storage.table import Table
 
 DEFAULT_RETENTION_DAYS = 90
 SMALL_FILE_BYTES = 4 * 2**20
+MIN_ROWS_PER_FILE = 1_000_000
 
 _TABLES = (BRONZE_LOAD, BRONZE_DEMAND, GOLD_FORECASTS)
 # Rows that agree in those of these columns that their table has are one delivery.
@@ -60,7 +62,10 @@ def _tidy(lake: Lake, table: Table, first_kept: date | None) -> DataFrame:
         .groupBy(*folders)
         .agg(F.sum("count").alias("rows_before"), F.count_if(F.col("file_size") < SMALL_FILE_BYTES).alias("n_small"))
     )
-    deliveries = stored.groupBy(*folders).agg(F.count_distinct(F.struct(*identity)).alias("n_distinct"))
+    # Should two deliveries share a hash, their partition is rewritten needlessly, and keeps both.
+    hashed = stored.select(*folders, F.xxhash64(*identity).alias("delivery"))
+    distinct = ready_to_group(hashed, hashed.columns).distinct()
+    deliveries = distinct.groupBy(*folders).agg(F.count("*").alias("n_distinct"))
     partitions = checkpointed(
         layout.join(deliveries, folders)
         .withColumn("action", F.when(F.col("date") < F.lit(first_kept), "expired").otherwise("kept"))
@@ -68,7 +73,7 @@ def _tidy(lake: Lake, table: Table, first_kept: date | None) -> DataFrame:
     )
     untidy = partitions.where("rewritten")
     if not untidy.isEmpty():
-        table.rewrite(table.read_partitions(untidy).dropDuplicates(identity))
+        table.rewrite_as_dealt(_compacted(table, untidy, identity))
         lake.spark.catalog.refreshTable(contract.name)
     drop_partitions(lake, contract, partitions.where("action = 'expired'"))
     return partitions.select(
@@ -77,3 +82,17 @@ def _tidy(lake: Lake, table: Table, first_kept: date | None) -> DataFrame:
         *("action", "rows_before", "rewritten"),
         F.concat(F.lit(f"{table.path}/"), partition_spec(contract)).alias("path"),
     )
+
+
+def _compacted(table: Table, partitions: DataFrame, identity: list[str]) -> DataFrame:
+    """The partitions' distinct rows. One shuffle both brings the copies together and gathers each new file."""
+    folders, rows = list(table.contract.partition_by), table.read_partitions(partitions)
+    sizes = partitions.selectExpr(*folders, f"greatest(n_distinct div {MIN_ROWS_PER_FILE}, 1) as _files")
+    return (
+        rows.withColumns(table.contract.derived_partitions())
+        .join(F.broadcast(sizes), folders, "left")
+        .withColumn("_file", F.pmod(F.xxhash64(*table.contract.key), F.col("_files")))
+        .repartition(task_count(rows) or core_count(table.spark), *folders, "_file")
+        .dropDuplicates(list(dict.fromkeys([*folders, "_file", *identity])))
+        .select(rows.columns)
+    )

@@ -108,6 +108,10 @@ class Table:
         """Like ``replace_partitions``, for rows that come from the table itself and so could not be computed again."""
         self._commit(rows, None)
 
+    def rewrite_as_dealt(self, rows: DataFrame) -> None:
+        """Like ``rewrite`` without its shuffle: each task writes a file for every partition that it has rows of."""
+        self._commit(rows, None, deal=False)
+
     def merge(self, rows: DataFrame, resolve: Resolver) -> None:
         """Rewrite the partitions that ``rows`` fall into as ``resolve(their stored rows, rows)``.
 
@@ -174,9 +178,9 @@ class Table:
             rivals = self.read_partitions_of(rows).where(F.col(serial).between(F.lit(lowest), F.lit(highest)))
             self.append(rows.join(rivals, list(self.contract.key), "left_anti"))
 
-    def _commit(self, rows: DataFrame, scope: Scope) -> None:
+    def _commit(self, rows: DataFrame, scope: Scope, deal: bool = True) -> None:
         self.complete_stopped_writes()
-        laid_out = self._laid_out(rows)
+        laid_out = self._laid_out(rows, deal)
         if not self._has_files():
             self._put_in_place(laid_out, scope)
             return
@@ -250,11 +254,11 @@ class Table:
     def _has_files(self) -> bool:
         return files.any_match(self.spark, files.join(self.path, _VISIBLE))
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, deal: bool = True) -> DataFrame:
         """Arrange rows into few, evenly sized and sorted files per partition."""
         partition_by = self.contract.partition_by
         rows = self.contract.conform(rows).withColumns(self.contract.derived_partitions())
-        if not partition_by:
+        if not (partition_by and deal):
             return self._sorted(rows)
         # Rebalancing splits large partitions over many tasks, but would leave all of a small write to one.
         if input_bytes(rows) <= SMALL_INPUT_BYTES:

@@ -1,12 +1,19 @@
 """Large inputs get more tasks instead of larger ones, and give the same rows."""
 
+from collections import Counter
+from pathlib import Path
+
 import pytest
 
 from loadlens import Lake, Landing, execution
 from loadlens.operators import groups
 from loadlens.operators.readings import READING_KEY, winning_readings
+from loadlens.plans import upkeep
+from loadlens.plans.bronze import as_bronze_rows
 from loadlens.queries import bronze, bronze_sql, training_sets, training_sets_sql
-from tests.support import assert_matches_sql, at, data_files, land
+from loadlens.storage.contracts import BRONZE_LOAD
+from tests.feeds import series
+from tests.support import assert_matches_sql, assert_same_rows, at, data_files, frame, land
 
 TASKS = 12
 
@@ -42,3 +49,13 @@ def test_series_are_repaired_and_split_in_sized_tasks(spark, sample_dir):
     rows = training_sets.chronological_split(spark, sample_dir)
     assert rows.rdd.getNumPartitions() == TASKS
     assert_matches_sql(rows, training_sets_sql.SPLIT_HOURS, sample_dir)
+
+
+def test_compaction_writes_the_files_in_which_it_drops_the_copies(spark, lake, monkeypatch):
+    monkeypatch.setattr(upkeep, "MIN_ROWS_PER_FILE", 8, raising=False)
+    table, rows = lake.table(BRONZE_LOAD), as_bronze_rows(frame(spark, series("R", [1.0] * 30), "load_readings"))
+    table.add_files(rows.union(rows))
+    upkeep.expire_and_compact(lake, retention_days=0)
+    assert_same_rows(table.read().select(rows.columns), rows)
+    part_of_a_day, whole_day = sorted(Counter(Path(path).parent for path in data_files(table.path)).values())
+    assert part_of_a_day == 1 < whole_day <= 3
