@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadlens.execution import cached
+from loadlens.execution import cached, in_sized_tasks
 from loadlens.operators.groups import keep_best
 from loadlens.operators.readings import READING_KEY, usable_readings, winning_readings
 from loadlens.operators.weather import MAX_MEASURES, STATION_KEY, find_measures, pivot_measures, usable_observations
@@ -36,7 +36,11 @@ def newest_rows(rows: DataFrame) -> DataFrame:
 
 def merge_readings(lake: Lake, contract: Contract, rows: DataFrame) -> None:
     """Merge rows, one per region and time, into bronze load or demand. An older pull never replaces a newer one."""
-    lake.table(contract).merge(rows, lambda stored, new: newest_rows(stored.unionByName(new)))
+
+    def resolve(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return newest_rows(in_sized_tasks(stored.unionByName(new), *READING_KEY))
+
+    lake.table(contract).merge(rows, resolve)
 
 
 def upsert_load(lake: Lake, readings: DataFrame) -> None:

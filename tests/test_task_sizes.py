@@ -9,9 +9,10 @@ from loadlens import Lake, Landing, execution
 from loadlens.operators import groups
 from loadlens.operators.readings import READING_KEY, winning_readings
 from loadlens.plans import upkeep
-from loadlens.plans.bronze import as_bronze_rows
+from loadlens.plans.bronze import as_bronze_rows, upsert_load
 from loadlens.queries import bronze, bronze_sql, training_sets, training_sets_sql
 from loadlens.storage.contracts import BRONZE_LOAD
+from loadlens.storage.table import Table
 from tests.feeds import series
 from tests.support import assert_matches_sql, assert_same_rows, at, data_files, frame, land
 
@@ -59,3 +60,11 @@ def test_compaction_writes_the_files_in_which_it_drops_the_copies(spark, lake, m
     assert_same_rows(table.read().select(rows.columns), rows)
     part_of_a_day, whole_day = sorted(Counter(Path(path).parent for path in data_files(table.path)).values())
     assert part_of_a_day == 1 < whole_day <= 3
+
+
+def test_new_pulls_meet_stored_rows_in_sized_tasks(spark, sample_dir, lake, monkeypatch):
+    assert_matches_sql(bronze.bronze_load_upsert(spark, sample_dir), bronze_sql.UPSERTED_LOAD, sample_dir)
+    tasks = []
+    monkeypatch.setattr(Table, "rewrite", lambda _, rows: tasks.append(rows.rdd.getNumPartitions()))
+    upsert_load(lake, Landing(spark, sample_dir).read("load_readings"))
+    assert tasks == [TASKS]
