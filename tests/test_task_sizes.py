@@ -10,7 +10,7 @@ from loadlens.operators import groups
 from loadlens.operators.readings import READING_KEY, winning_readings
 from loadlens.plans import upkeep
 from loadlens.plans.bronze import as_bronze_rows, upsert_load
-from loadlens.queries import bronze, bronze_sql, training_sets, training_sets_sql
+from loadlens.queries import bronze, bronze_sql, streams, streams_sql, training_sets, training_sets_sql
 from loadlens.storage.contracts import BRONZE_LOAD
 from loadlens.storage.table import Table
 from tests.feeds import series
@@ -68,3 +68,15 @@ def test_new_pulls_meet_stored_rows_in_sized_tasks(spark, sample_dir, lake, monk
     monkeypatch.setattr(Table, "rewrite", lambda _, rows: tasks.append(rows.rdd.getNumPartitions()))
     upsert_load(lake, Landing(spark, sample_dir).read("load_readings"))
     assert tasks == [TASKS]
+
+
+def test_a_large_batch_of_a_stream_is_reduced_in_sized_tasks(spark, sample_dir, monkeypatch):
+    tasks, merge = [], Table.merge
+
+    def counting(table, rows, resolve):
+        tasks.append(rows.rdd.getNumPartitions())
+        merge(table, rows, resolve)
+
+    monkeypatch.setattr(Table, "merge", counting)
+    assert_matches_sql(streams.stream_load_upsert(spark, sample_dir), streams_sql.CURRENT_LOAD, sample_dir)
+    assert tasks == [TASKS]
