@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loadlens.execution import checkpointed
+from loadlens.execution import checkpointed, task_count
 from loadlens.operators.groups import HotGroups, join_summary
 
 _EDGE_LANE = -1
@@ -19,7 +19,9 @@ _EDGE_LANE = -1
 
 def with_row_index(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``row_index``, each row's place in its group from 0. Keys must not be null."""
-    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    tasks = task_count(rows)
+    ranges = rows.repartitionByRange(tasks, *keys, *order) if tasks else rows.repartitionByRange(*keys, *order)
+    in_order = ranges.sortWithinPartitions(*keys, *order)
     # Both uses below must see the same slices, whose bounds come from a sample.
     sliced = checkpointed(
         in_order.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})

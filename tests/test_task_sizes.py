@@ -80,3 +80,9 @@ def test_a_large_batch_of_a_stream_is_reduced_in_sized_tasks(spark, sample_dir,
     monkeypatch.setattr(Table, "merge", counting)
     assert_matches_sql(streams.stream_load_upsert(spark, sample_dir), streams_sql.CURRENT_LOAD, sample_dir)
     assert tasks == [TASKS]
+
+
+def test_readings_are_sorted_and_numbered_in_sized_tasks(spark, sample_dir, lake):
+    rows = bronze.time_order(spark, sample_dir)
+    assert len(data_files(lake.root)) == TASKS
+    assert_matches_sql(rows, bronze_sql.NUMBERED_READINGS, sample_dir)
