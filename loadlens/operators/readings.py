@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.execution import in_sized_tasks
 from loadlens.functions.numbers import finite, is_finite
 from loadlens.functions.times import floor_hour, utc_date
 from loadlens.operators.groups import find_hot_groups, ready_to_group
@@ -79,9 +80,11 @@ def repeated_readings(readings: DataFrame, value: str = "load_mw") -> DataFrame:
 def revisions(readings: DataFrame, value: str = "load_mw") -> DataFrame:
     """Every pull that gave a reading another value than the pull before it."""
     usable = usable_readings(readings, value)
-    pulls = usable.groupBy(*READING_KEY, "pulled_at_utc").agg(F.min_by(value, "reading_id").alias(value))
+    hot = find_hot_groups(usable, READING_KEY)
+    dealt = in_sized_tasks(usable) if hot else in_sized_tasks(usable, *READING_KEY)
+    pulls = dealt.groupBy(*READING_KEY, "pulled_at_utc").agg(F.min_by(value, "reading_id").alias(value))
     previous = {"previous_pulled_at_utc": "pulled_at_utc", "previous_mw": value}
-    compared = with_previous(pulls, READING_KEY, ["pulled_at_utc"], previous, find_hot_groups(usable, READING_KEY))
+    compared = with_previous(pulls, READING_KEY, ["pulled_at_utc"], previous, hot)
     return compared.where(F.col(value) != F.col("previous_mw"))
 
 

@@ -86,3 +86,9 @@ def test_readings_are_sorted_and_numbered_in_sized_tasks(spark, sample_dir, lake
     rows = bronze.time_order(spark, sample_dir)
     assert len(data_files(lake.root)) == TASKS
     assert_matches_sql(rows, bronze_sql.NUMBERED_READINGS, sample_dir)
+
+
+def test_revisions_are_found_in_sized_tasks(spark, sample_dir):
+    rows = bronze.load_revisions(spark, sample_dir)
+    assert rows.rdd.getNumPartitions() == TASKS
+    assert_matches_sql(rows, bronze_sql.REVISIONS, sample_dir)
