@@ -52,16 +52,15 @@ def plan_windows(requests: DataFrame) -> DataFrame:
 
 def covered_readings(readings: DataFrame, windows: DataFrame) -> DataFrame:
     """The readings that lie in at least one window of their region, each of them once."""
-    covered_hours = (
-        _window_days(windows)
-        .groupBy("region", "day")
-        .agg(F.bit_or("mask").alias("mask"))
-        .selectExpr("*", "explode(sequence(0, 23)) as hour_of_day")
-        .where("getbit(mask, hour_of_day) = 1")
-        .selectExpr("region", "24 * day + hour_of_day as _hour")
+    days = _window_days(windows).groupBy("region", F.col("day").alias("_day")).agg(F.bit_or("mask").alias("_mask"))
+    hour = epoch_hour("timestamp_utc")
+    # Spark takes the days to be as few as the requests that they fan out from, and would broadcast them.
+    return (
+        readings.withColumn("_day", F.floor(hour / 24))
+        .join(days.hint("merge"), ["region", "_day"])
+        .where(F.getbit("_mask", F.pmod(hour, 24).cast("int")) == 1)
+        .drop("_day", "_mask")
     )
-    by_hour = readings.withColumn("_hour", epoch_hour("timestamp_utc"))
-    return by_hour.join(covered_hours, ["region", "_hour"], "left_semi").drop("_hour")
 
 
 def window_yields(readings: DataFrame, windows: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def backfill_load(
         ledger = lake.table(OPS_BACKFILL_CHUNKS)
         step_seconds = step_days * SECONDS_PER_DAY
         step = F.floor(F.unix_seconds("window_end_utc") / step_seconds)
-        unfinished = plan_windows(requests).join(ledger.read_if_any(), list(WINDOW_KEY), "left_anti")
+        unfinished = plan_windows(requests).join(ledger.read_if_any().hint("merge"), list(WINDOW_KEY), "left_anti")
         pending = checkpointed(unfinished.withColumn("step", step))
         filled, empty = _split_by_readings(_periods(pending), readings, step_seconds)
         if empty:

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from loadlens import Landing
+from loadlens.operators.backfill import covered_readings, plan_windows
 from loadlens.operators.marts import risk_windows
 from loadlens.queries import AS_OF, accuracy, audit, bronze, publishing, quality, series, training_sets, weather
 from loadlens.sources.payloads import decode_demand, decode_load, rejected_payloads
@@ -69,3 +70,10 @@ def test_a_baseline_backtest_needs_one_pass_to_repair_and_one_to_label_and_split
 
 def test_null_ratios_scan_each_table_once(spark, sample_dir):
     assert plan_of(quality.check_null_ratios(spark, sample_dir)).count("FileScan") == 3
+
+
+def test_what_backfill_requests_cover_is_not_broadcast_however_few_they_are(spark, sample_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    landing = Landing(spark, sample_dir)
+    covered = covered_readings(landing.read("load_readings"), plan_windows(landing.read("backfill_requests")))
+    assert "Broadcast" not in plan_of(covered)
