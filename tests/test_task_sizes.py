@@ -8,9 +8,11 @@ import pytest
 from loadlens import Lake, Landing, execution
 from loadlens.operators import groups
 from loadlens.operators.readings import READING_KEY, winning_readings
+from loadlens.operators.supervised import sealed_training_set
 from loadlens.plans import upkeep
 from loadlens.plans.bronze import as_bronze_rows, upsert_load
 from loadlens.queries import bronze, bronze_sql, streams, streams_sql, training_sets, training_sets_sql
+from loadlens.queries.series import current_load
 from loadlens.storage.contracts import BRONZE_LOAD
 from loadlens.storage.table import Table
 from tests.feeds import series
@@ -27,9 +29,9 @@ def the_sample_counts_as_large(monkeypatch, lake):
     monkeypatch.setattr(Lake, "scratch", lambda *_: lake)
 
 
-def test_a_sealed_training_set_is_built_in_sized_tasks(spark, sample_dir, lake):
+def test_a_sealed_training_set_is_built_in_sized_tasks(spark, sample_dir):
+    assert sealed_training_set(current_load(spark, sample_dir)).rdd.getNumPartitions() == TASKS
     rows = training_sets.leak_free_training_set(spark, sample_dir)
-    assert len(data_files(lake.root)) == TASKS
     assert_matches_sql(rows, training_sets_sql.SEALED_TRAINING_SET, sample_dir)
 
 
