@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.errors import TooManyColumns
+from loadlens.execution import task_count
 from loadlens.functions.columns import quoted
 from loadlens.functions.numbers import is_finite
 from loadlens.functions.times import floor_hour
@@ -114,6 +115,8 @@ def attach_weather(hours: DataFrame, wide: DataFrame, matched_as: str | None = N
     """
     reports = on_the_hour(wide).withColumn("_matched", F.lit(True))
     measures = measure_columns(wide)
-    filled = fill_gaps(hours.join(reports, list(STATION_KEY), "left"), measures)
+    joined, tasks = hours.join(reports, list(STATION_KEY), "left"), task_count(hours)
+    # The join scatters the regions, and the tasks that gather them again sort every feature that follows.
+    filled = fill_gaps(joined.repartition(tasks, "region") if tasks else joined, measures)
     matched = [F.isnotnull("_matched").alias(matched_as)] if matched_as else []
     return filled.select(*hours.columns, *map(quoted, measures), *matched)

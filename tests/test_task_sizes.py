@@ -11,6 +11,7 @@ from loadlens.operators.readings import READING_KEY, winning_readings
 from loadlens.operators.supervised import sealed_training_set
 from loadlens.plans import upkeep
 from loadlens.plans.bronze import as_bronze_rows, upsert_load
+from loadlens.plans.silver import landed_silver_rows
 from loadlens.queries import bronze, bronze_sql, streams, streams_sql, training_sets, training_sets_sql
 from loadlens.queries.series import current_load
 from loadlens.storage.contracts import BRONZE_LOAD
@@ -29,6 +30,17 @@ def the_sample_counts_as_large(monkeypatch, lake):
     monkeypatch.setattr(Lake, "scratch", lambda *_: lake)
 
 
+@pytest.fixture
+def nothing_is_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_features_are_built_in_sized_tasks_after_a_shuffled_weather_join(spark, sample_dir, nothing_is_broadcast):
+    assert landed_silver_rows(Landing(spark, sample_dir)).rdd.getNumPartitions() == TASKS
+
+
 def test_a_sealed_training_set_is_built_in_sized_tasks(spark, sample_dir):
     assert sealed_training_set(current_load(spark, sample_dir)).rdd.getNumPartitions() == TASKS
     rows = training_sets.leak_free_training_set(spark, sample_dir)
