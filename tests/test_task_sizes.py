@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 
 from loadlens import Lake, Landing, execution
+from loadlens.modeling.boosting import Boosting
 from loadlens.operators import groups
 from loadlens.operators.readings import READING_KEY, winning_readings
 from loadlens.operators.supervised import sealed_training_set
-from loadlens.plans import upkeep
+from loadlens.plans import train, upkeep
 from loadlens.plans.bronze import as_bronze_rows, upsert_load
-from loadlens.plans.silver import landed_silver_rows
+from loadlens.plans.silver import build_silver, landed_silver_rows
 from loadlens.queries import bronze, bronze_sql, streams, streams_sql, training_sets, training_sets_sql
 from loadlens.queries.series import current_load
 from loadlens.storage.contracts import BRONZE_LOAD
@@ -66,6 +67,20 @@ def test_series_are_repaired_and_split_in_sized_tasks(spark, sample_dir):
     assert_matches_sql(rows, training_sets_sql.SPLIT_HOURS, sample_dir)
 
 
+def test_stored_features_are_labelled_and_split_in_sized_tasks(landing, lake, monkeypatch):
+    tasks = []
+
+    def counting(rows, *partition_by):
+        tasks.append(rows.rdd.getNumPartitions())
+        return execution.staged(rows, *partition_by)
+
+    land(landing, "load_readings", series("R", [float(hour % 24) for hour in range(300)]))
+    build_silver(landing, lake)
+    monkeypatch.setattr(train, "staged", counting)
+    report = train.train_and_evaluate(lake, horizons=[24], boosting=Boosting(trees=1, depth=1), explain=False)
+    assert (tasks, report["n_rounds"]) == ([TASKS], [1])
+
+
 def test_compaction_writes_the_files_in_which_it_drops_the_copies(spark, lake, monkeypatch):
     monkeypatch.setattr(upkeep, "MIN_ROWS_PER_FILE", 8, raising=False)
     table, rows = lake.table(BRONZE_LOAD), as_bronze_rows(frame(spark, series("R", [1.0] * 30), "load_readings"))
