@@ -116,9 +116,9 @@ def task_count(rows: DataFrame) -> int | None:
     return cores * min(math.ceil(tasks / cores), _MAX_TASKS_PER_CORE) if tasks >= _MIN_SIZED_TASKS else None
 
 
-def in_sized_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+def in_sized_tasks(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
     """Deal many rows into ``task_count`` tasks by ``keys``, or else evenly. A grouping by the keys adds no shuffle."""
-    tasks = task_count(rows)
+    tasks = tasks or task_count(rows)
     return rows.repartition(tasks, *keys) if tasks else rows
 
 

@@ -30,18 +30,23 @@ _FIXED_OFFSET_ZONES = ["EST", "HST", "MST"]
 
 
 def hourly_features(
-    load: DataFrame, weather: DataFrame | None = None, areas: DataFrame | None = None, *, local_time: bool = False
+    load: DataFrame,
+    weather: DataFrame | None = None,
+    areas: DataFrame | None = None,
+    *,
+    local_time: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Turn current load readings into one row of features per region and hour.
 
     ``weather`` is a wide table. With ``local_time``, the calendar follows each region's own zone and peak hours
-    instead of UTC. Both need ``areas``, the regions' settings.
+    instead of UTC. Both need ``areas``, the regions' settings. ``tasks`` sets how many tasks share the regions.
     """
     if areas is None and (weather is not None or local_time):
         raise ValueError("Weather and local time need the regions' stations and zones")
-    series = repaired_series(load)
+    series = repaired_series(load, tasks)
     if weather is not None:
-        series = attach_weather(with_station(series, areas), weather).drop("station_id")
+        series = attach_weather(with_station(series, areas), weather, tasks=tasks).drop("station_id")
     features = with_features(series)
     return in_local_time(features, areas) if local_time else features
 

@@ -106,9 +106,9 @@ def clip_outliers(
     )
 
 
-def repaired_series(load: DataFrame) -> DataFrame:
+def repaired_series(load: DataFrame, tasks: int | None = None) -> DataFrame:
     """Clipped and filled ``load_mw`` for every hour from a region's first current reading to its last."""
-    hourly = in_sized_tasks(hourly_means(load), "region")
+    hourly = in_sized_tasks(hourly_means(load), "region", tasks=tasks)
     return repeat_into_gaps(clip_outliers(hourly)).select(*READING_KEY, "load_mw")
 
 

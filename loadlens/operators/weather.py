@@ -107,7 +107,9 @@ def with_station(rows: DataFrame, areas: DataFrame) -> DataFrame:
     return rows.join(areas.select("region", "station_id"), "region", "left")
 
 
-def attach_weather(hours: DataFrame, wide: DataFrame, matched_as: str | None = None) -> DataFrame:
+def attach_weather(
+    hours: DataFrame, wide: DataFrame, matched_as: str | None = None, tasks: int | None = None
+) -> DataFrame:
     """Add the station's measures to each of a region's hours, and fill the hours without a report.
 
     ``matched_as`` names a column that tells which hours had a report. The hour is part of the join key, so a
@@ -115,7 +117,7 @@ def attach_weather(hours: DataFrame, wide: DataFrame, matched_as: str | None = N
     """
     reports = on_the_hour(wide).withColumn("_matched", F.lit(True))
     measures = measure_columns(wide)
-    joined, tasks = hours.join(reports, list(STATION_KEY), "left"), task_count(hours)
+    joined, tasks = hours.join(reports, list(STATION_KEY), "left"), tasks or task_count(hours)
     # The join scatters the regions, and the tasks that gather them again sort every feature that follows.
     filled = fill_gaps(joined.repartition(tasks, "region") if tasks else joined, measures)
     matched = [F.isnotnull("_matched").alias(matched_as)] if matched_as else []

@@ -48,6 +48,11 @@ class Table:
     spark: SparkSession
     contract: Contract
     path: str
+    deals_first_merge: bool = True
+
+    def filled_as_dealt(self) -> Table:
+        """The same table, for rows whose tasks each hold few partitions. Merging them into nothing takes no shuffle."""
+        return Table(self.spark, self.contract, self.path, deals_first_merge=False)
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -119,7 +124,7 @@ class Table:
         """
         self.complete_stopped_writes()
         if not self._has_files():
-            self._write_partitions(self._laid_out(rows))
+            self._write_partitions(self._laid_out(rows, self.deals_first_merge))
             return
         with cached(rows):
             self.rewrite(resolve(self.read_partitions_of(rows), self.contract.conform(rows)))

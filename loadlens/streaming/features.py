@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadlens.execution import cached, checkpointed
+from loadlens.execution import cached, checkpointed, task_count
 from loadlens.functions.times import add_hours, instant
 from loadlens.modeling.forecaster import Forecaster
 from loadlens.modeling.registry import Registry
@@ -34,6 +34,7 @@ from loadlens.streaming.runner import start_stream
 # Smaller or more buckets cost more in files than they save in rows. ``Lake.split_by_region`` takes any number.
 REGIONS_PER_BUCKET = 1000
 MAX_BUCKETS = 1024
+MAX_FILES_PER_PARTITION = 4
 
 
 def start_silver_refresh(
@@ -43,8 +44,11 @@ def start_silver_refresh(
     _split_for_fleet(landing, lake, SILVER_FEATURES, SILVER_SPANS)
 
     def refresh(batch: DataFrame) -> None:
-        with cached(_touched_features(batch, landing, lake, options)) as rows:
-            lake.table(SILVER_FEATURES).upsert_changed(rows)
+        silver, (load, touched) = lake.table(SILVER_FEATURES), _merged_load(batch, lake)
+        # Local time ends with a join, which may deal the regions anew.
+        tasks = None if options.local_time else _tasks_within_buckets(load, silver.contract)
+        with cached(regional_silver_rows(landing, load, touched, options, tasks)) as rows:
+            (silver.filled_as_dealt() if tasks else silver).upsert_changed(rows)
             lake.table(SILVER_SPANS).upsert(series_spans(rows))
 
     return start_stream(readings, lake, "silver_refresh", refresh, every)
@@ -71,7 +75,7 @@ def start_scoring(
     _split_for_fleet(landing, lake, GOLD_LIVE_FORECASTS)
 
     def score(batch: DataFrame) -> None:
-        features = complete_rows(_touched_features(batch, landing, state, options))
+        features = complete_rows(regional_silver_rows(landing, *_merged_load(batch, state), options))
         forecasts = model.predict(features.where(F.col("timestamp_utc") >= instant(since))).withColumns(
             {
                 "horizon_hours": F.lit(horizon_hours),
@@ -93,8 +97,18 @@ def _split_for_fleet(landing: Landing, lake: Lake, *tables: Contract) -> None:
             lake.split_by_region(contract, buckets)
 
 
-def _touched_features(batch: DataFrame, landing: Landing, lake: Lake, options: FeatureOptions) -> DataFrame:
-    """Merge a batch into bronze, and give all silver rows of the regions in it."""
+def _tasks_within_buckets(load: DataFrame, contract: Contract) -> int | None:
+    """A number of tasks in which each has regions of one bucket only. None if a partition would get too many files.
+
+    Tasks and buckets are remainders of the same hash of the region, so any multiple of the buckets will do.
+    """
+    tasks, buckets = task_count(load), contract.region_buckets
+    if not tasks or "region_bucket" not in contract.partition_by or tasks // buckets > MAX_FILES_PER_PARTITION:
+        return None
+    return max(tasks // buckets, 1) * buckets
+
+
+def _merged_load(batch: DataFrame, lake: Lake) -> tuple[DataFrame, DataFrame]:
+    """Merge a batch into bronze, and give all of bronze and the regions in the batch."""
     upsert_load(lake, batch)
-    touched = checkpointed(usable_readings(batch).select("region").distinct())
-    return regional_silver_rows(landing, lake.table(BRONZE_LOAD).read_if_any(), touched, options)
+    return lake.table(BRONZE_LOAD).read_if_any(), checkpointed(usable_readings(batch).select("region").distinct())

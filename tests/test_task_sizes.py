@@ -13,9 +13,9 @@ from loadlens.operators.supervised import sealed_training_set
 from loadlens.plans import train, upkeep
 from loadlens.plans.bronze import as_bronze_rows, upsert_load
 from loadlens.plans.silver import build_silver, landed_silver_rows
-from loadlens.queries import bronze, bronze_sql, streams, streams_sql, training_sets, training_sets_sql
+from loadlens.queries import bronze, bronze_sql, series_sql, streams, streams_sql, training_sets, training_sets_sql
 from loadlens.queries.series import current_load
-from loadlens.storage.contracts import BRONZE_LOAD
+from loadlens.storage.contracts import BRONZE_LOAD, SILVER_FEATURES
 from loadlens.storage.table import Table
 from tests.feeds import series
 from tests.support import assert_matches_sql, assert_same_rows, at, data_files, frame, land
@@ -111,6 +111,14 @@ def test_a_large_batch_of_a_stream_is_reduced_in_sized_tasks(spark, sample_dir,
     assert tasks == [TASKS]
 
 
+def test_a_fleets_features_are_written_by_the_tasks_that_built_them(spark, sample_dir, lake, nothing_is_broadcast):
+    lake.split_by_region(SILVER_FEATURES, 5)
+    assert_matches_sql(streams.stream_silver_refresh(spark, sample_dir), series_sql.SILVER_TABLE, sample_dir)
+    written = map(Path, data_files(lake.table(SILVER_FEATURES).path))
+    writers = {(int(path.name.split("-")[1]), path.parent.name) for path in written}
+    assert len(writers) > 5 and writers <= {(task, f"region_bucket={task % 5}") for task in range(10)}
+
+
 def test_readings_are_sorted_and_numbered_in_sized_tasks(spark, sample_dir, lake):
     rows = bronze.time_order(spark, sample_dir)
     assert len(data_files(lake.root)) == TASKS
