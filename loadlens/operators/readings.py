@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.execution import in_sized_tasks
+from loadlens.execution import in_sized_tasks, task_count
 from loadlens.functions.numbers import finite, is_finite
 from loadlens.functions.times import floor_hour, utc_date
 from loadlens.operators.groups import find_hot_groups, ready_to_group
@@ -25,14 +25,27 @@ def usable_readings(readings: DataFrame, value: str = "load_mw") -> DataFrame:
 
 def winning_readings(readings: DataFrame, value: str = "load_mw") -> DataFrame:
     """One reading per region and time: that of the latest pull, and within a pull the first to arrive."""
-    return (
-        ready_to_group(usable_readings(readings, value), READING_KEY)
-        .groupBy(*READING_KEY)
-        .agg(
-            F.expr(f"max_by(reading_id, {_PRECEDENCE}) as reading_id"),
-            F.expr("max(pulled_at_utc) as pulled_at_utc"),
-            F.expr(f"max_by({value}, {_PRECEDENCE}) as {value}"),
-        )
+    return _winners(ready_to_group(usable_readings(readings, value), READING_KEY), value)
+
+
+def winning_readings_by_date(readings: DataFrame, value: str = "load_mw") -> DataFrame | None:
+    """The same rows in sized tasks that each hold a range of dates and regions, as a table stores them.
+
+    None for few readings, which need no such care, and where one is pulled too often to go to a single task.
+    """
+    usable = usable_readings(readings, value)
+    tasks = task_count(usable)
+    if not tasks or find_hot_groups(usable, READING_KEY):
+        return None
+    dated = usable.withColumn("_date", utc_date("timestamp_utc"))
+    return _winners(dated.repartitionByRange(tasks, "_date", *READING_KEY), value, "_date").drop("_date")
+
+
+def _winners(readings: DataFrame, value: str, *dealt_by: str) -> DataFrame:
+    return readings.groupBy(*dealt_by, *READING_KEY).agg(
+        F.expr(f"max_by(reading_id, {_PRECEDENCE}) as reading_id"),
+        F.expr("max(pulled_at_utc) as pulled_at_utc"),
+        F.expr(f"max_by({value}, {_PRECEDENCE}) as {value}"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadlens.execution import cached, in_sized_tasks
 from loadlens.operators.groups import keep_best
-from loadlens.operators.readings import READING_KEY, usable_readings, winning_readings
+from loadlens.operators.readings import READING_KEY, usable_readings, winning_readings, winning_readings_by_date
 from loadlens.operators.weather import MAX_MEASURES, STATION_KEY, find_measures, pivot_measures, usable_observations
 from loadlens.storage.contracts import BRONZE_LOAD, BRONZE_WEATHER, BRONZE_WEATHER_REPORTS, Contract
 from loadlens.storage.lake import Lake
@@ -36,16 +36,16 @@ def newest_rows(rows: DataFrame) -> DataFrame:
 
 def merge_readings(lake: Lake, contract: Contract, rows: DataFrame) -> None:
     """Merge rows, one per region and time, into bronze load or demand. An older pull never replaces a newer one."""
-
-    def resolve(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return newest_rows(in_sized_tasks(stored.unionByName(new), *READING_KEY))
-
-    lake.table(contract).merge(rows, resolve)
+    lake.table(contract).merge(rows, _newest_of_both)
 
 
 def upsert_load(lake: Lake, readings: DataFrame) -> None:
     """Add late load readings to bronze and replace revised ones. Only the dates that they touch are rewritten."""
-    merge_readings(lake, BRONZE_LOAD, as_bronze_rows(winning_readings(readings)))
+    by_date = winning_readings_by_date(readings)
+    if by_date is None:
+        merge_readings(lake, BRONZE_LOAD, as_bronze_rows(winning_readings(readings)))
+    else:
+        lake.table(BRONZE_LOAD).filled_as_dealt().merge(as_bronze_rows(by_date), _newest_of_both)
 
 
 def reload_load_dates(lake: Lake, readings: DataFrame) -> None:
@@ -79,6 +79,10 @@ def merge_weather(lake: Lake, reports: DataFrame, max_measures: int = MAX_MEASUR
     return wide
 
 
+def _newest_of_both(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return newest_rows(in_sized_tasks(stored.unionByName(new), *READING_KEY))
+
+
 def _merged_reports(stored: DataFrame, new: DataFrame) -> DataFrame:
     return _latest_pull(stored.unionByName(new)).dropDuplicates(BRONZE_WEATHER_REPORTS.key)
 

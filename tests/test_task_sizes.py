@@ -111,6 +111,15 @@ def test_a_large_batch_of_a_stream_is_reduced_in_sized_tasks(spark, sample_dir,
     assert tasks == [TASKS]
 
 
+def test_a_large_first_batch_is_sorted_and_written_in_sized_tasks(spark, landing, lake):
+    hours = [(f"R{region}", at(hour)) for region in range(100) for hour in range(24)]
+    land(landing, "load_readings", [(n, at(30), *hour, float(n)) for n, hour in enumerate(hours)])
+    assert streams.stream_load_upsert(spark, landing.folder).count() == len(hours)
+    writer = "regexp_extract(_metadata.file_name, 'part-([0-9]+)') as task"
+    shares = spark.read.parquet(lake.table(BRONZE_LOAD).path).selectExpr(writer).groupBy("task").count().collect()
+    assert len(shares) == TASKS and max(n_rows for _, n_rows in shares) < 2 * len(hours) / TASKS
+
+
 def test_a_fleets_features_are_written_by_the_tasks_that_built_them(spark, sample_dir, lake, nothing_is_broadcast):
     lake.split_by_region(SILVER_FEATURES, 5)
     assert_matches_sql(streams.stream_silver_refresh(spark, sample_dir), series_sql.SILVER_TABLE, sample_dir)
